@@ -6,7 +6,6 @@ what a block boundary separates. The work grows linearly; up to one block, the r
 """
 
 import sys
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ def nearest_neighbours(
     if n_blocks <= 1:
         blocks = vectors.withColumns({"order_no": F.lit(0), "block": F.lit(0)})
     else:
-        signatures = F.arrow_udf(partial(_signatures, orders=orders), "array<long>")
+        signatures = F.arrow_udf(lambda batch: _signatures(batch, orders), "array<long>")
         places = vectors.select(
             "key", F.posexplode(signatures("vector")).alias("order_no", "signature")
         )
