@@ -18,18 +18,20 @@ _OPTIONS = {
 def parse_strict(text: Column | str, schema: str) -> Column:
     """Parse a text that is exactly one JSON value of the declared shape; anything else is null.
 
-    The text is parsed inside a wrapper that closes with the text's own hash. The parser reads that
-    hash only if the value ended where the text did.
+    The text is parsed inside a wrapper whose first and last keys are made from the text's own hash.
+    The parser finds just those two keys only if the value ended exactly where the text did.
     """
-    seal = F.xxhash64(text)
+    seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(
-        F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
+        F.lit('{"parts":{"<'), seal, F.lit('":['), text, F.lit('],">'), seal, F.lit('":null}}')
     )
-    parsed = F.from_json(wrapped, f"values array<{schema}>, seal long, rejected string", _OPTIONS)
+    parsed = F.from_json(wrapped, f"parts map<string, array<{schema}>>, rejected string", _OPTIONS)
 
     def only_value(wrapper: Column) -> Column:
-        is_whole = wrapper["rejected"].isNull() & (wrapper["seal"] == seal)
-        return F.when(is_whole & (F.size(wrapper["values"]) == 1), F.get(wrapper["values"], 0))
+        keys = F.array(F.concat(F.lit("<"), seal), F.concat(F.lit(">"), seal))
+        is_whole = wrapper["rejected"].isNull() & (F.map_keys(wrapper["parts"]) == keys)
+        values = F.get(F.map_values(wrapper["parts"]), 0)
+        return F.when(is_whole & (F.size(values) == 1), F.get(values, 0))
 
     return F.get(F.transform(F.array(parsed), only_value), 0)
 

@@ -8,7 +8,8 @@ with any trailing ``+`` and ``#`` (``C++``, ``F#``); phrase matching and curatio
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEPARATOR = r"[ \t-\r]"
+# In Java, this is exactly the space and U+0009 to U+000D.
+SEPARATOR = r"\s"
 WORD = r"[\p{L}\p{N}]+[+#]*"
 GAP = r"[^\p{L}\p{N}]*+"
 

@@ -7,7 +7,10 @@ from rollcall.operators.feeds import OK, count_posts, latest_responses, parse_fe
 from rollcall.storage.batches import BatchStore, Table
 from rollcall.storage.workspace import cached
 
-QUARANTINE = Table("fetch_id long, url string, fetched_at timestamp, reason string, body string")
+QUARANTINE = Table(
+    "fetch_id long, url string, fetched_at timestamp, reason string, body string",
+    merge=lambda downloads: downloads.dropDuplicates(["fetch_id"]),
+)
 
 _BODIES = Table(
     "url string, fetch_id long, fetched_at timestamp, n_posts long, body string",

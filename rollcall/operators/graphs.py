@@ -3,23 +3,23 @@
 Each step is a join and an aggregation, safe for hubs, and lineage is cut by reliable checkpoints.
 """
 
-from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import SkewedRows, lookup_join, numbers_fit_broadcast
-from rollcall.storage.workspace import materialize
+from rollcall.storage.workspace import checkpoint, materialize
 
-_STEPS_PER_CHECKPOINT = 6
+_EDGES_PER_TASK = 200_000
 _MOVING_PERCENT = 70
 
 
 class Graph:
-    """A weighted graph, stored for passing values along its links again and again.
+    """A weighted graph, held for the length of a ``with`` block to pass values along its links.
 
-    ``edges`` has every link in both directions, ``id`` to ``target``, and a loop without weight on
+    Its edges are every link in both directions, ``id`` to ``target``, and a loop without weight on
     every vertex. Through the loop a vertex receives its own state along with its neighbours'.
     """
 
@@ -30,51 +30,76 @@ class Graph:
                 F.count("*").alias("n_links"), F.sum("weight").alias("strength")
             )
         )
-        self.size, self.total_strength = self.vertices.agg(F.count("*"), F.sum("strength")).first()
-        self.is_small = numbers_fit_broadcast(links.sparkSession, self.size, n_columns=4)
-        self.edges = both_ways.union(self.vertices.selectExpr("id", "id", "0"))
-        self._by_source = SkewedRows(self.edges, "id")
+        [(self.size, n_edges, self.total_strength)] = self.vertices.selectExpr(
+            "count(*)", "coalesce(sum(n_links), 0)", "coalesce(sum(strength), 1)"
+        ).collect()
+        self.is_small = numbers_fit_broadcast(links.sparkSession, self.size, n_columns=6)
+        self._edges = both_ways.union(self.vertices.selectExpr("id", "id", "0"))
+        if self.is_small:
+            # Even a hub's edges fit in a task here. Grouped by target, they need no more shuffles.
+            self._edges = self._edges.repartition(n_edges // _EDGES_PER_TASK + 1, "target")
+        self._by_source = SkewedRows(self._edges, "id")
+
+    def __enter__(self) -> Self:
+        self._edges.persist()
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._edges.unpersist()
 
     def send(self, state: DataFrame) -> DataFrame:
-        """Every edge with the state of its source: ``id`` and up to three numbers."""
+        """Every edge with the state of its source: ``id`` and up to five numbers."""
         return self._by_source.join(state, small=self.is_small)
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Weighted PageRank as ``id, n_links, score``, until no score moves by a share of ``tolerance``.
+def pagerank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_steps: int = 200
+) -> DataFrame:
+    """Weighted PageRank as ``id, n_links, score``, with a relative error of ``tolerance`` at most.
 
-    The transition matrix of an undirected graph has real eigenvalues, which allows Chebyshev
-    acceleration: about a quarter of the steps that the plain iteration needs.
+    On an undirected graph PageRank is a symmetric linear system, which conjugate gradients solve in
+    far fewer passes over the links than the power method needs. This is the variant of Chronopoulos
+    and Gear, with one set of sums per step.
     """
-    graph = Graph(links)
-    uniform = 1 / max(graph.size, 1)
-    state = graph.vertices.selectExpr("id", "strength", f"{uniform}D AS score", "0D AS previous")
-    is_own = F.col("id") == F.col("target")
-    sums = [
-        F.sum(F.col("score") * F.col("weight") / F.col("strength")).alias("inflow"),
-        *(F.max(F.when(is_own, F.col(name))).alias(name) for name in state.columns[1:]),
-    ]
-    momentums = _chebyshev_momentums(damping)
-    while not state.where(f"abs(score - previous) > {tolerance}D * score").isEmpty():
-        for momentum in islice(momentums, _STEPS_PER_CHECKPOINT):
-            plain = f"{(1 - damping) * uniform}D + {damping}D * inflow"
-            received = graph.send(state).groupBy("target").agg(*sums)
-            state = received.selectExpr(
-                "target AS id",
+    with Graph(links) as graph:
+        base = (1 - damping) / max(graph.size, 1)
+        state = graph.vertices.selectExpr(
+            "id", "strength", "0D AS score", f"{base}D AS residual", "0D AS heading", "0D AS effect"
+        )
+        previous_norm = step_size = float("inf")
+        for _ in range(max_steps):
+            state = checkpoint(_with_response(graph, state, damping))
+            [(norm, curvature, worst)] = state.selectExpr(
+                "sum(residual * residual / strength)",
+                "sum(residual * response / strength)",
+                "coalesce(max(abs(residual)), 0)",
+            ).collect()
+            # Scores grow with the base they are fed, so a residual within a share of the base
+            # leaves every score within that share of its true value.
+            if worst <= tolerance * base:
+                return graph.vertices.select("id", "n_links").join(state["id", "score"], "id")
+            inertia = norm / previous_norm
+            step_size = norm / (curvature - inertia * norm / step_size)
+            previous_norm = norm
+            heading = f"(residual + {inertia}D * heading)"
+            effect = f"(response + {inertia}D * effect)"
+            state = state.selectExpr(
+                "id",
                 "strength",
-                f"previous + {momentum}D * ({plain} - previous) AS score",
-                "score AS previous",
+                f"score + {step_size}D * {heading} AS score",
+                f"residual - {step_size}D * {effect} AS residual",
+                f"{heading} AS heading",
+                f"{effect} AS effect",
             )
-        state = materialize(state)
-    return graph.vertices.select("id", "n_links").join(state.select("id", "score"), "id")
+    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
-def _chebyshev_momentums(radius: float) -> Iterator[float]:
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - radius**2 * momentum / 4)
-        yield momentum
+def _with_response(graph: Graph, state: DataFrame, damping: float) -> DataFrame:
+    """Add the system's ``response`` to the residual: itself, less what flows in along the links."""
+    own = {name: f"max(if(id = target, {name}, NULL))" for name in state.columns}
+    response = f"{own['residual']} - {damping}D * sum(residual * weight / strength) AS response"
+    kept = (F.expr(f"{value} AS {name}") for name, value in own.items())
+    return graph.send(state).groupBy("target").agg(*kept, F.expr(response)).drop("target")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -95,23 +120,23 @@ def connected_components(links: DataFrame) -> DataFrame:
             return _compose(levels, small)
 
 
-def communities(links: DataFrame, min_gain: float = 2e-3) -> DataFrame:
+def communities(links: DataFrame, min_gain: float = 5e-3) -> DataFrame:
     """Give every linked ``id`` the ``label`` of its community, which is the id of some vertex.
 
     By the Louvain method: vertices move to the neighbouring community that adds most modularity,
     communities are merged into vertices, and so on while modularity rises by ``min_gain``.
     """
-    graph = Graph(links)
-    small = graph.is_small
-    levels = []
+    links = materialize(links)
+    levels, small = [], True
     while True:
-        labels, gain = _move_vertices(graph, min_gain)
+        with Graph(links) as graph:
+            labels, gain = _move_vertices(graph, min_gain)
         levels.append(labels)
+        small = small and graph.is_small
         if gain < min_gain:
             return _compose(levels, small)
-        links = _relabel(links, labels, graph.is_small)
-        links = materialize(links.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-        graph = Graph(links)
+        merged = _relabel(links, labels, graph.is_small)
+        links = materialize(merged.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
 
 
 def _move_vertices(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
@@ -137,7 +162,7 @@ def _move_vertices(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
 
 def _best_moves(graph: Graph, state: DataFrame) -> DataFrame:
     """Add each vertex's ``best`` community, and its part in the present ``modularity``."""
-    total = f"{graph.total_strength or 1}D"
+    total = f"{graph.total_strength}D"
     volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
     ties = (
         graph.send(lookup_join(state, volumes, "label", small=graph.is_small))

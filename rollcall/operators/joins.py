@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
 from rollcall.storage.workspace import materialize
 
@@ -65,11 +65,21 @@ class SkewedRows:
         already checked its size passes the verdict as ``small``.
         """
         if fits_broadcast(table) if small is None else small:
-            return self._rows.join(F.broadcast(table), self._key, how)
+            return self._broadcast_join(table, how)
         if self._rows.isStreaming and self._sample is None:
             return self._rows.join(table, self._key, how)
         return self._salted_join(table, how)
 
+    def _broadcast_join(self, table: DataFrame, how: str) -> DataFrame:
+        if table.schema[self._key].dataType != StringType():
+            return self._rows.join(F.broadcast(table), self._key, how)
+        # Spark looks up a number several times faster than a string. The strings are still compared,
+        # as a range so that the optimizer doesn't make them part of the join key again.
+        key, other = F.col(self._key), F.col("_key")
+        matches = (F.xxhash64(key) == F.xxhash64(other)) & key.between(other, other)
+        renamed = F.broadcast(table.withColumnRenamed(self._key, "_key"))
+        return self._rows.join(renamed, matches, how).drop("_key")
+
     @cached_property
     def _frequent_keys(self) -> DataFrame:
         """The most frequent keys of the sample, with the number of tasks that each deserves."""

@@ -43,8 +43,9 @@ class PhraseMatcher:
     def split(self, fields: DataFrame) -> DataFrame:
         """One row per lowercase ``word`` of ``text``, with its ``pos`` and the words ``ahead``."""
         return (
-            fields.withColumn("words", F.split(text.phrase("text"), " "))
+            fields.withColumn("words", text.words("text"))
             .select("*", F.posexplode_outer("words").alias("pos", "word"))
+            .withColumn("word", F.lower("word"))
             .withColumn("ahead", F.slice("words", F.col("pos") + 1, self.most_words))
             .drop("text", "words")
         )
@@ -64,7 +65,7 @@ class PhraseMatcher:
         opened = SkewedRows(words, "word", sample).join(
             self._openers.distinct(), small=self.is_small
         )
-        phrase = F.array_join(F.slice("ahead", 1, F.col("n_words")), " ")
+        phrase = F.lower(F.array_join(F.slice("ahead", 1, F.col("n_words")), " "))
         fits = F.size("ahead") >= F.col("n_words")
         return opened.where(fits).withColumn("phrase", phrase).drop("word", "ahead")
 

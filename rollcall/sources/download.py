@@ -21,6 +21,13 @@ from rollcall.storage.workspace import materialize
 # The request code travels with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SCHEME_HANDLERS = {
+    "http": urllib.request.HTTPHandler,
+    "https": urllib.request.HTTPSHandler,
+    "file": urllib.request.FileHandler,
+    "data": urllib.request.DataHandler,
+}
+
 _BODIES_IN_MEMORY = 256
 _CHUNK_BYTES = 1 << 16
 
@@ -77,72 +84,69 @@ def describe_downloads(snapshot: DataFrame, key: str) -> DataFrame:
     )
 
 
+class Downloader:
+    """Makes single requests. It knows only the allowed schemes, also when following a redirect."""
+
+    def __init__(self, options: DownloadOptions):
+        self._options = options
+        self._opener = urllib.request.OpenerDirector()
+        for handler in (
+            urllib.request.ProxyHandler,
+            urllib.request.UnknownHandler,
+            urllib.request.HTTPDefaultErrorHandler,
+            urllib.request.HTTPRedirectHandler,
+            urllib.request.HTTPErrorProcessor,
+            *(SCHEME_HANDLERS[scheme] for scheme in options.schemes),
+        ):
+            self._opener.add_handler(handler())
+
+    def get(self, url: str) -> tuple[bytes | None, str | None]:
+        """One request, as ``(body, error)``.
+
+        It runs in a thread that can be left behind, because socket timeouts cover neither name
+        lookups nor a peer that sends its headers drop by drop.
+        """
+        outcomes = []
+
+        def attempt() -> None:
+            try:
+                outcomes.append((self._read(url), None))
+            except Exception as error:
+                outcomes.append((None, ascii(error)))
+
+        request = threading.Thread(target=attempt, daemon=True)
+        request.start()
+        request.join(self._options.timeout)
+        return outcomes[0] if outcomes else (None, f"no answer within {self._options.timeout} s")
+
+    def _read(self, url: str) -> bytes:
+        timeout, max_bytes = self._options.timeout, self._options.max_bytes
+        deadline = time.monotonic() + timeout
+        body = bytearray()
+        with self._opener.open(url, timeout=timeout) as response:
+            while chunk := response.read1(_CHUNK_BYTES):
+                body += chunk
+                if len(body) > max_bytes:
+                    raise OSError(f"the body is larger than {max_bytes} bytes")
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"no complete answer within {timeout} s")
+            if getattr(response, "length", None):
+                raise OSError("the connection closed before the body was complete")
+        return bytes(body)
+
+
 def _download_all(
     batches: Iterator[pa.RecordBatch], key: str, options: DownloadOptions
 ) -> Iterator[pa.RecordBatch]:
-    download = partial(_download, _opener(options), options)
+    downloader = Downloader(options)
     with ThreadPoolExecutor(options.connections_per_task) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, _BODIES_IN_MEMORY):
                 rows = batch.slice(start, _BODIES_IN_MEMORY)
-                bodies, errors = zip(*pool.map(download, rows["url"].to_pylist()))
-                results = [rows["key"], pa.array(bodies, pa.binary()), pa.array(errors, pa.string())]
-                yield from pa.table(results, names=[key, "body", "error"]).to_batches()
-
-
-def _opener(options: DownloadOptions) -> urllib.request.OpenerDirector:
-    """An opener that knows only the allowed schemes, also when it follows a redirect."""
-    by_scheme = {
-        "http": urllib.request.HTTPHandler,
-        "https": urllib.request.HTTPSHandler,
-        "file": urllib.request.FileHandler,
-        "data": urllib.request.DataHandler,
-    }
-    opener = urllib.request.OpenerDirector()
-    for handler in (
-        urllib.request.ProxyHandler,
-        urllib.request.UnknownHandler,
-        urllib.request.HTTPDefaultErrorHandler,
-        urllib.request.HTTPRedirectHandler,
-        urllib.request.HTTPErrorProcessor,
-        *(by_scheme[scheme] for scheme in options.schemes),
-    ):
-        opener.add_handler(handler())
-    return opener
-
-
-def _download(
-    opener: urllib.request.OpenerDirector, options: DownloadOptions, url: str
-) -> tuple[bytes | None, str | None]:
-    """One request, as ``(body, error)``.
-
-    It runs in a thread that can be left behind, because socket timeouts cover neither name lookups
-    nor a peer that sends its headers drop by drop.
-    """
-    outcomes = []
-
-    def attempt() -> None:
-        try:
-            outcomes.append((_read(opener, options, url), None))
-        except Exception as error:
-            outcomes.append((None, ascii(error)))
-
-    request = threading.Thread(target=attempt, daemon=True)
-    request.start()
-    request.join(options.timeout)
-    return outcomes[0] if outcomes else (None, f"no answer within {options.timeout} s")
-
-
-def _read(opener: urllib.request.OpenerDirector, options: DownloadOptions, url: str) -> bytes:
-    deadline = time.monotonic() + options.timeout
-    body = bytearray()
-    with opener.open(url, timeout=options.timeout) as response:
-        while chunk := response.read1(_CHUNK_BYTES):
-            body += chunk
-            if len(body) > options.max_bytes:
-                raise OSError(f"the body is larger than {options.max_bytes} bytes")
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"no complete answer within {options.timeout} s")
-        if getattr(response, "length", None):
-            raise OSError("the connection closed before the body was complete")
-    return bytes(body)
+                bodies, errors = zip(*pool.map(downloader.get, rows["url"].to_pylist()))
+                results = {
+                    key: rows["key"],
+                    "body": pa.array(bodies, pa.binary()),
+                    "error": pa.array(errors, pa.string()),
+                }
+                yield from pa.table(results).to_batches()

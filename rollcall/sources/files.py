@@ -7,7 +7,7 @@ without stopping the run.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.dictionary import FILE_TYPES
@@ -32,8 +32,8 @@ def read_dictionary_folder(spark: SparkSession, folder: str) -> DataFrame:
     A missing folder gives no rows.
     """
     expected = list(FILE_TYPES) if filesystem.is_folder(spark, folder) else []
-    present = sorted(set(expected) & set(filesystem.list_names(spark, folder)))
-    texts = _read_texts(spark, [f"{folder}/{name}" for name in present]).select(
+    paths = (f"{folder}/{name}" for name in expected)
+    texts = _read_texts(spark, [path for path in paths if filesystem.is_file(spark, path)]).select(
         F.substring_index("path", "/", -1).alias("file_name"), "content"
     )
     files = _names(spark, "file_name", expected).join(texts, "file_name", "left")
@@ -45,16 +45,23 @@ def _read_texts(spark: SparkSession, paths: list[str]) -> DataFrame:
     if not paths:
         return _names(spark, "path", []).withColumn("content", F.lit(None).cast("string"))
     files = spark.read.format("binaryFile").option("ignoreCorruptFiles", "true").load(paths)
-    path = F.col("_metadata.file_path").alias("path")
+    path = _normalized("_metadata.file_path")
     sizes = files.select(path, "length")
     texts = files.select(path, F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
     return (
         _names(spark, "path", files.inputFiles())
+        .select(_normalized("path"))
         .join(sizes, "path", "left")
         .join(texts, "path", "left")
-        .select("path", F.when(F.isnull("length"), "").otherwise(F.col("text")).alias("content"))
+        .select("path", F.when(F.col("length") > 0, F.col("text")).otherwise("").alias("content"))
+        .dropDuplicates(["path"])
     )
 
 
+def _normalized(uri: str) -> Column:
+    """A listing says ``file:///a`` where a scan says ``file:/a``."""
+    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("path")
+
+
 def _names(spark: SparkSession, column: str, names: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({column: pa.array(names, pa.string())}))

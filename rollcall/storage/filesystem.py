@@ -20,6 +20,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return filesystem.isDirectory(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a path exists and is a file."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.isFile(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     filesystem, path = _resolve(spark, folder)
