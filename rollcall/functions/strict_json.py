@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "rejected",
 }
 

@@ -24,7 +24,12 @@ def cluster_feeds(
     if width == 0:
         return profiles.selectExpr("feed_id", "0L AS cluster_id", "0D AS distance")
     kmeans = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
-    assigned = kmeans.fit(profiles).transform(profiles)
+    # Far-apart starting points tend to be outliers that stay alone, so random ones go first. They
+    # fall short only if many feeds have the same profile.
+    model = kmeans.setInitMode("random").fit(profiles)
+    if len(model.clusterCenters()) < k:
+        model = kmeans.setInitMode("k-means||").fit(profiles)
+    assigned = model.transform(profiles)
     return _distances(assigned, numbers_fit_broadcast(posts.sparkSession, k * width, n_columns=2))
 
 

@@ -5,10 +5,12 @@ Vectors are sorted by the signs of random projections, which brings similar ones
 what a block boundary separates. The work grows linearly; up to one block, the result is exact.
 """
 
+import math
 import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,51 +18,63 @@ from pyspark.sql import functions as F
 from rollcall.operators.ordering import rank_within, top_k
 from rollcall.storage.workspace import materialize
 
-# The two helpers travel with each task, so executors don't need this package installed.
+# The helpers travel with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SIGNATURE_BITS = 48
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, block_size: int = 2048, orders: int = 8
+    vectors: DataFrame, dimensions: int, k: int, block_size: int = 1024, orders: int = 8
 ) -> DataFrame:
-    """For stored rows of string ``key`` and ``vector``: ``key, rank, neighbour, similarity``."""
+    """Each vector's ``k`` nearest, as ``key, rank, neighbour, similarity``.
+
+    ``vectors`` has a string ``key`` and the arrays ``axes`` and ``values``. It is read several times.
+    """
     n_vectors = vectors.count()
-    n_blocks = -(-n_vectors // block_size)
+    n_blocks = math.ceil(n_vectors / block_size)
     if n_blocks <= 1:
         blocks = vectors.withColumns({"order_no": F.lit(0), "block": F.lit(0)})
     else:
-        signatures = F.arrow_udf(lambda batch: _signatures(batch, orders), "array<long>")
-        places = vectors.select(
-            "key", F.posexplode(signatures("vector")).alias("order_no", "signature")
+        places = vectors.mapInArrow(
+            lambda batches: (_signatures(batch, dimensions, orders) for batch in batches),
+            "key string, order_no long, signature long",
         )
         block = F.floor((F.col("rank") - 1) / n_vectors * n_blocks).alias("block")
         ranked = rank_within(materialize(places), "order_no", ["signature", "key"])
         blocks = ranked.select("key", "order_no", block).join(vectors, "key")
 
     found = blocks.groupBy("order_no", "block").applyInArrow(
-        lambda block: _search_block(block, k), "key string, neighbour string, similarity double"
+        lambda block: _search_block(block, dimensions, k),
+        "key string, neighbour string, similarity double",
     )
     distinct = found.groupBy("key", "neighbour").agg(F.max("similarity").alias("similarity"))
     return top_k(distinct, [F.desc("similarity"), "neighbour"], k, ["key"])
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+def _unit_vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
+    matrix = np.zeros((rows.num_rows, dimensions))
+    owners = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["axes"]))
+    matrix[owners, pc.list_flatten(rows["axes"])] = pc.list_flatten(rows["values"])
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30)
 
 
-def _signatures(vectors: pa.Array, orders: int) -> pa.Array:
-    matrix = _matrix(vectors)
-    planes = np.random.default_rng(0).standard_normal((matrix.shape[1], orders * _SIGNATURE_BITS))
-    bits = (matrix @ planes > 0).reshape(len(matrix), orders, _SIGNATURE_BITS)
-    return pa.array(list(bits @ (1 << np.arange(_SIGNATURE_BITS))), pa.list_(pa.int64()))
+def _signatures(batch: pa.RecordBatch, dimensions: int, orders: int) -> pa.RecordBatch:
+    planes = np.random.default_rng(0).standard_normal((dimensions, orders * _SIGNATURE_BITS))
+    bits = (_unit_vectors(batch, dimensions) @ planes > 0).reshape(-1, _SIGNATURE_BITS)
+    owners, order_numbers = np.divmod(np.arange(len(bits)), orders)
+    return pa.record_batch(
+        {
+            "key": batch["key"].take(owners),
+            "order_no": order_numbers,
+            "signature": bits @ (1 << np.arange(_SIGNATURE_BITS)),
+        }
+    )
 
 
-def _search_block(block: pa.Table, k: int) -> pa.Table:
+def _search_block(block: pa.Table, dimensions: int, k: int) -> pa.Table:
     block = block.sort_by("key")
-    matrix = _matrix(block["vector"].combine_chunks())
-    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30)
+    matrix = _unit_vectors(block, dimensions)
     similarity = (matrix @ matrix.T).round(6)
     np.fill_diagonal(similarity, -np.inf)
     k = min(k, len(matrix) - 1)

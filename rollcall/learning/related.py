@@ -4,55 +4,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import text
-from rollcall.functions.arithmetic import or_zero
 from rollcall.learning.features import describe, with_neighbours
 from rollcall.learning.neighbours import nearest_neighbours
-from rollcall.operators.joins import SAMPLE_FRACTION, SkewedRows, lookup_join
+from rollcall.operators.joins import lookup_join, sample_of
 from rollcall.operators.matching import Matcher
 from rollcall.operators.posts import post_text
 from rollcall.storage.workspace import materialize
 
 
-def related_terms(posts: DataFrame, matcher: Matcher, k: int = 10) -> DataFrame:
+def related_terms(
+    posts: DataFrame, matcher: Matcher, k: int = 10, dimensions: int = 256
+) -> DataFrame:
     """Each held term's ``k`` nearest: ``term, rank, related_term, similarity`` (a cosine)."""
-    vectors = materialize(term_vectors(posts, matcher).withColumnRenamed("term", "key"))
-    return nearest_neighbours(vectors, k).toDF("term", "rank", "related_term", "similarity")
+    vectors = materialize(term_vectors(posts, matcher, dimensions).withColumnRenamed("term", "key"))
+    nearest = nearest_neighbours(vectors, dimensions, k)
+    return nearest.toDF("term", "rank", "related_term", "similarity")
 
 
-def term_vectors(posts: DataFrame, matcher: Matcher, dimensions: int = 256) -> DataFrame:
-    """A ``vector`` for each held term, from the tokens directly before and after it.
+def term_vectors(posts: DataFrame, matcher: Matcher, dimensions: int) -> DataFrame:
+    """A sparse vector, ``axes`` and ``values``, for each held term, from the tokens next to it.
 
-    A context weighs more the more often the term has it, and the more different terms share it: one
-    that a single term has relates it to nothing. Contexts are hashed, with random signs, into a
-    fixed number of dimensions, so the vector of the most popular name is no longer than any other.
+    A context weighs by how typical it is of the term (positive pointwise mutual information) and by
+    how many terms share it: one that a single term has relates it to nothing. Contexts are hashed,
+    with random signs, into a fixed number of dimensions, which bounds even a popular name's vector.
     """
-
-    def uses(rows: DataFrame) -> DataFrame:
-        tokens = text.tokens(F.lower(post_text()))
-        return with_neighbours(rows, tokens, before=-1, term=0, after=1).select(
-            "term", "before", "after"
-        )
-
-    contexts = describe(before=text.phrase("before"), after=text.phrase("after"))
-    counts = materialize(
-        SkewedRows(uses(posts), "term", uses(posts.sample(SAMPLE_FRACTION, 0)))
-        .join(matcher.terms, small=matcher.is_small)
-        .withColumn("context", F.explode(contexts))
-        .groupBy("term", "context")
-        .count()
+    counts = materialize(_context_counts(posts, matcher))
+    contexts = materialize(
+        counts.groupBy("context").agg(F.count("*").alias("n_terms"), F.sum("n").alias("n_context"))
     )
-    sharing = materialize(counts.groupBy("context").agg(F.count("*").alias("n_terms")))
+    terms = counts.groupBy("term").agg(F.sum("n").alias("n_term"))
+    n_all = contexts.select(F.sum("n_context")).scalar()
+
+    lift = F.col("n") / F.col("n_term") / (F.col("n_context") / n_all)
     hashed = F.xxhash64("context")
-    weight = F.signum(hashed) * F.sqrt("count") * F.log("n_terms")
+    weight = F.signum(hashed) * F.greatest(F.log(lift), F.lit(0)) * F.log("n_terms")
+    weighted = lookup_join(counts, contexts, "context")
     cells = (
-        lookup_join(counts, sharing, "context")
+        lookup_join(weighted, terms, "term", small=matcher.is_small, sample=sample_of(counts))
         .groupBy("term", F.pmod(hashed, dimensions).cast("int").alias("axis"))
         .agg(F.sum(weight).cast("float").alias("value"))
         .groupBy("term")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("cells"))
+        .agg(F.collect_list(F.struct("axis", "value")).alias("cells"))
     )
-    vector = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda axis: or_zero(F.try_element_at("cells", axis)).cast("float"),
+    return cells.selectExpr("term", "cells.axis AS axes", "cells.value AS values")
+
+
+def _context_counts(posts: DataFrame, matcher: Matcher) -> DataFrame:
+    def uses(rows: DataFrame) -> DataFrame:
+        tokens = text.tokens(F.lower(post_text()))
+        return with_neighbours(rows, tokens, before=-1, term=0, after=1)["term", "before", "after"]
+
+    contexts = describe(before=text.phrase("before"), after=text.phrase("after"))
+    sample = uses(sample_of(posts))
+    return (
+        lookup_join(uses(posts), matcher.terms, "term", small=matcher.is_small, sample=sample)
+        .withColumn("context", F.explode(contexts))
+        .groupBy("term", "context")
+        .agg(F.count("*").alias("n"))
     )
-    return cells.select("term", vector.alias("vector"))

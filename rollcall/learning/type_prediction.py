@@ -2,14 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.entity_types import ENTITY_TYPES
 from rollcall.functions import text
 from rollcall.functions.arithmetic import total
 from rollcall.learning.features import describe, ending, with_neighbours
-from rollcall.operators.joins import SAMPLE_FRACTION, SkewedRows, lookup_join
+from rollcall.operators.joins import lookup_join, sample_of
 from rollcall.operators.posts import post_text
 from rollcall.storage.workspace import materialize
 
@@ -34,7 +34,7 @@ def predict_types(candidates: DataFrame, posts: DataFrame, dictionary: DataFrame
         for name in ENTITY_TYPES
     }
 
-    def log_lift(name: str):
+    def log_lift(name: str) -> Column:
         seen = total(F.when(F.col("entity_type") == name, F.col("share")))
         return F.log((seen / priors[name] + _SMOOTHING) / (F.sum("share") + _SMOOTHING)).alias(name)
 
@@ -70,9 +70,10 @@ def _profiles(posts: DataFrame, words: DataFrame) -> DataFrame:
 
     def capitalized_uses(rows: DataFrame) -> DataFrame:
         uses = with_neighbours(rows, text.words(post_text()), before=-1, written=0, after=1)
-        return uses.where(text.is_capitalized(F.col("written"))).select(
-            F.lower("written").alias("word"), "before", "after"
-        )
+        # Comparing the first byte spares most words the regular expression.
+        written = F.col("written")
+        is_capitalized = ~written.between("a", "{") & text.is_capitalized(written)
+        return uses.where(is_capitalized).select(F.lower(written).alias("word"), "before", "after")
 
     traits = describe(
         any_use=F.lit(""),
@@ -80,10 +81,9 @@ def _profiles(posts: DataFrame, words: DataFrame) -> DataFrame:
         after=F.lower("after"),
         ending=ending("word", 3),
     )
-    sample = capitalized_uses(posts.sample(SAMPLE_FRACTION, 0))
+    sample = capitalized_uses(sample_of(posts))
     counts = materialize(
-        SkewedRows(capitalized_uses(posts), "word", sample)
-        .join(words)
+        lookup_join(capitalized_uses(posts), words, "word", sample=sample)
         .withColumn("trait", F.explode(traits))
         .groupBy("word", "entity_type", "trait")
         .count()

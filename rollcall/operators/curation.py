@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import text
 from rollcall.functions.arithmetic import total
-from rollcall.operators.joins import SAMPLE_FRACTION, SkewedRows
+from rollcall.operators.joins import lookup_join, sample_of
 from rollcall.operators.matching import Matcher
 from rollcall.operators.posts import is_kept, post_text, post_tokens
 from rollcall.storage.workspace import materialize
@@ -40,9 +40,9 @@ def audit_entries(gazetteer: DataFrame) -> DataFrame:
 
 def unused_entries(all_posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The entries that no kept post mentions, with the ``reason``. Takes unfiltered posts."""
+    matcher = Matcher(dictionary)
     seen = (
-        Matcher(dictionary)
-        .possible_terms(all_posts, F.coalesce(is_kept(), F.lit(False)).alias("in_kept"))
+        matcher.possible_terms(all_posts, F.coalesce(is_kept(), F.lit(False)).alias("in_kept"))
         .groupBy("term")
         .agg(F.max("in_kept").alias("in_kept"))
     )
@@ -51,7 +51,8 @@ def unused_entries(all_posts: DataFrame, dictionary: DataFrame) -> DataFrame:
         .when(F.isnull("in_kept"), "not_seen")
         .when(~F.col("in_kept"), "only_in_filtered")
     )
-    entries = dictionary.withColumn("term", F.lower("entity")).join(seen, "term", "left")
+    entries = dictionary.withColumn("term", F.lower("entity"))
+    entries = lookup_join(entries, seen, "term", "left", matcher.is_small)
     return entries.select(*dictionary.columns, reason.alias("reason")).dropna(subset="reason")
 
 
@@ -83,11 +84,10 @@ def candidate_names(
         )
         .where(occurrences >= min_posts)
         .where(100 * capitalized >= min_percent_capitalized * occurrences)
-        .join(listed, "word", "left_anti")
+        .join(listed.distinct(), "word", "left_anti")
     )
     return (
-        SkewedRows(split(posts), "word", split(posts.sample(SAMPLE_FRACTION, 0)))
-        .join(shortlist)
+        lookup_join(split(posts), shortlist, "word", sample=split(sample_of(posts)))
         .groupBy("word", "occurrences", "capitalized")
         .agg(F.count_distinct("post_id").alias("n_posts"))
         .where(F.col("n_posts") >= min_posts)

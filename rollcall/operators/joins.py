@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
-from rollcall.storage.workspace import materialize
+from rollcall.storage.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.rollcall.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
@@ -45,6 +45,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size < broadcast_limit(table.sparkSession)
 
 
+def sample_of(rows: DataFrame) -> DataFrame:
+    """A sample that is large enough to show the frequent keys of a large table."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
 class SkewedRows:
     """Rows with possibly hot values of ``key``, ready for any number of joins on it.
 
@@ -83,9 +88,9 @@ class SkewedRows:
     @cached_property
     def _frequent_keys(self) -> DataFrame:
         """The most frequent keys of the sample, with the number of tasks that each deserves."""
-        sample = self._rows.sample(SAMPLE_FRACTION, 0) if self._sample is None else self._sample
+        sample = sample_of(self._rows) if self._sample is None else self._sample
         counts = sample.groupBy(F.xxhash64(self._key).alias("_hash")).count()
-        frequent = materialize(counts.orderBy(F.desc("count")).limit(FREQUENT_KEYS))
+        frequent = checkpoint(counts.orderBy(F.desc("count")).limit(FREQUENT_KEYS))
         tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows_per_task = (frequent.agg(F.sum("count")).first()[0] or 1) / tasks
         return frequent.select("_hash", F.ceil(F.col("count") / rows_per_task).alias("_salts"))
@@ -114,11 +119,16 @@ class SkewedRows:
         hashes = table.select(F.xxhash64(self._key).alias("_hash"))
         present = hashes.join(F.broadcast(frequent), "_hash")
         both = present.unionByName(frequent.withColumn("_salts", F.lit(0)))
-        return materialize(both.groupBy("_hash").agg(F.max("_salts").alias("_salts")))
+        return checkpoint(both.groupBy("_hash").agg(F.max("_salts").alias("_salts")))
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", small: bool | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    small: bool | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join possibly skewed rows with a table that has few rows per key; see ``SkewedRows``."""
-    return SkewedRows(rows, key).join(table, how, small)
+    return SkewedRows(rows, key, sample).join(table, how, small)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import is_token, token_set, tokens
-from rollcall.operators.joins import SAMPLE_FRACTION, SkewedRows, fits_broadcast
+from rollcall.operators.joins import fits_broadcast, lookup_join, sample_of
 from rollcall.operators.posts import post_text
 
 # A term that no token can equal. On request every post holds it, so that the pass which counts the
@@ -123,9 +123,9 @@ class Matcher:
         typical = self._typical_posts if posts.isStreaming else posts
         sample = None
         if typical is not None and not self.is_small:
-            sample = self._split(typical.sample(SAMPLE_FRACTION, 0), (), terms)
-        rows = SkewedRows(self._split(posts, keep, terms), "term", sample)
-        return rows.join(table, small=self.is_small)
+            sample = self._split(sample_of(typical), (), terms)
+        rows = self._split(posts, keep, terms)
+        return lookup_join(rows, table, "term", small=self.is_small, sample=sample)
 
     def _split(self, posts: DataFrame, keep: tuple, terms: Column) -> DataFrame:
         """Apply the generator ``terms`` to the text, computing ``keep`` only once per post."""

@@ -73,7 +73,7 @@ def with_streaks(rows: DataFrame, key: str, order: Order) -> DataFrame:
     # A streak is the number of failures so far, less that number at the last success.
     so_far = F.col("_so_far")
     at_success = F.when(F.col("failures") == 0, so_far)
-    local = materialize(
+    local = checkpoint(
         sliced.withColumn("_so_far", or_zero(F.sum("failures").over(_before(in_slice))))
         .withColumn("_at_success", F.max(at_success).over(_before(in_slice)))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import text
 from rollcall.functions.arithmetic import floor_mean, or_zero
-from rollcall.operators.joins import SAMPLE_FRACTION, SkewedRows, fits_broadcast
+from rollcall.operators.joins import fits_broadcast, lookup_join, sample_of
 from rollcall.operators.matching import Matcher
 from rollcall.operators.posts import DOWNLOAD_KEY, post_fields
 
@@ -54,17 +54,14 @@ class PhraseMatcher:
         self, fields: DataFrame, split: Callable[[DataFrame], DataFrame], phrases: DataFrame
     ) -> DataFrame:
         """All matches, overlapping ones too, joined with ``phrases``: one row per ``phrase``."""
-        words, sample = split(fields), None
-        if not self.is_small:
-            sample = split(fields.sample(SAMPLE_FRACTION, 0))
-        candidates = self._candidates(words, sample)
-        sample = None if sample is None else self._candidates(sample, sample)
-        return SkewedRows(candidates, "phrase", sample).join(phrases, small=self.is_small)
+        words, sampled_words = split(fields), None if self.is_small else split(sample_of(fields))
+        candidates = self._candidates(words, sampled_words)
+        sample = None if self.is_small else self._candidates(sampled_words, sampled_words)
+        return lookup_join(candidates, phrases, "phrase", small=self.is_small, sample=sample)
 
     def _candidates(self, words: DataFrame, sample: DataFrame | None) -> DataFrame:
-        opened = SkewedRows(words, "word", sample).join(
-            self._openers.distinct(), small=self.is_small
-        )
+        openers = self._openers.distinct()
+        opened = lookup_join(words, openers, "word", small=self.is_small, sample=sample)
         phrase = F.lower(F.array_join(F.slice("ahead", 1, F.col("n_words")), " "))
         fits = F.size("ahead") >= F.col("n_words")
         return opened.where(fits).withColumn("phrase", phrase).drop("word", "ahead")
@@ -83,12 +80,14 @@ def count_phrases(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
         .groupBy("phrase")
         .agg(F.sum("copies").alias("n_phrase"))
     )
-    by_token = Matcher(dictionary).possible_terms(posts).groupBy("term").count()
-    return (
-        matcher.entries.withColumn("term", F.lower("entity"))
-        .join(by_words, "phrase")
-        .join(by_token, "term", "left")
-        .select(*dictionary.columns, "n_phrase", or_zero("count").alias("n_token"))
+    by_tokens = Matcher(dictionary)
+    term_counts = by_tokens.possible_terms(posts).groupBy("term").count()
+    entries = matcher.entries.withColumn("term", F.lower("entity"))
+    sample = sample_of(entries)
+    entries = lookup_join(entries, by_words, "phrase", "left", matcher.is_small, sample)
+    entries = lookup_join(entries, term_counts, "term", "left", by_tokens.is_small, sample)
+    return entries.where(F.isnotnull("n_phrase")).select(
+        *dictionary.columns, "n_phrase", or_zero("count").alias("n_token")
     )
 
 

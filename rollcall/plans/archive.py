@@ -7,7 +7,7 @@ from rollcall.operators import counts, phrases, posts, usage
 from rollcall.operators.counts import DEFAULT_TOP_K
 from rollcall.operators.posts import DOWNLOAD_KEY
 from rollcall.plans.inputs import archive, archive_and_matcher, gazetteer
-from rollcall.sources.tables import read_table
+from rollcall.sources.tables import read_table, spread
 from rollcall.storage.workspace import materialize, write_table
 
 
@@ -72,12 +72,12 @@ def entity_contexts(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
 
 def phrase_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count entries with phrases and punctuation allowed, to show what token matching misses."""
-    return phrases.count_phrases(archive(spark, data_dir), gazetteer(spark, data_dir))
+    return phrases.count_phrases(spread(archive(spark, data_dir)), gazetteer(spark, data_dir))
 
 
 def entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate every name in the text of the posts, for highlighting and linking."""
-    return phrases.find_spans(archive(spark, data_dir), gazetteer(spark, data_dir))
+    return phrases.find_spans(spread(archive(spark, data_dir)), gazetteer(spark, data_dir))
 
 
 def feed_top_entities(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:

@@ -1,11 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
@@ -38,3 +39,9 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. Unlike a rename, this is atomic on object stores too."""
     filesystem, path = _resolve(spark, location)
     filesystem.create(path, False).close()
+
+
+def delete_on_exit(spark: SparkSession, location: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.deleteOnExit(path)

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.storage import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,16 +41,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a table in the shared folder, cutting their lineage.
+    """Compute rows once into a table in the shared folder, kept until the application ends.
 
-    Unlike a checkpoint, a table tells the optimizer its true size. A checkpoint inherits the
-    estimate of its plan, which in a loop of joins grows until planning itself stalls.
+    Unlike a checkpoint, a table is compact, can be read column by column, and tells the optimizer
+    its true size. A checkpoint inherits the estimate of its plan, which in a loop of joins grows
+    until planning itself stalls.
     """
-    return write_table(rows, "rows", new_folder(rows.sparkSession, "step"))
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    filesystem.delete_on_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but keeps the rows' partitions and their order."""
+    """Compute rows once into a reliable checkpoint, which keeps their partitions and their order.
+
+    Spark can drop a checkpoint as soon as it is out of use, so it also suits a stream's batches.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -9,7 +9,7 @@ from rollcall.operators.matching import Matcher
 from rollcall.operators.ordering import check_top_k
 from rollcall.operators.posts import kept_posts
 from rollcall.storage.batches import Table
-from rollcall.storage.workspace import materialize
+from rollcall.storage.workspace import checkpoint
 from rollcall.streaming.job import MatchingJob
 
 
@@ -41,7 +41,7 @@ class RunningCounts(MatchingJob):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         # An empty dictionary would let Spark skip the join, and with it the update of the state.
-        self.store.add(batch_id, counts=self.matcher.counts_by_name(materialize(rows)))
+        self.store.add(batch_id, counts=self.matcher.counts_by_name(checkpoint(rows)))
 
     def read(self) -> DataFrame:
         """The counts so far."""
@@ -64,7 +64,7 @@ class LiveTopEntities(MatchingJob):
         return self.matcher.possible_terms(posts).groupBy("term").agg(F.count("*").alias("n"))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        top = counts.top_entities(self.matcher.counts_by_name(materialize(rows)), self._k)
+        top = counts.top_entities(self.matcher.counts_by_name(checkpoint(rows)), self._k)
         self.store.add(batch_id, replace=True, top=top)
 
     def read(self) -> DataFrame:

@@ -130,6 +130,7 @@ def test_neighbours_against_brute_force(spark, block_size, least_recall):
     nearest = np.argsort(-units @ units.T, axis=1)[:, 1:6]
     exact = {(str(key), str(other)) for key, others in enumerate(nearest) for other in others}
 
-    vectors = [(str(key), list(point)) for key, point in enumerate(points)]
-    found = nearest_neighbours(frame(spark, "key string, vector array<double>", vectors), 5, block_size)
+    values = [(str(key), list(range(32)), list(point)) for key, point in enumerate(points)]
+    vectors = frame(spark, "key string, axes array<int>, values array<double>", values)
+    found = nearest_neighbours(vectors, 32, 5, block_size)
     assert len(set(rows(found.select("key", "neighbour"))) & exact) >= least_recall * len(exact)
