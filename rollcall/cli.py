@@ -13,6 +13,7 @@ from rollcall.plans.catalog import all_jobs
 from rollcall.report import Report, run_report
 from rollcall.session import build_session
 from rollcall.sources.download import SCHEME_HANDLERS, DownloadOptions
+from rollcall.storage.workspace import new_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -30,7 +31,7 @@ def _parser() -> argparse.ArgumentParser:
         "--subscriptions", nargs="+", required=True, help="subscription files, folders or globs"
     )
     report.add_argument("--dictionary", required=True, help="the folder of dictionary files")
-    report.add_argument("--out", required=True, help="the folder for the report and its downloads")
+    report.add_argument("--out", help="the folder in which to keep the report and its downloads")
     report.add_argument("--top-k", type=_positive, default=DEFAULT_TOP_K, help="entities to list")
     report.add_argument(
         "--timeout", type=float, default=DownloadOptions.timeout, help="seconds per download"
@@ -64,11 +65,12 @@ def _positive(text: str) -> int:
 
 
 def _report(options: argparse.Namespace) -> int:
+    spark = build_session()
     report = run_report(
-        build_session(),
+        spark,
         options.subscriptions,
         options.dictionary,
-        options.out,
+        options.out or new_folder(spark, "report"),
         options.top_k,
         DownloadOptions(timeout=options.timeout, schemes=tuple(options.schemes)),
     )

@@ -14,6 +14,11 @@ WORD = r"[\p{L}\p{N}]+[+#]*"
 GAP = r"[^\p{L}\p{N}]*+"
 
 
+def lower(text: Column | str) -> Column:
+    """Lowercase by Unicode's own rules. Plain ``lower`` follows the locale of each executor."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def trim(text: Column | str) -> Column:
     """Strip every character up to U+0020 from both ends. Spark's ``trim`` strips only spaces."""
     return F.btrim(text, F.lit("".join(map(chr, range(0x21)))))
@@ -36,7 +41,7 @@ def tokens(text: Column | str) -> Column:
 
 def token_set(text: Column | str) -> Column:
     """The distinct lowercase tokens of a text."""
-    return F.array_except(F.split(F.lower(text), SEPARATOR), F.array(F.lit("")))
+    return F.array_except(F.split(lower(text), SEPARATOR), F.array(F.lit("")))
 
 
 def is_token(text: Column) -> Column:
@@ -64,7 +69,7 @@ def phrase(text: Column | str) -> Column:
 
     Splitting comes first because lowercasing can produce marks that are not letters.
     """
-    return F.lower(F.array_join(words(text), " "))
+    return lower(F.array_join(words(text), " "))
 
 
 def is_capitalized(word: Column) -> Column:

@@ -30,7 +30,7 @@ def score_hits(annotated: DataFrame, posts: DataFrame, dictionary: DataFrame) ->
 def _hits(posts: DataFrame, matcher: Matcher) -> DataFrame:
     """Each hit with the ``traits`` of all its occurrences in the post."""
     tokens = with_neighbours(posts, text.tokens(post_text()), left=-1, written=0, right=1).select(
-        "sample_id", "left", "written", "right", F.lower("written").alias("term")
+        "sample_id", "left", "written", "right", text.lower("written").alias("term")
     )
     senses = matcher.entries.select("term", "entity_type").distinct()
     before, after = text.phrase("left"), text.phrase("right")

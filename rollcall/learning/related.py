@@ -51,7 +51,7 @@ def term_vectors(posts: DataFrame, matcher: Matcher, dimensions: int) -> DataFra
 
 def _context_counts(posts: DataFrame, matcher: Matcher) -> DataFrame:
     def uses(rows: DataFrame) -> DataFrame:
-        tokens = text.tokens(F.lower(post_text()))
+        tokens = text.tokens(text.lower(post_text()))
         return with_neighbours(rows, tokens, before=-1, term=0, after=1)["term", "before", "after"]
 
     contexts = describe(before=text.phrase("before"), after=text.phrase("after"))

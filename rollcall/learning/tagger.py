@@ -12,6 +12,7 @@ from rollcall.learning.classifier import Classifier
 from rollcall.learning.features import describe, ending, shape
 from rollcall.operators.curation import marked_names
 from rollcall.operators.posts import post_fields
+from rollcall.session import shuffle_partitions
 
 # Names such as Day-Lewis and Node.js are one word here.
 _COMPOUND = rf"{text.WORD}(?:[-.]?+{text.WORD})*+"
@@ -36,11 +37,11 @@ def _compounds(source: Column | str) -> Column:
 
 def _words(posts: DataFrame) -> DataFrame:
     """One row per word of each field, with the ``gap`` before it and its ``traits``."""
-    cores = posts.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_partitions(posts.sparkSession)
     written = F.array_join(_compounds("text"), " ")
-    fields = post_fields(posts.repartition(cores, "sample_id"), "sample_id").withColumns(
+    fields = post_fields(posts.repartition(tasks, "sample_id"), "sample_id").withColumns(
         {
-            "words": F.split(F.lower(written), " "),
+            "words": F.split(text.lower(written), " "),
             "shapes": F.split(shape(written), " "),
             "gaps": F.split("text", _COMPOUND),
         }
@@ -105,7 +106,7 @@ def _join_words(words: DataFrame) -> DataFrame:
     label = F.col("label")
     goes_on = (label == _CONTINUES) & (F.lag("pos").over(in_field) == F.col("pos") - 1)
     pieces = F.sort_array(F.collect_list(F.struct("pos", "label", "gap", "word")))
-    written = F.transform("pieces", lambda piece: F.concat(F.lower(piece["gap"]), piece["word"]))
+    written = F.transform("pieces", lambda piece: F.concat(text.lower(piece["gap"]), piece["word"]))
     first_label = F.col("pieces")[0]["label"]
     return (
         words.where(label != _OUTSIDE)

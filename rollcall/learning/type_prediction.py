@@ -73,12 +73,12 @@ def _profiles(posts: DataFrame, words: DataFrame) -> DataFrame:
         # Comparing the first byte spares most words the regular expression.
         written = F.col("written")
         is_capitalized = ~written.between("a", "{") & text.is_capitalized(written)
-        return uses.where(is_capitalized).select(F.lower(written).alias("word"), "before", "after")
+        return uses.where(is_capitalized).select(text.lower(written).alias("word"), "before", "after")
 
     traits = describe(
         any_use=F.lit(""),
-        before=F.lower("before"),
-        after=F.lower("after"),
+        before=text.lower("before"),
+        after=text.lower("after"),
         ending=ending("word", 3),
     )
     sample = capitalized_uses(sample_of(posts))

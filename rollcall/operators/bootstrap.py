@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import tokens
+from rollcall.functions.text import lower, tokens
 from rollcall.operators.joins import SkewedRows, fits_broadcast
 from rollcall.storage.workspace import materialize
 
@@ -22,45 +22,48 @@ def bootstrap_names(
     """
     pairs = materialize(_adjacent_pairs(posts))
     vocabulary = materialize(_vocabulary(pairs, dictionary))
-    # Every table that is joined below has one row per token of the vocabulary at most.
-    small = fits_broadcast(vocabulary)
-    starters = vocabulary.where(F.col("starts") >= min_cue_pairs).select(
-        F.col("token").alias("cue"), "starts"
+    possible_cues = vocabulary.where(F.col("starts") >= min_cue_pairs).selectExpr(
+        "token AS cue", "starts AS n_pairs"
     )
-    pairs = materialize(SkewedRows(pairs, "cue").join(starters, small=small))
+    possible_names = vocabulary.where(~F.col("is_listed") & (F.col("ends") >= min_name_pairs))
+    possible_names = possible_names.selectExpr("token", "ends AS n_pairs")
+    known = vocabulary.where(F.isnotnull("entity_type")).select("token", "entity_type")
     by_token, by_cue = SkewedRows(pairs, "token"), SkewedRows(pairs, "cue")
+    # Names and cues are parts of the vocabulary. Only if that is large do they need measuring.
+    small = fits_broadcast(vocabulary) or None
 
-    known = vocabulary.where(F.isnotnull("entity_type")).select("token", "entity_type")
-    unknown = vocabulary.where(~F.col("is_listed") & (F.col("ends") >= min_name_pairs))
-    unknown = unknown.select("token", "ends")
-    support = F.col("support")
     found = []
     for round_no in count(1):
-        cues = (
-            by_token.join(known, small=small)
-            .groupBy("cue", "starts", "entity_type")
-            .agg(F.sum("n").alias("support"))
-            .where((support >= min_cue_pairs) & (2 * support > F.col("starts")))
-        )
+        cues = _majorities(by_token.join(known, small=small), "cue", possible_cues, min_cue_pairs)
+        cues = cues.drop("support") if small else materialize(cues.drop("support"))
+        names = _majorities(by_cue.join(cues, small=small), "token", possible_names, min_name_pairs)
         added = materialize(
-            by_cue.join(cues.select("cue", "entity_type"), small=small)
-            .groupBy("token", "entity_type")
-            .agg(F.lit(round_no).cast("long").alias("round_no"), F.sum("n").alias("support"))
-            .where(support >= min_name_pairs)
-            .join(unknown, "token")
-            .where(2 * support > F.col("ends"))
-            .join(known, "token", "left_anti")
-            .drop("ends")
+            names.join(known, "token", "left_anti").selectExpr(
+                "token", "entity_type", f"{round_no}L AS round_no", "support"
+            )
         )
         found.append(added)
         if added.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        known = known.unionByName(added.select("token", "entity_type"))
+            return reduce(DataFrame.union, found)
+        known = known.union(added.select("token", "entity_type"))
+
+
+def _majorities(typed_pairs: DataFrame, side: str, totals: DataFrame, min_pairs: int) -> DataFrame:
+    """The tokens on one side whose pairs have the same type at least so often, and mostly."""
+    support = F.col("support")
+    return (
+        typed_pairs.groupBy(side, "entity_type")
+        .agg(F.sum("n").alias("support"))
+        .where(support >= min_pairs)
+        .join(totals, side)
+        .where(2 * support > F.col("n_pairs"))
+        .drop("n_pairs")
+    )
 
 
 def _adjacent_pairs(posts: DataFrame) -> DataFrame:
     """How often (``n``) each ``token`` directly follows each possible ``cue`` in a body."""
-    sequences = posts.select(tokens(F.lower("selftext")).alias("tokens"))
+    sequences = posts.select(tokens(lower("selftext")).alias("tokens"))
     return (
         sequences.select("tokens", F.posexplode_outer("tokens").alias("pos", "token"))
         .where("pos > 0")
@@ -72,7 +75,7 @@ def _adjacent_pairs(posts: DataFrame) -> DataFrame:
 def _vocabulary(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per token: the pairs it ``starts`` and ``ends``, and its type if it is listed under one."""
     uses = pairs.selectExpr("stack(2, cue, n, 0L, token, 0L, n) AS (token, starts, ends)")
-    entries = dictionary.select(F.lower("entity").alias("token"), "entity_type")
+    entries = dictionary.select(lower("entity").alias("token"), "entity_type")
     only_type = F.when(F.min("entity_type") == F.max("entity_type"), F.min("entity_type"))
     totals = uses.groupBy("token").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     listed = entries.groupBy("token").agg(only_type.alias("entity_type"), F.lit(True).alias("is_listed"))

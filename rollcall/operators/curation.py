@@ -1,6 +1,6 @@
 """Keeping a dictionary healthy: what is wrong with it, what it lacks, and how well it does."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import text
@@ -11,7 +11,6 @@ from rollcall.operators.posts import is_kept, post_text, post_tokens
 from rollcall.storage.workspace import materialize
 
 _ALL_LETTERS = r"\A\p{L}++\z"
-_WHOLE = 0
 
 
 def audit_entries(gazetteer: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def audit_entries(gazetteer: DataFrame) -> DataFrame:
         "unmatchable": ~text.is_token(F.col("term")),
     }
     terms = (
-        names.withColumn("term", F.lower("entity"))
+        names.withColumn("term", text.lower("entity"))
         .groupBy("term")
         .agg(
             F.array(*(F.when(test, name) for name, test in findings.items())).alias("findings"),
@@ -51,7 +50,7 @@ def unused_entries(all_posts: DataFrame, dictionary: DataFrame) -> DataFrame:
         .when(F.isnull("in_kept"), "not_seen")
         .when(~F.col("in_kept"), "only_in_filtered")
     )
-    entries = dictionary.withColumn("term", F.lower("entity"))
+    entries = dictionary.withColumn("term", text.lower("entity"))
     entries = lookup_join(entries, seen, "term", "left", matcher.is_small)
     return entries.select(*dictionary.columns, reason.alias("reason")).dropna(subset="reason")
 
@@ -67,7 +66,7 @@ def candidate_names(
 
     def split(rows: DataFrame) -> DataFrame:
         written = rows.select("post_id", F.explode(text.words(post_text())).alias("written"))
-        return written.withColumn("word", F.lower("written"))
+        return written.withColumn("word", text.lower("written"))
 
     listed = dictionary.select(F.explode(F.split(text.phrase("entity"), " ")).alias("word"))
     occurrences, capitalized = F.col("occurrences"), F.col("capitalized")
@@ -75,7 +74,7 @@ def candidate_names(
         split(posts)
         .groupBy("written")
         .count()
-        .groupBy(F.lower("written").alias("word"))
+        .groupBy(text.lower("written").alias("word"))
         .agg(
             F.sum("count").alias("occurrences"),
             total(F.when(text.is_capitalized(F.col("written")), F.col("count"))).alias(
@@ -98,12 +97,12 @@ def candidate_names(
 def misspellings(posts: DataFrame, dictionary: DataFrame, min_length: int = 6) -> DataFrame:
     """Unlisted tokens that are one inserted, deleted or replaced letter away from a term.
 
-    Both sides are reduced to keys that are equal exactly when the two are one edit apart, so this is
-    an equi-join that misses nothing, and a key is shared by at most one word per letter.
+    Two such words become equal when at most one letter is cut from each. Joining on what is left
+    misses no pair, and only a handful of words can share such a remainder.
     """
     terms = Matcher(dictionary).terms
     targets = terms.where(F.col("term").rlike(_ALL_LETTERS) & (F.length("term") >= min_length))
-    longest = dictionary.select(F.max(F.length(F.lower("entity")))).scalar()
+    longest = dictionary.select(F.max(F.length(text.lower("entity")))).scalar()
     tokens = (
         post_tokens(posts)
         .where(F.length("token").between(min_length - 1, longest + 1))
@@ -112,25 +111,16 @@ def misspellings(posts: DataFrame, dictionary: DataFrame, min_length: int = 6) -
         .agg(F.count("*").alias("n_posts"))
         .join(terms.withColumnRenamed("term", "token"), "token", "left_anti")
     )
-
-    # A key is what is left of a token after cutting out the letter at a position, or no letter.
-    cut = F.col("cut")
-    token_keys = _cuts(tokens, _WHOLE, F.length("token")).withColumn("rest", _without("token", cut))
-    shortened = _without("term", cut)
-    edits = F.array(
-        F.struct(shortened.alias("rest"), cut),
-        F.struct(F.col("term").alias("rest"), cut),
-        F.struct(shortened.alias("rest"), F.lit(_WHOLE).alias("cut")),
-    )
-    term_keys = _cuts(targets, 1, F.length("term") + 1).select("term", F.inline(edits))
-    near = token_keys.join(term_keys.hint("shuffle_hash"), ["rest", "cut"])
-    return near.select("token", "term", "n_posts").distinct()
+    # The hint keeps Spark from broadcasting the remainders by the size of the terms they come from.
+    near = _remainders(tokens, "token").join(_remainders(targets, "term").hint("merge"), "rest")
+    pairs = near.where(F.levenshtein("token", "term", threshold=1) == 1)
+    return pairs.select("token", "term", "n_posts").distinct()
 
 
 def marked_names(labeled_posts: DataFrame) -> DataFrame:
     """The complete marks of annotated posts as ``sample_id, entity_type, term``, with repeats."""
     marks = labeled_posts.select("sample_id", F.inline("marks")).dropna()
-    return marks.select("sample_id", "entity_type", F.lower("entity").alias("term"))
+    return marks.select("sample_id", "entity_type", text.lower("entity").alias("term"))
 
 
 def matching_accuracy(labeled_posts: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -155,10 +145,9 @@ def matching_accuracy(labeled_posts: DataFrame, dictionary: DataFrame) -> DataFr
     )
 
 
-def _cuts(rows: DataFrame, first: int, last: Column) -> DataFrame:
-    return rows.withColumn("cut", F.explode(F.sequence(F.lit(first), last)))
-
-
-def _without(word: str, position: Column) -> Column:
-    """A word without the letter at a position from 1; the whole word for any other position."""
-    return F.concat(F.left(word, position - 1), F.substr(word, position + 1))
+def _remainders(rows: DataFrame, word: str) -> DataFrame:
+    """One row for the whole word and one for each way to cut a letter, hashed into ``rest``."""
+    cut = F.col("cut")
+    rest = F.xxhash64(F.concat(F.left(word, cut - 1), F.substr(word, cut + 1)))
+    cuts = rows.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(word))))
+    return cuts.select(*rows.columns, rest.alias("rest"))

@@ -49,20 +49,16 @@ def load_folder(files: DataFrame, folder: str) -> DataFrame:
     return load_entries(files.where(F.col("folder") == folder)).select("entity_type", "entity")
 
 
-def check_folders(files: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """One row per wanted folder: whether it ``exists``, and which of the five files ``loaded``."""
-    wanted = files.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(folders))).alias("folder")
-    )
+def check_folders(files: DataFrame, folders: Sequence[str] | None = None) -> DataFrame:
+    """Per folder, or per wanted one: whether it ``exists``, and which of the five files ``loaded``."""
+    if folders is not None:
+        wanted = files.sparkSession.sql("SELECT explode(:names) AS folder", {"names": list(folders)})
+        found = files.where(F.col("folder").isin(*folders))
+        files = found.unionByName(wanted, allowMissingColumns=True)
     is_loaded = F.col("file_name").isin(*FILE_TYPES) & F.isnotnull("content")
-    found = files.where(F.col("folder").isin(*folders))
-    return (
-        wanted.unionByName(found, allowMissingColumns=True)
-        .groupBy("folder")
-        .agg(
-            (F.count("file_name") > 0).alias("exists"),
-            F.collect_set(F.when(is_loaded, F.col("file_name"))).alias("loaded"),
-        )
+    return files.groupBy("folder").agg(
+        (F.count("file_name") > 0).alias("exists"),
+        F.collect_set(F.when(is_loaded, F.col("file_name"))).alias("loaded"),
     )
 
 
@@ -74,6 +70,6 @@ def classify_entries(gazetteer: DataFrame) -> DataFrame:
         known_type(stored).alias("entity_type"),
         parent_type(stored).alias("parent_type"),
         "entity",
-        F.lower("entity").alias("term"),
+        text.lower("entity").alias("term"),
         (known_type(stored) != stored).alias("is_fallback"),
     )

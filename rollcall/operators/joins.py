@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
+from rollcall.session import shuffle_partitions
 from rollcall.storage.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.rollcall.broadcastLimitBytes"
@@ -91,7 +92,7 @@ class SkewedRows:
         sample = sample_of(self._rows) if self._sample is None else self._sample
         counts = sample.groupBy(F.xxhash64(self._key).alias("_hash")).count()
         frequent = checkpoint(counts.orderBy(F.desc("count")).limit(FREQUENT_KEYS))
-        tasks = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(sample.sparkSession)
         rows_per_task = (frequent.agg(F.sum("count")).first()[0] or 1) / tasks
         return frequent.select("_hash", F.ceil(F.col("count") / rows_per_task).alias("_salts"))
 

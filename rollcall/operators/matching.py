@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import is_token, token_set, tokens
+from rollcall.functions.text import is_token, lower, token_set, tokens
 from rollcall.operators.joins import fits_broadcast, lookup_join, sample_of
 from rollcall.operators.posts import post_text
 
@@ -35,7 +35,7 @@ class Matcher:
         text: Column | str | None = None,
         typical_posts: DataFrame | None = None,
     ):
-        self.entries = dictionary.withColumn("term", F.lower("entity")).where(
+        self.entries = dictionary.withColumn("term", lower("entity")).where(
             is_token(F.col("entity"))
         )
         text = F.col(text) if isinstance(text, str) else text
@@ -77,7 +77,7 @@ class Matcher:
 
     def occurrences(self, posts: DataFrame, *keep: Column | str) -> DataFrame:
         """One row per token that equals a ``term``, repeats included, with its ``pos`` from 0."""
-        numbered = F.posexplode(tokens(F.lower("_text"))).alias("pos", "term")
+        numbered = F.posexplode(tokens(lower("_text"))).alias("pos", "term")
         return self._match(posts, keep, numbered, self.terms)
 
     def count(self, posts: DataFrame, *by: str, weight: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from rollcall.operators import graphs
 from rollcall.operators.joins import lookup_join
 from rollcall.operators.matching import EVERY_POST, Matcher
 from rollcall.operators.posts import DOWNLOAD_KEY
+from rollcall.session import shuffle_partitions
 from rollcall.storage.workspace import materialize
 
 PAIRS_PER_TILE = 50_000
@@ -131,21 +132,23 @@ def frequent_term_sets(
 ) -> DataFrame:
     """All sets of two or more terms found in ``min_posts`` posts, and in one post in ``one_in``.
 
-    A post's basket has the terms of all its downloads. The sets are mined by parallel FP-growth,
-    whose list of frequent terms has at most ``one_in`` times the mean basket's length.
+    A post's basket has the terms of all its downloads. Terms too rare to be in a set go first, which
+    leaves at most ``one_in`` times the mean basket's length; the rest is mined by parallel FP-growth.
     """
-    term = F.nullif(F.col("term"), F.lit(EVERY_POST))
+    is_total = F.col("term") == EVERY_POST
+    held = materialize(matcher.held_terms(posts, "post_id", every_post=True).distinct())
+    needed = max(min_posts, -(-held.where(is_total).count() // one_in))
+    frequent = held.groupBy("term").count().where(~is_total & (F.col("count") >= needed))
     baskets = materialize(
-        matcher.held_terms(posts, "post_id", every_post=True)
+        lookup_join(held, materialize(frequent), "term")
         .groupBy("post_id")
-        .agg(F.collect_set(term).alias("items"))
-        .drop("post_id")
+        .agg(F.collect_list("term").alias("items"))
+        .where(F.size("items") > 1)
     )
-    n_baskets = baskets.count()
-    needed = max(min_posts, -(-n_baskets // one_in))
-    # FP-growth rounds its share up to a count; half a post of slack keeps that exact.
-    support = (needed - 0.5) / max(n_baskets, needed)
-    sets = FPGrowth(minSupport=support).fit(baskets).freqItemsets
+    # FP-growth turns its share into the next higher count; half a post of slack keeps that exact.
+    support = (needed - 0.5) / max(baskets.count(), needed)
+    tasks = shuffle_partitions(posts.sparkSession)
+    sets = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
     return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), " ").alias("terms"),
         F.size("items").cast("long").alias("n_terms"),

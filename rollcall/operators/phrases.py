@@ -45,7 +45,7 @@ class PhraseMatcher:
         return (
             fields.withColumn("words", text.words("text"))
             .select("*", F.posexplode_outer("words").alias("pos", "word"))
-            .withColumn("word", F.lower("word"))
+            .withColumn("word", text.lower("word"))
             .withColumn("ahead", F.slice("words", F.col("pos") + 1, self.most_words))
             .drop("text", "words")
         )
@@ -62,7 +62,7 @@ class PhraseMatcher:
     def _candidates(self, words: DataFrame, sample: DataFrame | None) -> DataFrame:
         openers = self._openers.distinct()
         opened = lookup_join(words, openers, "word", small=self.is_small, sample=sample)
-        phrase = F.lower(F.array_join(F.slice("ahead", 1, F.col("n_words")), " "))
+        phrase = text.lower(F.array_join(F.slice("ahead", 1, F.col("n_words")), " "))
         fits = F.size("ahead") >= F.col("n_words")
         return opened.where(fits).withColumn("phrase", phrase).drop("word", "ahead")
 
@@ -82,7 +82,7 @@ def count_phrases(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     by_tokens = Matcher(dictionary)
     term_counts = by_tokens.possible_terms(posts).groupBy("term").count()
-    entries = matcher.entries.withColumn("term", F.lower("entity"))
+    entries = matcher.entries.withColumn("term", text.lower("entity"))
     sample = sample_of(entries)
     entries = lookup_join(entries, by_words, "phrase", "left", matcher.is_small, sample)
     entries = lookup_join(entries, term_counts, "term", "left", by_tokens.is_small, sample)

@@ -1,4 +1,4 @@
-"""A *run*: from manifest entries and one download per url to statistics, counts and issues.
+"""A *run*: from manifest entries and one download per url to statistics and entity counts.
 
 A url counts again for every subscription to it, but is parsed and matched only once: its results
 are multiplied by its number of subscriptions. However popular a feed is, it stays one row.
@@ -10,27 +10,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.concurrency import together
 from rollcall.functions.arithmetic import floor_mean, total
+from rollcall.functions.text import lower
 from rollcall.operators import counts
-from rollcall.operators.dictionary import FILE_TYPES, check_folders, load_entries
-from rollcall.operators.feeds import (
-    FETCH_FAILED,
-    OK,
-    PARSE_FAILED,
-    flatten_posts,
-    parse_feeds,
-    with_post_counts,
-)
+from rollcall.operators.dictionary import check_folders, load_entries
+from rollcall.operators.feeds import FETCH_FAILED, OK, flatten_posts, parse_feeds, with_post_counts
 from rollcall.operators.joins import lookup_join
 from rollcall.operators.matching import Matcher
 from rollcall.operators.posts import kept_posts
-from rollcall.storage.workspace import materialize
+from rollcall.storage.workspace import checkpoint, materialize
 
-SUBSCRIPTION_MALFORMED = "subscription_malformed"
 NO_VALID_SUBSCRIPTIONS = "no_valid_subscriptions"
 NO_VALID_POSTS = "no_valid_posts"
-DICTIONARY_DIR_MISSING = "dictionary_dir_missing"
-DICTIONARY_FILE_MISSING = "dictionary_file_missing"
 
 # How a report names an entity, given its type and its spelling.
 ENTITY_LABEL = "[Type=%s] %s"
@@ -81,8 +73,11 @@ def report_sections(feeds: DataFrame, dictionary: DataFrame, k: int) -> Sections
 
     The feeds are read twice, so they should be materialized.
     """
-    stats = materialize(processing_stats(feeds))
-    mentions = materialize(entity_counts(feeds, dictionary))
+    stats, mentions = together(
+        feeds.sparkSession,
+        lambda: checkpoint(processing_stats(feeds)),
+        lambda: checkpoint(entity_counts(feeds, dictionary)),
+    )
     sections = Sections(stats, counts.top_entities(mentions, k), counts.type_summary(mentions))
     if stats.where("posts_success > posts_filtered").isEmpty():
         return Sections(*(section.limit(0) for section in sections))
@@ -110,7 +105,12 @@ def entry_outcomes(entries: DataFrame, feeds: DataFrame) -> DataFrame:
 def manifest_stats(outcomes: DataFrame) -> DataFrame:
     """The outcome and summary of each manifest as a run of its own, from ``entry_outcomes``."""
     stats = _summarize(outcomes.withColumn("subscriptions", F.lit(1)), "manifest_id", "problem")
-    outcome = F.coalesce("problem", _shortage(), F.lit(OK))
+    outcome = (
+        F.when(F.isnotnull("problem"), F.col("problem"))
+        .when(F.col("feeds_success") + F.col("feeds_failed") == 0, NO_VALID_SUBSCRIPTIONS)
+        .when(F.col("posts_success") == F.col("posts_filtered"), NO_VALID_POSTS)
+        .otherwise(OK)
+    )
     return stats.withColumn("problem", outcome).withColumnRenamed("problem", "outcome")
 
 
@@ -127,39 +127,6 @@ def manifest_top_entities(
     return counts.top_entities(per_manifest, k, "manifest_id")
 
 
-def manifest_issues(outcomes: DataFrame) -> DataFrame:
-    """What each manifest's run skips or stops on, as ``stage, code, subject``.
-
-    The subject is the manifest, or ``<manifest>#<position>`` for one of its entries.
-    """
-    status = F.col("status")
-    entry_code = F.when(~F.col("is_valid"), SUBSCRIPTION_MALFORMED).when(status != OK, status)
-    of_entries = outcomes.where(F.isnotnull("pos")).select(
-        entry_code.alias("code"), F.concat_ws("#", "manifest_id", "pos").alias("subject")
-    )
-    stats = _summarize(outcomes.withColumn("subscriptions", F.lit(1)), "manifest_id", "problem")
-    of_manifests = stats.select(
-        F.explode(F.array("problem", _shortage())).alias("code"),
-        F.col("manifest_id").cast("string").alias("subject"),
-    )
-    code = F.col("code")
-    stage = F.when(code.isin(FETCH_FAILED, PARSE_FAILED, NO_VALID_POSTS), "feed")
-    issues = of_entries.unionByName(of_manifests).where(code.isNotNull())
-    return issues.select(stage.otherwise("manifest").alias("stage"), "code", "subject")
-
-
-def dictionary_issues(files: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """Missing folders, and missing or unreadable files in the others: ``stage, code, subject``."""
-    exists = F.col("exists")
-    missing_files = F.when(exists, F.array_except(F.lit(list(FILE_TYPES)), "loaded"))
-    gaps = check_folders(files, folders).withColumn("file_name", F.explode_outer(missing_files))
-    return gaps.where(~exists | F.isnotnull("file_name")).select(
-        F.lit("dictionary").alias("stage"),
-        F.when(exists, DICTIONARY_FILE_MISSING).otherwise(DICTIONARY_DIR_MISSING).alias("code"),
-        F.concat_ws("/", "folder", "file_name").alias("subject"),
-    )
-
-
 def compare_folders(feeds: DataFrame, files: DataFrame, folders: Sequence[str]) -> DataFrame:
     """What a run loads and finds with each of several dictionary folders, in one pass."""
     entries = load_entries(files.where(F.col("folder").isin(*folders)))
@@ -171,7 +138,7 @@ def compare_folders(feeds: DataFrame, files: DataFrame, folders: Sequence[str])
         .agg(F.sum("subscriptions").alias("n"))
     )
     names = entries.groupBy("folder", "entity_type", "entity").agg(F.count("*").alias("n_entries"))
-    found = names.withColumn("term", F.lower("entity")).join(term_counts, "term", "left")
+    found = names.withColumn("term", lower("entity")).join(term_counts, "term", "left")
     loaded = check_folders(files, folders).select("folder", F.size("loaded").alias("n_files"))
     return (
         found.unionByName(loaded, allowMissingColumns=True)
@@ -202,10 +169,3 @@ def _summarize(feed_totals: DataFrame, *by: str) -> DataFrame:
         (n_posts - n_kept).alias("posts_filtered"),
         floor_mean(counted(F.col("kept_chars")), n_kept).alias("avg_chars"),
     )
-
-
-def _shortage() -> Column:
-    """Why a run with this summary has nothing to report, or null if it has."""
-    no_feeds = F.col("feeds_success") + F.col("feeds_failed") == 0
-    no_posts = F.col("posts_success") == F.col("posts_filtered")
-    return F.when(no_feeds, NO_VALID_SUBSCRIPTIONS).when(no_posts, NO_VALID_POSTS)

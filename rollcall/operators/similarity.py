@@ -1,111 +1,137 @@
-"""Feeds that hold largely the same terms: an exact Jaccard join that never compares all pairs."""
+"""Feeds that hold largely the same terms: an exact Jaccard join that never compares all pairs.
 
-from pyspark.sql import DataFrame
+Feeds with the very same terms are compared as one. The others must pass a chain of filters, none of
+which can lose a true pair, before their shared terms are counted:
+
+1. They meet only through their rarest terms, and only if their sizes and the terms left behind that
+   one still allow a match (prefix and position filters; Xiao, Wang, Lin and Yu, 2008).
+2. Their parity bitmaps must not differ in more bits than the sets may differ in terms (Sandes,
+   Teodoro and Melo, 2017).
+3. They must meet twice.
+
+A set stays one row per term throughout, so a huge feed is spread over tasks like any other rows.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import fits_broadcast, lookup_join
+from rollcall.operators.joins import fits_broadcast, lookup_join, sample_of
 from rollcall.operators.matching import Matcher
 from rollcall.operators.ordering import rank_within
 from rollcall.storage.workspace import materialize
 
+_BITMAP_WORDS = 2
+# Sizes that differ by less than this factor tend to share a band.
+_BAND_RATIO = 1.25
+
 
 def similar_feeds(
     posts: DataFrame, matcher: Matcher, min_percent: int = 50, min_shared: int = 5
 ) -> DataFrame:
-    """Pairs of feeds that share ``min_shared`` terms and ``min_percent`` of the terms of either.
-
-    Feeds with the very same terms are compared as one. The others meet only through their rarest
-    terms (prefix filtering; Xiao, Wang, Lin and Yu, 2008), which can't miss a pair. Sets stay one
-    row per term throughout, so a huge feed is spread over tasks like any other rows.
-    """
+    """Pairs of feeds that share ``min_shared`` terms and ``min_percent`` of the terms of either."""
     if not 0 < min_percent <= 100 or min_shared < 1:
         raise ValueError("min_percent must be from 1 to 100, and min_shared at least 1")
     held = materialize(matcher.held_terms(posts, "feed_id").distinct())
-    # No table that is looked up below has more rows than this one.
     small = fits_broadcast(held)
-    members = _equal_sets(held, min_shared, small)
-    leaders = members.where("feed_id = leader").drop("leader")
+    feeds = _describe_feeds(held, min_shared, small)
+    leaders = feeds.where("feed_id = leader").drop("leader")
 
+    rarity = held.groupBy("term").agg(F.count("*").alias("n_feeds"))
     sets = lookup_join(held, leaders, "feed_id", small=small)
-    spread = held.groupBy("term").agg(F.count("*").alias("n_feeds"))
-    sets = lookup_join(sets, spread, "term", small=small)
+    sets = lookup_join(sets, rarity, "term", small=small, sample=sample_of(held))
     ranked = rank_within(sets, "feed_id", ["n_feeds", "term"])
-    candidates = materialize(_candidates(ranked, min_percent, min_shared, small))
+    candidates = materialize(_candidates(ranked, min_percent, min_shared))
 
-    shared = F.col("n_shared")
-    union = F.col("sizes") - shared
-    terms_of_x = lookup_join(candidates, held.selectExpr("feed_id AS x", "term"), "x", small=small)
-    verified = (
-        terms_of_x.join(held.selectExpr("feed_id AS y", "term"), ["y", "term"])
+    overlaps = (
+        lookup_join(candidates, held.selectExpr("feed_id AS x", "term"), "x", small=small)
+        .join(held.selectExpr("feed_id AS y", "term"), ["y", "term"])
         .groupBy("x", "y", "sizes")
         .agg(F.count("*").alias("n_shared"))
-        .unionByName(
-            leaders.selectExpr(
-                "feed_id AS x", "feed_id AS y", "2 * size AS sizes", "size AS n_shared"
-            )
-        )
-        .where((shared >= min_shared) & (100 * shared >= min_percent * union))
-        .select("x", "y", "n_shared", (shared / union).alias("jaccard"))
+        .union(leaders.selectExpr("feed_id", "feed_id", "2 * size", "size"))
     )
-    return _member_pairs(verified if small else materialize(verified), members, small)
+    shared = F.col("n_shared")
+    either = F.col("sizes") - shared
+    similar = overlaps.where((shared >= min_shared) & (100 * shared >= min_percent * either))
+    similar = similar.withColumn("jaccard", shared / either)
+    return _member_pairs(similar if small else materialize(similar), feeds, small)
 
 
-def _equal_sets(held: DataFrame, min_size: int, small: bool) -> DataFrame:
-    """Each feed's ``size``, and its ``leader``: the first feed with the same 128-bit fingerprint."""
+def _describe_feeds(held: DataFrame, min_size: int, small: bool) -> DataFrame:
+    """Each feed's ``size``, ``bitmap`` and ``leader``: the first feed with the same 128-bit hash."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "term")) for seed in (0, 1))
+    bit = f"pmod(hash(term), {64 * _BITMAP_WORDS})"
+    words = (
+        F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0))")
+        for word in range(_BITMAP_WORDS)
+    )
     feeds = (
         held.groupBy("feed_id")
-        .agg(F.count("*").alias("size"), F.concat_ws(":", *halves).alias("fingerprint"))
+        .agg(
+            F.count("*").alias("size"),
+            F.array(*words).alias("bitmap"),
+            F.concat_ws(":", *halves).alias("hash"),
+        )
         .where(F.col("size") >= min_size)
     )
-    leaders = feeds.groupBy("fingerprint").agg(F.min("feed_id").alias("leader"))
-    return materialize(lookup_join(feeds, leaders, "fingerprint", small=small).drop("fingerprint"))
+    leaders = feeds.groupBy("hash").agg(F.min("feed_id").alias("leader"))
+    return materialize(lookup_join(feeds, leaders, "hash", "left", small).drop("hash"))
 
 
-def _candidates(ranked: DataFrame, min_percent: int, min_shared: int, small: bool) -> DataFrame:
-    """Pairs of a feed ``x`` and one no smaller, ``y``, that could still reach the threshold.
+def _candidates(ranked: DataFrame, min_percent: int, min_shared: int) -> DataFrame:
+    """Pairs of a feed ``x`` and one no smaller, ``y``, that pass the filters, with their ``sizes``.
 
-    With terms ranked rarest first, a pair's first shared term has all its other shared terms behind
-    it, and the second all but one. So only terms with enough left behind them need to meet.
+    With terms ranked rarest first, a pair's first shared term has all the other shared terms behind
+    it, and the second all but one. That limits the overlap, and so the size of the partner.
     """
-    needed_hits = min(2, min_shared)
-    terms = ranked.selectExpr("term", "feed_id", "size", f"size - rank + {needed_hits} AS reach")
-
-    def can_reach(reach: str, size_x: str, size_y: str) -> str:
-        return (
-            f"{reach} >= {min_shared} "
-            f"AND {100 + min_percent} * {reach} >= {min_percent} * ({size_x} + {size_y})"
-        )
-
-    smaller = terms.where(can_reach("reach", "size", "size"))
-    larger = terms.where(f"reach >= {min_shared} AND 100 * reach >= {min_percent} * size")
+    meetings = min(2, min_shared)
+    size = F.col("size")
+    most_shared = size - F.col("rank") + meetings
+    terms = ranked.where(most_shared >= min_shared).withColumn(
+        "largest_partner", F.floor(most_shared * (100 + min_percent) / min_percent) - size
+    )
+    own, partner = _band(size), F.col("partner_band")
+    smaller = _with_partner_bands(terms, size, F.floor(size * 100 / min_percent)).select(
+        F.xxhash64("term", own, partner), "feed_id", "size", "bitmap"
+    )
+    larger = _with_partner_bands(terms, F.ceil(size * min_percent / 100), size).select(
+        F.xxhash64("term", partner, own), "feed_id", "size", "bitmap"
+    )
+    meeting = lookup_join(
+        larger.toDF("place", "y", "size_y", "bitmap_y"),
+        smaller.toDF("place", "x", "size_x", "bitmap_x"),
+        "place",
+    )
+    sizes = F.col("size_x") + F.col("size_y")
+    differing = sum(
+        F.expr(f"bit_count(bitmap_x[{word}] ^ bitmap_y[{word}])") for word in range(_BITMAP_WORDS)
+    )
     return (
-        lookup_join(
-            larger.toDF("term", "y", "size_y", "reach_y"),
-            smaller.toDF("term", "x", "size_x", "reach_x"),
-            "term",
-            small=small,
-        )
-        .where("struct(size_x AS s, x AS id) < struct(size_y AS s, y AS id)")
-        .where(f"100 * size_x >= {min_percent} * size_y")
-        .where(can_reach("least(reach_x, reach_y)", "size_x", "size_y"))
-        .groupBy("x", "y", (F.col("size_x") + F.col("size_y")).alias("sizes"))
+        meeting.where("size_x < size_y OR size_x = size_y AND x < y")
+        .where(differing * (100 + min_percent) <= sizes * (100 - min_percent))
+        .groupBy("x", "y", sizes.alias("sizes"))
         .count()
-        .where(F.col("count") >= needed_hits)
+        .where(F.col("count") >= meetings)
         .drop("count")
     )
 
 
-def _member_pairs(pairs: DataFrame, members: DataFrame, small: bool) -> DataFrame:
+def _band(size: Column) -> Column:
+    return F.floor(F.log(_BAND_RATIO, size))
+
+
+def _with_partner_bands(terms: DataFrame, smallest: Column, largest: Column) -> DataFrame:
+    largest = F.least(largest, F.col("largest_partner"))
+    bands = F.sequence(_band(smallest), _band(largest))
+    return terms.where(smallest <= largest).withColumn("partner_band", F.explode(bands))
+
+
+def _member_pairs(pairs: DataFrame, feeds: DataFrame, small: bool) -> DataFrame:
     """From pairs of leaders, a leader with itself included, to the pairs of their feeds."""
-    for end in "xy":
-        feeds = members.selectExpr(f"leader AS {end}", f"feed_id AS feed_{end}")
-        pairs = lookup_join(pairs, feeds, end, small=small)
-        if end == "x":
-            pairs = pairs.repartition("feed_x")
-    return pairs.where("x != y OR feed_x < feed_y").select(
-        F.least("feed_x", "feed_y").alias("feed_a"),
-        F.greatest("feed_x", "feed_y").alias("feed_b"),
-        "n_shared",
-        "jaccard",
+    firsts = lookup_join(pairs, feeds.selectExpr("leader AS x", "feed_id AS a"), "x", small=small)
+    # Spread the members of a large group before each of them is paired up.
+    both = lookup_join(
+        firsts.repartition("a"), feeds.selectExpr("leader AS y", "feed_id AS b"), "y", small=small
+    )
+    return both.where("x != y OR a < b").selectExpr(
+        "least(a, b) AS feed_a", "greatest(a, b) AS feed_b", "n_shared", "jaccard"
     )

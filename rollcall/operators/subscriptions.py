@@ -37,14 +37,14 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     ).withColumn("is_valid", F.isnotnull("name") & F.isnotnull("url"))
 
 
-def scan_subscriptions(manifests: DataFrame) -> DataFrame:
-    """Every entry of every usable manifest: ``manifest_id, pos, name, url, is_valid``."""
-    return parse_manifests(manifests).where(F.isnotnull("pos")).drop("problem")
+def listed_subscriptions(entries: DataFrame) -> DataFrame:
+    """The parsed entries of usable manifests: ``manifest_id, pos, name, url, is_valid``."""
+    return entries.where(F.isnotnull("pos")).drop("problem")
 
 
-def valid_subscriptions(manifests: DataFrame) -> DataFrame:
-    """The entries that have a name and a url, repeats included: ``manifest_id, pos, name, url``."""
-    return parse_manifests(manifests).where("is_valid").drop("problem", "is_valid")
+def valid_subscriptions(entries: DataFrame) -> DataFrame:
+    """The parsed entries with a name and a url, repeats included: ``manifest_id, pos, name, url``."""
+    return entries.where("is_valid").drop("problem", "is_valid")
 
 
 def subscription_catalog(subscriptions: DataFrame, responses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.entity_types import ENTITY_TYPES, PARENT_TYPES, known_type
 from rollcall.functions.arithmetic import floor_mean, fraction_key, total
-from rollcall.functions.text import tokens
+from rollcall.functions.text import lower, tokens
 from rollcall.operators.joins import lookup_join
 from rollcall.operators.matching import EVERY_POST, Matcher
 from rollcall.operators.ordering import top_k
@@ -68,7 +68,7 @@ def latest_contexts(posts: DataFrame, matcher: Matcher, k: int = 3, width: int =
     )
     chosen = materialize(top_k(uses, [F.desc("used_at"), F.desc("post_id")], k, ["term"]))
     texts = lookup_join(posts, chosen, "post_id").where(F.col("fetched_at") == F.col("used_at"))
-    first_use = F.array_position(tokens(F.lower(post_text())), F.col("term")).cast("int")
+    first_use = F.array_position(tokens(lower(post_text())), F.col("term")).cast("int")
     start = F.greatest(first_use - width, F.lit(1))
     snippet = F.array_join(F.slice(tokens(post_text()), start, first_use + width + 1 - start), " ")
     return texts.select("term", "rank", "post_id", snippet.alias("snippet")).distinct()

@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import dictionary, feed_history, feeds, subscriptions
+from rollcall.operators import dictionary, feed_history, feeds, issues, subscriptions
 from rollcall.sources.tables import read_table
 from rollcall.storage.workspace import materialize, write_table
 
 
-def subscription_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List and validate the entries of all usable subscription files."""
-    return subscriptions.scan_subscriptions(read_table(spark, data_dir, "manifests"))
+def subscription_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List and validate the entries of all subscription files, and store which files are unusable."""
+    entries = materialize(_entries(spark, data_dir))
+    write_table(issues.unusable_manifests(entries), "issues", out_dir)
+    return subscriptions.listed_subscriptions(entries)
 
 
 def valid_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the subscriptions that have both a name and a url."""
-    return subscriptions.valid_subscriptions(read_table(spark, data_dir, "manifests"))
+    return subscriptions.valid_subscriptions(_entries(spark, data_dir))
 
 
 def subscription_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +31,11 @@ def dictionary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.scan_lines(read_table(spark, data_dir, "dictionary_files"))
 
 
-def dictionary_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the typed entries of every dictionary folder, passing over files that can't be read."""
-    return dictionary.load_entries(read_table(spark, data_dir, "dictionary_files"))
+def dictionary_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the typed entries of every dictionary folder, and store which files had to be skipped."""
+    files = read_table(spark, data_dir, "dictionary_files")
+    write_table(issues.dictionary_issues(files), "issues", out_dir)
+    return dictionary.load_entries(files)
 
 
 def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +96,9 @@ def salvaged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("fetch_id", "pos", "url", "title", "selftext", "n_unsound")
 
 
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subscriptions.parse_manifests(read_table(spark, data_dir, "manifests"))
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.parse_feeds(read_table(spark, data_dir, "feed_responses"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.operators import counts, runs
 from rollcall.operators.counts import DEFAULT_TOP_K
 from rollcall.operators.feeds import latest_responses
+from rollcall.operators.issues import dictionary_issues, run_issues
 from rollcall.operators.subscriptions import parse_manifests
 from rollcall.plans.inputs import CHECKED_FOLDERS, CURRENT_FOLDER, dictionary
 from rollcall.report import publish_report
@@ -66,8 +67,8 @@ def ingest_issues(
 ) -> DataFrame:
     """Store every input that a run would skip or stop on, with its stage and reason."""
     files = read_table(spark, data_dir, "dictionary_files")
-    issues = runs.manifest_issues(runs.entry_outcomes(*_entries_and_feeds(spark, data_dir)))
-    return write_table(issues.union(runs.dictionary_issues(files, folders)), "issues", out_dir)
+    issues = run_issues(runs.entry_outcomes(*_entries_and_feeds(spark, data_dir)))
+    return write_table(issues.union(dictionary_issues(files, folders)), "issues", out_dir)
 
 
 def damaged_dictionary_runs(
@@ -78,7 +79,7 @@ def damaged_dictionary_runs(
 ) -> DataFrame:
     """Store what each dictionary folder lacks, and show what a run still loads and finds with it."""
     files = read_table(spark, data_dir, "dictionary_files")
-    write_table(runs.dictionary_issues(files, folders), "dictionary_issues", out_dir)
+    write_table(dictionary_issues(files, folders), "issues", out_dir)
     return runs.compare_folders(_feeds(spark, data_dir), files, folders)
 
 

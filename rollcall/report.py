@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.concurrency import together
 from rollcall.operators import counts, runs
 from rollcall.operators.dictionary import load_folder
+from rollcall.operators.issues import dictionary_issues, run_issues
 from rollcall.operators.ordering import check_top_k
 from rollcall.operators.subscriptions import parse_manifests
 from rollcall.sources.download import DownloadOptions, download_snapshot
@@ -77,18 +80,25 @@ def publish_report(
     takes over the downloads it had made.
     """
     check_top_k(k)
-    store = BatchStore(manifests.sparkSession, out_dir, _TABLES)
+    spark = manifests.sparkSession
+    store = BatchStore(spark, out_dir, _TABLES)
     run_no = len(store.batch_ids())
 
     entries = materialize(parse_manifests(manifests))
     downloads = source(runs.url_demand(entries).select("url"), f"{out_dir}/snapshots/{run_no}")
     feeds = materialize(runs.subscribed_feeds(entries, downloads))
-    sections = runs.report_sections(feeds, load_folder(dictionary_files, folder), k)
-    issues = runs.manifest_issues(runs.entry_outcomes(entries, feeds)).unionByName(
-        runs.dictionary_issues(dictionary_files, [folder])
-    )
-    store.add(run_no, replace=True, issues=issues, **sections._asdict())
-    return read_report(manifests.sparkSession, out_dir)
+
+    def write_sections() -> None:
+        sections = runs.report_sections(feeds, load_folder(dictionary_files, folder), k)
+        together(spark, *(partial(write, *named) for named in sections._asdict().items()))
+
+    def write_issues() -> None:
+        issues = run_issues(runs.entry_outcomes(entries, feeds))
+        write("issues", issues.union(dictionary_issues(dictionary_files, [folder])))
+
+    with store.batch(run_no, replace=True) as write:
+        together(spark, write_sections, write_issues)
+    return read_report(spark, out_dir)
 
 
 def read_report(spark: SparkSession, out_dir: str) -> Report:

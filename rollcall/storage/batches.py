@@ -49,6 +49,8 @@ class BatchStore:
         self.root = root
         self._tables = tables
         self._compact_after = compact_after
+        self._marker_folder = f"{root}/_commits"
+        self._known_commits: list[_Commit] = []
 
     def batch_ids(self) -> list[str]:
         """The ids of all finished batches, oldest first."""
@@ -114,11 +116,14 @@ class BatchStore:
         if missing:
             raise ValueError(f"batch {batch_id} did not write {sorted(missing)}")
         commit = _Commit(f"{len(self._commits()):010d}", kind, folder, batch_id)
-        filesystem.create_marker(self.spark, f"{self.root}/_commits/{'.'.join(commit)}")
+        filesystem.create_marker(self.spark, f"{self._marker_folder}/{'.'.join(commit)}")
+        self._known_commits = [*self._known_commits, commit]
 
     def _commits(self) -> list[_Commit]:
-        markers = filesystem.list_names(self.spark, f"{self.root}/_commits")
-        return [_Commit(*marker.split(".")) for marker in markers if marker[0].isdigit()]
+        if filesystem.count_files(self.spark, self._marker_folder) != len(self._known_commits):
+            markers = filesystem.list_names(self.spark, self._marker_folder)
+            self._known_commits = [_Commit(*name.split(".")) for name in markers if name[0].isdigit()]
+        return self._known_commits
 
     def _live_folders(self, name: str, commits: list[_Commit]) -> list[str]:
         folders = []

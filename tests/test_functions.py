@@ -40,6 +40,16 @@ def test_tokens_split_on_ascii_white_space_only(spark):
     assert evaluate(spark, text.token_set, expected) == expected
 
 
+def test_lowercasing_ignores_the_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert evaluate(spark, text.lower, ["LIMA É"]) == {"LIMA É": "lima é"}
+    finally:
+        locale.setDefault(usual)
+
+
 def test_words_keep_trailing_plus_and_hash(spark):
     expected = {"(C++), #F#x": "c++ f# x", "Node.js 2.0": "node js 2 0", "İz": "i̇z", "++": ""}
     assert evaluate(spark, text.phrase, expected) == expected
