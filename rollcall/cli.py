@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--out", help="the folder for what the job stores; give it again to resume")
     run.add_argument("--top-k", type=_positive, help="the length of the job's top lists")
-    run.add_argument("--save", help="a new folder for the result, instead of showing its first rows")
+    run.add_argument("--save", help="a new folder for the result, which is otherwise shown")
     run.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
     run.set_defaults(command=_run, refuse=run.error)
 

@@ -1,4 +1,4 @@
-"""Running independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
+"""Running independent Spark actions side by side, to keep the cluster busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

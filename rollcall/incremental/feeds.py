@@ -26,7 +26,8 @@ class FeedSnapshot:
 
     def apply(self, responses: DataFrame, batch_id: int | str) -> None:
         """Upsert the usable downloads of a batch and set the others aside."""
-        with cached(parse_feeds(responses).withColumn("n_posts", count_posts()).drop("posts")) as feeds:
+        parsed = parse_feeds(responses).withColumn("n_posts", count_posts()).drop("posts")
+        with cached(parsed) as feeds:
             usable = feeds.where(F.col("status") == OK).select(
                 "url", "fetch_id", "fetched_at", "n_posts", "body"
             )

@@ -20,7 +20,7 @@ def with_neighbours(rows: DataFrame, sequence: Column, **offsets: int) -> DataFr
 
 
 def shape(word: Column | str) -> Column:
-    """A word with its runs of capitals, other letters and digits reduced to ``A``, ``a`` and ``9``."""
+    """A word with runs of capitals, other letters and digits reduced to ``A``, ``a`` and ``9``."""
     for pattern, symbol in ((r"[\p{L}&&\P{Lu}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "9")):
         word = F.regexp_replace(word, pattern, symbol)
     return word
@@ -33,5 +33,8 @@ def ending(word: Column | str, length: int) -> Column:
 
 def describe(**traits: Column | str | tuple[Column | str, ...]) -> Column:
     """An array with one feature per trait. A tuple of columns makes one combined feature."""
-    parts = {name: trait if isinstance(trait, tuple) else (trait,) for name, trait in traits.items()}
-    return F.array(*(F.concat_ws("=", F.lit(name), *columns) for name, columns in parts.items()))
+    features = (
+        F.concat_ws("=", F.lit(name), *(trait if isinstance(trait, tuple) else [trait]))
+        for name, trait in traits.items()
+    )
+    return F.array(*features)

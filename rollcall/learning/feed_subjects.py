@@ -68,13 +68,13 @@ def _sparse_vector(width: int, indices: Column, values: Column) -> Column:
 def _distances(assigned: DataFrame, small: bool) -> DataFrame:
     """Distances to the true means of the clusters; the fitted centres are one step behind them."""
     vector = F.unwrap_udt("features")
+    entries = F.map_from_arrays(vector["indices"], vector["values"])
     cells = materialize(
         assigned.select(
-            "feed_id",
-            F.col("cluster_id").cast("long"),
-            F.explode(F.map_from_arrays(vector["indices"], vector["values"])).alias("axis", "value"),
+            "feed_id", F.col("cluster_id").cast("long"), F.explode(entries).alias("axis", "value")
         ).withColumn("cell", F.shiftleft("cluster_id", 32) + F.col("axis"))
     )
+    # Sizes and lengths have one row per cluster, so they can always be broadcast.
     sizes = cells.groupBy("cluster_id").agg(F.count_distinct("feed_id").alias("size"))
     means = (
         cells.groupBy("cluster_id", "cell")

@@ -1,8 +1,8 @@
 """Nearest neighbours by cosine, without comparing all pairs of vectors.
 
 Vectors are sorted by the signs of random projections, which brings similar ones close (Charikar,
-2002), and searched within consecutive blocks of a fixed size. Several independent orders make up for
-what a block boundary separates. The work grows linearly; up to one block, the result is exact.
+2002), and searched within consecutive blocks of a fixed size. Several independent orders make up
+for what a block boundary separates. The work grows linearly; up to one block, the result is exact.
 """
 
 import math
@@ -29,7 +29,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each vector's ``k`` nearest, as ``key, rank, neighbour, similarity``.
 
-    ``vectors`` has a string ``key`` and the arrays ``axes`` and ``values``. It is read several times.
+    ``vectors`` has a string ``key`` and the arrays ``axes`` and ``values``. It should be stored.
     """
     n_vectors = vectors.count()
     n_blocks = math.ceil(n_vectors / block_size)

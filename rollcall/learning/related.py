@@ -57,7 +57,7 @@ def _context_counts(posts: DataFrame, matcher: Matcher) -> DataFrame:
     contexts = describe(before=text.phrase("before"), after=text.phrase("after"))
     sample = uses(sample_of(posts))
     return (
-        lookup_join(uses(posts), matcher.terms, "term", small=matcher.is_small, sample=sample)
+        lookup_join(uses(posts), matcher.terms, "term", "selective", matcher.is_small, sample)
         .withColumn("context", F.explode(contexts))
         .groupBy("term", "context")
         .agg(F.count("*").alias("n"))

@@ -23,7 +23,7 @@ _STARTS = "starts:"
 
 
 def tag_names(annotated: DataFrame, posts: DataFrame) -> DataFrame:
-    """Learn from ``annotated``, and list the distinct ``sample_id, entity_type, entity`` of ``posts``.
+    """Learn from ``annotated``; list the distinct ``sample_id, entity_type, entity`` of ``posts``.
 
     ``entity`` is a lowercased piece of the title or of the body.
     """

@@ -72,8 +72,8 @@ def _profiles(posts: DataFrame, words: DataFrame) -> DataFrame:
         uses = with_neighbours(rows, text.words(post_text()), before=-1, written=0, after=1)
         # Comparing the first byte spares most words the regular expression.
         written = F.col("written")
-        is_capitalized = ~written.between("a", "{") & text.is_capitalized(written)
-        return uses.where(is_capitalized).select(text.lower(written).alias("word"), "before", "after")
+        capitalized = uses.where(~written.between("a", "{") & text.is_capitalized(written))
+        return capitalized.select(text.lower(written).alias("word"), "before", "after")
 
     traits = describe(
         any_use=F.lit(""),
@@ -83,7 +83,7 @@ def _profiles(posts: DataFrame, words: DataFrame) -> DataFrame:
     )
     sample = capitalized_uses(sample_of(posts))
     counts = materialize(
-        lookup_join(capitalized_uses(posts), words, "word", sample=sample)
+        lookup_join(capitalized_uses(posts), words, "word", "selective", sample=sample)
         .withColumn("trait", F.explode(traits))
         .groupBy("word", "entity_type", "trait")
         .count()

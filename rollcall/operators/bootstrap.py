@@ -14,7 +14,7 @@ from rollcall.storage.workspace import materialize
 def bootstrap_names(
     posts: DataFrame, dictionary: DataFrame, min_cue_pairs: int = 5, min_name_pairs: int = 2
 ) -> DataFrame:
-    """New names with their ``entity_type``, the ``round_no`` that found them, and their ``support``.
+    """New names, as ``token, entity_type, round_no, support``.
 
     A token is a *cue* for a type if most of the tokens that follow it are known names of that type.
     An unlisted token becomes a name of a type if it mostly follows that type's cues. The two steps
@@ -78,5 +78,7 @@ def _vocabulary(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
     entries = dictionary.select(lower("entity").alias("token"), "entity_type")
     only_type = F.when(F.min("entity_type") == F.max("entity_type"), F.min("entity_type"))
     totals = uses.groupBy("token").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-    listed = entries.groupBy("token").agg(only_type.alias("entity_type"), F.lit(True).alias("is_listed"))
+    listed = entries.groupBy("token").agg(
+        only_type.alias("entity_type"), F.lit(True).alias("is_listed")
+    )
     return totals.join(listed, "token", "left").fillna({"is_listed": False})

@@ -43,7 +43,7 @@ def type_summary(counts: DataFrame) -> DataFrame:
     """Always seven rows: the total, then the six types in report order."""
     sums = counts.agg(
         total("n").alias(TOTAL),
-        *(_mentions_of(F.col("entity_type"), name).alias(name) for name in ENTITY_TYPES),
+        *(_mentions_of(name).alias(name) for name in ENTITY_TYPES),
     )
     return as_lines(sums, "type_order", "entity_type", "n", first=0)
 
@@ -61,7 +61,7 @@ def type_matrix(counts: DataFrame, by: str) -> DataFrame:
     """One row per group, with a column of mentions for each of the six types and ``n_total``."""
     typed = counts.withColumn("entity_type", known_type(F.col("entity_type")))
     columns = (
-        _mentions_of(F.col("entity_type"), name).alias("n" + re.sub("([A-Z])", r"_\1", name).lower())
+        _mentions_of(name).alias("n" + re.sub("([A-Z])", r"_\1", name).lower())
         for name in ENTITY_TYPES
     )
     return typed.groupBy(by).agg(*columns, total("n").alias("n_total"))
@@ -73,5 +73,5 @@ def as_lines(row: DataFrame, number: str, label: str, value: str, first: int = 1
     return row.selectExpr(f"stack({len(row.columns)}, {lines}) AS ({number}, {label}, {value})")
 
 
-def _mentions_of(entity_type: Column, name: str) -> Column:
-    return total(F.when(entity_type == name, F.col("n")))
+def _mentions_of(entity_type: str) -> Column:
+    return total(F.when(F.col("entity_type") == entity_type, F.col("n")))

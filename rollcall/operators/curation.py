@@ -86,7 +86,7 @@ def candidate_names(
         .join(listed.distinct(), "word", "left_anti")
     )
     return (
-        lookup_join(split(posts), shortlist, "word", sample=split(sample_of(posts)))
+        lookup_join(split(posts), shortlist, "word", "selective", sample=split(sample_of(posts)))
         .groupBy("word", "occurrences", "capitalized")
         .agg(F.count_distinct("post_id").alias("n_posts"))
         .where(F.col("n_posts") >= min_posts)

@@ -50,9 +50,9 @@ def load_folder(files: DataFrame, folder: str) -> DataFrame:
 
 
 def check_folders(files: DataFrame, folders: Sequence[str] | None = None) -> DataFrame:
-    """Per folder, or per wanted one: whether it ``exists``, and which of the five files ``loaded``."""
+    """Per folder, or per wanted one: whether it ``exists``, and which of its files ``loaded``."""
     if folders is not None:
-        wanted = files.sparkSession.sql("SELECT explode(:names) AS folder", {"names": list(folders)})
+        wanted = files.sparkSession.sql("SELECT explode(?) AS folder", [list(folders)])
         found = files.where(F.col("folder").isin(*folders))
         files = found.unionByName(wanted, allowMissingColumns=True)
     is_loaded = F.col("file_name").isin(*FILE_TYPES) & F.isnotnull("content")

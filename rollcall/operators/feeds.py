@@ -118,7 +118,7 @@ def audit_fields(responses: DataFrame) -> DataFrame:
             name.alias("field"), json_kind(F.try_element_at("record", name)).alias("kind")
         ),
     )
-    profile = (
+    profile = materialize(
         records.select("fetched_at", F.inline(fields))
         .groupBy("field", "kind")
         .agg(
@@ -127,10 +127,10 @@ def audit_fields(responses: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_seen_at"),
         )
     )
-    profile = materialize(profile)
     n_records = profile.where(F.isnull("field")).select(F.sum("n")).scalar()
+    share = (F.col("n") / n_records).alias("share")
     return profile.where(F.isnotnull("field")).select(
-        "field", "kind", "n", (F.col("n") / n_records).alias("share"), "first_seen_at", "last_seen_at"
+        "field", "kind", "n", share, "first_seen_at", "last_seen_at"
     )
 
 

@@ -1,6 +1,6 @@
 """Algorithms on undirected graphs, given as one row per link between the numbers ``a`` and ``b``.
 
-Each step is a join and an aggregation, safe for hubs, and lineage is cut by reliable checkpoints.
+Each step is a join and an aggregation, safe for hubs, and ends by storing its result.
 """
 
 from itertools import count
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import SkewedRows, lookup_join, numbers_fit_broadcast
-from rollcall.storage.workspace import checkpoint, materialize
+from rollcall.storage.workspace import materialize
 
 _EDGES_PER_TASK = 200_000
 _MOVING_PERCENT = 70
@@ -68,7 +68,7 @@ def pagerank(
         )
         previous_norm = step_size = float("inf")
         for _ in range(max_steps):
-            state = checkpoint(_with_response(graph, state, damping))
+            state = materialize(_with_response(graph, state, damping))
             [(norm, curvature, worst)] = state.selectExpr(
                 "sum(residual * residual / strength)",
                 "sum(residual * response / strength)",
@@ -105,8 +105,8 @@ def _with_response(graph: Graph, state: DataFrame, damping: float) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked ``id`` the ``label`` of its component, which is the id of some member.
 
-    By randomized contraction (Bögeholz, Brand and Todor, 2020): each vertex joins the neighbour with
-    the lowest hash. Even a long chain is gone after a logarithmic number of steps.
+    By randomized contraction (Bögeholz, Brand and Todor, 2020): each vertex joins the neighbour
+    with the lowest hash. Even a long chain is gone after a logarithmic number of steps.
     """
     links = materialize(links.select("a", "b"))
     small = numbers_fit_broadcast(links.sparkSession, 2 * links.count(), n_columns=2)

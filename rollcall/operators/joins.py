@@ -1,18 +1,22 @@
 """Joins in which a few keys may hold most of the rows: a popular feed, a common word, a hub.
 
 The other side is broadcast if it has been measured and found small. Beyond that the join becomes a
-shuffle join in which every frequent key is spread over as many tasks as its share of the rows needs.
+shuffle join in which every frequent key is spread over tasks according to its share of the rows.
 """
 
 from functools import cached_property
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
 from rollcall.session import shuffle_partitions
 from rollcall.storage.workspace import checkpoint
 
+# A selective join is an inner join in which most rows find no partner, as most words are no names.
+JoinType = Literal["inner", "left", "selective"]
+
 BROADCAST_LIMIT_SETTING = "spark.rollcall.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 
@@ -36,7 +40,7 @@ def numbers_fit_broadcast(spark: SparkSession, n_rows: int, n_columns: int) -> b
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, at the cost of one pass, and tell whether it is small enough to broadcast."""
+    """Measure a table in one pass, and tell whether it is small enough to broadcast."""
     sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)}L"] + [
         f"coalesce(octet_length(CAST(`{field.name}` AS string)), 0)"
         for field in table.schema
@@ -64,30 +68,36 @@ class SkewedRows:
         self._key = key
         self._sample = sample
 
-    def join(self, table: DataFrame, how: str = "inner", small: bool | None = None) -> DataFrame:
-        """An ``inner`` or ``left`` join with a table that has few rows per key.
+    def join(
+        self, table: DataFrame, how: JoinType = "inner", small: bool | None = None
+    ) -> DataFrame:
+        """Join with a table that has few rows per key.
 
         The table is measured first, so it should be stored or cheap to compute. A caller that has
         already checked its size passes the verdict as ``small``.
         """
-        if fits_broadcast(table) if small is None else small:
-            return self._broadcast_join(table, how)
+        if small is None:
+            small = fits_broadcast(table)
+        spark_how = "left" if how == "left" else "inner"
+        if small:
+            return self._broadcast_join(table, spark_how)
         if self._rows.isStreaming and self._sample is None:
-            return self._rows.join(table, self._key, how)
-        return self._salted_join(table, how)
+            return self._rows.join(table, self._key, spark_how)
+        salts = self._salts_if_present(table) if how == "selective" else self._salts
+        return self._salted_join(table, spark_how, salts)
 
     def _broadcast_join(self, table: DataFrame, how: str) -> DataFrame:
         if table.schema[self._key].dataType != StringType():
             return self._rows.join(F.broadcast(table), self._key, how)
-        # Spark looks up a number several times faster than a string. The strings are still compared,
-        # as a range so that the optimizer doesn't make them part of the join key again.
+        # Spark looks up a number several times faster than a string. The strings are still
+        # compared, as a range so that the optimizer doesn't make them part of the join key again.
         key, other = F.col(self._key), F.col("_key")
         matches = (F.xxhash64(key) == F.xxhash64(other)) & key.between(other, other)
         renamed = F.broadcast(table.withColumnRenamed(self._key, "_key"))
         return self._rows.join(renamed, matches, how).drop("_key")
 
     @cached_property
-    def _frequent_keys(self) -> DataFrame:
+    def _salts(self) -> DataFrame:
         """The most frequent keys of the sample, with the number of tasks that each deserves."""
         sample = sample_of(self._rows) if self._sample is None else self._sample
         counts = sample.groupBy(F.xxhash64(self._key).alias("_hash")).count()
@@ -96,38 +106,32 @@ class SkewedRows:
         rows_per_task = (frequent.agg(F.sum("count")).first()[0] or 1) / tasks
         return frequent.select("_hash", F.ceil(F.col("count") / rows_per_task).alias("_salts"))
 
-    def _salted_join(self, table: DataFrame, how: str) -> DataFrame:
-        frequent = self._frequent_keys
-        if how == "inner":
-            frequent = self._without_salts_if_absent(frequent, table)
+    def _salts_if_present(self, table: DataFrame) -> DataFrame:
+        """Give no tasks to frequent keys that the table lacks: their rows needn't be shuffled."""
+        hashes = table.select(F.xxhash64(self._key).alias("_hash"))
+        present = hashes.join(F.broadcast(self._salts), "_hash")
+        both = present.unionByName(self._salts.withColumn("_salts", F.lit(0)))
+        return checkpoint(both.groupBy("_hash").agg(F.max("_salts").alias("_salts")))
+
+    def _salted_join(self, table: DataFrame, how: str, frequent: DataFrame) -> DataFrame:
         salts = F.coalesce("_salts", F.lit(1))
 
-        def with_salts(side: DataFrame) -> DataFrame:
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
             hashed = side.withColumn("_hash", F.xxhash64(self._key))
-            return hashed.join(F.broadcast(frequent), "_hash", "left").where(salts > 0)
+            wanted = hashed.join(F.broadcast(frequent), "_hash", "left").where(salts > 0)
+            return wanted.select(*side.columns, salt.alias("_salt"))
 
         # The partition number spreads even identical rows, and is the same when a task is retried.
-        rows = with_salts(self._rows).withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-        copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        rows, copies = rows.drop("_hash", "_salts"), copies.drop("_hash", "_salts")
+        rows = salted(self._rows, F.pmod(F.spark_partition_id(), salts))
+        copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return rows.join(copies.hint("merge"), [self._key, "_salt"], how).drop("_salt")
 
-    def _without_salts_if_absent(self, frequent: DataFrame, table: DataFrame) -> DataFrame:
-        """Give no tasks to frequent keys that the table lacks: their rows needn't be shuffled.
-
-        In text that removes most tokens, since common words are seldom names.
-        """
-        hashes = table.select(F.xxhash64(self._key).alias("_hash"))
-        present = hashes.join(F.broadcast(frequent), "_hash")
-        both = present.unionByName(frequent.withColumn("_salts", F.lit(0)))
-        return checkpoint(both.groupBy("_hash").agg(F.max("_salts").alias("_salts")))
-
 
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    how: str = "inner",
+    how: JoinType = "inner",
     small: bool | None = None,
     sample: DataFrame | None = None,
 ) -> DataFrame:

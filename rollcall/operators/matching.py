@@ -94,7 +94,7 @@ class Matcher:
         return self.counts_by_name(counts)
 
     def possible_terms(self, posts: DataFrame, *keep: Column | str) -> DataFrame:
-        """Like ``held_terms``, but without a shuffle, at the price of some tokens that aren't terms.
+        """Like ``held_terms``, but never shuffled, and so perhaps with tokens that aren't terms.
 
         For callers that aggregate per term, which leaves no hot keys, and look names up afterwards.
         """
@@ -125,7 +125,7 @@ class Matcher:
         if typical is not None and not self.is_small:
             sample = self._split(sample_of(typical), (), terms)
         rows = self._split(posts, keep, terms)
-        return lookup_join(rows, table, "term", small=self.is_small, sample=sample)
+        return lookup_join(rows, table, "term", "selective", self.is_small, sample)
 
     def _split(self, posts: DataFrame, keep: tuple, terms: Column) -> DataFrame:
         """Apply the generator ``terms`` to the text, computing ``keep`` only once per post."""

@@ -21,8 +21,8 @@ class CoMentions:
     """The terms held by at least ``min_posts`` posts, and the links that shared posts make.
 
     Links are what the callers ask for, so they have to be listed. That work is kept small: rare
-    terms go first, terms become numbers, posts with the same terms are handled once, and a post with
-    very many terms is cut into tiles that go to different tasks.
+    terms go first, terms become numbers, posts with the same terms are handled once, and a post
+    with very many terms is cut into tiles that go to different tasks.
     """
 
     def __init__(self, posts: DataFrame, matcher: Matcher, min_posts: int = 1):
@@ -68,7 +68,7 @@ class CoMentions:
         )
 
     def pairs(self) -> DataFrame:
-        """The links made by ``min_posts`` or more, with both terms, their counts and the ``lift``."""
+        """The links of ``min_posts`` or more, with both terms, their counts and the ``lift``."""
         pairs = self.links.where(F.col("n") >= self._min_posts)
         if not self._small:
             pairs = materialize(pairs)
@@ -95,7 +95,7 @@ class CoMentions:
 
 
 def cooccurring_terms(posts: DataFrame, matcher: Matcher, min_posts: int = 3) -> DataFrame:
-    """Pairs of terms held together by ``min_posts`` posts, and how much more often than by chance."""
+    """Pairs of terms that share ``min_posts`` posts, and how much more often than by chance."""
     pairs = CoMentions(posts, matcher, min_posts).pairs()
     return pairs.select("term_a", "term_b", "n", "n_a", "n_b", "lift")
 
@@ -121,7 +121,7 @@ def term_clusters(
 
 
 def term_communities(posts: DataFrame, matcher: Matcher) -> DataFrame:
-    """Divide all held terms into communities that share more posts than their popularity explains."""
+    """Divide all held terms into communities that share more posts than popularity explains."""
     network = CoMentions(posts, matcher)
     links = network.links.select("a", "b", F.col("affinity").alias("weight"))
     return network.name_groups(graphs.communities(links), "community")
@@ -132,8 +132,8 @@ def frequent_term_sets(
 ) -> DataFrame:
     """All sets of two or more terms found in ``min_posts`` posts, and in one post in ``one_in``.
 
-    A post's basket has the terms of all its downloads. Terms too rare to be in a set go first, which
-    leaves at most ``one_in`` times the mean basket's length; the rest is mined by parallel FP-growth.
+    A post's basket has the terms of all its downloads. Terms too rare to be in a set go first,
+    which leaves at most ``one_in`` times the mean basket's length for parallel FP-growth to mine.
     """
     is_total = F.col("term") == EVERY_POST
     held = materialize(matcher.held_terms(posts, "post_id", every_post=True).distinct())

@@ -61,7 +61,7 @@ class PhraseMatcher:
 
     def _candidates(self, words: DataFrame, sample: DataFrame | None) -> DataFrame:
         openers = self._openers.distinct()
-        opened = lookup_join(words, openers, "word", small=self.is_small, sample=sample)
+        opened = lookup_join(words, openers, "word", "selective", self.is_small, sample)
         phrase = text.lower(F.array_join(F.slice("ahead", 1, F.col("n_words")), " "))
         fits = F.size("ahead") >= F.col("n_words")
         return opened.where(fits).withColumn("phrase", phrase).drop("word", "ahead")
@@ -84,11 +84,9 @@ def count_phrases(posts: DataFrame, dictionary: DataFrame) -> DataFrame:
     term_counts = by_tokens.possible_terms(posts).groupBy("term").count()
     entries = matcher.entries.withColumn("term", text.lower("entity"))
     sample = sample_of(entries)
-    entries = lookup_join(entries, by_words, "phrase", "left", matcher.is_small, sample)
+    entries = lookup_join(entries, by_words, "phrase", "inner", matcher.is_small, sample)
     entries = lookup_join(entries, term_counts, "term", "left", by_tokens.is_small, sample)
-    return entries.where(F.isnotnull("n_phrase")).select(
-        *dictionary.columns, "n_phrase", or_zero("count").alias("n_token")
-    )
+    return entries.select(*dictionary.columns, "n_phrase", or_zero("count").alias("n_token"))
 
 
 def find_spans(posts: DataFrame, gazetteer: DataFrame) -> DataFrame:

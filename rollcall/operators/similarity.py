@@ -57,7 +57,7 @@ def similar_feeds(
 
 
 def _describe_feeds(held: DataFrame, min_size: int, small: bool) -> DataFrame:
-    """Each feed's ``size``, ``bitmap`` and ``leader``: the first feed with the same 128-bit hash."""
+    """Each feed's ``size``, ``bitmap`` and ``leader``: the first with the same 128-bit hash."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "term")) for seed in (0, 1))
     bit = f"pmod(hash(term), {64 * _BITMAP_WORDS})"
     words = (
@@ -74,7 +74,7 @@ def _describe_feeds(held: DataFrame, min_size: int, small: bool) -> DataFrame:
         .where(F.col("size") >= min_size)
     )
     leaders = feeds.groupBy("hash").agg(F.min("feed_id").alias("leader"))
-    return materialize(lookup_join(feeds, leaders, "hash", "left", small).drop("hash"))
+    return materialize(lookup_join(feeds, leaders, "hash", small=small).drop("hash"))
 
 
 def _candidates(ranked: DataFrame, min_percent: int, min_shared: int) -> DataFrame:

@@ -43,7 +43,7 @@ def listed_subscriptions(entries: DataFrame) -> DataFrame:
 
 
 def valid_subscriptions(entries: DataFrame) -> DataFrame:
-    """The parsed entries with a name and a url, repeats included: ``manifest_id, pos, name, url``."""
+    """The entries with a name and a url, repeats included: ``manifest_id, pos, name, url``."""
     return entries.where("is_valid").drop("problem", "is_valid")
 
 

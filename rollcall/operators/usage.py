@@ -67,7 +67,7 @@ def latest_contexts(posts: DataFrame, matcher: Matcher, k: int = 3, width: int =
         .agg(F.max("fetched_at").alias("used_at"))
     )
     chosen = materialize(top_k(uses, [F.desc("used_at"), F.desc("post_id")], k, ["term"]))
-    texts = lookup_join(posts, chosen, "post_id").where(F.col("fetched_at") == F.col("used_at"))
+    texts = lookup_join(posts, chosen, "post_id", "selective").where("fetched_at = used_at")
     first_use = F.array_position(tokens(lower(post_text())), F.col("term")).cast("int")
     start = F.greatest(first_use - width, F.lit(1))
     snippet = F.array_join(F.slice(tokens(post_text()), start, first_use + width + 1 - start), " ")

@@ -21,7 +21,7 @@ def approx_entity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_audience(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store daily sketches of each name's authors, and estimate its seven-day audience from them."""
+    """Estimate each name's authors over the last seven days, from stored daily sketches."""
     audience = DailyAudience(gazetteer(spark, data_dir), out_dir or new_folder(spark, "audience"))
     audience.apply(archive(spark, data_dir), "backfill")
     return audience.read()

@@ -9,7 +9,7 @@ from rollcall.storage.workspace import materialize, write_table
 
 
 def subscription_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List and validate the entries of all subscription files, and store which files are unusable."""
+    """Validate the entries of all subscription files, and store which files are unusable."""
     entries = materialize(_entries(spark, data_dir))
     write_table(issues.unusable_manifests(entries), "issues", out_dir)
     return subscriptions.listed_subscriptions(entries)
@@ -21,7 +21,7 @@ def valid_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscription_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine all subscriptions into one download list, with each url's demand and last download."""
+    """Combine all subscriptions into one list of urls, with their demand and last download."""
     responses = read_table(spark, data_dir, "feed_responses")
     return subscriptions.subscription_catalog(valid_subscriptions(spark, data_dir), responses)
 
@@ -32,18 +32,20 @@ def dictionary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the typed entries of every dictionary folder, and store which files had to be skipped."""
+    """Load the typed entries of every dictionary folder, and store which files were skipped."""
     files = read_table(spark, data_dir, "dictionary_files")
     write_table(issues.dictionary_issues(files), "issues", out_dir)
     return dictionary.load_entries(files)
 
 
 def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every download into its lists of titles and bodies, which are empty if it is unusable."""
-    lists = (
-        F.coalesce(f"posts.{field}", F.array()).alias(f"{field}s") for field in ("title", "selftext")
+    """Parse every download into its lists of titles and bodies; empty ones if it is unusable."""
+    return _parsed(spark, data_dir).select(
+        "fetch_id",
+        feeds.count_posts().alias("n_posts"),
+        F.coalesce("posts.title", F.array()).alias("titles"),
+        F.coalesce("posts.selftext", F.array()).alias("selftexts"),
     )
-    return _parsed(spark, data_dir).select("fetch_id", feeds.count_posts().alias("n_posts"), *lists)
 
 
 def feed_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ def entity_report(
     folder: str = CURRENT_FOLDER,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Run the whole job, publish its three sections and its issues, and return the report's lines."""
+    """Run the whole job, publish its three sections and its issues, and return its lines."""
     report = publish_report(
         read_table(spark, data_dir, "manifests"),
         read_table(spark, data_dir, "dictionary_files"),
@@ -77,7 +77,7 @@ def damaged_dictionary_runs(
     folders: Sequence[str] = CHECKED_FOLDERS,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Store what each dictionary folder lacks, and show what a run still loads and finds with it."""
+    """Store what each dictionary folder lacks, and show what a run still finds with it."""
     files = read_table(spark, data_dir, "dictionary_files")
     write_table(dictionary_issues(files, folders), "issues", out_dir)
     return runs.compare_folders(_feeds(spark, data_dir), files, folders)

@@ -18,7 +18,7 @@ from rollcall.sources.files import read_dictionary_folder, read_manifests
 from rollcall.storage.batches import BatchStore, Table
 from rollcall.storage.workspace import materialize
 
-# Given distinct urls and a folder that belongs to the run, gives at most one ``url, body`` for each.
+# From distinct urls and a folder of the run's own to at most one ``url, body`` row for each.
 FeedSource = Callable[[DataFrame, str], DataFrame]
 
 _TABLES = {

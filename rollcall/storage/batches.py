@@ -94,6 +94,22 @@ class BatchStore:
                 for name, table in rows.items():
                     write(name, table)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced, compacted and unfinished batches.
+
+        They may be deleted while no batch is being written and no older read is under way.
+        """
+        commits = self._commits()
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name in self._tables
+            if filesystem.is_folder(self.spark, f"{self.root}/{name}")
+            for folder in sorted(
+                set(filesystem.list_names(self.spark, f"{self.root}/{name}"))
+                - set(self._live_folders(name, commits))
+            )
+        ]
+
     def _compact_if_due(self) -> None:
         """Store the keyed tables in merged form, so that reading them doesn't get ever slower."""
         keyed = {name for name, table in self._tables.items() if table.merge}
@@ -121,8 +137,8 @@ class BatchStore:
 
     def _commits(self) -> list[_Commit]:
         if filesystem.count_files(self.spark, self._marker_folder) != len(self._known_commits):
-            markers = filesystem.list_names(self.spark, self._marker_folder)
-            self._known_commits = [_Commit(*name.split(".")) for name in markers if name[0].isdigit()]
+            names = filesystem.list_names(self.spark, self._marker_folder)
+            self._known_commits = [_Commit(*name.split(".")) for name in names if name[0].isdigit()]
         return self._known_commits
 
     def _live_folders(self, name: str, commits: list[_Commit]) -> list[str]:

@@ -26,8 +26,8 @@ def _open_streaks(streaks: DataFrame) -> DataFrame:
 class FeedAlerts(StreamingJob):
     """Raises ``down`` at a url's third failure in a row, and ``up`` at the next success.
 
-    Takes ``download_attempts`` whose batches arrive in ``fetch_id`` order. Each url's open streak is
-    stored with the alerts rather than in per-key state, which would have one task sort all the
+    Takes ``download_attempts`` whose batches arrive in ``fetch_id`` order. Each url's open streak
+    is stored with the alerts rather than in per-key state, which would have one task sort all the
     attempts of a busy url.
     """
 

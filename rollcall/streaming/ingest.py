@@ -17,7 +17,8 @@ class FeedIngest(StreamingJob):
 
     tables = {
         "posts": Table(
-            "fetch_id long, url string, fetched_at timestamp, pos long, title string, selftext string"
+            "fetch_id long, url string, fetched_at timestamp, "
+            "pos long, title string, selftext string"
         ),
         "quarantine": QUARANTINE,
     }
@@ -32,7 +33,7 @@ class FeedIngest(StreamingJob):
             self.store.add(batch_id, posts=posts, quarantine=feeds.quarantine(parsed))
 
     def read(self) -> DataFrame:
-        """Per url: the posts and characters stored, and the downloads quarantined for each reason."""
+        """Per url: the posts and characters stored, and the quarantined downloads by reason."""
         stored = self.store.read_all()
         lengths = stored["posts"].select("url", post_length().alias("chars"))
         reasons = stored["quarantine"].select("url", "reason")

@@ -194,8 +194,8 @@ def _posts(chance: random.Random) -> list[dict]:
             "created_at": None if chance.random() < 0.05 else created_at,
         }
         for delay in chance.sample([-1, 0, 5, 24, 24.001, 90], chance.choice([1, 1, 2, 3])):
-            fetched_at = created_at + timedelta(hours=delay)
-            row = post(post_id, _text(chance, 9), _text(chance, 3), fetched_at=fetched_at, **columns)
+            columns["fetched_at"] = created_at + timedelta(hours=delay)
+            row = post(post_id, _text(chance, 9), _text(chance, 3), **columns)
             posts += [row] * chance.choice([1, 1, 1, 2])
     for link in range(39):
         posts += [post(300 + link, f"Link{link} Link{link + 1}", feed_id=40 + link // 6)] * 2

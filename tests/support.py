@@ -130,6 +130,10 @@ def tokens(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", (text or "").lower())
 
 
+def token_set(record: dict) -> set[str]:
+    return set(tokens(record["title"]) + tokens(record["selftext"]))
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-7)

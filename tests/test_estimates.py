@@ -9,7 +9,7 @@ from rollcall.incremental.audience import DailyAudience
 from rollcall.operators import estimates
 from rollcall.operators.matching import Matcher
 from rollcall.plans import estimates as jobs
-from tests.support import at, entries, is_kept, post, read_records, rows, table, tokens
+from tests.support import at, entries, is_kept, post, read_records, rows, table, token_set
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -21,10 +21,6 @@ def kept_posts(data_dir) -> list[dict]:
     return [row for row in read_records(data_dir, "posts") if is_kept(row)]
 
 
-def token_set(row: dict) -> set[str]:
-    return set(tokens(row["title"]) + tokens(row["selftext"]))
-
-
 def holders(data_dir) -> dict[str, list[dict]]:
     terms = {entry["entity"].lower() for entry in read_records(data_dir, "gazetteer")}
     found = defaultdict(list)
@@ -41,7 +37,8 @@ def near(exact: int):
 def test_sampled_counts(spark, data_dir):
     exact = {term: len(posts) for term, posts in holders(data_dir).items()}
     sampled = dict(rows(jobs.sampled_entity_counts(spark, data_dir)))
-    close = [abs(n - exact[term]) <= 10 + 12 * math.sqrt(exact[term]) for term, n in sampled.items()]
+    allowed = {term: 10 + 12 * math.sqrt(n) for term, n in exact.items()}
+    close = [abs(n - exact[term]) <= allowed[term] for term, n in sampled.items()]
 
     assert {term for term, n in exact.items() if n >= 250} <= set(sampled)
     assert sum(close) >= 0.95 * len(close)
@@ -104,7 +101,8 @@ def test_frequent_tokens_from_a_sample(spark):
 def test_length_quantiles(spark, data_dir):
     lengths = defaultdict(list)
     for row in kept_posts(data_dir):
-        lengths[row["feed_id"]].append(len((row["title"] + row["selftext"]).encode("utf-16-be")) // 2)
+        encoded = (row["title"] + row["selftext"]).encode("utf-16-be")
+        lengths[row["feed_id"]].append(len(encoded) // 2)
     result = rows(jobs.approx_post_length_quantiles(spark, data_dir))
 
     assert [row[:2] for row in result] == sorted((feed, len(own)) for feed, own in lengths.items())

@@ -62,7 +62,7 @@ def test_only_strict_json_parses(spark):
     broken = [f'{{"a": 1, "b": {extra}}}' for extra in extras]
     broken += [sound[0] + ending for ending in endings]
     broken += ['{"a": 1,}', "{a: 1}", '{"a": 1', '[{"a": 1}]', '﻿{"a": 1}', "", None]
-    parsed = evaluate(spark, lambda value: parse_strict(value, "struct<a int>")["a"], sound + broken)
+    parsed = evaluate(spark, lambda raw: parse_strict(raw, "struct<a int>")["a"], sound + broken)
 
     assert parsed == {**dict.fromkeys(sound, 1), **dict.fromkeys(broken)}
 
@@ -70,7 +70,7 @@ def test_only_strict_json_parses(spark):
 def test_repeated_keys_do_not_void_a_feed(spark):
     child = '{"data": {"id": 1, "id": 1, "title": "a", "title": "a", "selftext": "b"}}'
     bodies = [f'{{"data": {{"children": [{child}{other}]}}}}' for other in ("", ", 7")]
-    responses = table(spark, "feed_responses", [response(*numbered) for numbered in enumerate(bodies)])
+    responses = table(spark, "feed_responses", [response(*pair) for pair in enumerate(bodies)])
 
     statuses = feeds.parse_feeds(responses).select("fetch_id", "status")
     assert rows(statuses) == [(0, "ok"), (1, "parse_failed")]
@@ -95,7 +95,7 @@ def test_dates_are_utc_in_any_session(any_spark):
 def test_fractions_sort_exactly_where_doubles_cannot(spark):
     big = 10**13
     pairs = [(big, big + 1), (big - 1, big), (1, 3), (big, 3 * big), (big + 1, big + 2)]
-    keyed = frame(spark, "part long, whole long", pairs).withColumn("key", fraction_key("part", "whole"))
+    keyed = frame(spark, "part long, whole long", pairs).select("*", fraction_key("part", "whole"))
     keys = [(Fraction(part, whole), key) for part, whole, key in rows(keyed)]
 
     assert (big - 1) / big == big / (big + 1)

@@ -1,4 +1,4 @@
-"""Every ready-made job runs on sample, odd and empty tables, and equals its SQL where it has one."""
+"""Every job runs on sample, odd and empty tables, and equals its SQL where it has one."""
 
 import importlib
 import importlib.util
@@ -28,7 +28,7 @@ def sql_of(name: str) -> str | None:
 
 @pytest.fixture(scope="module")
 def results(request):
-    """Start all selected jobs ahead of their tests: on small tables one job leaves most cores idle."""
+    """Start the selected jobs ahead of their tests: one small job leaves most cores idle."""
 
     def run(name, session, data_dir):
         return JOBS[name](session, data_dir).toArrow()

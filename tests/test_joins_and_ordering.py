@@ -26,12 +26,12 @@ def shuffled_groups(seed: int) -> list[tuple]:
     return chance.sample(values, len(values))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_join_equals_a_plain_join(any_spark, how):
+@pytest.mark.parametrize("how, plain", [("inner",) * 2, ("left",) * 2, ("selective", "inner")])
+def test_lookup_join_equals_a_plain_join(any_spark, how, plain):
     values = [("hot", 1), ("hot", 2), ("1", 3), ("absent", 4), (None, 5)]
     left, right = skewed(any_spark), frame(any_spark, "key string, value int", values)
 
-    assert rows(lookup_join(left, right, "key", how)) == rows(left.join(right, "key", how))
+    assert rows(lookup_join(left, right, "key", how)) == rows(left.join(right, "key", plain))
 
 
 def test_a_hot_key_is_spread_over_tasks(shuffling_spark):

@@ -14,7 +14,7 @@ from rollcall.learning.related import related_terms
 from rollcall.learning.tagger import tag_names
 from rollcall.operators.matching import Matcher
 from rollcall.plans import common_sql, curation_sql, models
-from tests.support import entries, frame, post, read_records, rows, run_sql, table, tokens
+from tests.support import entries, frame, post, read_records, rows, run_sql, table, token_set
 
 
 def marks_of(posts: list[dict]) -> set[tuple]:
@@ -33,8 +33,9 @@ def held_out(sample_dir) -> dict[int, dict]:
 
 
 def test_real_hits_score_higher_than_false_ones(spark, sample_dir, held_out):
-    senses = {(e["entity_type"], e["entity"].lower()) for e in read_records(sample_dir, "gazetteer")}
-    held = {key: set(tokens(row["title"]) + tokens(row["selftext"])) for key, row in held_out.items()}
+    dictionary = read_records(sample_dir, "gazetteer")
+    senses = {(entry["entity_type"], entry["entity"].lower()) for entry in dictionary}
+    held = {key: token_set(row) for key, row in held_out.items()}
     scored = rows(models.mention_disambiguation(spark, sample_dir))
 
     assert [row[:3] for row in scored] == sorted(
@@ -56,7 +57,8 @@ def test_tagger_finds_the_held_out_names(spark, sample_dir, held_out):
     assert 2 * len(judged & marks) / (len(judged) + len(marks)) >= 0.9
     assert any(" " in entity for _, _, entity in judged & marks)
     for key, _, entity in tagged:
-        assert any(entity in (held_out[key][field] or "").lower() for field in ("title", "selftext"))
+        fields = (held_out[key]["title"], held_out[key]["selftext"])
+        assert any(entity in field.lower() for field in fields if field)
 
 
 @pytest.mark.parametrize("training", [[], [{"sample_id": 1, "title": "Ada", "marks": [None]}]])
@@ -87,7 +89,8 @@ def test_feed_clusters_are_tight_and_their_distances_exact(spark, sample_dir):
     counts = pd.crosstab(held.feed_id, held.term)
     counts = counts.loc[:, 100 * (counts > 0).sum() >= len(counts)]
     profiles = counts.div(np.linalg.norm(counts, axis=1), axis=0).dropna()
-    feed_ids, clusters, distances = map(np.array, zip(*rows(models.feed_clusters(spark, sample_dir))))
+    result = rows(models.feed_clusters(spark, sample_dir))
+    feed_ids, clusters, distances = map(np.array, zip(*result))
 
     assert list(feed_ids) == list(profiles.index) and set(clusters) == set(range(8))
     means = profiles.groupby(clusters).mean().to_numpy()

@@ -90,5 +90,6 @@ def test_bootstrap_follows_a_chain_of_cues(any_spark):
 
 
 def test_bootstrap_equals_brute_force(spark, sample_dir):
-    expected = bootstrap_by_hand(*(read_records(sample_dir, name) for name in ("posts", "gazetteer")))
+    posts, dictionary = read_records(sample_dir, "posts"), read_records(sample_dir, "gazetteer")
+    expected = bootstrap_by_hand(posts, dictionary)
     assert rows(curation_jobs.dictionary_bootstrap(spark, sample_dir)) == expected

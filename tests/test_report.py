@@ -64,8 +64,8 @@ class Site:
 
     def run(self, subscriptions, dictionary=None, **settings):
         dictionary = str(dictionary or self.dictionary)
-        options = DownloadOptions(schemes=("file",))
-        return run_report(self.spark, subscriptions, dictionary, self.out, options=options, **settings)
+        settings["options"] = DownloadOptions(schemes=("file",))
+        return run_report(self.spark, subscriptions, dictionary, self.out, **settings)
 
 
 @pytest.fixture
@@ -104,7 +104,10 @@ def test_a_feed_counts_again_for_each_subscription_and_k_cuts_the_list(site):
     site.subscribe("smiling", "smiling", name="two.json")
     report = site.run(f"{site.root}/*.json", k=2)
 
-    assert rows(report.top_entities) == [(1, "ProgrammingLanguage", "Zig", 4), (2, "Place", "Lima", 2)]
+    assert rows(report.top_entities) == [
+        (1, "ProgrammingLanguage", "Zig", 4),
+        (2, "Place", "Lima", 2),
+    ]
     assert issues(report) == []
 
 

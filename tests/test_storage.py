@@ -69,5 +69,8 @@ def test_compaction_changes_no_result(spark, tmp_path):
 def test_a_replacing_batch_hides_all_earlier_ones(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path), TABLES)
     add(store, 0, 1)
+    first = {str(folder) for name in TABLES for folder in (tmp_path / name).iterdir()}
     add(store, 1, 2, replace=True)
+
+    assert set(store.unused_folders()) == first
     assert [rows(table) for table in store.read_all().values()] == [[("a", 2)], [("a", 2)]]

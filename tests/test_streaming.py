@@ -28,7 +28,7 @@ class Inbox:
 
 @pytest.fixture
 def survives(spark, odd_dir, tmp_path, monkeypatch):
-    """Feed a table to a job in thirds, crashing it just before one commit and just after another."""
+    """Feed a table to a job in thirds, crashing it just after one commit and before another."""
     create_marker = filesystem.create_marker
 
     def crash_before(*arguments):
