@@ -27,7 +27,7 @@ class Classifier:
     model: LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, penalty: float = 1.0, max_steps: int = 40) -> Self:
+    def fit(cls, examples: DataFrame, penalty: float = 1.0, max_steps: int = 25) -> Self:
         """Train on ``traits, label``. The L2 ``penalty`` is worth that many examples."""
         examples = materialize(examples.select("traits", "label"))
         sizes = dict(examples.groupBy("label").count().collect())

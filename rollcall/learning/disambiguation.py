@@ -22,7 +22,7 @@ def score_hits(annotated: DataFrame, posts: DataFrame, dictionary: DataFrame) ->
     matcher = Matcher(dictionary)
     real = marked_names(annotated).distinct().withColumn("label", F.lit("real"))
     examples = _hits(annotated, matcher).join(real, _HIT, "left").fillna({"label": "false"})
-    classifier = Classifier.fit(examples, max_steps=25)
+    classifier = Classifier.fit(examples)
     score = F.round(classifier.chance_of("real"), 6).alias("score")
     return classifier.predict(_hits(posts, matcher)).select(*_HIT, score)
 

@@ -1,16 +1,23 @@
 """Grouping feeds into subjects by the names they mention."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from rollcall.concurrency import together
 from rollcall.operators.joins import lookup_join, numbers_fit_broadcast
 from rollcall.operators.matching import Matcher
 from rollcall.operators.ordering import rank_all
 from rollcall.storage.workspace import materialize
 
+# Far-apart starting points tend to be outliers that stay alone; random ones coincide when many
+# feeds have the same profile. The tightest result of these starts is kept.
+_STARTS = ("random", "random", "k-means||")
+
 
 def cluster_feeds(
     posts: DataFrame, matcher: Matcher, k: int = 8, min_percent: int = 1, seed: int = 0
@@ -23,12 +30,13 @@ def cluster_feeds(
     profiles, width = _profiles(posts, matcher, min_percent)
     if width == 0:
         return profiles.selectExpr("feed_id", "0L AS cluster_id", "0D AS distance")
-    kmeans = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
-    # Far-apart starting points tend to be outliers that stay alone, so random ones go first. They
-    # fall short only if many feeds have the same profile.
-    model = kmeans.setInitMode("random").fit(profiles)
-    if len(model.clusterCenters()) < k:
-        model = kmeans.setInitMode("k-means||").fit(profiles)
+
+    def fit(start: int, init_mode: str) -> KMeansModel:
+        kmeans = KMeans(k=k, seed=seed + start, initMode=init_mode, maxIter=100, tol=1e-3)
+        return kmeans.setPredictionCol("cluster_id").fit(profiles)
+
+    models = together(posts.sparkSession, *(partial(fit, *start) for start in enumerate(_STARTS)))
+    model = min(models, key=lambda fitted: round(fitted.summary.trainingCost, 6))
     assigned = model.transform(profiles)
     return _distances(assigned, numbers_fit_broadcast(posts.sparkSession, k * width, n_columns=2))
 

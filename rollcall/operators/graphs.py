@@ -120,31 +120,36 @@ def connected_components(links: DataFrame) -> DataFrame:
             return _compose(levels, small)
 
 
-def communities(links: DataFrame, min_gain: float = 5e-3) -> DataFrame:
+def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Give every linked ``id`` the ``label`` of its community, which is the id of some vertex.
 
     By the Louvain method: vertices move to the neighbouring community that adds most modularity,
-    communities are merged into vertices, and so on while modularity rises by ``min_gain``.
+    communities are merged into vertices, and so on while modularity rises by ``min_gain``. At the
+    end the original vertices may move again, which corrects early merges.
     """
     links = materialize(links)
-    levels, small = [], True
-    while True:
-        with Graph(links) as graph:
-            labels, gain = _move_vertices(graph, min_gain)
-        levels.append(labels)
-        small = small and graph.is_small
-        if gain < min_gain:
-            return _compose(levels, small)
-        merged = _relabel(links, labels, graph.is_small)
-        links = materialize(merged.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-
-
-def _move_vertices(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
-    """Start from one community per vertex; return the best labels found and what they gained.
+    with Graph(links) as graph:
+        labels, gain = _move_vertices(graph, min_gain)
+        levels = [labels]
+        while gain >= min_gain:
+            merged = _relabel(links, labels, graph.is_small)
+            links = materialize(merged.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+            with Graph(links) as coarser:
+                labels, gain = _move_vertices(coarser, min_gain)
+            levels.append(labels)
+        return _move_vertices(graph, min_gain, _compose(levels, graph.is_small))[0]
+
+
+def _move_vertices(
+    graph: Graph, min_gain: float, labels: DataFrame | None = None
+) -> tuple[DataFrame, float]:
+    """Improve on ``labels``, or on one community per vertex; return the best found and its gain.
 
     Only a random part of the vertices moves in each sweep, or neighbours would swap forever.
     """
     state = graph.vertices.select("id", "strength", F.col("id").alias("label"))
+    if labels is not None:
+        state = materialize(state.drop("label").join(labels, "id"))
     history = []
     for sweep in count():
         choices = materialize(_best_moves(graph, state))

@@ -41,8 +41,8 @@ class CoMentions:
     def links(self) -> DataFrame:
         """One row per pair of term ids ``a < b``, with the ``n`` posts that hold both.
 
-        ``affinity`` is the same sum with each post weighted by one over its other terms, so that a
-        long list of names says little about any two of them.
+        ``affinity`` counts a post once however often it was downloaded, and divides by its other
+        terms, because a long list of names says little about any two of them.
         """
         ids, size = F.col("ids"), F.size("ids")
         frequent = self.terms.where(F.col("n_posts") >= self._min_posts).select("term", "id")
@@ -52,16 +52,20 @@ class CoMentions:
             .agg(F.sort_array(F.collect_set("id")).alias("ids"), F.count("*").alias("matches"))
             .where(size > 1)
         )
-        # A tile is a tail of a basket; each of its first ``heads`` ids links to all that follow.
-        heads = F.ceil(PAIRS_PER_TILE / size).cast("int")
-        copies = floor_mean(F.col("matches"), size)
+        # A tile is a tail of a basket; each of its first few ids links to all that follow.
+        width = F.col("width")
+        heads = F.ceil(PAIRS_PER_TILE / width).cast("int")
         tiles = (
-            baskets.withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, heads)))
-            .groupBy(F.slice(ids, F.col("start"), size).alias("ids"), heads.alias("heads"))
-            .agg(F.sum(copies).alias("n"), F.sum(copies / (size - 1)).alias("affinity"))
+            baskets.withColumn("width", size)
+            .withColumn("start", F.explode(F.sequence(F.lit(1), width - 1, heads)))
+            .groupBy(F.slice(ids, F.col("start"), width).alias("ids"), "width")
+            .agg(
+                floor_mean(F.sum("matches"), width).alias("n"),
+                (F.count_distinct("post_id") / (width - 1)).alias("affinity"),
+            )
         )
         return (
-            tiles.select("*", F.posexplode(F.slice(ids, 1, F.col("heads"))).alias("pos", "a"))
+            tiles.select("*", F.posexplode(F.slice(ids, 1, heads)).alias("pos", "a"))
             .withColumn("b", F.explode(F.slice(ids, F.col("pos") + 2, size)))
             .groupBy("a", "b")
             .agg(F.sum("n").alias("n"), F.sum("affinity").alias("affinity"))

@@ -21,7 +21,7 @@ def read_manifests(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     """
     wanted = [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
     present = [path for path in wanted if filesystem.matches_anything(spark, path)]
-    missing = _names(spark, "path", [path for path in wanted if path not in present])
+    missing = _names(spark, "path", sorted(set(wanted) - set(present)))
     files = missing.unionByName(_read_texts(spark, present), allowMissingColumns=True)
     return files.select(F.col("path").alias("manifest_id"), "path", "content")
 

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from rollcall import cli
+from rollcall.plans import reports_sql
 from rollcall.report import read_report, run_report
 from rollcall.sources.download import DownloadOptions
 from rollcall.storage import filesystem
-from tests.support import feed_body, rows
+from tests.support import feed_body, read_records, rows, run_sql
 
 DICTIONARY = {
     "people.txt": "# comment\n\n \tAda  \n",
@@ -183,6 +184,27 @@ def test_a_stopped_run_keeps_the_last_report_and_its_own_downloads(site, monkeyp
     assert rows(site.run(subscriptions).top_entities) == [(1, "Person", "Ada", 1)]
 
 
+def test_files_and_downloads_give_the_same_report_as_tables(spark, sample_dir, tmp_path):
+    for row in read_records(sample_dir, "dictionary_files"):
+        if row["folder"] == "current":
+            (tmp_path / row["file_name"]).write_bytes(row["content"].encode())
+    responses = read_records(sample_dir, "feed_responses")
+    served = {}
+    for row in sorted(responses, key=lambda row: (row["fetched_at"], row["fetch_id"])):
+        served[row["url"]] = tmp_path / f"{row['fetch_id']}.feed"
+        if row["body"] is not None:
+            served[row["url"]].write_bytes(row["body"].encode())
+    for row in read_records(sample_dir, "manifests"):
+        content = row["content"] or ""
+        for url, feed in served.items():
+            content = content.replace(f'"{url}"', f'"{feed.as_uri()}"')
+        (tmp_path / f"{row['manifest_id']}.json").write_bytes(content.encode())
+
+    options = DownloadOptions(schemes=("file",))
+    report = run_report(spark, f"{tmp_path}/*.json", str(tmp_path), f"{tmp_path}/out", 10, options)
+    assert rows(report.lines()) == rows(run_sql(sample_dir, reports_sql.REPORT_LINES))
+
+
 def test_command_line_prints_the_report(site, capsys):
     status = cli.main(
         ["report", "--subscriptions", site.subscribe("busy", "gone"), "--top-k", "1"]
