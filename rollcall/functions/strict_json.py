@@ -50,11 +50,3 @@ def json_kind(value: Column) -> Column:
     )
     type_name = F.substring(F.schema_of_variant(value), 1, 4)
     return F.coalesce(F.try_element_at(kinds, type_name), F.lit("number"))
-
-
-def once(value: Column) -> Column:
-    """Select a costly value so that it is computed once per row.
-
-    Catalyst copies a plain projection into every filter that uses it, but never a generator.
-    """
-    return F.explode(F.array(value))

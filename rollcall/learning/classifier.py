@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.evaluation import once
 from rollcall.storage.workspace import materialize
 
 _MIN_FEATURES = 1 << 14
@@ -37,7 +39,11 @@ class Classifier:
         if len(labels) < 2:
             return cls(labels, hashing, None)
         regression = LogisticRegression(
-            regParam=penalty / n_examples, maxIter=max_steps, tol=1e-4, standardization=False
+            family="multinomial",
+            regParam=penalty / n_examples,
+            maxIter=max_steps,
+            tol=1e-4,
+            standardization=False,
         )
         number = F.array_position(F.lit(labels), F.col("label")) - 1
         model = regression.fit(hashing.transform(examples.withColumn("label", number)))
@@ -45,12 +51,11 @@ class Classifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``traits`` by the likeliest ``label`` and the ``chances`` of all labels."""
-        if self.model is None:
-            scored = rows.withColumn("chances", F.array(F.lit(1.0)))
-        else:
-            scored = self.model.transform(self.hashing.transform(rows)).select(
-                *rows.columns, vector_to_array("probability").alias("chances")
-            )
+        # Computing the indices first leaves behind whatever the traits were made from.
+        indices = once(F.unwrap_udt("features")["indices"]).alias("indices")
+        hashed = self.hashing.transform(rows).select(*rows.columns, indices)
+        chances = F.array(F.lit(1.0)) if self.model is None else _chances(self.model, "indices")
+        scored = hashed.select(*rows.columns, chances.alias("chances"))
         best = F.array_position("chances", F.array_max("chances")).cast("int")
         labels = F.lit(self.labels).cast("array<string>")
         return scored.withColumn("label", F.try_element_at(labels, best)).drop("traits")
@@ -58,3 +63,24 @@ class Classifier:
     def chance_of(self, label: str) -> Column:
         """The chance of one label in predicted rows; 0 for a label that was never seen."""
         return F.col("chances")[self.labels.index(label)] if label in self.labels else F.lit(0.0)
+
+
+def _chances(model: LogisticRegressionModel, indices: str) -> Column:
+    """Apply a model to the indices of the features that each row has.
+
+    The model's own ``transform`` walks through all of its weights for every row once they are
+    stored sparsely, which is far slower than looking up the few that a row needs.
+    """
+    weights, intercepts = model.coefficientMatrix.toArray().T, model.interceptVector.toArray()
+
+    @F.arrow_udf("array<double>")
+    def softmax(batch: pa.Array) -> pa.Array:
+        margins = np.tile(intercepts, (len(batch), 1))
+        np.add.at(margins, batch.value_parent_indices(), weights[batch.flatten()])
+        odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+        chances = odds / odds.sum(axis=1, keepdims=True)
+        starts = np.arange(0, chances.size + 1, len(intercepts), dtype=np.int32)
+        return pa.ListArray.from_arrays(starts, chances.ravel())
+
+    # Calling it nondeterministic keeps the optimizer from copying it into filters.
+    return softmax.asNondeterministic()(indices)

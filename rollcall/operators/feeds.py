@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.arithmetic import or_zero, total
 from rollcall.functions.dates import utc_date
-from rollcall.functions.strict_json import json_kind, json_string, once, parse_strict
+from rollcall.functions.evaluation import once
+from rollcall.functions.strict_json import json_kind, json_string, parse_strict
 from rollcall.operators.posts import is_kept, post_length
 from rollcall.storage.workspace import materialize
 

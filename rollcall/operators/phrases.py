@@ -45,7 +45,7 @@ class PhraseMatcher:
         return (
             fields.withColumn("words", text.words("text"))
             .select("*", F.posexplode_outer("words").alias("pos", "word"))
-            .withColumn("word", text.lower("word"))
+            .withColumn("word", text.lower(F.coalesce("word", F.lit(""))))
             .withColumn("ahead", F.slice("words", F.col("pos") + 1, self.most_words))
             .drop("text", "words")
         )
@@ -62,7 +62,7 @@ class PhraseMatcher:
     def _candidates(self, words: DataFrame, sample: DataFrame | None) -> DataFrame:
         openers = self._openers.distinct()
         opened = lookup_join(words, openers, "word", "selective", self.is_small, sample)
-        phrase = text.lower(F.array_join(F.slice("ahead", 1, F.col("n_words")), " "))
+        phrase = text.lower(F.concat_ws(" ", F.slice("ahead", 1, F.col("n_words"))))
         fits = F.size("ahead") >= F.col("n_words")
         return opened.where(fits).withColumn("phrase", phrase).drop("word", "ahead")
 
@@ -110,10 +110,8 @@ def find_spans(posts: DataFrame, gazetteer: DataFrame) -> DataFrame:
         surface.alias("surface"),
     )
     per_field = matches.groupBy(*_FIELD_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    taken = per_field.withColumn("taken", F.explode(_uncovered(F.col("spans"))))
-    return taken.withColumn("span", F.get("spans", "taken")).select(
-        *_FIELD_KEY, "span.start_pos", "span.entry_id", "span.surface"
-    )
+    taken = per_field.select(*_FIELD_KEY, F.inline(_uncovered(F.col("spans"))))
+    return taken.select(*_FIELD_KEY, "start_pos", "entry_id", "surface")
 
 
 def _located_words(fields: DataFrame, matcher: PhraseMatcher) -> DataFrame:
@@ -147,7 +145,7 @@ def _located_words(fields: DataFrame, matcher: PhraseMatcher) -> DataFrame:
 
 
 def _uncovered(spans: Column) -> Column:
-    """The indexes of the sorted spans that don't start inside an earlier one that was taken."""
+    """Those of the sorted spans that don't start inside an earlier one that was taken."""
     indexes = F.sequence(F.lit(0), F.size(spans) - 1)
 
     def state(free_from: Column, covered: Column) -> Column:
@@ -160,4 +158,5 @@ def _uncovered(spans: Column) -> Column:
         return F.when(span["pos"] >= scan["free_from"], take).otherwise(skip)
 
     start = state(F.lit(0), F.array().cast("array<int>"))
-    return F.array_except(indexes, F.aggregate(indexes, start, step)["covered"])
+    taken = F.array_except(indexes, F.aggregate(indexes, start, step)["covered"])
+    return F.transform(taken, lambda index: F.get(spans, index))

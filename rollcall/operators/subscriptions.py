@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.strict_json import json_string, once, parse_strict
+from rollcall.functions.evaluation import once
+from rollcall.functions.strict_json import json_string, parse_strict
 
 MANIFEST_SCHEMA = "array<struct<name variant, url variant>>"
 

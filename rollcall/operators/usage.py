@@ -66,12 +66,21 @@ def latest_contexts(posts: DataFrame, matcher: Matcher, k: int = 3, width: int =
         .groupBy("term", "post_id")
         .agg(F.max("fetched_at").alias("used_at"))
     )
-    chosen = materialize(top_k(uses, [F.desc("used_at"), F.desc("post_id")], k, ["term"]))
-    texts = lookup_join(posts, chosen, "post_id", "selective").where("fetched_at = used_at")
-    first_use = F.array_position(tokens(lower(post_text())), F.col("term")).cast("int")
-    start = F.greatest(first_use - width, F.lit(1))
-    snippet = F.array_join(F.slice(tokens(post_text()), start, first_use + width + 1 - start), " ")
-    return texts.select("term", "rank", "post_id", snippet.alias("snippet")).distinct()
+    chosen = materialize(
+        top_k(uses, [F.desc("used_at"), F.desc("post_id")], k, ["term"])
+        .groupBy("post_id", "used_at")
+        .agg(F.collect_list(F.struct("term", "rank")).alias("terms"))
+    )
+    located = (
+        lookup_join(posts, chosen, "post_id", "selective")
+        .where("fetched_at = used_at")
+        .withColumns({"written": tokens(post_text()), "lowered": tokens(lower(post_text()))})
+        .select("*", F.inline("terms"))
+        .withColumn("place", F.array_position("lowered", F.col("term")).cast("int"))
+    )
+    start = F.greatest(F.col("place") - width, F.lit(1))
+    snippet = F.array_join(F.slice("written", start, F.col("place") + width + 1 - start), " ")
+    return located.select("term", "rank", "post_id", snippet.alias("snippet")).distinct()
 
 
 def roll_up_types(posts: DataFrame, matcher: Matcher) -> DataFrame:

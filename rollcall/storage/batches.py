@@ -22,8 +22,9 @@ TableWriter = Callable[[str, DataFrame], DataFrame]
 class Table:
     """A stored table's schema and, for a keyed table, how rows of the same key combine.
 
-    ``merge`` must be associative. It is applied when the table is read, so an upsert costs as much
-    as its batch, however large the table is. A table without ``merge`` only ever gains rows.
+    ``merge`` is applied when the table is read, so an upsert costs as much as its batch, however
+    large the table is. Merging the older batches first must not change the result. A table without
+    ``merge`` only ever gains rows.
     """
 
     schema: str
@@ -40,7 +41,10 @@ class _Commit(NamedTuple):
 
 
 class BatchStore:
-    """A folder of tables that change together."""
+    """A folder of tables that change together.
+
+    Every ``compact_after`` batches it checks whether the keyed tables are worth compacting.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, tables: dict[str, Table], compact_after: int = 16
@@ -48,6 +52,7 @@ class BatchStore:
         self.spark = spark
         self.root = root
         self._tables = tables
+        self._keyed = {name for name, table in tables.items() if table.merge}
         self._compact_after = compact_after
         self._marker_folder = f"{root}/_commits"
         self._known_commits: list[_Commit] = []
@@ -82,10 +87,13 @@ class BatchStore:
         """
         if not str(batch_id).replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a batch id consists of letters, digits, - and _, not {batch_id!r}")
+        if self.has_batch(batch_id):
+            raise ValueError(f"batch {batch_id} has already been stored")
         kind = "replace" if replace else "add"
         with self._commit(kind, str(batch_id), set(self._tables)) as write:
             yield write
-        self._compact_if_due()
+        if any(map(self._is_due_for_compaction, self._keyed)):
+            self.compact()
 
     def add(self, batch_id: int | str, replace: bool = False, **rows: DataFrame) -> None:
         """Store ready-made tables as one batch, unless that batch has finished before."""
@@ -110,13 +118,19 @@ class BatchStore:
             )
         ]
 
-    def _compact_if_due(self) -> None:
+    def compact(self) -> None:
         """Store the keyed tables in merged form, so that reading them doesn't get ever slower."""
-        keyed = {name for name, table in self._tables.items() if table.merge}
-        if keyed and len(self._live_folders(min(keyed), self._commits())) > self._compact_after:
-            with self._commit("compact", "all", keyed) as write:
-                for name in keyed:
-                    write(name, self.read(name))
+        with self._commit("compact", "all", self._keyed) as write:
+            for name in self._keyed:
+                write(name, self.read(name))
+
+    def _is_due_for_compaction(self, name: str) -> bool:
+        """Waiting until a table has grown by a quarter keeps all rewriting in proportion to it."""
+        folders = self._live_folders(name, self._commits())
+        if len(folders) == 1 or (len(folders) - 1) % self._compact_after:
+            return False
+        base, *added = (filesystem.size(self.spark, f"{self.root}/{name}/{f}") for f in folders)
+        return 4 * sum(added) >= base
 
     @contextmanager
     def _commit(self, kind: str, batch_id: str, names: set[str]) -> Iterator[TableWriter]:

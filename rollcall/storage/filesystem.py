@@ -43,6 +43,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    filesystem, path = _resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. Unlike a rename, this is atomic on object stores too."""
     filesystem, path = _resolve(spark, location)
