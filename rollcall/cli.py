@@ -112,6 +112,5 @@ def _run(options: argparse.Namespace) -> int:
 
 
 def _list_jobs(options: argparse.Namespace) -> int:
-    for name, job in all_jobs().items():
-        print(f"{name:<29} {inspect.getdoc(job).splitlines()[0]}")
+    sys.stdout.write("".join(f"{name:<29} {job.__doc__}\n" for name, job in all_jobs().items()))
     return 0

@@ -90,9 +90,9 @@ class SkewedRows:
         if table.schema[self._key].dataType != StringType():
             return self._rows.join(F.broadcast(table), self._key, how)
         # Spark looks up a number several times faster than a string. The strings are still
-        # compared, as a range so that the optimizer doesn't make them part of the join key again.
+        # compared, wrapped so that the optimizer doesn't make them part of the join key again.
         key, other = F.col(self._key), F.col("_key")
-        matches = (F.xxhash64(key) == F.xxhash64(other)) & key.between(other, other)
+        matches = (F.xxhash64(key) == F.xxhash64(other)) & F.coalesce(key == other, F.lit(False))
         renamed = F.broadcast(table.withColumnRenamed(self._key, "_key"))
         return self._rows.join(renamed, matches, how).drop("_key")
 

@@ -28,10 +28,13 @@ def top_k(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> Data
     extra. For groups Spark does that up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     check_top_k(k)
-    candidates = rows if by else rows.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    if by:
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        best = rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    else:
+        first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+        best = first.withColumn("rank", F.monotonically_increasing_id() + 1)
     others = [name for name in rows.columns if name not in by]
-    best = candidates.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.select(*by, F.col("rank").cast("long"), *others)
 
 

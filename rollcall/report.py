@@ -16,7 +16,7 @@ from rollcall.operators.subscriptions import parse_manifests
 from rollcall.sources.download import DownloadOptions, download_snapshot
 from rollcall.sources.files import read_dictionary_folder, read_manifests
 from rollcall.storage.batches import BatchStore, Table
-from rollcall.storage.workspace import materialize
+from rollcall.storage.workspace import checkpoint, materialize
 
 # From distinct urls and a folder of the run's own to at most one ``url, body`` row for each.
 FeedSource = Callable[[DataFrame, str], DataFrame]
@@ -55,14 +55,16 @@ def run_report(
     options: DownloadOptions = DownloadOptions(),
 ) -> Report:
     """Download the subscribed feeds, count the dictionary's entities and publish the report."""
+    check_top_k(k)
 
     def download(urls: DataFrame, folder: str) -> DataFrame:
         body = F.try_validate_utf8(F.col("body").cast("string"))
         return download_snapshot(urls, "url", folder, options).withColumn("body", body)
 
     manifests = read_manifests(spark, subscription_files)
-    dictionary_files = read_dictionary_folder(spark, dictionary_dir)
-    return publish_report(manifests, dictionary_files, dictionary_dir, download, out_dir, k)
+    folder = dictionary_dir.removesuffix("/")
+    dictionary_files = checkpoint(read_dictionary_folder(spark, folder))
+    return publish_report(manifests, dictionary_files, folder, download, out_dir, k)
 
 
 def publish_report(

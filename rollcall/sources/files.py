@@ -4,10 +4,10 @@ A file that is missing or can't be read becomes a row with null content, so that
 without stopping the run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.dictionary import FILE_TYPES
@@ -19,10 +19,9 @@ def read_manifests(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
 
     Returns ``manifest_id, path, content``. A file's path serves as its id.
     """
-    wanted = [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
-    present = [path for path in wanted if filesystem.matches_anything(spark, path)]
-    missing = _names(spark, "path", sorted(set(wanted) - set(present)))
-    files = missing.unionByName(_read_texts(spark, present), allowMissingColumns=True)
+    wanted = {paths} if isinstance(paths, str) else set(paths)
+    present = {path for path in wanted if filesystem.matches_anything(spark, path)}
+    files = _read_texts(spark, present).union(_without_content(spark, wanted - present))
     return files.select(F.col("path").alias("manifest_id"), "path", "content")
 
 
@@ -31,37 +30,36 @@ def read_dictionary_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A missing folder gives no rows.
     """
-    expected = list(FILE_TYPES) if filesystem.is_folder(spark, folder) else []
-    paths = (f"{folder}/{name}" for name in expected)
-    texts = _read_texts(spark, [path for path in paths if filesystem.is_file(spark, path)]).select(
-        F.substring_index("path", "/", -1).alias("file_name"), "content"
-    )
-    files = _names(spark, "file_name", expected).join(texts, "file_name", "left")
-    return files.select(F.lit(folder).alias("folder"), "file_name", "content")
+    names = FILE_TYPES if filesystem.is_folder(spark, folder) else ()
+    wanted = {f"{folder}/{name}" for name in names}
+    present = {path for path in wanted if filesystem.is_file(spark, path)}
+    files = _read_texts(spark, present).union(_without_content(spark, wanted - present))
+    file_name = F.substring_index("path", "/", -1).alias("file_name")
+    return files.select(F.lit(folder).alias("folder"), file_name, "content")
+
 
+def _read_texts(spark: SparkSession, paths: set[str]) -> DataFrame:
+    """One ``path, content`` row per file.
 
-def _read_texts(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One ``path, content`` row per file. A scan skips empty files; the listing supplies them."""
+    A scan passes over empty and unreadable files alike. The listing has both, and only the
+    unreadable ones have a length.
+    """
     if not paths:
-        return _names(spark, "path", []).withColumn("content", F.lit(None).cast("string"))
-    files = spark.read.format("binaryFile").option("ignoreCorruptFiles", "true").load(paths)
-    path = _normalized("_metadata.file_path")
-    sizes = files.select(path, "length")
-    texts = files.select(path, F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
-    return (
-        _names(spark, "path", files.inputFiles())
-        .select(_normalized("path"))
-        .join(sizes, "path", "left")
-        .join(texts, "path", "left")
-        .select("path", F.when(F.col("length") > 0, F.col("text")).otherwise("").alias("content"))
-        .dropDuplicates(["path"])
+        return _without_content(spark, paths)
+    files = spark.read.format("binaryFile").option("ignoreCorruptFiles", "true").load(sorted(paths))
+    path = F.col("_metadata.file_path").alias("path")
+    content = F.try_validate_utf8(F.col("content").cast("string")).alias("content")
+    facts = (
+        files.select(path, content)
+        .union(_without_content(spark, files.inputFiles()))
+        .unionByName(files.select(path, "length"), allowMissingColumns=True)
     )
+    # A listing says file:///a where a scan says file:/a.
+    same_path = F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path")
+    text = F.when(F.max("length") > 0, F.max("content")).otherwise("")
+    return facts.groupBy(same_path).agg(text.alias("content"))
 
 
-def _normalized(uri: str) -> Column:
-    """A listing says ``file:///a`` where a scan says ``file:/a``."""
-    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("path")
-
-
-def _names(spark: SparkSession, column: str, names: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({column: pa.array(names, pa.string())}))
+def _without_content(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    columns = [pa.array(sorted(paths), pa.string()), pa.nulls(len(paths), pa.string())]
+    return spark.createDataFrame(pa.table(columns, names=["path", "content"]))

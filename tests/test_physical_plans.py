@@ -18,7 +18,7 @@ def test_the_top_list_is_found_without_python_or_a_full_sort(spark, odd_dir, pla
     plan = plan_of(reports.top_entities(spark, odd_dir))
 
     assert "TakeOrderedAndProject" in plan and "BroadcastHashJoin" in plan
-    assert not any(node in plan for node in ("Python", "rangepartitioning", "NestedLoop"))
+    assert not any(node in plan for node in ("Python", "rangepartitioning", "Window", "NestedLoop"))
 
 
 @pytest.mark.parametrize("job", [ingestion.ingest_counters, ingestion.valid_subscriptions])
