@@ -3,53 +3,60 @@
 Each step is a join and an aggregation, safe for hubs, and ends by storing its result.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import count
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import SkewedRows, lookup_join, numbers_fit_broadcast
-from rollcall.storage.workspace import materialize
+from rollcall.storage.workspace import cached, materialize
 
 _EDGES_PER_TASK = 200_000
 _MOVING_PERCENT = 70
 
 
+@dataclass(frozen=True)
 class Graph:
-    """A weighted graph, held for the length of a ``with`` block to pass values along its links.
+    """A weighted graph, arranged for passing values along its links again and again.
 
     Its edges are every link in both directions, ``id`` to ``target``, and a loop without weight on
     every vertex. Through the loop a vertex receives its own state along with its neighbours'.
     """
 
-    def __init__(self, links: DataFrame):
-        both_ways = materialize(links.selectExpr("stack(2, a, b, b, a) AS (id, target)", "weight"))
-        self.vertices = materialize(
-            both_ways.groupBy("id").agg(
-                F.count("*").alias("n_links"), F.sum("weight").alias("strength")
-            )
-        )
-        [(self.size, n_edges, self.total_strength)] = self.vertices.selectExpr(
-            "count(*)", "coalesce(sum(n_links), 0)", "coalesce(sum(strength), 1)"
-        ).collect()
-        self.is_small = numbers_fit_broadcast(links.sparkSession, self.size, n_columns=6)
-        self._edges = both_ways.union(self.vertices.selectExpr("id", "id", "0"))
-        if self.is_small:
-            # Even a hub's edges fit in a task here. Grouped by target, they need no more shuffles.
-            self._edges = self._edges.repartition(n_edges // _EDGES_PER_TASK + 1, "target")
-        self._by_source = SkewedRows(self._edges, "id")
-
-    def __enter__(self) -> Self:
-        self._edges.persist()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._edges.unpersist()
+    vertices: DataFrame
+    edges: SkewedRows
+    size: int
+    total_strength: float
+    is_small: bool
 
     def send(self, state: DataFrame) -> DataFrame:
         """Every edge with the state of its source: ``id`` and up to five numbers."""
-        return self._by_source.join(state, small=self.is_small)
+        return self.edges.join(state, small=self.is_small)
+
+
+@contextmanager
+def open_graph(links: DataFrame) -> Iterator[Graph]:
+    """Keep a graph's edges cached, and partitioned to suit its size, for the length of a block."""
+    both_ways = materialize(links.selectExpr("stack(2, a, b, b, a) AS (id, target)", "weight"))
+    vertices = materialize(
+        both_ways.groupBy("id").agg(
+            F.count("*").alias("n_links"), F.sum("weight").alias("strength")
+        )
+    )
+    [(size, n_edges, total_strength)] = vertices.selectExpr(
+        "count(*)", "coalesce(sum(n_links), 0)", "coalesce(sum(strength), 1)"
+    ).collect()
+    edges = both_ways.union(vertices.selectExpr("id", "id", "0"))
+    if numbers_fit_broadcast(links.sparkSession, size, n_columns=6):
+        # Even a hub's edges fit in a task here. Grouped by target, they need no more shuffles.
+        with cached(edges.repartition(n_edges // _EDGES_PER_TASK + 1, "target")) as by_target:
+            yield Graph(vertices, SkewedRows(by_target, "id"), size, total_strength, is_small=True)
+    else:
+        with SkewedRows(edges, "id").pinned() as by_source:
+            yield Graph(vertices, by_source, size, total_strength, is_small=False)
 
 
 def pagerank(
@@ -61,7 +68,7 @@ def pagerank(
     far fewer passes over the links than the power method needs. This is the variant of Chronopoulos
     and Gear, with one set of sums per step.
     """
-    with Graph(links) as graph:
+    with open_graph(links) as graph:
         base = (1 - damping) / max(graph.size, 1)
         state = graph.vertices.selectExpr(
             "id", "strength", "0D AS score", f"{base}D AS residual", "0D AS heading", "0D AS effect"
@@ -128,13 +135,13 @@ def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     end the original vertices may move again, which corrects early merges.
     """
     links = materialize(links)
-    with Graph(links) as graph:
+    with open_graph(links) as graph:
         labels, gain = _move_vertices(graph, min_gain)
         levels = [labels]
         while gain >= min_gain:
             merged = _relabel(links, labels, graph.is_small)
             links = materialize(merged.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-            with Graph(links) as coarser:
+            with open_graph(links) as coarser:
                 labels, gain = _move_vertices(coarser, min_gain)
             levels.append(labels)
         return _move_vertices(graph, min_gain, _compose(levels, graph.is_small))[0]

@@ -4,15 +4,17 @@ The other side is broadcast if it has been measured and found small. Beyond that
 shuffle join in which every frequent key is spread over tasks according to its share of the rows.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
-from typing import Literal
+from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
 from rollcall.session import shuffle_partitions
-from rollcall.storage.workspace import checkpoint
+from rollcall.storage.workspace import cached, checkpoint
 
 # A selective join is an inner join in which most rows find no partner, as most words are no names.
 JoinType = Literal["inner", "left", "selective"]
@@ -67,6 +69,15 @@ class SkewedRows:
         self._rows = rows
         self._key = key
         self._sample = sample
+        self._pinned: DataFrame | None = None
+
+    @contextmanager
+    def pinned(self) -> Iterator[Self]:
+        """Keep the rows salted and sorted, so that joins in the block shuffle only the table."""
+        key = (self._key, "_salt")
+        arranged = self._salted_rows(self._salts).repartition(*key).sortWithinPartitions(*key)
+        with cached(arranged) as self._pinned:
+            yield self
 
     def join(
         self, table: DataFrame, how: JoinType = "inner", small: bool | None = None
@@ -114,17 +125,20 @@ class SkewedRows:
         return checkpoint(both.groupBy("_hash").agg(F.max("_salts").alias("_salts")))
 
     def _salted_join(self, table: DataFrame, how: str, frequent: DataFrame) -> DataFrame:
-        salts = F.coalesce("_salts", F.lit(1))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            hashed = side.withColumn("_hash", F.xxhash64(self._key))
-            wanted = hashed.join(F.broadcast(frequent), "_hash", "left").where(salts > 0)
-            return wanted.select(*side.columns, salt.alias("_salt"))
+        rows = self._salted_rows(frequent) if self._pinned is None else self._pinned
+        salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+        copies = self._with_salts(table, frequent).select(*table.columns, salt)
+        return rows.join(copies.hint("merge"), [self._key, "_salt"], how).drop("_salt")
 
+    def _salted_rows(self, frequent: DataFrame) -> DataFrame:
         # The partition number spreads even identical rows, and is the same when a task is retried.
-        rows = salted(self._rows, F.pmod(F.spark_partition_id(), salts))
-        copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return rows.join(copies.hint("merge"), [self._key, "_salt"], how).drop("_salt")
+        salt = F.pmod(F.spark_partition_id(), F.col("_salts")).alias("_salt")
+        return self._with_salts(self._rows, frequent).select(*self._rows.columns, salt)
+
+    def _with_salts(self, side: DataFrame, frequent: DataFrame) -> DataFrame:
+        hashed = side.withColumn("_hash", F.xxhash64(self._key))
+        salted = hashed.join(F.broadcast(frequent), "_hash", "left").fillna({"_salts": 1})
+        return salted.where("_salts > 0")
 
 
 def lookup_join(

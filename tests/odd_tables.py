@@ -205,6 +205,8 @@ def _posts(chance: random.Random) -> list[dict]:
     posts += [post(501, "Filtered", None, feed_id=60), post(502, "Brook Hall", "Ada")]
     posts.append(post(503, "😀 the, " * 700 + "Ada Brook Hall … " * 70 + "Mammoth"))
     posts.append(post(504, "Ada Lima", created_at=at(-500_001), fetched_at=at(-500_000)))
+    for number, name in enumerate(["Zürich"] * 6 + ["Elsewhere"] * 2):
+        posts.append(post(510 + number, f"visiting {name}"))
     chance.shuffle(posts)
     return posts
 

@@ -54,5 +54,5 @@ def test_job(request, results, name, setup):
         assert_same_table(result, run_sql(request.getfixturevalue(SETUPS[setup][1]), sql))
     elif setup == "empty":
         assert result.num_rows == 0
-    if setup == "sample":
+    if setup != "empty":
         assert result.num_rows > 0
