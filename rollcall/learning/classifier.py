@@ -14,7 +14,8 @@ from rollcall.functions.evaluation import once
 from rollcall.storage.workspace import materialize
 
 _MIN_FEATURES = 1 << 14
-_MAX_FEATURES = 1 << 18
+# Every task sends a gradient of this many numbers at each step of the training.
+_MAX_WEIGHTS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Classifier:
         examples = materialize(examples.select("traits", "label"))
         sizes = dict(examples.groupBy("label").count().collect())
         labels, n_examples = sorted(sizes), sum(sizes.values())
-        width = min(max(1 << (n_examples // 8).bit_length(), _MIN_FEATURES), _MAX_FEATURES)
+        width = min(max(n_examples // 8, _MIN_FEATURES), _MAX_WEIGHTS // max(len(labels), 1))
         hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=width, binary=True)
         if len(labels) < 2:
             return cls(labels, hashing, None)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from rollcall.functions import text
 from rollcall.learning.classifier import Classifier
 from rollcall.learning.features import describe, ending, shape
-from rollcall.operators.curation import marked_names
 from rollcall.operators.posts import post_fields
 from rollcall.session import shuffle_partitions
 
@@ -35,11 +34,11 @@ def _compounds(source: Column | str) -> Column:
     return F.regexp_extract_all(source, F.lit(_COMPOUND), 0)
 
 
-def _words(posts: DataFrame) -> DataFrame:
+def _words(posts: DataFrame, *keep: str) -> DataFrame:
     """One row per word of each field, with the ``gap`` before it and its ``traits``."""
     tasks = shuffle_partitions(posts.sparkSession)
     written = F.array_join(_compounds("text"), " ")
-    fields = post_fields(posts.repartition(tasks, "sample_id"), "sample_id").withColumns(
+    fields = post_fields(posts.repartition(tasks, "sample_id"), "sample_id", *keep).withColumns(
         {
             "words": F.split(text.lower(written), " "),
             "shapes": F.split(shape(written), " "),
@@ -72,6 +71,7 @@ def _words(posts: DataFrame) -> DataFrame:
     )
     return words.select(
         "sample_id",
+        *keep,
         "field",
         "pos",
         "word",
@@ -83,22 +83,23 @@ def _words(posts: DataFrame) -> DataFrame:
 
 def _labelled_words(annotated: DataFrame) -> DataFrame:
     """Marks have no positions, so every use of a marked word in its post takes the label."""
-    marks = marked_names(annotated).withColumn("words", _compounds("term"))
-    is_first = F.col("place") == 0
-    roles = (
-        marks.select("*", F.posexplode("words").alias("place", "word"))
-        .groupBy("sample_id", "word")
-        .agg(
-            F.min(F.when(is_first, F.col("entity_type"))).alias("starts"),
-            F.collect_set(F.get("words", F.col("place") - 1)).alias("follows"),
-        )
+    marks = F.filter("marks", lambda mark: F.isnotnull(F.concat(mark.entity_type, mark.entity)))
+    names = F.transform(marks, lambda mark: text.lower(F.array_join(_compounds(mark.entity), " ")))
+    posts = annotated.withColumns(
+        {
+            "types": marks["entity_type"],
+            "first_words": F.transform(names, lambda name: F.substring_index(name, " ", 1)),
+            "names": F.concat(F.lit(" "), F.array_join(names, " | "), F.lit(" ")),
+        }
     )
+    pair = F.concat_ws(" ", F.lit(""), "before", "word", F.lit(""))
+    opened = F.get("types", (F.array_position("first_words", F.col("word")) - 1).cast("int"))
     label = F.coalesce(
-        F.when(F.array_contains("follows", F.col("before")), _CONTINUES),
-        F.concat(F.lit(_STARTS), "starts"),
+        F.when(F.contains("names", pair), _CONTINUES),
+        F.concat(F.lit(_STARTS), opened),
         F.lit(_OUTSIDE),
     )
-    return _words(annotated).join(roles, ["sample_id", "word"], "left").withColumn("label", label)
+    return _words(posts, "types", "first_words", "names").select("traits", label.alias("label"))
 
 
 def _join_words(words: DataFrame) -> DataFrame:
