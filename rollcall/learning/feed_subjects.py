@@ -33,7 +33,8 @@ def cluster_feeds(
 
     def fit(start: int, init_mode: str) -> KMeansModel:
         kmeans = KMeans(k=k, seed=seed + start, initMode=init_mode, maxIter=100, tol=1e-3)
-        return kmeans.setPredictionCol("cluster_id").fit(profiles)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        return kmeans.setSolver("row").setPredictionCol("cluster_id").fit(profiles)
 
     models = together(posts.sparkSession, *(partial(fit, *start) for start in enumerate(_STARTS)))
     model = min(models, key=lambda fitted: round(fitted.summary.trainingCost, 6))

@@ -109,6 +109,11 @@ def test_fewer_profiles_than_clusters(spark):
     assert first[2] == second[2] == third[2] == 0
 
 
+def test_a_single_feed_is_its_own_cluster(spark):
+    matcher = Matcher(table(spark, "gazetteer", entries("Ada", "Bo")))
+    assert rows(cluster_feeds(table(spark, "posts", [post(1, "Ada Bo")]), matcher)) == [(1, 0, 0.0)]
+
+
 def test_related_names_share_their_contexts(spark):
     chance = random.Random(0)
     uses = {"city": ["in {} today", "near {} now"], "tool": ["using {} today", "install {} first"]}
