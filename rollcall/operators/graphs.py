@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.joins import SkewedRows, lookup_join, numbers_fit_broadcast
+from rollcall.session import shuffle_partitions
 from rollcall.storage.workspace import cached, materialize
 
-_EDGES_PER_TASK = 200_000
+_FEWEST_EDGES_PER_TASK = 20_000
 _MOVING_PERCENT = 70
 
 
@@ -52,7 +53,8 @@ def open_graph(links: DataFrame) -> Iterator[Graph]:
     edges = both_ways.union(vertices.selectExpr("id", "id", "0"))
     if numbers_fit_broadcast(links.sparkSession, size, n_columns=6):
         # Even a hub's edges fit in a task here. Grouped by target, they need no more shuffles.
-        with cached(edges.repartition(n_edges // _EDGES_PER_TASK + 1, "target")) as by_target:
+        tasks = min(shuffle_partitions(links.sparkSession), n_edges // _FEWEST_EDGES_PER_TASK + 1)
+        with cached(edges.repartition(tasks, "target")) as by_target:
             yield Graph(vertices, SkewedRows(by_target, "id"), size, total_strength, is_small=True)
     else:
         with SkewedRows(edges, "id").pinned() as by_source:

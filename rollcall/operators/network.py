@@ -1,8 +1,7 @@
-"""Names that are mentioned together: pairs, larger sets, and the network that they form."""
+"""Names that are mentioned together: pairs, and the network that they form."""
 
 from functools import cached_property
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +10,13 @@ from rollcall.operators import graphs
 from rollcall.operators.joins import lookup_join
 from rollcall.operators.matching import EVERY_POST, Matcher
 from rollcall.operators.posts import DOWNLOAD_KEY
-from rollcall.session import shuffle_partitions
 from rollcall.storage.workspace import materialize
 
 PAIRS_PER_TILE = 50_000
 
 
 class CoMentions:
-    """The terms held by at least ``min_posts`` posts, and the links that shared posts make.
+    """The held ``terms``, and the links between those that ``min_posts`` or more posts hold.
 
     Links are what the callers ask for, so they have to be listed. That work is kept small: rare
     terms go first, terms become numbers, posts with the same terms are handled once, and a post
@@ -129,32 +127,3 @@ def term_communities(posts: DataFrame, matcher: Matcher) -> DataFrame:
     network = CoMentions(posts, matcher)
     links = network.links.select("a", "b", F.col("affinity").alias("weight"))
     return network.name_groups(graphs.communities(links), "community")
-
-
-def frequent_term_sets(
-    posts: DataFrame, matcher: Matcher, min_posts: int = 5, one_in: int = 1000
-) -> DataFrame:
-    """All sets of two or more terms found in ``min_posts`` posts, and in one post in ``one_in``.
-
-    A post's basket has the terms of all its downloads. Terms too rare to be in a set go first,
-    which leaves at most ``one_in`` times the mean basket's length for parallel FP-growth to mine.
-    """
-    is_total = F.col("term") == EVERY_POST
-    held = materialize(matcher.held_terms(posts, "post_id", every_post=True).distinct())
-    needed = max(min_posts, -(-held.where(is_total).count() // one_in))
-    frequent = held.groupBy("term").count().where(~is_total & (F.col("count") >= needed))
-    baskets = materialize(
-        lookup_join(held, materialize(frequent), "term")
-        .groupBy("post_id")
-        .agg(F.collect_list("term").alias("items"))
-        .where(F.size("items") > 1)
-    )
-    # FP-growth turns its share into the next higher count; half a post of slack keeps that exact.
-    support = (needed - 0.5) / max(baskets.count(), needed)
-    tasks = shuffle_partitions(posts.sparkSession)
-    sets = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets
-    return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items"), " ").alias("terms"),
-        F.size("items").cast("long").alias("n_terms"),
-        F.col("freq").alias("n_posts"),
-    )

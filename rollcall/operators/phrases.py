@@ -53,10 +53,16 @@ class PhraseMatcher:
     def find(
         self, fields: DataFrame, split: Callable[[DataFrame], DataFrame], phrases: DataFrame
     ) -> DataFrame:
-        """All matches, overlapping ones too, joined with ``phrases``: one row per ``phrase``."""
-        words, sampled_words = split(fields), None if self.is_small else split(sample_of(fields))
-        candidates = self._candidates(words, sampled_words)
-        sample = None if self.is_small else self._candidates(sampled_words, sampled_words)
+        """Every match, overlapping ones too, joined with the row of its ``phrase`` in ``phrases``.
+
+        ``split`` is this matcher's own, or a function that adds columns to what it gives.
+        """
+        if self.is_small:
+            candidates, sample = self._candidates(split(fields), None), None
+        else:
+            sampled_words = split(sample_of(fields))
+            candidates = self._candidates(split(fields), sampled_words)
+            sample = self._candidates(sampled_words, sampled_words)
         return lookup_join(candidates, phrases, "phrase", small=self.is_small, sample=sample)
 
     def _candidates(self, words: DataFrame, sample: DataFrame | None) -> DataFrame:

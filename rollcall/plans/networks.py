@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import network, similarity
+from rollcall.operators import frequent_sets, network, similarity
 from rollcall.plans.inputs import archive_and_matcher
 
 
@@ -13,7 +13,7 @@ def entity_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_entity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all sets of names, of any size, that often share a post."""
-    return network.frequent_term_sets(*archive_and_matcher(spark, data_dir))
+    return frequent_sets.frequent_term_sets(*archive_and_matcher(spark, data_dir))
 
 
 def entity_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

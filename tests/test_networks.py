@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from rollcall.operators import graphs, network
+from rollcall.operators.frequent_sets import frequent_term_sets
 from rollcall.operators.matching import Matcher
 from rollcall.operators.similarity import similar_feeds
 from tests.support import entries, frame, post, rows, table
@@ -74,6 +75,18 @@ def test_wide_posts_lose_no_pair_to_tiling(spark):
     assert {(a, b): n for a, b, n, *_ in rows(pairs)} == expected
 
 
+def test_frequent_sets_cope_with_a_post_that_holds_every_frequent_name(spark):
+    names = [f"n{number:03}" for number in range(900)]
+    triples = [names[start : start + 3] for start in range(0, 900, 3)]
+    expected = [
+        (" ".join(subset), size, 5)
+        for triple in triples
+        for size in (2, 3)
+        for subset in combinations(triple, size)
+    ]
+    assert rows(frequent_term_sets(*archive_of(spark, triples * 4 + [names]))) == sorted(expected)
+
+
 @pytest.mark.parametrize("min_percent, min_shared", [(50, 5), (25, 1), (80, 2)])
 def test_similar_feeds_misses_no_pair(spark, min_percent, min_shared):
     chance = random.Random(min_percent)
