@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where data is kept."""
+"""Transformations from DataFrames to DataFrames.
+
+They are not all lazy. Matching measures the dictionary when it is called, and an operator that uses
+a result twice first stores it in the shared folder.
+"""
