@@ -71,6 +71,17 @@ def test_models_cope_with_nothing_to_learn_from(spark, training):
     assert rows(tag_names(annotated, posts)) == []
 
 
+def test_tagger_reads_a_long_text_to_its_end(spark):
+    marks = [{"entity_type": "Person", "entity": "Ada Day-Lewis"}]
+    training = [{"sample_id": 1, "selftext": "we met Ada Day-Lewis there", "marks": marks}] * 20
+    text = "there " * 20_000 + "a-" * 20_000 + " we met Ada Day-Lewis."
+    tagged = tag_names(
+        table(spark, "labeled_posts", training),
+        table(spark, "labeled_posts", [{"sample_id": 2, "selftext": text}]),
+    )
+    assert rows(tagged) == [(2, "Person", "ada day-lewis")]
+
+
 def test_predicted_types_agree_with_the_annotators(spark, sample_dir):
     marked = defaultdict(set)
     for _, kind, name in marks_of(read_records(sample_dir, "labeled_posts")):

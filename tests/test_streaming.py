@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollcall.operators.matching import Matcher
-from rollcall.plans import inputs, streams_sql
+from rollcall.plans import inputs, streams, streams_sql
 from rollcall.sources.tables import stream_table
 from rollcall.storage import filesystem
 from rollcall.streaming.alerts import FeedAlerts, download_attempts
@@ -122,6 +122,25 @@ def test_posts_fetched_too_late_are_set_aside(spark, folder, inbox):
     assert rows(job.store.read("set_aside").select("post_id")) == [(2,), (3,)]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, folder, inbox):
+    for text in ("Ada", "Ada Bo", "Bo"):
+        inbox.deliver(post(1, text))
+    job = FirstMentions(matcher_for(spark, "Ada", "Bo"), folder)
+    job.catch_up(stream_table(spark, str(inbox.folder), "posts", bytes_per_batch=1))
+
+    assert len(job.store.batch_ids()) == 3
+    assert rows(job.read()) == [(1, "ada"), (1, "bo")]
+
+
+def test_a_job_run_again_reads_only_the_new_files(spark, folder, tmp_path):
+    data_dir = write_tables(tmp_path / "data", posts=[post(1, "Ada")], gazetteer=entries("Ada"))
+    streams.stream_entity_counts(spark, data_dir, folder)
+    write_tables(tmp_path / "data", posts=[post(2, "Ada", fetched_at=at(1))])
+
+    resumed = streams.stream_entity_counts(spark, data_dir, folder)
+    assert rows(resumed) == [("Person", "Ada", 2, at(1))]
+
+
 def test_a_running_job_picks_up_new_files(spark, folder, inbox):
     job = FirstMentions(matcher_for(spark, "Ada", "Bo"), folder)
     query = job.start(inbox.deliver(post(1, "Ada")), interval="100 milliseconds")
