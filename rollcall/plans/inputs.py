@@ -7,7 +7,8 @@ from rollcall.operators.matching import Matcher
 from rollcall.operators.posts import kept_posts
 from rollcall.sources.tables import read_table
 
-# Folders of the ``dictionary_files`` table.
+# Folders of the ``dictionary_files`` table: the release in use, the coming one, and those that the
+# health checks look at unless they are given others.
 CURRENT_FOLDER = "current"
 NEXT_FOLDER = "next"
 CHECKED_FOLDERS = (CURRENT_FOLDER, "damaged", "absent")

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.operators.counts import DEFAULT_TOP_K
 from rollcall.operators.matching import Matcher
 from rollcall.plans.inputs import CURRENT_FOLDER, NEXT_FOLDER, archive, dictionary, gazetteer
 from rollcall.sources.replay import deliver, in_batches
@@ -22,6 +23,7 @@ from rollcall.streaming.job import MatchingJob
 from rollcall.streaming.notices import FirstMentions
 from rollcall.streaming.windows import EntitySessions, WindowedTypeCounts
 
+# When the next dictionary takes over from the current one, unless the caller says otherwise.
 RELEASE_TIME = datetime(2025, 3, 31, tzinfo=UTC)
 
 
@@ -32,7 +34,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_top_entities(
-    spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a live list of the entities that arriving downloads mention most."""
     matcher = Matcher(dictionary(spark, data_dir))

@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall import __version__
 from rollcall.storage.batches import BatchStore, Table
 from rollcall.storage.workspace import materialize
 
@@ -28,6 +29,7 @@ SCHEME_HANDLERS = {
     "data": urllib.request.DataHandler,
 }
 
+_ADDRESSES_PER_TASK = 10_000
 _BODIES_IN_MEMORY = 256
 _CHUNK_BYTES = 1 << 16
 
@@ -38,13 +40,15 @@ class DownloadOptions:
 
     ``timeout`` is in seconds and covers the whole request. ``file`` and ``data`` may be added to
     ``schemes``; they are off so that a subscription file can't read an executor's own files.
+    ``addresses_per_batch`` is about what a stop can lose; by default it grows with the cluster.
     """
 
     timeout: float = 30.0
     max_bytes: int = 256 << 20
     schemes: tuple[str, ...] = ("http", "https")
     connections_per_task: int = 8
-    addresses_per_batch: int = 1_000_000
+    addresses_per_batch: int | None = None
+    user_agent: str = f"rollcall/{__version__}"
 
 
 def download_snapshot(
@@ -64,10 +68,12 @@ def download_snapshot(
             F.col(key).alias("key"), "url"
         )
     )
-    n_batches = math.ceil(pending.count() / options.addresses_per_batch)
+    tasks = spark.sparkContext.defaultParallelism
+    batch_size = options.addresses_per_batch or tasks * _ADDRESSES_PER_TASK
+    n_batches = math.ceil(pending.count() / batch_size)
     for number in range(n_batches):
         batch = pending.where(F.pmod(F.xxhash64("key"), n_batches) == number)
-        downloads = batch.repartition(spark.sparkContext.defaultParallelism, "key").mapInArrow(
+        downloads = batch.repartition(tasks, "key").mapInArrow(
             partial(_download_all, key=key, options=options), schema
         )
         store.add(len(store.batch_ids()), downloads=downloads)
@@ -90,6 +96,7 @@ class Downloader:
     def __init__(self, options: DownloadOptions):
         self._options = options
         self._opener = urllib.request.OpenerDirector()
+        self._opener.addheaders = [("User-Agent", options.user_agent)]
         for handler in (
             urllib.request.ProxyHandler,
             urllib.request.UnknownHandler,
