@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.joins import SkewedRows, lookup_join, numbers_fit_broadcast
 from rollcall.session import shuffle_partitions
-from rollcall.storage.workspace import cached, materialize
+from rollcall.storage.workspace import cached, materialize, release
 
 _FEWEST_EDGES_PER_TASK = 20_000
 _MOVING_PERCENT = 70
@@ -115,16 +115,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked ``id`` the ``label`` of its component, which is the id of some member.
 
     By randomized contraction (Bögeholz, Brand and Todor, 2020): each vertex joins the neighbour
-    with the lowest hash. Even a long chain is gone after a logarithmic number of steps.
+    with the lowest hash. Even a long chain is gone after a logarithmic number of steps. The first
+    step goes by the lowest id instead, which finishes stars around that id at once.
     """
     links = materialize(links.select("a", "b"))
     small = numbers_fit_broadcast(links.sparkSession, 2 * links.count(), n_columns=2)
     levels = []
     for step in count():
         around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (id, other)")
-        lowest = F.min_by("other", F.xxhash64("other", F.lit(step)))
+        lowest = F.min_by("other", F.xxhash64("other", F.lit(step))) if step else F.min("other")
         levels.append(materialize(around.groupBy("id").agg(lowest.alias("label"))))
-        links = materialize(_relabel(links, levels[-1], small).where("a != b").distinct())
+        contracted = materialize(_relabel(links, levels[-1], small).where("a != b").distinct())
+        release(links)
+        links = contracted
         if links.isEmpty():
             return _compose(levels, small)
 

@@ -55,6 +55,13 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def delete(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this application has made."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.cancelDeleteOnExit(path)
+    filesystem.delete(path, True)
+
+
 def delete_on_exit(spark: SparkSession, location: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     filesystem, path = _resolve(spark, location)

@@ -6,12 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,8 +44,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a table in the shared folder, kept until the application ends.
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute rows once into a table in the shared folder, kept until ``release`` or the end.
 
     Unlike a checkpoint, a table is compact, can be read column by column, and tells the optimizer
     its true size. A checkpoint inherits the estimate of its plan, which in a loop of joins grows
@@ -49,9 +53,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, compression=compression)
     filesystem.delete_on_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing reads any more.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _step_folders.pop(table, None):
+            filesystem.delete(table.sparkSession, folder)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in a block as soon as the query ends.
+
+    It otherwise keeps them until a garbage collection, and a chain of stored steps fills the disks.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
