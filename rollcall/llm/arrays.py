@@ -1,5 +1,7 @@
 """Moving NumPy arrays through Spark as binary columns, and hashing them."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -7,8 +9,9 @@ import pyarrow as pa
 def to_binary(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     """An array as one binary value, or as one for each stretch between two of the ``bounds``."""
     bounds = np.array([0, len(values)]) if bounds is None else bounds
-    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    data = pa.py_buffer(np.ascontiguousarray(values))
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    offsets = pa.array(bounds * row_bytes, pa.int32()).buffers()[1]
+    data = pa.py_buffer(values.ravel())
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 

@@ -1,22 +1,51 @@
 """Each operator with its production settings, applied to a whole table in a folder."""
 
+import os
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.line_dedup import drop_boilerplate_lines
+from rollcall.llm.lm_training import fit_language_model
 from rollcall.llm.mixing import mix_sources, repeating_weights
+from rollcall.llm.neighbours import TreeIndex
+from rollcall.llm.packing import pack_documents
 from rollcall.llm.quality import clean_lines, text_measures
 from rollcall.llm.simhash import near_duplicate_groups
 from rollcall.llm.text import count_words
+from rollcall.llm.toxicity import ToxicityModel
+from rollcall.llm.url_filter import hosts_named_with, judge_urls
 from rollcall.sources.tables import spread
 from rollcall.storage.workspace import materialize
 
 SHINGLE_LENGTH = 4
 MAX_BIT_DISTANCE = 4
 
+N_FOLDS = 5
+TOXICITY_TEST_FOLD = 0
+TOXIC_FROM = 0.5
+LANGUAGE_MODEL_TEST_FOLD = 1
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+TOKENIZER_NAME = "word_bpe_49k.json"
+SEQUENCE_LENGTH = 2048
+END_ID = 0
+
+URL_RULES = [
+    {"verdict": "block", "host": "net", "path": "/"},
+    {"verdict": "allow", "host": "example.net", "path": "/en/"},
+    {"verdict": "block", "host": "example.com", "path": "/de/"},
+    {"verdict": "allow", "host": "org", "path": "/fr/"},
+]
+# Words in host names that announce gambling, pornography, pill selling, advertising or spam.
+BLOCKED_HOST_WORDS = ("casino", "bets", "poker", "adult", "porn", "xxx", "pills", "ads", "spam")
+
+QUERY_EVERY = 100
+N_NEIGHBOURS = 10
+
 SOURCE_WEIGHTS = repeating_weights((5, 2, 1))
 MIX_BUDGET = 1.5
 MAX_COPIES = 2
@@ -27,12 +56,36 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The vocabulary file, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a folder's documents, without the labels of the test fold."""
+    labels = read(spark, data_dir, "labels").where(~_in_fold(TOXICITY_TEST_FOLD))
+    return ToxicityModel.fit(_texts(spark, data_dir), labels)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and its group of near duplicates."""
     groups = near_duplicate_groups(_texts(spark, data_dir), SHINGLE_LENGTH, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and say which were held out from learning."""
+    assessment = fit_toxicity(spark, data_dir).assess("text").alias("assessment")
+    assessed = _texts(spark, data_dir).select("doc_id", assessment)
+    return assessed.select(
+        "doc_id",
+        _in_fold(TOXICITY_TEST_FOLD).alias("held_out"),
+        "assessment.score",
+        (F.col("assessment.score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.array_join("assessment.toxic_words", " ").alias("toxic_words"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that are long, varied and survive line cleaning."""
     measured = _texts(spark, data_dir).withColumn("measures", text_measures("text"))
@@ -48,12 +101,50 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents into sequences, and list each piece's place and checksum."""
+    tokenizer_file = tokenizer_file or default_tokenizer()
+    packed = pack_documents(_texts(spark, data_dir), tokenizer_file, SEQUENCE_LENGTH, END_ID)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a Pitman-Yor model of those outside the test fold."""
+    texts, held_out = _texts(spark, data_dir), _in_fold(LANGUAGE_MODEL_TEST_FOLD)
+    model = fit_language_model(texts.where(~held_out))
+    return model.score(texts).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's url by the rules or, where none fits, by the name of its host."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(pa.Table.from_pylist(URL_RULES))
+    return judge_urls(pages, rules, hosts_named_with(pages, BLOCKED_HOST_WORDS)).drop("url")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document without the boilerplate lines of its source, which stands for its host."""
     documents = read(spark, data_dir, "documents").select("doc_id", "source", "text")
     return drop_boilerplate_lines(documents, "source")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest neighbours of every hundredth embedding among all of them."""
+    embeddings = read(spark, data_dir, "embeddings")
+    wanted = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    found = TreeIndex.build(embeddings).search(wanted, N_NEIGHBOURS)
+    return found.selectExpr("query_id", "int(rank) AS rank", "vec_id", "distance AS score")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many of each document's words go into a mixture of the sources."""
     documents = spread(read(spark, data_dir, "documents"))
@@ -64,5 +155,10 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _in_fold(fold: int) -> Column:
+    """Whether the checksum of a document's id puts it in that fold. Without an id it is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(fold)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read(spark, data_dir, "documents").select("doc_id", "text"))

@@ -5,6 +5,7 @@ A word is what lies between ASCII white space. ``bytes.split`` splits in exactly
 """
 
 from collections.abc import Callable, Hashable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 import numpy as np
@@ -24,6 +25,11 @@ def count_words(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """A text with A to Z, and nothing else, in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def strip(text: Column) -> Column:
     """A text without the white space at its ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))
