@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.evaluation import once
 from rollcall.storage.workspace import materialize
 
-_MIN_FEATURES = 1 << 14
-# Every task sends a gradient of this many numbers at each step of the training.
-_MAX_WEIGHTS = 1 << 19
+DEFAULT_FEATURES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -30,13 +28,24 @@ class Classifier:
     model: LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, penalty: float = 1.0, max_steps: int = 25) -> Self:
-        """Train on ``traits, label``. The L2 ``penalty`` is worth that many examples."""
+    def fit(
+        cls,
+        examples: DataFrame,
+        penalty: float = 1.0,
+        max_steps: int = 25,
+        n_features: int = DEFAULT_FEATURES,
+    ) -> Self:
+        """Train on ``traits, label``. The L2 ``penalty`` is worth that many examples.
+
+        Traits are hashed into ``n_features`` places. More of them tell more traits apart, but every
+        task sends a gradient of that many numbers per label at each step.
+        """
         examples = materialize(examples.select("traits", "label"))
         sizes = dict(examples.groupBy("label").count().collect())
         labels, n_examples = sorted(sizes), sum(sizes.values())
-        width = min(max(n_examples // 8, _MIN_FEATURES), _MAX_WEIGHTS // max(len(labels), 1))
-        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=width, binary=True)
+        hashing = HashingTF(
+            inputCol="traits", outputCol="features", numFeatures=n_features, binary=True
+        )
         if len(labels) < 2:
             return cls(labels, hashing, None)
         regression = LogisticRegression(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import text
-from rollcall.learning.classifier import Classifier
+from rollcall.learning.classifier import DEFAULT_FEATURES, Classifier
 from rollcall.learning.features import describe, ending, shape, with_neighbours
 from rollcall.operators.curation import marked_names
 from rollcall.operators.joins import lookup_join
@@ -14,15 +14,21 @@ from rollcall.operators.posts import post_text
 _HIT = ["sample_id", "entity_type", "term"]
 
 
-def score_hits(annotated: DataFrame, posts: DataFrame, dictionary: DataFrame) -> DataFrame:
+def score_hits(
+    annotated: DataFrame,
+    posts: DataFrame,
+    dictionary: DataFrame,
+    n_features: int = DEFAULT_FEATURES,
+) -> DataFrame:
     """Learn from the marks of ``annotated`` and give each hit in ``posts`` a ``score`` from 0 to 1.
 
     A hit is a distinct ``sample_id, entity_type, term``; it is real if an annotator would mark it.
+    ``n_features`` sizes the model.
     """
     matcher = Matcher(dictionary)
     real = marked_names(annotated).distinct().withColumn("label", F.lit("real"))
     examples = _hits(annotated, matcher).join(real, _HIT, "left").fillna({"label": "false"})
-    classifier = Classifier.fit(examples)
+    classifier = Classifier.fit(examples, n_features=n_features)
     score = F.round(classifier.chance_of("real"), 6).alias("score")
     return classifier.predict(_hits(posts, matcher)).select(*_HIT, score)
 

@@ -1,12 +1,13 @@
-"""Nearest neighbours by cosine, without comparing all pairs of vectors.
+"""Nearest neighbours by cosine, to a stated recall, without comparing all pairs of vectors.
 
-Vectors are sorted by the signs of random projections, which brings similar ones close (Charikar,
-2002), and searched within consecutive blocks of a fixed size. Several independent orders make up
-for what a block boundary separates. The work grows linearly; up to one block, the result is exact.
+In each round the vectors are sorted by the signs of random projections, which brings similar ones
+close (Charikar, 2002), and cut into blocks. A block is searched together with the neighbours that
+its members have so far, since a neighbour's neighbour is likely one too (Dong, Charikar and Li,
+2011). Rounds go on until a random set of probes, searched by brute force, shows the wanted recall.
 """
 
-import math
 import sys
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,39 +16,83 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.joins import fits_broadcast, lookup_join
 from rollcall.operators.ordering import rank_within, top_k
-from rollcall.storage.workspace import materialize
+from rollcall.session import shuffle_partitions
+from rollcall.storage.workspace import materialize, release
 
 # The helpers travel with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SIGNATURE_BITS = 48
+_ORDERS_PER_ROUND = 3
+_QUERIES_AT_ONCE = 256
+_FOUND_SCHEMA = "key string, neighbour string, similarity double"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, dimensions: int, k: int, block_size: int = 1024, orders: int = 8
+    vectors: DataFrame,
+    dimensions: int,
+    k: int,
+    block_size: int = 512,
+    recall: float = 0.95,
+    n_probes: int = 500,
 ) -> DataFrame:
-    """Each vector's ``k`` nearest, as ``key, rank, neighbour, similarity``.
+    """Each vector's ``k`` nearest found, as ``key, rank, neighbour, similarity``.
 
     ``vectors`` has a string ``key`` and the arrays ``axes`` and ``values``. It should be stored.
+    ``recall`` is the share of the true nearest to find, as measured on ``n_probes`` vectors.
     """
-    n_vectors = vectors.count()
-    n_blocks = math.ceil(n_vectors / block_size)
-    if n_blocks <= 1:
-        blocks = vectors.withColumns({"order_no": F.lit(0), "block": F.lit(0)})
-    else:
-        places = vectors.mapInArrow(
-            lambda batches: (_signatures(batch, dimensions, orders) for batch in batches),
-            "key string, order_no long, signature long",
+    bars, small = _true_bars(vectors, dimensions, k, n_probes), fits_broadcast(vectors)
+    n_wanted = bars.agg(F.sum("n_true")).first()[0] or 0
+    best = None
+    for round_no in count():
+        blocks = _blocks(vectors, dimensions, block_size, round_no)
+        if best is not None:
+            guests = blocks.join(best, "key").select("neighbour", "order_no", "block")
+            blocks = blocks.union(guests).distinct()
+        found = (
+            lookup_join(blocks, vectors, "key", small=small)
+            .repartition(shuffle_partitions(vectors.sparkSession), "order_no", "block")
+            .groupBy("order_no", "block")
+            .applyInArrow(lambda block: _search(block, block, dimensions, k), _FOUND_SCHEMA)
         )
-        block = F.floor((F.col("rank") - 1) / n_vectors * n_blocks).alias("block")
-        ranked = rank_within(materialize(places), "order_no", ["signature", "key"])
-        blocks = ranked.select("key", "order_no", block).join(vectors, "key")
+        if best is not None:
+            found = found.union(best.drop("rank"))
+        previous, best = best, materialize(_best(found, k))
+        if previous is not None:
+            release(previous)
+        n_found = best.join(F.broadcast(bars), "key").where("similarity >= bar").count()
+        if n_found >= recall * n_wanted:
+            return best
+
+
+def _true_bars(vectors: DataFrame, dimensions: int, k: int, n_probes: int) -> DataFrame:
+    """For each probe, how many true nearest it has and the similarity that they all reach."""
+    probes = vectors.orderBy(F.xxhash64("key")).limit(n_probes).toArrow()
+    found = vectors.mapInArrow(
+        lambda batches: (
+            part
+            for batch in batches
+            for part in _search(probes, pa.table(batch), dimensions, k).to_batches()
+        ),
+        _FOUND_SCHEMA,
+    )
+    # Another matrix product may round the same similarity the other way.
+    bar = (F.min("similarity") - 2e-6).alias("bar")
+    return materialize(_best(found, k).groupBy("key").agg(F.count("*").alias("n_true"), bar))
+
 
-    found = blocks.groupBy("order_no", "block").applyInArrow(
-        lambda block: _search_block(block, dimensions, k),
-        "key string, neighbour string, similarity double",
+def _blocks(vectors: DataFrame, dimensions: int, block_size: int, seed: int) -> DataFrame:
+    places = vectors.mapInArrow(
+        lambda batches: (_signatures(batch, dimensions, seed) for batch in batches),
+        "key string, order_no long, signature long",
     )
+    ranked = rank_within(places, "order_no", ["signature", F.xxhash64("key", F.lit(seed))])
+    return ranked.selectExpr("key", "order_no", f"(rank - 1) div {block_size} AS block")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     distinct = found.groupBy("key", "neighbour").agg(F.max("similarity").alias("similarity"))
     return top_k(distinct, [F.desc("similarity"), "neighbour"], k, ["key"])
 
@@ -59,10 +104,11 @@ def _unit_vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarra
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30)
 
 
-def _signatures(batch: pa.RecordBatch, dimensions: int, orders: int) -> pa.RecordBatch:
-    planes = np.random.default_rng(0).standard_normal((dimensions, orders * _SIGNATURE_BITS))
+def _signatures(batch: pa.RecordBatch, dimensions: int, seed: int) -> pa.RecordBatch:
+    shape = dimensions, _ORDERS_PER_ROUND * _SIGNATURE_BITS
+    planes = np.random.default_rng(seed).standard_normal(shape)
     bits = (_unit_vectors(batch, dimensions) @ planes > 0).reshape(-1, _SIGNATURE_BITS)
-    owners, order_numbers = np.divmod(np.arange(len(bits)), orders)
+    owners, order_numbers = np.divmod(np.arange(len(bits)), _ORDERS_PER_ROUND)
     return pa.record_batch(
         {
             "key": batch["key"].take(owners),
@@ -72,20 +118,17 @@ def _signatures(batch: pa.RecordBatch, dimensions: int, orders: int) -> pa.Recor
     )
 
 
-def _search_block(block: pa.Table, dimensions: int, k: int) -> pa.Table:
-    block = block.sort_by("key")
-    matrix = _unit_vectors(block, dimensions)
-    similarity = (matrix @ matrix.T).round(6)
-    np.fill_diagonal(similarity, -np.inf)
-    k = min(k, len(matrix) - 1)
-    # The small slope settles ties in favour of the smaller key.
-    preference = np.linspace(0, 1e-7, len(matrix)) - similarity
-    columns = np.argpartition(preference, k, axis=1)[:, :k].ravel()
-    rows = np.repeat(np.arange(len(matrix)), k)
-    return pa.table(
-        {
-            "key": block["key"].take(rows),
-            "neighbour": block["key"].take(columns),
-            "similarity": similarity[rows, columns],
-        }
-    )
+def _search(queries: pa.Table, among: pa.Table, dimensions: int, k: int) -> pa.Table:
+    among = among.sort_by("key")
+    matrix = _unit_vectors(among, dimensions)
+    # One more than k, as a query may find itself. The slope settles ties for the smaller key.
+    width, slope = min(k + 1, len(matrix)), np.linspace(0, 1e-7, len(matrix))
+    parts = []
+    for some in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+        similarity = (_unit_vectors(some, dimensions) @ matrix.T).round(6)
+        columns = np.argpartition(slope - similarity, width - 1, axis=1)[:, :width].ravel()
+        rows = np.repeat(np.arange(some.num_rows), width)
+        pairs = some["key"].take(rows), among["key"].take(columns), similarity[rows, columns]
+        parts.append(pa.table(list(pairs), ["key", "neighbour", "similarity"]))
+    found = pa.concat_tables(parts)
+    return found.filter(pc.not_equal(found["key"], found["neighbour"]))

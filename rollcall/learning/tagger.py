@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions import text
-from rollcall.learning.classifier import Classifier
+from rollcall.learning.classifier import DEFAULT_FEATURES, Classifier
 from rollcall.learning.features import describe, ending, shape
 from rollcall.operators.posts import post_fields
 from rollcall.session import shuffle_partitions
@@ -21,12 +21,14 @@ _CONTINUES = "continues"
 _STARTS = "starts:"
 
 
-def tag_names(annotated: DataFrame, posts: DataFrame) -> DataFrame:
+def tag_names(
+    annotated: DataFrame, posts: DataFrame, n_features: int = DEFAULT_FEATURES
+) -> DataFrame:
     """Learn from ``annotated``; list the distinct ``sample_id, entity_type, entity`` of ``posts``.
 
-    ``entity`` is a lowercased piece of the title or of the body.
+    ``entity`` is a lowercased piece of the title or of the body. ``n_features`` sizes the model.
     """
-    classifier = Classifier.fit(_labelled_words(annotated), penalty=0.3)
+    classifier = Classifier.fit(_labelled_words(annotated), penalty=0.3, n_features=n_features)
     return _join_words(classifier.predict(_words(posts)))
 
 

@@ -48,26 +48,16 @@ def weekly_audience(sketches: DataFrame) -> DataFrame:
     return sketches.select("term", "post_date", authors.alias("authors_7d"))
 
 
-def frequent_tokens(
-    posts: DataFrame,
-    dictionary: DataFrame,
-    min_share: float = 0.01,
-    sample_size: int = 4_000_000,
-    seed: int = 0,
-) -> DataFrame:
+def frequent_tokens(posts: DataFrame, dictionary: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The tokens in at least ``min_share`` of the posts, and whether the dictionary lists them.
 
-    Only about ``sample_size`` posts are tokenized, however many there are. With the default, the
-    chance that a share is off by 0.2 points is below 1e-13 (Hoeffding's bound). Tokens are reported
-    from nine tenths of ``min_share`` on, so that sampling error can't hide one that reaches it.
+    Every post is counted. Each task adds up its own tokens first, so a common one is no hot key.
     """
-    n_posts = posts.count()
-    fraction = min(1.0, sample_size / max(n_posts, 1))
     frequent = (
-        post_tokens(posts.sample(fraction, seed))
+        post_tokens(posts)
         .groupBy("token")
-        .agg(F.round(F.count("*") / fraction).cast("long").alias("n"))
-        .where(F.col("n") >= 0.9 * min_share * n_posts)
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") / max(posts.count(), 1) >= min_share)
     )
     listed = Matcher(dictionary).terms.select(
         F.col("term").alias("token"), F.lit(True).alias("is_listed")

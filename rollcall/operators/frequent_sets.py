@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.joins import lookup_join
 from rollcall.operators.matching import EVERY_POST, Matcher
-from rollcall.storage.workspace import materialize
+from rollcall.operators.network import PAIRS_PER_TILE
+from rollcall.storage.workspace import materialize, release
 
 
 def frequent_term_sets(
@@ -32,7 +33,7 @@ def frequent_term_sets(
         "post_id AS basket", "string(NULL) AS stem", "term", "1L AS n_posts"
     )
 
-    levels = []
+    levels, source = [], held
     for n_terms in count(1):
         candidates = candidates.withColumn("terms", F.concat_ws(" ", "stem", "term"))
         frequent = materialize(
@@ -43,18 +44,25 @@ def frequent_term_sets(
         levels.append(frequent)
         survivors = lookup_join(candidates, frequent.select("terms"), "terms")
         siblings = materialize(_siblings(survivors))
+        release(source)
+        source = siblings
         if siblings.isEmpty():
             return reduce(DataFrame.union, levels).where("n_terms > 1")
         candidates = _combine(siblings)
 
 
 def _siblings(sets: DataFrame) -> DataFrame:
-    """The ``endings`` that a ``stem`` has in a basket. Equal groups become one weighted basket."""
+    """The ``endings`` that a ``stem`` has in a basket. Equal groups become one weighted basket.
+
+    A wide group is cut into tiles for several tasks: tails, whose first ``n_heads`` endings lead.
+    """
     return (
         sets.groupBy("basket", "stem", "n_posts")
         .agg(F.sort_array(F.collect_list("term")).alias("endings"))
         .where(F.size("endings") > 1)
-        .groupBy("stem", "endings")
+        .withColumn("n_heads", F.ceil(PAIRS_PER_TILE / F.size("endings")).cast("int"))
+        .withColumn("start", F.explode(F.expr("sequence(1, size(endings) - 1, n_heads)")))
+        .groupBy("stem", F.expr("slice(endings, start, size(endings)) AS endings"), "n_heads")
         .agg(F.sum("n_posts").alias("n_posts"))
         .withColumn("basket", F.monotonically_increasing_id())
     )
@@ -62,7 +70,7 @@ def _siblings(sets: DataFrame) -> DataFrame:
 
 def _combine(siblings: DataFrame) -> DataFrame:
     """Move each ending into the stem, and follow it with each later one."""
-    longer = siblings.select("*", F.posexplode("endings").alias("pos", "ending"))
+    longer = siblings.selectExpr("*", "posexplode(slice(endings, 1, n_heads)) AS (pos, ending)")
     later = F.slice("endings", F.col("pos") + 2, F.size("endings"))
     return longer.withColumn("stem", F.concat_ws(" ", "stem", "ending")).select(
         "basket", "stem", F.explode(later).alias("term"), "n_posts"

@@ -76,8 +76,11 @@ def pagerank(
             "id", "strength", "0D AS score", f"{base}D AS residual", "0D AS heading", "0D AS effect"
         )
         previous_norm = step_size = float("inf")
+        stored = state
         for _ in range(max_steps):
             state = materialize(_with_response(graph, state, damping))
+            release(stored)
+            stored = state
             [(norm, curvature, worst)] = state.selectExpr(
                 "sum(residual * residual / strength)",
                 "sum(residual * response / strength)",
@@ -162,15 +165,18 @@ def _move_vertices(
     state = graph.vertices.select("id", "strength", F.col("id").alias("label"))
     if labels is not None:
         state = materialize(state.drop("label").join(labels, "id"))
-    history = []
+    history, sweeps = [], []
     for sweep in count():
         choices = materialize(_best_moves(graph, state))
         modularity, undecided = choices.agg(
             F.sum("modularity"), F.count_if(F.col("best") != F.col("label"))
         ).first()
         history.append((modularity or 0.0, state))
+        sweeps.append(choices)
         if not undecided or (sweep > 2 and modularity < history[-3][0] + min_gain):
-            modularity, best = max(history, key=lambda entry: entry[0])
+            number, (modularity, best) = max(enumerate(history), key=lambda entry: entry[1][0])
+            # A state is read from the choices of the sweep before it.
+            release(*(table for made_in, table in enumerate(sweeps) if made_in != number - 1))
             return best.select("id", "label"), modularity - history[0][0]
         moves = F.pmod(F.xxhash64("id", F.lit(sweep)), 100) < _MOVING_PERCENT
         label = F.when(moves, F.col("best")).otherwise(F.col("label"))

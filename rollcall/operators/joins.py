@@ -4,6 +4,7 @@ The other side is broadcast if it has been measured and found small. Beyond that
 shuffle join in which every frequent key is spread over tasks according to its share of the rows.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -29,6 +30,7 @@ FREQUENT_KEYS = 100_000
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -131,8 +133,11 @@ class SkewedRows:
         return rows.join(copies.hint("merge"), [self._key, "_salt"], how).drop("_salt")
 
     def _salted_rows(self, frequent: DataFrame) -> DataFrame:
-        # The partition number spreads even identical rows, and is the same when a task is retried.
-        salt = F.pmod(F.spark_partition_id(), F.col("_salts")).alias("_salt")
+        # The content spreads the rows of one partition, and the partition number even identical
+        # rows. Both are the same when a task is retried.
+        hashable = [name for name, kind in self._rows.dtypes if not _UNHASHABLE.search(kind)]
+        spread = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_salts"))
+        salt = F.when(F.col("_salts") > 1, spread).otherwise(0).alias("_salt")
         return self._with_salts(self._rows, frequent).select(*self._rows.columns, salt)
 
     def _with_salts(self, side: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Feeds with the very same terms are compared as one. The others must pass a chain
 which can lose a true pair, before their shared terms are counted:
 
 1. They meet only through their rarest terms, and only if their sizes and the terms left behind that
-   one still allow a match (prefix and position filters; Xiao, Wang, Lin and Yu, 2008).
+   one still allow a match (prefix and position filters; Xiao, Wang, Lin and Yu, 2008). Where too
+   many would meet through one term, they meet through two instead, then three, and so on.
 2. Their parity bitmaps must not differ in more bits than the sets may differ in terms (Sandes,
    Teodoro and Melo, 2017).
 3. They must meet twice.
@@ -12,6 +13,8 @@ which can lose a true pair, before their shared terms are counted:
 A set stays one row per term throughout, so a huge feed is spread over tasks like any other rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from rollcall.storage.workspace import materialize
 _BITMAP_WORDS = 2
 # Sizes that differ by less than this factor tend to share a band.
 _BAND_RATIO = 1.25
+# A signature costs about as much to make as this many pairs cost to filter.
+_PAIRS_PER_SIGNATURE = 2
 
 
 def similar_feeds(
@@ -40,7 +45,8 @@ def similar_feeds(
     sets = lookup_join(held, leaders, "feed_id", small=small)
     sets = lookup_join(sets, rarity, "term", small=small, sample=sample_of(held))
     ranked = rank_within(sets, "feed_id", ["n_feeds", "term"])
-    candidates = materialize(_candidates(ranked, min_percent, min_shared))
+    met = meetings(ranked, min_percent, min_shared)
+    candidates = materialize(_candidates(met, min_percent, min_shared))
 
     overlaps = (
         lookup_join(candidates, held.selectExpr("feed_id AS x", "term"), "x", small=small)
@@ -56,6 +62,31 @@ def similar_feeds(
     return _member_pairs(similar if small else materialize(similar), feeds, small)
 
 
+def meetings(ranked: DataFrame, min_percent: int, min_shared: int) -> DataFrame:
+    """One row each time that a feed ``x`` and a feed ``y`` have the same *signature*.
+
+    With terms ranked rarest first, a pair's n-th shared term has all later ones behind it, which
+    limits its rank. A signature is a run of terms that could be shared one after the other, from
+    the first or the second on, so a similar pair has two in common however long they are made.
+    """
+    signatures, settled = materialize(_first_signatures(ranked, min_percent, min_shared)), []
+    for _ in range(min_shared - 2):
+        crowded = materialize(_crowded_places(signatures))
+        if crowded.isEmpty():
+            break
+        marked = lookup_join(signatures, crowded, "place", "left")
+        settled.append(marked.where("is_crowded IS NULL").drop("is_crowded"))
+        signatures = materialize(_lengthened(marked.where("is_crowded").drop("is_crowded"), ranked))
+    final = reduce(DataFrame.unionByName, settled, signatures)
+    larger, smaller = (
+        final.where(side)
+        .select("place", "feed_id", "size", "bitmap")
+        .toDF("place", name, f"size_{name}", f"bitmap_{name}")
+        for side, name in (("is_larger", "y"), ("NOT is_larger", "x"))
+    )
+    return lookup_join(larger, materialize(smaller), "place")
+
+
 def _describe_feeds(held: DataFrame, min_size: int, small: bool) -> DataFrame:
     """Each feed's ``size``, ``bitmap`` and ``leader``: the first with the same 128-bit hash."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "term")) for seed in (0, 1))
@@ -77,52 +108,66 @@ def _describe_feeds(held: DataFrame, min_size: int, small: bool) -> DataFrame:
     return materialize(lookup_join(feeds, leaders, "hash", small=small).drop("hash"))
 
 
-def _candidates(ranked: DataFrame, min_percent: int, min_shared: int) -> DataFrame:
-    """Pairs of a feed ``x`` and one no smaller, ``y``, that pass the filters, with their ``sizes``.
-
-    With terms ranked rarest first, a pair's first shared term has all the other shared terms behind
-    it, and the second all but one. That limits the overlap, and so the size of the partner.
-    """
-    meetings = min(2, min_shared)
-    size = F.col("size")
-    most_shared = size - F.col("rank") + meetings
-    terms = ranked.where(most_shared >= min_shared).withColumn(
-        "largest_partner", F.floor(most_shared * (100 + min_percent) / min_percent) - size
-    )
-    own, partner = _band(size), F.col("partner_band")
-    smaller = _with_partner_bands(terms, size, F.floor(size * 100 / min_percent)).select(
-        F.xxhash64("term", own, partner), "feed_id", "size", "bitmap"
-    )
-    larger = _with_partner_bands(terms, F.ceil(size * min_percent / 100), size).select(
-        F.xxhash64("term", partner, own), "feed_id", "size", "bitmap"
-    )
-    meeting = lookup_join(
-        larger.toDF("place", "y", "size_y", "bitmap_y"),
-        smaller.toDF("place", "x", "size_x", "bitmap_x"),
-        "place",
-    )
+def _candidates(met: DataFrame, min_percent: int, min_shared: int) -> DataFrame:
+    """Pairs of a feed ``x`` and one no smaller, ``y``, that pass the filters, with ``sizes``."""
     sizes = F.col("size_x") + F.col("size_y")
     differing = sum(
         F.expr(f"bit_count(bitmap_x[{word}] ^ bitmap_y[{word}])") for word in range(_BITMAP_WORDS)
     )
     return (
-        meeting.where("size_x < size_y OR size_x = size_y AND x < y")
+        met.where("size_x < size_y OR size_x = size_y AND x < y")
         .where(differing * (100 + min_percent) <= sizes * (100 - min_percent))
         .groupBy("x", "y", sizes.alias("sizes"))
         .count()
-        .where(F.col("count") >= meetings)
+        .where(F.col("count") >= min(2, min_shared))
         .drop("count")
     )
 
 
-def _band(size: Column) -> Column:
-    return F.floor(F.log(_BAND_RATIO, size))
+def _first_signatures(ranked: DataFrame, min_percent: int, min_shared: int) -> DataFrame:
+    """For each band of partners, the terms up to ``last_rank`` where a match could begin."""
+    partners = f"""stack(2, false, size, size * 100 div {min_percent},
+        true, ceil(size * {min_percent} / 100), size) AS (is_larger, smallest, largest)"""
+    own, partner = _band(F.col("size")), F.col("partner_band")
+    bands = F.explode(F.sequence(_band(F.col("smallest")), _band(F.col("largest"))))
+    smallest = F.greatest("smallest", F.ceil(F.pow(_BAND_RATIO, partner) - 1e-6))
+    needed = F.ceil((F.col("size") + smallest) * min_percent / (100 + min_percent))
+    last_rank = F.col("size") - F.greatest(needed, F.lit(min_shared)) + min(2, min_shared)
+    place = F.xxhash64("term", F.least(own, partner), F.greatest(own, partner))
+    return (
+        ranked.selectExpr("*", partners)
+        .withColumn("partner_band", bands)
+        .withColumns({"place": place, "last_rank": last_rank})
+        .where("rank <= last_rank")
+        .select("place", "is_larger", "feed_id", "size", "bitmap", "rank", "last_rank")
+    )
+
+
+def _crowded_places(signatures: DataFrame) -> DataFrame:
+    """The places where pairing all signatures would cost more than lengthening them."""
+    n_pairs = "1D * count_if(is_larger) * count_if(NOT is_larger)"
+    is_crowded = F.expr(f"{n_pairs} > {_PAIRS_PER_SIGNATURE} * sum(last_rank + 1 - rank)")
+    return signatures.groupBy("place").agg(is_crowded.alias("is_crowded")).where("is_crowded")
 
 
-def _with_partner_bands(terms: DataFrame, smallest: Column, largest: Column) -> DataFrame:
-    largest = F.least(largest, F.col("largest_partner"))
-    bands = F.sequence(_band(smallest), _band(largest))
-    return terms.where(smallest <= largest).withColumn("partner_band", F.explode(bands))
+def _lengthened(signatures: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Follow each signature with every term that could be the next one shared."""
+    terms = ranked.selectExpr("feed_id", "term", "rank AS next_rank")
+    changes = {
+        "place": F.xxhash64("place", "term"),
+        "rank": F.col("next_rank"),
+        "last_rank": F.col("last_rank") + 1,
+    }
+    return (
+        lookup_join(signatures, terms, "feed_id")
+        .where("next_rank > rank AND next_rank <= last_rank + 1")
+        .withColumns(changes)
+        .select(*signatures.columns)
+    )
+
+
+def _band(size: Column) -> Column:
+    return F.floor(F.log(_BAND_RATIO, size))
 
 
 def _member_pairs(pairs: DataFrame, feeds: DataFrame, small: bool) -> DataFrame:

@@ -85,17 +85,20 @@ def test_frequent_tokens(spark, data_dir):
     posts, listed = kept_posts(data_dir), holders(data_dir)
     exact = Counter(token for row in posts for token in token_set(row))
     assert rows(jobs.approx_frequent_tokens(spark, data_dir)) == sorted(
-        (token, n, token in listed) for token, n in exact.items() if n >= 0.009 * len(posts)
+        (token, n, token in listed) for token, n in exact.items() if 100 * n >= len(posts)
     )
 
 
-def test_frequent_tokens_from_a_sample(spark):
+def test_frequent_tokens_are_counted_over_every_post(spark, capsys):
     posts = spark.range(400_000).selectExpr(
         "if(id % 100 = 0, 'Ada', string(id)) AS title", "if(id % 130 = 0, 'rare', '') AS selftext"
     )
     dictionary = table(spark, "gazetteer", entries("Ada"))
-    frequent = estimates.frequent_tokens(posts, dictionary, sample_size=200_000)
-    assert rows(frequent) == [("ada", pytest.approx(4000, abs=800), True)]
+    frequent = estimates.frequent_tokens(posts, dictionary)
+    frequent.explain()
+
+    assert "Sample" not in capsys.readouterr().out
+    assert rows(frequent) == [("ada", 4000, True)]
 
 
 def test_length_quantiles(spark, data_dir):

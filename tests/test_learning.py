@@ -140,11 +140,14 @@ def test_related_names_share_their_contexts(spark):
     assert all(name[:4] == other[:4] and name != other for name, _, other, _ in related)
 
 
-@pytest.mark.parametrize("block_size, least_recall", [(2000, 1.0), (150, 0.95)])
-def test_neighbours_against_brute_force(spark, block_size, least_recall):
+@pytest.mark.parametrize(
+    "n_clusters, noise, block_size, least_recall",
+    [(100, 0.3, 2000, 1.0), (100, 0.3, 150, 0.95), (40, 0.8, 32, 0.9), (400, 0.8, 32, 0.9)],
+)
+def test_neighbours_against_brute_force(spark, n_clusters, noise, block_size, least_recall):
     chance = np.random.default_rng(0)
-    points = np.repeat(chance.standard_normal((100, 32)), 12, axis=0)
-    points += 0.3 * chance.standard_normal(points.shape)
+    points = np.repeat(chance.standard_normal((n_clusters, 32)), 12, axis=0)
+    points += noise * chance.standard_normal(points.shape)
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     nearest = np.argsort(-units @ units.T, axis=1)[:, 1:6]
     exact = {(str(key), str(other)) for key, others in enumerate(nearest) for other in others}

@@ -10,7 +10,7 @@ import pytest
 from rollcall.operators import graphs, network
 from rollcall.operators.frequent_sets import frequent_term_sets
 from rollcall.operators.matching import Matcher
-from rollcall.operators.similarity import similar_feeds
+from rollcall.operators.similarity import meetings, similar_feeds
 from tests.support import entries, frame, post, rows, table
 
 
@@ -102,3 +102,18 @@ def test_similar_feeds_misses_no_pair(spark, min_percent, min_shared):
 
     assert len(expected) > 30
     assert rows(similar_feeds(*archive_of(spark, sets), min_percent, min_shared)) == expected
+
+
+def test_meetings_of_small_feeds_with_common_names_grow_about_linearly(spark):
+    def count_meetings(n_feeds: int) -> int:
+        chance, weights = random.Random(0), [1 / (number + 1) for number in range(300)]
+        sets = (set(chance.choices(range(300), weights, k=12)) for _ in range(n_feeds))
+        ranked = [
+            (feed, str(term), rank, len(terms), [0, 0])
+            for feed, terms in enumerate(sets)
+            for rank, term in enumerate(sorted(terms, reverse=True), 1)
+        ]
+        schema = "feed_id long, term string, rank long, size long, bitmap array<long>"
+        return meetings(frame(spark, schema, ranked), min_percent=50, min_shared=5).count()
+
+    assert count_meetings(16_000) < 8 * count_meetings(4_000)
