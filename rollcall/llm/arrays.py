@@ -11,7 +11,7 @@ def to_binary(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
     bounds = np.array([0, len(values)]) if bounds is None else bounds
     row_bytes = values.itemsize * math.prod(values.shape[1:])
     offsets = pa.array(bounds * row_bytes, pa.int32()).buffers()[1]
-    data = pa.py_buffer(values.ravel())
+    data = pa.py_buffer(values.ravel().view(np.uint8))
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 

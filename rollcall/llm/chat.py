@@ -1,8 +1,8 @@
 """Formatting conversations of text, images, audio and documents for training.
 
 Turns are shuffled once and streamed through the template. A conversation normally becomes one row.
-A very long one becomes several *segments*, cut between turns and made by different tasks, so neither
-a row nor a task has to hold it whole.
+A very long one becomes several *segments*, cut between turns and made by different tasks, so
+neither a row nor a task has to hold it whole.
 """
 
 import hashlib
@@ -56,7 +56,8 @@ def format_conversations(
     otherwise text. Null turn numbers come last, equal ones are ordered by role and content, and
     repeated rows are repeated turns. Null is a conversation of its own. Other columns are ignored.
     """
-    content = turns.select("conv_id", "turn", "role", parts).toDF("conv_id", "turn", "role", "parts")
+    names = "conv_id", "turn", "role"
+    content = turns.select(*names, parts).toDF(*names, "parts")
     last_block = F.lit(2**63 - 1)
     ordered = (
         content.withColumn("block", F.coalesce(F.expr(f"turn div {segment_turns}"), last_block))
@@ -69,8 +70,9 @@ def format_conversations(
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted conversations back into one row of counts and SHA-256 digests each.
 
-    ``turns_sha256`` covers role, ``\\n``, content and ``\\n`` of every turn, and ``loss_sha256`` the
-    unescaped text under the loss mask. Both can be computed from the source, to prove nothing lost.
+    ``turns_sha256`` covers role, ``\\n``, content and ``\\n`` of every turn, and ``loss_sha256``
+    the unescaped text under the loss mask. Both can be computed from the source, to prove nothing
+    lost.
     """
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
     return _stream(ordered, partial(_audits, template), _AUDIT_FIELDS)

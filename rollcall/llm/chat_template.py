@@ -20,6 +20,7 @@ Part = Mapping[str, Any]
 
 PLACEHOLDERS = {"image": "<image>", "audio": "<audio>", "document": "<document>"}
 
+_LARGEST_AMOUNT = 1 << 24
 _ESCAPE_START = "&#"
 _ESCAPED = re.compile(r"&#(\d+);")
 
@@ -78,14 +79,16 @@ class ChatTemplate:
 
     @cached_property
     def _control_starts(self) -> re.Pattern:
-        controls = self.turn_start, self.turn_end, *self.reserved, *PLACEHOLDERS.values(), _ESCAPE_START
+        markers = self.turn_start, self.turn_end, *PLACEHOLDERS.values()
+        controls = *markers, *self.reserved, _ESCAPE_START
         return re.compile("|".join(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in controls))
 
 
 class _Flattener:
     """Visits the parts of a turn in order.
 
-    Neighbouring texts are escaped together, as a control string may begin in one and end in the next.
+    Neighbouring texts are escaped together, as a control string may begin in one and end in the
+    next.
     """
 
     def __init__(self, template: ChatTemplate):
@@ -96,9 +99,14 @@ class _Flattener:
         self._attachments: list[Attachment] = []
 
     def visit(self, part: Part) -> None:
-        visitors = {"image": self.visit_image, "audio": self.visit_audio, "document": self.visit_document}
-        fallback = self.visit_document if part.get("uri") and part["type"] != "text" else self.visit_text
-        visitors.get(part["type"], fallback)(part)
+        visitors = {
+            "text": self.visit_text,
+            "image": self.visit_image,
+            "audio": self.visit_audio,
+            "document": self.visit_document,
+        }
+        unknown = self.visit_document if part.get("uri") else self.visit_text
+        visitors.get(part["type"], unknown)(part)
 
     def visit_text(self, part: Part) -> None:
         self._texts.append(part.get("text") or "")
@@ -109,10 +117,12 @@ class _Flattener:
         self._attach("image", part, tiles * self._template.tokens_per_image_tile)
 
     def visit_audio(self, part: Part) -> None:
-        self._attach("audio", part, _units(part.get("seconds"), self._template.tokens_per_audio_second))
+        frames = _units(part.get("seconds"), self._template.tokens_per_audio_second)
+        self._attach("audio", part, frames)
 
     def visit_document(self, part: Part) -> None:
-        self._attach("document", part, _units(part.get("pages"), 1) * self._template.tokens_per_document_page)
+        pages = _units(part.get("pages"), 1)
+        self._attach("document", part, pages * self._template.tokens_per_document_page)
 
     def finish(self) -> tuple[str, list[Attachment]]:
         self._write_texts()
@@ -134,4 +144,6 @@ class _Flattener:
 
 def _units(amount: float | None, per_amount: float) -> int:
     """Whole units, rounded up. An unknown or senseless amount takes one."""
-    return math.ceil(round(amount * per_amount, 6)) or 1 if amount and 0 < amount < 2**31 else 1
+    if amount is None or not 0 < amount < _LARGEST_AMOUNT:
+        return 1
+    return max(math.ceil(round(amount * per_amount, 6)), 1)

@@ -56,10 +56,16 @@ _GLYPH = r"(?:[^\W_]|[@$!])"
 _SPACER = r"[ ._*-]"
 # A closing exclamation mark or bar is no sign of disguise.
 _SIGN_BY_LETTER = re.compile(rf"{_SIGN}(?:(?={_LETTER})|(?<={_LETTER}[^!|]))")
-_SPACED_OUT = re.compile(rf"{_SPACER}(?=.{_SPACER})(?<={_GLYPH}.)(?<!{_GLYPH}..){_GLYPH}(?:{_SPACER}{_GLYPH}(?!{_GLYPH}))+")
+# Three or more single glyphs, matched from the first spacer on, which is quicker to look for.
+_SPACED_OUT = re.compile(
+    rf"{_SPACER}(?=.{_SPACER})(?<={_GLYPH}.)(?<!{_GLYPH}..)"
+    rf"{_GLYPH}(?:{_SPACER}{_GLYPH}(?!{_GLYPH}))+"
+)
 _BETWEEN_SINGLES = re.compile(rf"(?<={_GLYPH})(?<!{_GLYPH}.){_SPACER}{_GLYPH}(?!{_GLYPH})")
 _REPEATED = re.compile(r"(.)\1+")
-_DISGUISED_GRAM = re.compile(rf"{_LETTER}{_SIGN}+{_LETTER}|({_LETTER})\1\1|({_SPACER}{_GLYPH}){{2}}")
+_DISGUISED_GRAM = re.compile(
+    rf"{_LETTER}{_SIGN}+{_LETTER}|({_LETTER})\1\1|({_SPACER}{_GLYPH}){{2}}"
+)
 _SPACE = re.compile(r"\s|\Z")
 
 
@@ -83,7 +89,8 @@ class Deobfuscator:
             .toArrow()
         )
         units = frequent["gram"].to_numpy().view(np.uint16).reshape(-1, _ORDER).tolist()
-        return cls({"".join(map(chr, gram)): n for gram, n in zip(units, frequent["n"].to_pylist())})
+        grams = ("".join(map(chr, gram)) for gram in units)
+        return cls(dict(zip(grams, frequent["n"].to_pylist())))
 
     def restored(self, text: Column | str) -> Column:
         """Every text in lower case and without its disguises. Null gives the empty text."""
@@ -92,17 +99,10 @@ class Deobfuscator:
     def restore(self, text: str) -> str:
         """One text in lower case and without its disguises, in time linear in its length."""
         text = f" {text.lower()} "
-        backwards, parts, done = text[::-1], [], 1
-        pending = None
-        for start, end in sorted(self._signs_of_disguise(text)):
-            if start >= done:
-                first = len(text) - _SPACE.search(backwards, len(text) - start).start()
-                parts += [self._readings[text[pending:done]]] if pending else []
-                parts.append(text[done:first])
-                pending = first
-            if end > done:
-                done = _SPACE.search(text, end).start()
-        parts += [self._readings[text[pending:done]]] if pending else []
+        parts, done = [], 1
+        for start, end in self._suspect_stretches(text):
+            parts += text[done:start], self._readings[text[start:end]]
+            done = end
         return "".join(parts) + text[done:-1]
 
     def decode(self, written: str) -> str:
@@ -137,6 +137,17 @@ class Deobfuscator:
     def __getstate__(self) -> dict:
         return {"_grams": self._grams}
 
+    def _suspect_stretches(self, text: str) -> list[list[int]]:
+        """Widen every sign of disguise to the white space around it, joining those that overlap."""
+        backwards, stretches = text[::-1], []
+        for start, end in sorted(self._signs_of_disguise(text)):
+            if not stretches or start >= stretches[-1][1]:
+                first = len(text) - _SPACE.search(backwards, len(text) - start).start()
+                stretches.append([first, first])
+            if end > stretches[-1][1]:
+                stretches[-1][1] = _SPACE.search(text, end).start()
+        return stretches
+
     def _signs_of_disguise(self, text: str) -> Iterator[tuple[int, int]]:
         yield from (match.span() for match in _SIGN_BY_LETTER.finditer(text))
         yield from ((match.start() - 1, match.end()) for match in _SPACED_OUT.finditer(text))

@@ -74,7 +74,9 @@ class KMeansTree:
             yield node
 
 
-def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _k_means(
+    points: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's algorithm from k-means++ seeds. Returns the means and each point's nearest."""
     means = points[random.integers(len(points), size=1)]
     gaps = np.square(points - means[0]).sum(axis=1)

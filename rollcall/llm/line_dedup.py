@@ -26,8 +26,8 @@ def drop_boilerplate_lines(
     """Remove every line that is on more than ``max_ratio`` of its site's pages.
 
     ``site`` is a page's host, such as ``url_filter.host_of("url")``. The line must also be on
-    ``min_pages`` pages, or a small site would lose everything. Lines end at ``\\n`` and are compared
-    without the white space around them.
+    ``min_pages`` pages, or a small site would lose everything. Lines end at ``\\n`` and are
+    compared without the white space around them.
 
     Every row stays, with all its columns, the cleaned text, ``n_lines`` and ``n_dropped_lines``.
     Blank lines are never removed, a null text stays null, and a page of nothing but boilerplate

@@ -79,7 +79,7 @@ def mix_sources(
         size=F.zeroifnull(size).cast("long"),
         ticket=F.xxhash64(id_column, F.lit(seed)),
     ).withColumn("stratum", join_key("origin", "size"))
-    tickets = materialize(rows.drop("row").withColumn("serial", F.monotonically_increasing_id()))
+    tickets = _numbered(rows.drop("row"))
     histogram = materialize(
         tickets.groupBy("stratum", "origin", "size").agg(F.count("*").alias("n_documents"))
     )
@@ -101,6 +101,11 @@ def _check_weights(weights: Sequence[float]) -> None:
         raise ValueError("weights must be given, and none may be negative")
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Store rows with a ``serial`` number, by which even equal ones can be spread over tasks."""
+    return materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+
+
 def _describe_sources(histogram: DataFrame) -> DataFrame:
     described = histogram.groupBy("origin").agg(
         F.expr("sum(n_documents * size) AS source_size"),
@@ -118,7 +123,8 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
     while True:
         capped = F.col("weight") * level > limit
         left = F.sum("source_size") * budget - F.sum(F.when(capped, limit).otherwise(0))
-        [(raised,)] = sources.agg(F.try_divide(left, F.sum(F.when(~capped, F.col("weight"))))).take(1)
+        open_weight = F.sum(F.when(~capped, F.col("weight")))
+        [(raised,)] = sources.agg(F.try_divide(left, open_weight)).collect()
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(limit, F.col("weight") * level))
         level = raised
@@ -150,10 +156,11 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
         step = materialize(
             lookup_join(histogram, state, "origin", small=small)
             .withColumn("rate", _rate(max_copies))
+            .withColumn("taken", F.expr("rate * n_documents * size"))
             .groupBy(*state.columns)
             .agg(
-                F.expr("sum(rate * n_documents * size) - target AS gradient"),
-                F.expr(f"sum(if(rate < {max_copies}, rate * n_documents * size * size, 0)) AS bend"),
+                F.expr("sum(taken) - target AS gradient"),
+                F.expr(f"sum(if(rate < {max_copies}, taken * size, 0)) AS curvature"),
             )
         )
         steps.append(step)
@@ -164,7 +171,7 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
             {
                 "low": F.expr("if(gradient < 0, tilt, low)"),
                 "high": F.expr("if(gradient > 0, tilt, high)"),
-                "newton": F.expr("tilt - try_divide(gradient, bend)"),
+                "newton": F.expr("tilt - try_divide(gradient, curvature)"),
             }
         )
         tilt = f"""CASE WHEN abs(gradient) <= {_TOLERANCE} * target THEN tilt
@@ -207,7 +214,9 @@ def _draw_copies(rows: DataFrame, tickets: DataFrame, strata: DataFrame) -> Data
     cuts = materialize(
         lookup_join(ranked, strata["stratum", "n_winners"], "stratum")
         .groupBy("stratum", "ticket")
-        .agg(F.expr("count_if(rank <= n_winners) AS n_won"), F.expr("max(rank - n_winners) AS over"))
+        .agg(
+            F.expr("count_if(rank <= n_winners) AS n_won"), F.expr("max(rank - n_winners) AS over")
+        )
         .where("n_won > 0 AND over >= 0")
         .selectExpr("stratum", "ticket AS last_ticket", "n_won", "over > 0 AS is_split")
     )
@@ -215,7 +224,7 @@ def _draw_copies(rows: DataFrame, tickets: DataFrame, strata: DataFrame) -> Data
     undecided = F.expr("is_split <=> true AND ticket = last_ticket")
     decided = drawn.where(~undecided).withColumn("wins", F.expr("ticket <= last_ticket"))
     if cuts.where("is_split").count():
-        tied = materialize(drawn.where(undecided).withColumn("serial", F.monotonically_increasing_id()))
+        tied = _numbered(drawn.where(undecided))
         tied = rank_within(tied, "stratum", [F.xxhash64(F.col("row").cast("string")), "serial"])
         decided = decided.union(tied.select(*drawn.columns, F.expr("rank <= n_won")))
     return decided.withColumn("copies", F.expr("copies + if(wins, 1, 0)"))

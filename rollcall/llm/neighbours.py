@@ -62,12 +62,13 @@ class TreeIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> Self:
-        """Index all vectors. The tree is fitted to as many as hold ``max_sample_numbers`` numbers."""
+        """Index all vectors. The tree is fitted to a sample of ``max_sample_numbers`` numbers."""
         usable = _usable(vectors, id_column, vector_column)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 1)
         usable = usable.where(F.size("vector") == dimensions)
-        sample = _matrix(_draw(usable, n_rows, max(max_sample_numbers // dimensions, 1)), dimensions)
+        n_sampled = max(max_sample_numbers // dimensions, 1)
+        sample = _matrix(_draw(usable, n_rows, n_sampled), dimensions)
         per_leaf = max(leaf_size * len(sample) // n_rows, min(leaf_size, _FEWEST_SAMPLED_PER_LEAF))
         tree = KMeansTree.fit(sample, branching, per_leaf)
 
@@ -114,9 +115,9 @@ class TreeIndex:
         )
         truth = dict(_best(scanned, k).groupBy("query_id").agg(F.collect_list("leaf")).collect())
         searches = [
-            (truth[query_id], _filled_bins(self.tree, self.leaf_sizes, np.array(vector)))
-            for query_id, vector in zip(probes["query_id"].to_pylist(), probes["vector"].to_pylist())
-            if query_id in truth
+            (truth[probe["query_id"]], _filled_bins(self.tree, self.leaf_sizes, probe["vector"]))
+            for probe in probes.to_pylist()
+            if probe["query_id"] in truth
         ]
         n_wanted, n_found, n_visits = sum(map(len, truth.values())), 0, 0
         while n_found < recall * n_wanted:
@@ -130,7 +131,7 @@ class TreeIndex:
         return _one_per_id(fitting).withColumnRenamed("id", "query_id")
 
     def _visit(self, queries: DataFrame, leaves: str, k: int) -> DataFrame:
-        """Search the leaves in that column: each block of a leaf meets each block of its visitors."""
+        """Search the leaves in that column: each block of a leaf meets each block of visitors."""
         visits = queries.select("query_id", "vector", "bound", F.explode(leaves).alias("leaf"))
         sides = {"n_across": self.leaf_sizes, "n_down": _count_by_leaf(visits, self.tree)}
         blocks = {name: -(-sizes // _BLOCK_ROWS) for name, sizes in sides.items()}
@@ -156,9 +157,8 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         F.col(id_column).cast("long").alias("id"),
         F.col(vector_column).cast("array<double>").alias("vector"),
     )
-    return typed.where(
-        "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
-    )
+    finite = typed.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")
+    return finite.where("exists(vector, x -> x != 0)")
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
@@ -168,7 +168,8 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 def _draw(rows: DataFrame, n_rows: int, n_wanted: int) -> pa.Table:
     """At most that many rows, the same ones for any partitioning."""
     ticket = F.pmod(F.xxhash64("id"), F.lit(n_rows))
-    return _one_per_id(rows.where(ticket < n_wanted)).orderBy(ticket, "id").limit(n_wanted).toArrow()
+    drawn = _one_per_id(rows.where(ticket < n_wanted))
+    return drawn.orderBy(ticket, "id").limit(n_wanted).toArrow()
 
 
 def _count_by_leaf(rows: DataFrame, tree: KMeansTree) -> np.ndarray:
@@ -199,7 +200,11 @@ def _filled_bins(tree: KMeansTree, leaf_sizes: np.ndarray, query: np.ndarray) ->
 
 
 def _route(
-    tree: KMeansTree, leaf_sizes: np.ndarray, k: int, n_visits: int, batches: Iterator[pa.RecordBatch]
+    tree: KMeansTree,
+    leaf_sizes: np.ndarray,
+    k: int,
+    n_visits: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """List each query's leaves in two waves. The first holds ``k`` other vectors if any can."""
     for batch in batches:
@@ -211,8 +216,9 @@ def _route(
                 n_reached += leaf_sizes[leaf]
                 if n_reached > k and len(first) >= n_visits * _FIRST_WAVE:
                     break
+            later = islice(bins, max(n_visits - len(first), 0))
             waves["first"].append(first)
-            waves["later"].append(np.fromiter(islice(bins, max(n_visits - len(first), 0)), np.int32))
+            waves["later"].append(np.fromiter(later, np.int32))
         for name, leaves in waves.items():
             batch = batch.append_column(name, pa.array(leaves, pa.list_(pa.int32())))
         yield batch
@@ -221,7 +227,7 @@ def _route(
 def _nearest(queries: pa.Table, entries: pa.Table | pa.RecordBatch, k: int) -> pa.RecordBatch:
     """The exact ``k`` nearest entries of each query, as far as they lie within its ``bound``."""
     dimensions = len(entries["vector"][0])
-    points, ids, leaves = _matrix(entries, dimensions), entries["id"].to_numpy(), entries["leaf"].to_numpy()
+    points, ids = _matrix(entries, dimensions), entries["id"].to_numpy()
     targets, query_ids = _matrix(queries, dimensions), queries["query_id"].to_numpy()
     limits = np.square(queries["bound"].to_numpy())
     # Quick distances only make a shortlist, wide enough for their rounding errors.
@@ -241,5 +247,10 @@ def _nearest(queries: pa.Table, entries: pa.Table | pa.RecordBatch, k: int) -> p
             found.append((np.full(len(best), query), shortlist[best], distances[best]))
     owners, places, distances = map(np.concatenate, zip(*found))
     return pa.record_batch(
-        {"query_id": query_ids[owners], "id": ids[places], "leaf": leaves[places], "distance": distances}
+        {
+            "query_id": query_ids[owners],
+            "id": ids[places],
+            "leaf": entries["leaf"].to_numpy()[places],
+            "distance": distances,
+        }
     )

@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,18 @@ from rollcall.operators.joins import lookup_join
 from rollcall.storage.workspace import materialize
 
 _TEXT_BYTES_AT_ONCE = 2 << 20
-_PIECE = pa.struct({"owner": pa.int32(), "piece": pa.int32(), "turn": pa.int64(), "ids": pa.binary()})
-_RUN_COLUMNS = ("length", "first_slot", "end_slot", "first_sequence", "per_sequence", "first_offset")
+_PIECE = pa.struct({"owner": "int32", "piece": "int32", "turn": "int64", "ids": "binary"})
+
+
+class _Run(NamedTuple):
+    """The slots for one length in all sequences of one configuration."""
+
+    length: int
+    first_slot: int
+    end_slot: int
+    first_sequence: int
+    per_sequence: int
+    first_offset: int
 
 
 def pack_documents(
@@ -45,17 +56,20 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError(f"a sequence holds at least one token, not {capacity}")
+    id_type = documents.schema[id_column].dataType.simpleString()
     pieces = materialize(
         documents.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
         .mapInArrow(
             partial(_cut, Path(tokenizer_file).read_text("utf-8"), capacity, end_id),
-            f"id {documents.schema[id_column].dataType.simpleString()}, piece int, turn long, ids binary",
+            f"id {id_type}, piece int, turn long, ids binary",
         )
         .withColumn("length", F.expr(f"octet_length(ids) div {BYTES_PER_ID}"))
         .withColumn("task", F.spark_partition_id()),
         compression="zstd",
     )
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     shares = materialize(
         pieces.groupBy("length", "task")
         .count()
@@ -90,7 +104,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.select(
+        "sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets")
+    )
 
 
 def _cut(
@@ -118,8 +134,10 @@ def _runs_of_slots(plan: Counter[Configuration]) -> pa.Table:
     for configuration, uses in plan.items():
         offset = 0
         for length, each in Counter(configuration).items():
-            runs.append((length, n_slots[length], n_slots[length] + each * uses, n_sequences, each, offset))
+            first = n_slots[length]
             n_slots[length] += each * uses
+            runs.append(_Run(length, first, n_slots[length], n_sequences, each, offset))
             offset += each * length
         n_sequences += uses
-    return pa.table(dict(zip(_RUN_COLUMNS, np.array(runs, np.int64).reshape(-1, len(_RUN_COLUMNS)).T)))
+    columns = np.array(runs, np.int64).reshape(-1, len(_Run._fields)).T
+    return pa.table(list(columns), list(_Run._fields))

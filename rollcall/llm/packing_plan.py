@@ -3,9 +3,10 @@
 A *configuration* is a multiset of lengths that fits in one sequence. The linear program (Gilmore
 and Gomory, 1961) asks how often to use each configuration so that all pieces are covered by the
 fewest sequences. It is solved by multiplicative weights: each length has a price that is scaled up
-while the length is under-covered, and each configuration a weight that is scaled up while its pieces
-are worth more than a sequence. A knapsack dynamic program finds the configurations that are worth
-most at the current prices. The work depends on the capacity alone, not on the size of the corpus.
+while the length is under-covered, and each configuration a weight that is scaled up while its
+pieces are worth more than a sequence. A knapsack dynamic program finds the configurations that are
+worth most at the current prices. The work depends on the capacity alone, not on the size of the
+corpus.
 """
 
 from bisect import bisect_left, insort

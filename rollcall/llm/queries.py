@@ -101,7 +101,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences, and list each piece's place and checksum."""
     tokenizer_file = tokenizer_file or default_tokenizer()
     packed = pack_documents(_texts(spark, data_dir), tokenizer_file, SEQUENCE_LENGTH, END_ID)
@@ -132,7 +134,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document without the boilerplate lines of its source, which stands for its host."""
+    """Remove each source's boilerplate lines from its documents; the source is their host."""
     documents = read(spark, data_dir, "documents").select("doc_id", "source", "text")
     return drop_boilerplate_lines(documents, "source")
 

@@ -4,7 +4,7 @@ Every occurrence of a word is a *customer* who eats that *dish* at some table. A
 on the seating only through the number of tables per dish, so a Gibbs step reseats all customers of
 a dish at once by drawing that number from its conditional distribution (Teh, 2006):
 
-    P(t tables) ~ S(customers, t) * prod(concentration + discount * (other tables + i)) * parent ** t
+    P(t) ~ S(customers, t) * prod(concentration + discount * (other tables + i)) * parent ** t
 
 where ``S`` is a generalized Stirling number and ``i`` runs from 1 to ``t - 1``.
 """
@@ -56,7 +56,8 @@ class PitmanYor:
             crowd = int(crowds[order[start]])
             if crowd < 2:
                 continue
-            for some in np.array_split(order[start:end], (end - start) * crowd // _CELLS_AT_ONCE + 1):
+            n_parts = (end - start) * crowd // _CELLS_AT_ONCE + 1
+            for some in np.array_split(order[start:end], n_parts):
                 given = other_tables[some], parent[some], keys[some]
                 if crowd <= _ENUMERATED_CUSTOMERS:
                     tables[some] = self._draw_exactly(stirling[crowd, 1 : crowd + 1], *given)
@@ -69,7 +70,8 @@ class PitmanYor:
         logs[1, 1] = 0
         for n in range(1, _ENUMERATED_CUSTOMERS):
             t = np.arange(1, n + 1)
-            logs[n + 1, t] = np.logaddexp(logs[n, t - 1], logs[n, t] + np.log(n - self.discount * t))
+            joining = logs[n, t] + np.log(n - self.discount * t)
+            logs[n + 1, t] = np.logaddexp(logs[n, t - 1], joining)
             logs[n + 1, n + 1] = 0
         return logs
 
@@ -88,13 +90,14 @@ class PitmanYor:
         d, others = self.discount, customers - 1.0
         low, high = np.full(len(others), -40.0), np.log(others / (1 - d))
         for _ in range(40):
-            odds = np.exp((low + high) / 2)
+            middle = (low + high) / 2
+            odds = np.exp(middle)
             # Every table makes the next one likelier, by this share.
             feedback = parent * -np.expm1(-d * np.log1p(odds))
             mean = (self.concentration / d + other_tables + 1) * feedback / (1 - feedback)
             size = d * odds / np.expm1(d * np.log1p(odds))
             too_many = mean * size + (1 - d) * odds > others
-            low, high = np.where(too_many, low, np.log(odds)), np.where(too_many, np.log(odds), high)
+            low, high = np.where(too_many, low, middle), np.where(too_many, middle, high)
         free = mean / (1 - feedback)
         of_sizes = mean * size * (1 + (1 - d) * odds - size).clip(0) + (1 - d) * odds * (1 + odds)
         deviation = np.sqrt(free * of_sizes / (of_sizes + free * size**2))

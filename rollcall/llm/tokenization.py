@@ -8,6 +8,8 @@ from tokenizers import Tokenizer
 
 from rollcall.llm.text import WHITE_SPACE, Memo
 
+Encoder = Callable[[bytes], bytes]
+
 BYTES_PER_ID = 4
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -20,7 +22,7 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def load_encoder(definition: str) -> Callable[[bytes], bytes]:
+def load_encoder(definition: str) -> Encoder:
     """A function from UTF-8 to packed ids, without added special tokens, for a tokenizer's JSON.
 
     If the tokenizer drops white space, as a probe shows, each distinct word is encoded only once.
@@ -31,7 +33,9 @@ def load_encoder(definition: str) -> Callable[[bytes], bytes]:
     tokenizer.no_padding()
 
     def encode(text: bytes) -> bytes:
-        return pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+        return pack_ids(
+            tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        )
 
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
         return encode
@@ -41,12 +45,12 @@ def load_encoder(definition: str) -> Callable[[bytes], bytes]:
     return by_word if by_word(probe) == encode(probe) else encode
 
 
-def _word_encoder(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> Callable[[bytes], bytes]:
+def _word_encoder(tokenizer: Tokenizer, encode: Encoder) -> Encoder:
     """Plain words go straight to the model: preparing a text costs more than splitting it up."""
 
     def prepared(letter: str) -> str:
-        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
-        return "".join(piece for piece, _ in pieces)
+        normalized = tokenizer.normalizer.normalize_str(letter)
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
 
     def encode_word(word: bytes) -> bytes:
         if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):

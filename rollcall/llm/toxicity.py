@@ -1,14 +1,16 @@
 """Scoring texts for toxicity after undoing their disguises.
 
 Everything is learned from the corpus and its labels; there is no built-in word list. Texts are
-first restored by a ``Deobfuscator``. A lexicon then takes the *stems* (beginnings of words, or whole
-words) that are significantly commoner in toxic examples, and a logistic regression turns the number
-and density of such words in a text into a probability.
+first restored by a ``Deobfuscator``. A lexicon then takes the *stems* (beginnings of words, or
+whole words) that are significantly commoner in toxic examples, and a logistic regression turns the
+number and density of such words in a text into a probability.
 """
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -58,22 +60,22 @@ class ToxicityModel:
         texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         chosen = _choose(labels.select(F.col(id_column).alias("id"), "toxic"), max_examples)
         examples = _examples(texts, chosen, deobfuscator)
-        stems, n_hits, rows = _learn_lexicon(examples, max_stems)
+        stems = _learn_stems(examples, max_stems)
+        weights = _fit_logistic(_count_hits(examples, stems).collect())
         release(chosen, examples)
-        features = [_features(hits, n_words) for hits, n_words in zip(n_hits, rows["n_words"])]
-        return cls(deobfuscator, stems, _fit_logistic(features, rows["toxic"], rows["weight"]))
+        return cls(deobfuscator, stems, weights)
 
     def assess(self, text: Column | str) -> Column:
         """A struct of a whole text's ``score`` from 0 to 1 and its distinct ``toxic_words``.
 
-        The score depends on the text alone. A null or empty text scores like any without such words.
+        The score depends on the text alone. A null or empty text scores like any without such
+        words.
         """
-        restore, stems, weights = self.deobfuscator.restore, self.stems, self.weights
-        is_toxic = Memo(lambda word: not stems.isdisjoint(_stems_of(word)))
+        deobfuscator, toxic_words, weights = self.deobfuscator, _finder(self.stems), self.weights
 
         def assess(raw: bytes) -> tuple[float, list[str]]:
-            words = _WORD.findall(restore(raw.decode(errors="replace")))
-            hits = list(filter(is_toxic.__getitem__, words))
+            words = _restored_words(deobfuscator, raw)
+            hits = toxic_words(words)
             return _sigmoid(np.dot(weights, _features(len(hits), len(words)))), sorted(set(hits))
 
         return per_text(assess, "score double, toxic_words array<string>", text)
@@ -86,6 +88,16 @@ class ToxicityModel:
         return unwrap(scored.where(F.col("assessment.score") < threshold))
 
 
+def _restored_words(deobfuscator: Deobfuscator, raw: bytes) -> list[str]:
+    return _WORD.findall(deobfuscator.restore(raw.decode(errors="replace")))
+
+
+def _finder(stems: frozenset[str]) -> Callable[[list[str]], list[str]]:
+    """A function that picks the words that have one of the stems."""
+    is_toxic = Memo(lambda word: not stems.isdisjoint(_stems_of(word)))
+    return lambda words: list(filter(is_toxic.__getitem__, words))
+
+
 def _stems_of(word: str) -> list[str]:
     """A word's stems, longest first."""
     return [word + _WORD_END, *(word[:n] for n in reversed(_STEM_LENGTHS) if n <= len(word))]
@@ -121,49 +133,51 @@ def _examples(texts: DataFrame, chosen: DataFrame, deobfuscator: Deobfuscator) -
     Every word of a much-copied toxic text would look toxic, so of the examples that agree in their
     smallest hash of three words only one is kept.
     """
-
-    def restored_words(raw: bytes) -> list[str]:
-        return _WORD.findall(deobfuscator.restore(raw.decode(errors="replace")))
-
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    family = "array_min(transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2))))"
+    triples = "transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2)))"
     distinct = (
         texts.join(F.broadcast(chosen), "id")
         .groupBy("id", "toxic", "weight")
         .agg(F.max("text").alias("text"))
         .select("*", once(F.split("text", " ")).alias("words"))
-        .groupBy(F.expr(family), "toxic", "weight")
+        .groupBy(F.array_min(F.expr(triples)), "toxic", "weight")
         .agg(F.max("text").alias("text"))
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism)
     )
-    words = per_text(restored_words, "array<string>", "text").alias("words")
-    return materialize(distinct.repartition(cores).select("toxic", "weight", words))
+    words = per_text(partial(_restored_words, deobfuscator), "array<string>", "text")
+    return materialize(distinct.select("toxic", "weight", words.alias("words")))
 
 
-def _learn_lexicon(examples: DataFrame, max_stems: int) -> tuple[frozenset[str], list[int], dict]:
-    """The stems, the number of words that have one in each example, and the examples' columns.
+def _learn_stems(examples: DataFrame, max_stems: int) -> frozenset[str]:
+    """The stems of toxic words.
 
     A short stem may look toxic only because a longer one is. So each is judged a second time, on
     the words for which it is the longest candidate.
     """
+    # The chance that a text holds a given stem grows about as the root of its length.
     exposure = dict(examples.groupBy("toxic").agg(F.expr("sum(sqrt(size(words)))")).collect())
     toxic_share = (exposure.get(True, 0) + 1) / (sum(exposure.values()) + 2)
     least_odds = _MIN_RATE_RATIO * toxic_share / (1 - toxic_share)
     candidates = _significant_stems(examples, toxic_share, least_odds, max_stems)
     longest = Memo(lambda word: next(filter(candidates.__contains__, _stems_of(word)), None))
-
-    def matched_stems(joined: bytes) -> list[str]:
-        return list(filter(None, map(longest.__getitem__, joined.decode().split(" "))))
-
-    hits = per_text(matched_stems, "array<string>", F.array_join("words", " ")).alias("hits")
-    matched = materialize(examples.select("toxic", "weight", F.size("words").alias("n_words"), hits))
-    recounted = _count_by_label(matched, F.col("hits")).collect()
+    matched = _per_example(
+        lambda words: list(set(map(longest.__getitem__, words))), "array<string>"
+    )
+    recounted = _count_by_label(examples.withColumn("words", matched), F.col("words")).collect()
     verdicts = {stem: n_toxic >= least_odds * n_clean for stem, n_toxic, n_clean in recounted}
     # Unless the examples speak against it, a toxic word stays toxic with an ending.
-    stems = {stem for stem in candidates if verdicts.get(stem, verdicts.get(stem + _WORD_END))}
-    n_hits = F.size(F.filter("hits", lambda stem: ~stem.isin(sorted(verdicts.keys() - stems))))
-    rows = matched.withColumn("hits", n_hits).toArrow().to_pydict()
-    release(matched)
-    return frozenset(stems), rows["hits"], rows
+    return frozenset(
+        stem for stem in candidates if verdicts.get(stem, verdicts.get(stem + _WORD_END))
+    )
+
+
+def _count_hits(examples: DataFrame, stems: frozenset[str]) -> DataFrame:
+    toxic_words = _finder(stems)
+    n_hits = _per_example(lambda words: len(toxic_words(words)), "int")
+    return examples.select(n_hits, F.size("words"), "toxic", "weight")
+
+
+def _per_example(function: Callable[[list[str]], object], returns: str) -> Column:
+    return per_text(lambda raw: function(raw.decode().split()), returns, F.array_join("words", " "))
 
 
 def _significant_stems(
@@ -202,10 +216,10 @@ def _count_by_label(examples: DataFrame, stems: Column) -> DataFrame:
     )
 
 
-def _fit_logistic(features: list[tuple], toxic: list[bool], weights: list[float]) -> tuple[float, ...]:
+def _fit_logistic(examples: list[tuple]) -> tuple[float, ...]:
     """Newton's method with an L2 penalty. One clean example without toxic words is always there."""
-    rows = sorted([(_features(0, 0), False, 1.0), *zip(features, toxic, weights)])
-    x, y, weight = (np.array(column, float) for column in zip(*rows))
+    n_hits, n_words, y, weight = np.array(sorted([(0, 0, False, 1.0), *examples]), float).T
+    x = np.array(list(map(_features, n_hits, n_words)))
     fitted = np.zeros(x.shape[1])
     for _ in range(200):
         chance = _sigmoid(x @ fitted)

@@ -133,5 +133,7 @@ def _keys(label_counts: list[int], path_lengths: list[int]) -> Column:
 
     labels, lengths = (F.lit(sorted(n)).cast("array<int>") for n in (label_counts, path_lengths))
     paths = F.array_distinct(F.transform(lengths, lambda length: F.left("path", length)))
-    domains = F.transform(labels, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    domains = F.transform(
+        labels, lambda n: F.call_function("substring_index", "host", F.lit("."), -n)
+    )
     return F.flatten(F.transform(F.array_distinct(domains), keys_of))
