@@ -47,7 +47,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the mixture and give every piece, with its ids, a place in a sequence."""
-    return pack_documents(docs, queries.default_tokenizer(), queries.SEQUENCE_LENGTH, queries.END_ID)
+    return pack_documents(
+        docs, queries.default_tokenizer(), queries.SEQUENCE_LENGTH, queries.END_ID
+    )
 
 
 STAGES = [
