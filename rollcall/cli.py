@@ -5,8 +5,6 @@ import inspect
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import functions as F
-
 from rollcall.operators.counts import DEFAULT_TOP_K
 from rollcall.operators.runs import Sections
 from rollcall.plans.catalog import all_jobs
@@ -43,6 +41,10 @@ def _parser() -> argparse.ArgumentParser:
         default=DownloadOptions.schemes,
         help="the kinds of url that may be opened",
     )
+    report.add_argument("--max-bytes", type=_positive, help="fail feeds that are larger than this")
+    report.add_argument(
+        "--max-warnings", type=_positive, default=100, help="issues to print; all are stored"
+    )
     report.set_defaults(command=_report)
 
     run = commands.add_parser("run", help="run a job over a folder of tables")
@@ -72,9 +74,9 @@ def _report(options: argparse.Namespace) -> int:
         options.dictionary,
         options.out or new_folder(spark, "report"),
         options.top_k,
-        DownloadOptions(timeout=options.timeout, schemes=tuple(options.schemes)),
+        DownloadOptions(options.timeout, options.max_bytes, tuple(options.schemes)),
     )
-    _print_issues(report)
+    _print_issues(report, options.max_warnings)
     lines = report.lines().orderBy("line_no").collect()
     if not lines:
         print("error: there is nothing to report", file=sys.stderr)
@@ -88,11 +90,13 @@ def _report(options: argparse.Namespace) -> int:
     return 0
 
 
-def _print_issues(report: Report) -> None:
-    kinds = report.issues.groupBy("code").agg(F.count("*"), F.min("subject"))
-    for code, count, example in sorted(kinds.collect()):
-        others = f" and {count - 1:,} more" if count > 1 else ""
-        print(f"warning: {code}: {example}{others}", file=sys.stderr)
+def _print_issues(report: Report, most: int) -> None:
+    for issue in report.issues.orderBy("code", "subject").take(most):
+        feed = "" if issue.url is None else f": {issue.name!r} ({issue.url})"
+        error = "" if issue.error is None else f": {issue.error}"
+        print(f"warning: {issue.code}: {issue.subject}{feed}{error}", file=sys.stderr)
+    if (others := report.issues.count() - most) > 0:
+        print(f"warning: {others:,} more in the report's table of issues", file=sys.stderr)
 
 
 def _run(options: argparse.Namespace) -> int:

@@ -3,8 +3,14 @@
 On its own, ``from_json`` is forgiving: it takes single quotes and ``NaN``, ignores whatever
 follows the first value, keeps half-read records and turns numbers into strings. A feed that is
 broken in any of these ways has to be rejected instead.
+
+To tell a string from another value that was read as text, every string of a document is *marked*
+with a first letter before it is parsed. Variants would do that too, but they refuse repeated keys
+and recurse as deeply as the document is nested.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +18,15 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "rejected",
 }
 
+# No other JSON value begins with this letter.
+_MARK = "s"
+_KINDS = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
 
 def parse_strict(text: Column | str, schema: str) -> Column:
     """Parse a text that is exactly one JSON value of the declared shape; anything else is null.
@@ -37,16 +49,26 @@ def parse_strict(text: Column | str, schema: str) -> Column:
     return F.get(F.transform(F.array(parsed), only_value), 0)
 
 
+def mark_strings(text: Column | str) -> Column:
+    """Mark all strings of a JSON text, keys included. That makes no text valid or invalid."""
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{_MARK}$1')
+
+
+def parse_marked(marked: Column, schema: str) -> Column:
+    """``parse_strict`` for a marked text. A field declared as a string takes any *marked value*."""
+    marked_schema = re.sub(r"\b(?=\w+ \w)", _MARK, schema)
+    parsed = F.transform(F.array(marked), lambda text: parse_strict(text, marked_schema))
+    return F.get(parsed, 0).cast(schema)
+
+
 def json_string(value: Column) -> Column:
-    """The text of a variant that holds a JSON string; null for every other kind of value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The text of a marked key, or of a marked value that is a string; otherwise null."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def json_kind(value: Column) -> Column:
-    """The JSON kind of a variant: string, number, boolean, null, array or object."""
-    kinds = F.expr(
-        "map('STRI', 'string', 'BOOL', 'boolean', 'VOID', 'null', "
-        "'ARRA', 'array', 'OBJE', 'object')"
-    )
-    type_name = F.substring(F.schema_of_variant(value), 1, 4)
-    return F.coalesce(F.try_element_at(kinds, type_name), F.lit("number"))
+    """The JSON kind of a marked value: string, number, boolean, null, array or object."""
+    kind = F.when(value.isNull(), "null")
+    for first, name in _KINDS.items():
+        kind = kind.when(value.startswith(first), name)
+    return kind.otherwise("number")

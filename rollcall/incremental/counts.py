@@ -15,13 +15,16 @@ class LiveEntityCounts:
     """Mention counts over the latest version of every post, under one fixed dictionary.
 
     Beside the counts it stores the terms of each post, so that an edit can take back what the
-    replaced version had added. Only the text of the batch is ever matched.
+    replaced version had added. Only the text of the batch is ever matched, and only the stored
+    posts with ids near its own are read.
     """
 
     def __init__(self, dictionary: DataFrame, folder: str):
         self._matcher = Matcher(dictionary, F.when(is_kept(), post_text()).otherwise(""))
         tables = {
-            "versions": Table("post_id long, fetched_at timestamp, terms array<string>", _newest),
+            "versions": Table(
+                "post_id long, fetched_at timestamp, terms array<string>", _newest, key="post_id"
+            ),
             "counts": Table("entity_type string, entity string, n long", add_up),
         }
         self._store = BatchStore(dictionary.sparkSession, folder, tables)
@@ -46,7 +49,7 @@ class LiveEntityCounts:
 
     def _term_changes(self, arrived: DataFrame) -> DataFrame:
         """The posts ``n`` that each term gains or loses where ``arrived`` is newer than stored."""
-        history = self._store.read_unmerged("versions")
+        history = self._store.read_unmerged("versions", near=arrived)
         stored = _newest(lookup_join(history, arrived.select("post_id"), "post_id"))
         updates = arrived.join(stored.toDF("post_id", "stored_at", "old_terms"), "post_id", "left")
         return (
@@ -97,7 +100,7 @@ class ReleaseCounts:
                 or_zero(F.coalesce("n_posts", "posts_before")).alias("n_posts"),
                 or_zero("n_entries").alias("n_entries"),
                 or_zero(F.col("posts_before") * F.col("entries_before")).alias("n_before"),
-                F.lit(len(self._store.batch_ids())).cast("long").alias("release_no"),
+                F.lit(self._store.count_batches()).cast("long").alias("release_no"),
             )
         )
         self._store.add(release, names=changes)
@@ -110,7 +113,7 @@ class ReleaseCounts:
         """The counts that the last release changed, as ``added``, ``removed`` or ``recounted``."""
         before, after = F.col("n_before"), F.col("n")
         change = F.when(before == 0, "added").when(after == 0, "removed").otherwise("recounted")
-        is_last = F.col("release_no") == len(self._store.batch_ids()) - 1
+        is_last = F.col("release_no") == self._store.count_batches() - 1
         return (
             self._names()
             .where(is_last & (before != after))

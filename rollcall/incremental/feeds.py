@@ -15,6 +15,7 @@ QUARANTINE = Table(
 _BODIES = Table(
     "url string, fetch_id long, fetched_at timestamp, n_posts long, body string",
     merge=latest_responses,
+    key="url",
 )
 
 

@@ -11,7 +11,7 @@ class LatestPosts:
     """A table keyed by ``post_id``, in which a download replaces only an older one."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        table = Table(f"{SCHEMAS['posts']}, first_fetched_at timestamp", merge=_latest)
+        table = Table(f"{SCHEMAS['posts']}, first_fetched_at timestamp", _latest, key="post_id")
         self._store = BatchStore(spark, folder, {"posts": table})
 
     def apply(self, posts: DataFrame, batch_id: int | str) -> None:

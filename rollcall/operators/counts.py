@@ -1,6 +1,7 @@
 """Rankings and type totals over entity counts: tables of ``entity_type, entity, n``."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +40,13 @@ def rank_entities(counts: DataFrame) -> DataFrame:
     return rank_all(counts, ranking_order())
 
 
-def type_summary(counts: DataFrame) -> DataFrame:
-    """Always seven rows: the total, then the six types in report order."""
-    sums = counts.agg(
+def type_summary(counts: DataFrame, *by: str) -> DataFrame:
+    """Always seven rows, overall or per group: the total, then the six types in report order."""
+    sums = counts.groupBy(*by).agg(
         total("n").alias(TOTAL),
         *(_mentions_of(name).alias(name) for name in ENTITY_TYPES),
     )
-    return as_lines(sums, "type_order", "entity_type", "n", first=0)
+    return as_lines(sums, "type_order", "entity_type", "n", first=0, by=by)
 
 
 def type_counts(counts: DataFrame) -> DataFrame:
@@ -67,10 +68,13 @@ def type_matrix(counts: DataFrame, by: str) -> DataFrame:
     return typed.groupBy(by).agg(*columns, total("n").alias("n_total"))
 
 
-def as_lines(row: DataFrame, number: str, label: str, value: str, first: int = 1) -> DataFrame:
-    """Turn one row into numbered lines, one per column, labelled with the column's name."""
-    lines = ", ".join(f"{i}L, '{name}', `{name}`" for i, name in enumerate(row.columns, first))
-    return row.selectExpr(f"stack({len(row.columns)}, {lines}) AS ({number}, {label}, {value})")
+def as_lines(
+    row: DataFrame, number: str, label: str, value: str, first: int = 1, by: Sequence[str] = ()
+) -> DataFrame:
+    """Turn a row into numbered lines, one per column but ``by``, labelled with its name."""
+    names = [name for name in row.columns if name not in by]
+    lines = ", ".join(f"{i}L, '{name}', `{name}`" for i, name in enumerate(names, first))
+    return row.selectExpr(*by, f"stack({len(names)}, {lines}) AS ({number}, {label}, {value})")
 
 
 def _mentions_of(entity_type: str) -> Column:

@@ -1,17 +1,21 @@
 """Feed bodies: ``{"data": {"children": [{"data": {"title": ..., "selftext": ...}}]}}``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.arithmetic import or_zero, total
 from rollcall.functions.dates import utc_date
 from rollcall.functions.evaluation import once
-from rollcall.functions.strict_json import json_kind, json_string, parse_strict
+from rollcall.functions.strict_json import json_kind, json_string, mark_strings, parse_marked
+from rollcall.operators.joins import fits_broadcast
 from rollcall.operators.posts import is_kept, post_length
+from rollcall.sources.tables import spread
 from rollcall.storage.workspace import materialize
 
 ENVELOPE_SCHEMA = "struct<data struct<children array<{child}>>>"
-POST_SCHEMA = "struct<title variant, selftext variant>"
+POST_SCHEMA = "struct<title string, selftext string>"
 
 OK = "ok"
 FETCH_FAILED = "fetch_failed"
@@ -20,6 +24,9 @@ PARSE_FAILED = "parse_failed"
 # The order of a url's download attempts.
 ATTEMPT_ORDER = ("fetched_at", "fetch_id")
 
+# The sieve of ``pick_responses`` has this many words of 64 bits.
+_SIEVE_WORDS = 1 << 21
+
 
 def latest_responses(responses: DataFrame) -> DataFrame:
     """The last download attempt of each url."""
@@ -28,16 +35,43 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     return responses.groupBy("url").agg(latest.alias("latest")).select("url", "latest.*")
 
 
-def parse_feeds(responses: DataFrame) -> DataFrame:
+def latest_attempts(responses: DataFrame, *by: str) -> DataFrame:
+    """The ``fetch_id`` of each group's last attempt, found without reading any body."""
+    latest = F.max(F.struct(*ATTEMPT_ORDER))["fetch_id"]
+    return responses.groupBy(*by).agg(latest.alias("fetch_id"))
+
+
+def pick_responses(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join a scan of the log with a stored table that has some of its ``fetch_id``, each once.
+
+    Unwanted bodies are dropped where they are read: by the table itself if it is small, and else by
+    a Bloom filter of fixed size.
+    """
+    if fits_broadcast(wanted):
+        return spread(responses.join(F.broadcast(wanted), "fetch_id"), scan=responses)
+    word = F.pmod(F.xxhash64(F.shiftright("fetch_id", 6)), F.lit(_SIEVE_WORDS)).alias("_word")
+    bit = F.expr("shiftleft(1L, int(fetch_id & 63))")
+    sieve = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    sieved = responses.select("*", word).join(sieve, "_word")
+    likely = sieved.where(bit.bitwiseAND(F.col("_bits")) != 0)
+    return likely.select(*responses.columns).join(wanted, "fetch_id")
+
+
+def parse_feeds(responses: DataFrame, **further: Callable[[Column], Column]) -> DataFrame:
     """Parse ``body``, adding ``status`` and the array ``posts``.
 
     Parsing is all or nothing: one child without a string title and body voids the whole feed.
-    ``posts`` is null unless the status is ``ok``.
+    ``posts`` is null unless the status is ``ok``. ``further`` names other fields of a post to keep,
+    each with the function that reads its marked value.
     """
-    children = _children(F.col("body"), f"struct<data {POST_SCHEMA}>")
-    parsed = responses.withColumn(
-        "posts", once(F.transform(children, lambda child: _post(child["data"])))
-    )
+    readers = {"title": json_string, "selftext": json_string, **further}
+
+    def post(child: Column) -> Column:
+        return F.struct(*(read(child["data"][name]).alias(name) for name, read in readers.items()))
+
+    fields = ", ".join(f"{name} string" for name in readers)
+    children = _children(F.col("body"), f"struct<data struct<{fields}>>")
+    parsed = responses.withColumn("posts", once(F.transform(children, post)))
     is_sound = F.forall("posts", _is_sound)
     status = F.when(F.isnull("body"), FETCH_FAILED).when(is_sound, OK).otherwise(PARSE_FAILED)
     return parsed.withColumns({"status": status, "posts": F.when(is_sound, F.col("posts"))})
@@ -109,14 +143,15 @@ def salvage_posts(responses: DataFrame, *keep: str) -> DataFrame:
 def audit_fields(responses: DataFrame) -> DataFrame:
     """How often and when posts carry each field with each kind of value, void feeds included."""
     records = responses.select(
-        "fetched_at", F.explode(_records(F.col("body"), "map<string, variant>")).alias("record")
+        "fetched_at", F.explode(_records(F.col("body"), "map<string, string>")).alias("record")
     ).where(F.isnotnull("record"))
     # Every record also gives one null field, whose count is the number of records.
     names = F.array_union(F.map_keys("record"), F.array(F.lit(None)))
     fields = F.transform(
         names,
         lambda name: F.struct(
-            name.alias("field"), json_kind(F.try_element_at("record", name)).alias("kind")
+            json_string(name).alias("field"),
+            json_kind(F.try_element_at("record", name)).alias("kind"),
         ),
     )
     profile = materialize(
@@ -136,21 +171,19 @@ def audit_fields(responses: DataFrame) -> DataFrame:
 
 
 def _children(body: Column, child_schema: str) -> Column:
-    return parse_strict(body, ENVELOPE_SCHEMA.format(child=child_schema))["data"]["children"]
+    envelope = parse_marked(mark_strings(body), ENVELOPE_SCHEMA.format(child=child_schema))
+    return envelope["data"]["children"]
 
 
 def _records(body: Column, record_schema: str) -> Column:
     """The object under ``data`` in each child, or null for a child that has none.
 
     A child of the wrong kind fails the declared schema as a whole. Only those bodies are read
-    again, child by child. Variants refuse repeated keys, so plain text is the last resort.
+    again, child by child; a child that is a string is marked, and so never passes for an object.
     """
     child_schema = f"struct<data {record_schema}>"
-    child_texts = F.coalesce(
-        F.transform(_children(body, "variant"), lambda child: F.to_json(child)),
-        _children(body, "string"),
-    )
-    one_by_one = F.transform(child_texts, lambda child: parse_strict(child, child_schema))
+    child_texts = _children(body, "string")
+    one_by_one = F.transform(child_texts, lambda child: parse_marked(child, child_schema))
     return F.coalesce(_children(body, child_schema), one_by_one)["data"]
 
 

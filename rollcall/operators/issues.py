@@ -1,7 +1,7 @@
 """Inputs that a run skips or stops on, as rows of ``stage, code, subject``.
 
 The subject is a manifest, ``<manifest>#<position>`` for one of its entries, a dictionary folder, or
-``<folder>/<file name>``.
+``<folder>/<file name>``. The issue of an entry also has the ``DETAILS`` that a user knows it by.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,8 @@ SUBSCRIPTION_MALFORMED = "subscription_malformed"
 DICTIONARY_DIR_MISSING = "dictionary_dir_missing"
 DICTIONARY_FILE_MISSING = "dictionary_file_missing"
 
+DETAILS = ("name", "url", "error")
+
 
 def unusable_manifests(entries: DataFrame) -> DataFrame:
     """The subscription files that are missing or invalid, from their parsed entries."""
@@ -32,6 +34,7 @@ def run_issues(outcomes: DataFrame) -> DataFrame:
         bad_entries,
         F.when(F.col("is_valid"), status).otherwise(SUBSCRIPTION_MALFORMED),
         F.concat_ws("#", "manifest_id", "pos"),
+        *DETAILS,
     )
     # A file that can't be used also leaves its run without subscriptions.
     codes = F.when(
@@ -39,7 +42,16 @@ def run_issues(outcomes: DataFrame) -> DataFrame:
         F.array(outcome, F.lit(NO_VALID_SUBSCRIPTIONS)),
     ).otherwise(F.array(outcome))
     bad_runs = manifest_stats(outcomes).where(outcome != OK)
-    return of_entries.union(_issues(bad_runs, F.explode(codes), F.col("manifest_id")))
+    of_runs = _issues(bad_runs, F.explode(codes), F.col("manifest_id"))
+    return of_entries.unionByName(of_runs, allowMissingColumns=True)
+
+
+def failed_subscriptions(issues: DataFrame) -> DataFrame:
+    """The failed feeds among ``run_issues``: the ``manifest`` and ``pos``, code and details."""
+    manifest, pos = (F.regexp_extract("subject", r"(?s)(.*)#(\d+)", part) for part in (1, 2))
+    return issues.where(F.col("code").isin(FETCH_FAILED, PARSE_FAILED)).select(
+        manifest.alias("manifest"), pos.cast("long").alias("pos"), "code", *DETAILS
+    )
 
 
 def dictionary_issues(files: DataFrame, folders: Sequence[str] | None = None) -> DataFrame:
@@ -54,11 +66,11 @@ def dictionary_issues(files: DataFrame, folders: Sequence[str] | None = None) ->
     )
 
 
-def _issues(rows: DataFrame, code: Column, subject: Column) -> DataFrame:
+def _issues(rows: DataFrame, code: Column, subject: Column, *details: str) -> DataFrame:
     stage = (
         F.when(F.col("code").isin(FETCH_FAILED, PARSE_FAILED, NO_VALID_POSTS), "feed")
         .when(F.col("code").isin(DICTIONARY_DIR_MISSING, DICTIONARY_FILE_MISSING), "dictionary")
         .otherwise("manifest")
     )
-    coded = rows.select(code.alias("code"), subject.cast("string").alias("subject"))
+    coded = rows.select(code.alias("code"), subject.cast("string").alias("subject"), *details)
     return coded.select(stage.alias("stage"), "*")

@@ -15,7 +15,15 @@ from rollcall.functions.arithmetic import floor_mean, total
 from rollcall.functions.text import lower
 from rollcall.operators import counts
 from rollcall.operators.dictionary import check_folders, load_entries
-from rollcall.operators.feeds import FETCH_FAILED, OK, flatten_posts, parse_feeds, with_post_counts
+from rollcall.operators.feeds import (
+    FETCH_FAILED,
+    OK,
+    flatten_posts,
+    latest_attempts,
+    parse_feeds,
+    pick_responses,
+    with_post_counts,
+)
 from rollcall.operators.joins import lookup_join
 from rollcall.operators.matching import Matcher
 from rollcall.operators.posts import kept_posts
@@ -41,13 +49,17 @@ def url_demand(entries: DataFrame, *by: str) -> DataFrame:
     return entries.where("is_valid").groupBy(*by, "url").agg(F.count("*").alias("subscriptions"))
 
 
-def subscribed_feeds(entries: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Each subscribed url, parsed: ``url, subscriptions, posts, status``.
+def logged_downloads(demand: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add to each url in demand the ``body`` and ``error`` of its latest response, if any."""
+    wanted = materialize(demand.join(latest_attempts(responses, "url"), "url", "left"))
+    answered = pick_responses(responses.select("fetch_id", "body", "error"), wanted)
+    unanswered = wanted.where(F.isnull("fetch_id"))
+    return answered.unionByName(unanswered, allowMissingColumns=True).drop("fetch_id")
 
-    ``downloads`` has one ``url, body`` row per url at most; a url without one has failed.
-    """
-    bodies = url_demand(entries).join(downloads.select("url", "body"), "url", "left")
-    return parse_feeds(bodies).drop("body")
+
+def subscribed_feeds(downloads: DataFrame) -> DataFrame:
+    """Parse ``url, subscriptions, body, error``, putting ``posts`` and ``status`` for the body."""
+    return parse_feeds(downloads).drop("body")
 
 
 def processing_stats(feeds: DataFrame) -> DataFrame:
@@ -84,14 +96,16 @@ def report_sections(feeds: DataFrame, dictionary: DataFrame, k: int) -> Sections
     return sections
 
 
-def report_lines(stats: DataFrame, top_entities: DataFrame, types: DataFrame) -> DataFrame:
-    """The three sections of a report as one table of ``section, line_no, label, value``."""
-    processing = counts.as_lines(stats, "line_no", "label", "value")
+def report_lines(
+    stats: DataFrame, top_entities: DataFrame, types: DataFrame, *by: str
+) -> DataFrame:
+    """The sections of a report, or of one per group, as ``section, line_no, label, value``."""
+    processing = counts.as_lines(stats, "line_no", "label", "value", by=by)
     label = F.format_string(ENTITY_LABEL, "entity_type", "entity")
     return (
-        processing.select(F.lit("processing").alias("section"), "*")
-        .union(top_entities.select(F.lit("top_entities"), "rank", label, "n"))
-        .union(types.select(F.lit("types"), F.col("type_order") + 1, "entity_type", "n"))
+        processing.select(*by, F.lit("processing").alias("section"), "line_no", "label", "value")
+        .union(top_entities.select(*by, F.lit("top_entities"), "rank", label, "n"))
+        .union(types.select(*by, F.lit("types"), F.col("type_order") + 1, "entity_type", "n"))
     )
 
 

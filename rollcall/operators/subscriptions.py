@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.evaluation import once
-from rollcall.functions.strict_json import json_string, parse_strict
+from rollcall.functions.strict_json import json_string, mark_strings, parse_marked
 
-MANIFEST_SCHEMA = "array<struct<name variant, url variant>>"
+MANIFEST_SCHEMA = "array<struct<name string, url string>>"
 
 MANIFEST_NOT_FOUND = "manifest_not_found"
 MANIFEST_INVALID_JSON = "manifest_invalid_json"
@@ -22,7 +22,7 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     parsed = manifests.select(
         "manifest_id",
         F.isnull("content").alias("is_missing"),
-        once(parse_strict("content", MANIFEST_SCHEMA)).alias("entries"),
+        once(parse_marked(mark_strings("content"), MANIFEST_SCHEMA)).alias("entries"),
     )
     is_sound = F.coalesce(F.forall("entries", F.isnotnull), F.lit(False))
     problem = F.when(F.col("is_missing"), MANIFEST_NOT_FOUND).when(~is_sound, MANIFEST_INVALID_JSON)

@@ -8,7 +8,8 @@ from rollcall.operators.counts import DEFAULT_TOP_K
 from rollcall.operators.posts import DOWNLOAD_KEY
 from rollcall.plans.inputs import archive, archive_and_matcher, gazetteer
 from rollcall.sources.tables import read_table, spread
-from rollcall.storage.workspace import materialize, write_table
+from rollcall.storage.published import write_table
+from rollcall.storage.workspace import materialize
 
 
 def nonempty_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,20 @@
 """Filling the incrementally kept tables from an archive.
 
-Each job works through the archive in batches of download time. Run again with the same ``out_dir``
-after a stop, it skips the batches that had finished.
+Each job works through the archive in batches of download time. Run again with the same ``out_dir``,
+it finishes what a stop had left and takes in the files that have arrived since, late rows included.
 """
 
-from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.incremental.counts import LiveEntityCounts, ReleaseCounts
 from rollcall.incremental.feeds import FeedSnapshot
+from rollcall.incremental.log import DEFAULT_RETENTION, DownloadLog
 from rollcall.incremental.posts import LatestPosts
 from rollcall.plans.inputs import CURRENT_FOLDER, NEXT_FOLDER, archive, dictionary, gazetteer
-from rollcall.sources.replay import in_batches
-from rollcall.sources.tables import read_table
+from rollcall.sources.replay import new_batches
 from rollcall.storage.workspace import new_folder
 
 
@@ -22,15 +22,35 @@ def feed_snapshot_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the log of downloads into a stored table of each feed's newest usable body."""
-    snapshot = FeedSnapshot(spark, out_dir or new_folder(spark, "feed_snapshot"))
-    _backfill(snapshot.apply, read_table(spark, data_dir, "feed_responses"))
+    out_dir = out_dir or new_folder(spark, "feed_snapshot")
+    snapshot = FeedSnapshot(spark, out_dir)
+    for batch in new_batches(spark, data_dir, "feed_responses", out_dir):
+        snapshot.apply(*batch)
     return snapshot.read().drop("body")
 
 
+def download_log_retention(
+    spark: SparkSession,
+    data_dir: str,
+    retention: timedelta = DEFAULT_RETENTION,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Keep a stored log of downloads free of old ones that no report or snapshot still needs."""
+    out_dir = out_dir or new_folder(spark, "log")
+    log = DownloadLog(spark, out_dir)
+    for batch in new_batches(spark, data_dir, "feed_responses", out_dir, count=1):
+        log.apply(*batch)
+    log.prune(retention)
+    digest = F.sha2("body", 256).alias("sha256")
+    return log.read().select("fetch_id", "url", "fetched_at", "reason", digest)
+
+
 def post_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the archive into a stored table of each post's latest version."""
-    latest = LatestPosts(spark, out_dir or new_folder(spark, "latest_posts"))
-    _backfill(latest.apply, read_table(spark, data_dir, "posts"))
+    out_dir = out_dir or new_folder(spark, "latest_posts")
+    latest = LatestPosts(spark, out_dir)
+    for batch in new_batches(spark, data_dir, "posts", out_dir):
+        latest.apply(*batch)
     return latest.read()
 
 
@@ -38,8 +58,10 @@ def incremental_entity_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep stored entity counts current through new and edited posts, counting each post once."""
-    counts = LiveEntityCounts(gazetteer(spark, data_dir), out_dir or new_folder(spark, "counts"))
-    _backfill(counts.apply, read_table(spark, data_dir, "posts"))
+    out_dir = out_dir or new_folder(spark, "counts")
+    counts = LiveEntityCounts(gazetteer(spark, data_dir), out_dir)
+    for batch in new_batches(spark, data_dir, "posts", out_dir):
+        counts.apply(*batch)
     return counts.read()
 
 
@@ -51,8 +73,3 @@ def dictionary_release_recount(
     for release in (CURRENT_FOLDER, NEXT_FOLDER):
         counts.apply(dictionary(spark, data_dir, release), release, archive(spark, data_dir))
     return counts.last_changes()
-
-
-def _backfill(apply: Callable[[DataFrame, str], None], rows: DataFrame) -> None:
-    for batch_id, batch in in_batches(rows, F.unix_micros("fetched_at")).items():
-        apply(batch, batch_id)

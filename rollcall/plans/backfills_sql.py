@@ -9,6 +9,20 @@ FROM listings ANTI JOIN unsound USING (fetch_id)
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
 """
 
+DOWNLOAD_LOG_RETENTION = f"""
+WITH {FEEDS}
+SELECT fetch_id, url, fetched_at,
+    CASE WHEN epoch_us(fetched_at) >= max(epoch_us(fetched_at)) OVER () - 28 * 86400000000
+         THEN 'recent'
+         WHEN attempt_no = max(attempt_no) OVER of_url THEN 'latest'
+         WHEN attempt_no = max(attempt_no) FILTER (status = 'ok') OVER of_url
+         THEN 'last_usable' END AS reason,
+    sha256(body) AS sha256
+FROM attempts JOIN feed_responses USING (fetch_id, url, fetched_at)
+WINDOW of_url AS (PARTITION BY url)
+QUALIFY reason IS NOT NULL
+"""
+
 POST_UPSERT = """
 SELECT post_id, feed_id, author_id, title, selftext, created_at, fetched_at,
     min(fetched_at) OVER (PARTITION BY post_id) AS first_fetched_at

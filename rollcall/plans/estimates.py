@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.incremental.audience import DailyAudience
 from rollcall.operators import estimates
 from rollcall.plans.inputs import archive, archive_and_matcher, gazetteer
+from rollcall.sources.replay import new_batches
 from rollcall.storage.workspace import new_folder
 
 
@@ -22,8 +23,10 @@ def approx_rolling_audience(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Estimate each name's authors over the last seven days, from stored daily sketches."""
-    audience = DailyAudience(gazetteer(spark, data_dir), out_dir or new_folder(spark, "audience"))
-    audience.apply(archive(spark, data_dir), "backfill")
+    out_dir = out_dir or new_folder(spark, "audience")
+    audience = DailyAudience(gazetteer(spark, data_dir), out_dir)
+    for batch in new_batches(spark, data_dir, "posts", out_dir, count=1):
+        audience.apply(*batch)
     return audience.read()
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import dictionary, feed_history, feeds, issues, subscriptions
+from rollcall.operators import dictionary, feed_history, feeds, issues, sightings, subscriptions
 from rollcall.sources.tables import read_table
-from rollcall.storage.workspace import materialize, write_table
+from rollcall.storage.published import write_table
+from rollcall.storage.workspace import materialize
 
 
 def subscription_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,6 +99,16 @@ def salvaged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("fetch_id", "pos", "url", "title", "selftext", "n_unsound")
 
 
+def archive_from_downloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store each downloaded post once, as a table ``posts``, and what had to be set aside."""
+    posts, set_aside = sightings.build_archive(read_table(spark, data_dir, "feed_responses"))
+    write_table(set_aside, "set_aside", out_dir)
+    stored = write_table(posts, "posts", out_dir).drop("post_id", "feed_id", "author_id")
+    return stored.withColumnRenamed("fetched_at", "last_fetched_at")
+
+
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.parse_manifests(read_table(spark, data_dir, "manifests"))
 

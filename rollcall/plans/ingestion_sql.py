@@ -1,6 +1,6 @@
 """The results of ``ingestion``, stated in DuckDB SQL."""
 
-from rollcall.plans.common_sql import DICTIONARY, FEEDS, KEPT, SUBSCRIPTIONS, utc_date
+from rollcall.plans.common_sql import DICTIONARY, FEEDS, KEPT, SUBSCRIPTIONS, json_string, utc_date
 
 SUBSCRIPTION_SCAN = f"""
 WITH {SUBSCRIPTIONS}
@@ -102,3 +102,19 @@ WITH {FEEDS}
 SELECT fetch_id, pos, url, title, selftext, n_unsound
 FROM children JOIN unsound USING (fetch_id) WHERE title IS NOT NULL AND selftext IS NOT NULL
 """
+
+ARCHIVE_FROM_DOWNLOADS = f"""
+WITH {FEEDS}, sightings AS (
+    SELECT *, {json_string("child", "$.data.id")} AS post_key,
+        CASE WHEN json_type(child, '$.data.created_utc') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+             THEN json_extract(child, '$.data.created_utc')::DOUBLE END AS seconds
+    FROM children ANTI JOIN unsound USING (fetch_id)
+)
+SELECT url, post_key, {json_string("child", "$.data.author")} AS author, title, selftext,
+    CASE WHEN seconds BETWEEN 0 AND 4102444800 THEN to_timestamp(floor(seconds)) END AS created_at,
+    min(fetched_at) OVER post AS first_fetched_at, fetched_at AS last_fetched_at,
+    count(DISTINCT fetch_id) OVER post AS n_downloads
+FROM sightings WHERE post_key <> ''
+WINDOW post AS (PARTITION BY url, post_key)
+QUALIFY row_number() OVER (post ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) = 1
+"""

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import counts, runs
 from rollcall.operators.counts import DEFAULT_TOP_K
-from rollcall.operators.feeds import latest_responses
-from rollcall.operators.issues import dictionary_issues, run_issues
+from rollcall.operators.history import daily_reports
+from rollcall.operators.issues import DETAILS, dictionary_issues, failed_subscriptions, run_issues
 from rollcall.operators.subscriptions import parse_manifests
 from rollcall.plans.inputs import CHECKED_FOLDERS, CURRENT_FOLDER, dictionary
 from rollcall.report import publish_report
 from rollcall.sources.tables import read_table
-from rollcall.storage.workspace import materialize, new_folder, write_table
+from rollcall.storage.published import write_table
+from rollcall.storage.workspace import materialize, new_folder
 
 
 def entity_report(
@@ -27,7 +28,7 @@ def entity_report(
         read_table(spark, data_dir, "manifests"),
         read_table(spark, data_dir, "dictionary_files"),
         folder,
-        lambda urls, snapshot_dir: _served_now(spark, data_dir),
+        lambda urls, snapshot_dir: _served_now(spark, data_dir, urls),
         out_dir or new_folder(spark, "report"),
         k,
     )
@@ -67,10 +68,18 @@ def ingest_issues(
 ) -> DataFrame:
     """Store every input that a run would skip or stop on, with its stage and reason."""
     files = read_table(spark, data_dir, "dictionary_files")
-    issues = run_issues(runs.entry_outcomes(*_entries_and_feeds(spark, data_dir)))
+    issues = _run_issues(spark, data_dir).drop(*DETAILS)
     return write_table(issues.union(dictionary_issues(files, folders)), "issues", out_dir)
 
 
+def feed_warnings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a run's issues, and name each subscribed feed that failed, with its error."""
+    failed = failed_subscriptions(write_table(_run_issues(spark, data_dir), "issues", out_dir))
+    return failed.selectExpr(
+        "bigint(manifest) AS manifest_id", "pos", "name", "url", "code", "error"
+    )
+
+
 def damaged_dictionary_runs(
     spark: SparkSession,
     data_dir: str,
@@ -97,19 +106,36 @@ def manifest_top_entities(
     return runs.manifest_top_entities(entries, feeds, dictionary(spark, data_dir, folder), k)
 
 
-def _served_now(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = DEFAULT_TOP_K,
+    folder: str = CURRENT_FOLDER,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Store what the whole job would have reported at the end of every day of the log."""
+    entries = parse_manifests(read_table(spark, data_dir, "manifests"))
     responses = read_table(spark, data_dir, "feed_responses")
-    return latest_responses(responses.drop("error"))
+    lines = daily_reports(entries, responses, dictionary(spark, data_dir, folder), k)
+    return write_table(lines.orderBy("report_date", "section", "line_no"), "reports", out_dir)
+
+
+def _served_now(spark: SparkSession, data_dir: str, demand: DataFrame) -> DataFrame:
+    return runs.logged_downloads(demand, read_table(spark, data_dir, "feed_responses"))
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = parse_manifests(read_table(spark, data_dir, "manifests"))
-    return runs.subscribed_feeds(entries, _served_now(spark, data_dir))
+    return runs.subscribed_feeds(_served_now(spark, data_dir, runs.url_demand(entries)))
 
 
 def _entries_and_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     entries = materialize(parse_manifests(read_table(spark, data_dir, "manifests")))
-    return entries, runs.subscribed_feeds(entries, _served_now(spark, data_dir))
+    return entries, runs.subscribed_feeds(_served_now(spark, data_dir, runs.url_demand(entries)))
+
+
+def _run_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_issues(runs.entry_outcomes(*_entries_and_feeds(spark, data_dir)))
 
 
 def _entity_counts(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from rollcall.plans.common_sql import (
     SUBSCRIPTIONS,
     TYPES,
     token_set,
+    utc_date,
 )
 
 _RUN = f"""{SUBSCRIPTIONS}, {FEEDS}, latest AS (
@@ -135,3 +136,50 @@ SELECT manifest_id, row_number() OVER (PARTITION BY manifest_id ORDER BY {RANKIN
 FROM (SELECT manifest_id, entity_type, entity, count(*) AS n FROM current_mentions GROUP BY ALL)
 QUALIFY rank <= 10
 """
+
+FEED_WARNINGS = f"""
+WITH {_RUN}
+SELECT manifest_id, pos, name, subscriptions.url, status AS code, error
+FROM subscriptions JOIN downloads USING (manifest_id, pos) LEFT JOIN feed_responses USING (fetch_id)
+WHERE status <> 'ok'
+"""
+
+REPORT_BACKFILL = f"""
+WITH {SUBSCRIPTIONS}, {FEEDS}, {DICTIONARY}, {TYPES}, dates AS (
+    SELECT DISTINCT {utc_date("fetched_at")} AS report_date FROM feed_responses
+), latest AS (
+    SELECT * FROM dates JOIN attempts ON {utc_date("fetched_at")} <= report_date
+    QUALIFY attempt_no = max(attempt_no) OVER (PARTITION BY report_date, url)
+), downloads AS (
+    SELECT report_date, fetch_id FROM subscriptions JOIN latest USING (url)
+    WHERE status <> 'fetch_failed'
+), run_posts AS (
+    SELECT report_date, fetch_id, pos, is_kept, chars
+    FROM downloads JOIN (SELECT *, {KEPT} AS is_kept, {POST_LENGTH} AS chars FROM feed_posts)
+    USING (fetch_id)
+), stats AS (
+    SELECT report_date, count(*) AS parsed, count(*) FILTER (is_kept) AS remaining,
+        sum(chars) FILTER (is_kept) AS chars,
+        (SELECT count(*) FROM downloads d WHERE d.report_date = p.report_date) AS good
+    FROM run_posts p GROUP BY report_date HAVING remaining > 0
+), mentions AS (
+    SELECT report_date, entity_type, entity, count(*) AS n
+    FROM (SELECT fetch_id, pos, unnest({token_set()}) AS token FROM feed_posts WHERE {KEPT})
+    JOIN dictionary_entries ON token = lower(entity) AND folder = 'current'
+    JOIN downloads USING (fetch_id) GROUP BY ALL
+)
+SELECT report_date, 'processing' AS section, unnest(range(1, 7)) AS line_no,
+    unnest(['feeds_success', 'feeds_failed', 'posts_success', 'posts_failed',
+            'posts_filtered', 'avg_chars']) AS label,
+    unnest([good, (SELECT count(*) FROM subscriptions) - good, parsed, 0, parsed - remaining,
+            chars // remaining])::BIGINT AS value
+FROM stats
+UNION ALL SELECT report_date, 'top_entities',
+    row_number() OVER (PARTITION BY report_date ORDER BY {RANKING_ORDER}) AS rank,
+    '[Type=' || entity_type || '] ' || entity, n
+FROM mentions QUALIFY rank <= 10
+UNION ALL SELECT report_date, 'types', type_order + 1, entity_type,
+    (SELECT coalesce(sum(n), 0)::BIGINT FROM mentions m
+     WHERE m.report_date = s.report_date AND t.entity_type IN ('total', m.entity_type))
+FROM stats s, (SELECT type_order, entity_type FROM types UNION ALL SELECT 0, 'total') t
+"""

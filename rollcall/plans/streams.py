@@ -1,10 +1,10 @@
 """The streaming jobs, run until they have caught up with a table.
 
 Run again with the same ``out_dir``, a job resumes from its saved progress and reads only the files
-that have been added to the table since. The two jobs whose result depends on the order of arrival
-replay the table through an inbox instead, stopping and restarting between deliveries.
+that have been added to the table since.
 """
 
+import sys
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from rollcall.operators.counts import DEFAULT_TOP_K
 from rollcall.operators.matching import Matcher
 from rollcall.plans.inputs import CURRENT_FOLDER, NEXT_FOLDER, archive, dictionary, gazetteer
-from rollcall.sources.replay import deliver, in_batches
-from rollcall.sources.tables import read_table, stream_table
+from rollcall.sources.tables import stream_table
 from rollcall.storage.workspace import new_folder
 from rollcall.streaming.alerts import FeedAlerts, download_attempts
 from rollcall.streaming.counts import CountsAcrossReleases, LiveTopEntities, RunningCounts
@@ -71,26 +70,26 @@ def stream_entity_sessions(
 
 
 def stream_dictionary_switch(
-    spark: SparkSession, data_dir: str, release_time: datetime = RELEASE_TIME
+    spark: SparkSession,
+    data_dir: str,
+    release_time: datetime = RELEASE_TIME,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Count with the current dictionary up to a release, then restart with the next and go on."""
-    folder = new_folder(spark, "stream")
-    posts = read_table(spark, data_dir, "posts")
+    folder = out_dir or new_folder(spark, "stream")
     is_early = F.col("fetched_at") < F.lit(release_time)
     for release, period in ((CURRENT_FOLDER, is_early), (NEXT_FOLDER, ~is_early)):
         job = CountsAcrossReleases(Matcher(dictionary(spark, data_dir, release)), folder)
-        job.catch_up(deliver(posts.where(period), f"{folder}/inbox"))
+        job.catch_up(stream_table(spark, data_dir, "posts").where(period), source=release)
     return job.read()
 
 
-def stream_feed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert when a feed fails three downloads in a row, and another when it recovers."""
-    folder = new_folder(spark, "stream")
-    job = FeedAlerts(spark, folder)
-    attempts = download_attempts(read_table(spark, data_dir, "feed_responses"))
-    for delivery in in_batches(attempts, F.col("fetch_id"), count=2).values():
-        job.catch_up(deliver(delivery, f"{folder}/inbox"))
-    return job.read()
+    job = FeedAlerts(spark, out_dir or new_folder(spark, "stream"))
+    # The files of a backlog may lie in any order, so they form one batch, which the job sorts.
+    responses = stream_table(spark, data_dir, "feed_responses", bytes_per_batch=sys.maxsize)
+    return job.catch_up(download_attempts(responses)).read()
 
 
 def _over_posts(

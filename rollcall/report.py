@@ -11,6 +11,7 @@ from rollcall.concurrency import together
 from rollcall.operators import counts, runs
 from rollcall.operators.dictionary import load_folder
 from rollcall.operators.issues import dictionary_issues, run_issues
+from rollcall.operators.joins import lookup_join
 from rollcall.operators.ordering import check_top_k
 from rollcall.operators.subscriptions import parse_manifests
 from rollcall.sources.download import DownloadOptions, download_snapshot
@@ -18,7 +19,7 @@ from rollcall.sources.files import read_dictionary_folder, read_manifests
 from rollcall.storage.batches import BatchStore, Table
 from rollcall.storage.workspace import checkpoint, materialize
 
-# From distinct urls and a folder of the run's own to at most one ``url, body`` row for each.
+# Adds ``body`` and ``error`` to a table of distinct urls. It is given a folder of the run's own.
 FeedSource = Callable[[DataFrame, str], DataFrame]
 
 _TABLES = {
@@ -28,7 +29,9 @@ _TABLES = {
     ),
     "top_entities": Table("rank long, entity_type string, entity string, n long"),
     "types": Table("type_order long, entity_type string, n long"),
-    "issues": Table("stage string, code string, subject string"),
+    "issues": Table(
+        "stage string, code string, subject string, name string, url string, error string"
+    ),
 }
 
 
@@ -59,7 +62,8 @@ def run_report(
 
     def download(urls: DataFrame, folder: str) -> DataFrame:
         body = F.try_validate_utf8(F.col("body").cast("string"))
-        return download_snapshot(urls, "url", folder, options).withColumn("body", body)
+        snapshot = download_snapshot(urls, "url", folder, options).withColumn("body", body)
+        return lookup_join(snapshot, urls, "url")
 
     manifests = read_manifests(spark, subscription_files)
     folder = dictionary_dir.removesuffix("/")
@@ -84,11 +88,11 @@ def publish_report(
     check_top_k(k)
     spark = manifests.sparkSession
     store = BatchStore(spark, out_dir, _TABLES)
-    run_no = len(store.batch_ids())
+    run_no = store.count_batches()
 
     entries = materialize(parse_manifests(manifests))
-    downloads = source(runs.url_demand(entries).select("url"), f"{out_dir}/snapshots/{run_no}")
-    feeds = materialize(runs.subscribed_feeds(entries, downloads))
+    downloads = source(runs.url_demand(entries), f"{out_dir}/snapshots/{run_no}")
+    feeds = materialize(runs.subscribed_feeds(downloads))
 
     def write_sections() -> None:
         sections = runs.report_sections(feeds, load_folder(dictionary_files, folder), k)
@@ -96,7 +100,8 @@ def publish_report(
 
     def write_issues() -> None:
         issues = run_issues(runs.entry_outcomes(entries, feeds))
-        write("issues", issues.union(dictionary_issues(dictionary_files, [folder])))
+        of_files = dictionary_issues(dictionary_files, [folder])
+        write("issues", issues.unionByName(of_files, allowMissingColumns=True))
 
     with store.batch(run_no, replace=True) as write:
         together(spark, write_sections, write_issues)

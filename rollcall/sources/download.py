@@ -6,9 +6,10 @@ import threading
 import time
 import urllib.request
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollcall import __version__
 from rollcall.storage.batches import BatchStore, Table
-from rollcall.storage.workspace import materialize
+from rollcall.storage.workspace import materialize, release
 
 # The request code travels with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,7 +31,7 @@ SCHEME_HANDLERS = {
 }
 
 _ADDRESSES_PER_TASK = 10_000
-_BODIES_IN_MEMORY = 256
+_BYTES_IN_MEMORY = 16 << 20
 _CHUNK_BYTES = 1 << 16
 
 
@@ -41,12 +42,15 @@ class DownloadOptions:
     ``timeout`` is in seconds and covers the whole request. ``file`` and ``data`` may be added to
     ``schemes``; they are off so that a subscription file can't read an executor's own files.
     ``addresses_per_batch`` is about what a stop can lose; by default it grows with the cluster.
+    A body may have any size unless ``max_bytes`` is given. No more than ``tasks_per_host`` tasks,
+    with their ``connections_per_task``, ask the same host at once.
     """
 
     timeout: float = 30.0
-    max_bytes: int = 256 << 20
+    max_bytes: int | None = None
     schemes: tuple[str, ...] = ("http", "https")
     connections_per_task: int = 8
+    tasks_per_host: int = 32
     addresses_per_batch: int | None = None
     user_agent: str = f"rollcall/{__version__}"
 
@@ -63,20 +67,22 @@ def download_snapshot(
     spark = addresses.sparkSession
     schema = f"{key} {addresses.schema[key].dataType.simpleString()}, body binary, error string"
     store = BatchStore(spark, folder, {"downloads": Table(schema)})
-    pending = materialize(
-        addresses.join(store.read("downloads"), key, "left_anti").select(
-            F.col(key).alias("key"), "url"
-        )
-    )
+    missing = addresses.join(store.read("downloads"), key, "left_anti")
     tasks = spark.sparkContext.defaultParallelism
     batch_size = options.addresses_per_batch or tasks * _ADDRESSES_PER_TASK
-    n_batches = math.ceil(pending.count() / batch_size)
+    n_batches = math.ceil(missing.count() / batch_size)
+    batch_no = F.pmod(F.xxhash64(key), F.lit(max(n_batches, 1))).alias("batch_no")
+    pending = materialize(
+        missing.select(F.col(key).alias("key"), "url", batch_no), partition_by="batch_no"
+    )
+    host = F.lower(F.regexp_extract("url", r"\A\w+://([^/?#]*)", 1))
+    anywhere = F.hash("key")
+    lane = F.when(host == "", anywhere).otherwise(F.pmod(anywhere, options.tasks_per_host))
     for number in range(n_batches):
-        batch = pending.where(F.pmod(F.xxhash64("key"), n_batches) == number)
-        downloads = batch.repartition(tasks, "key").mapInArrow(
-            partial(_download_all, key=key, options=options), schema
-        )
-        store.add(len(store.batch_ids()), downloads=downloads)
+        batch = pending.where(F.col("batch_no") == number).repartition(tasks, host, lane)
+        downloads = batch.mapInArrow(partial(download_rows, key=key, options=options), schema)
+        store.add(store.count_batches(), downloads=downloads)
+    release(pending)
     return store.read("downloads")
 
 
@@ -133,7 +139,7 @@ class Downloader:
         with self._opener.open(url, timeout=timeout) as response:
             while chunk := response.read1(_CHUNK_BYTES):
                 body += chunk
-                if len(body) > max_bytes:
+                if max_bytes is not None and len(body) > max_bytes:
                     raise OSError(f"the body is larger than {max_bytes} bytes")
                 if time.monotonic() > deadline:
                     raise TimeoutError(f"no complete answer within {timeout} s")
@@ -142,18 +148,25 @@ class Downloader:
         return bytes(body)
 
 
-def _download_all(
+def download_rows(
     batches: Iterator[pa.RecordBatch], key: str, options: DownloadOptions
 ) -> Iterator[pa.RecordBatch]:
+    """One task's work on rows of ``key, url``. Bodies are passed on as soon as a few MB wait."""
     downloader = Downloader(options)
     with ThreadPoolExecutor(options.connections_per_task) as pool:
         for batch in batches:
-            for start in range(0, batch.num_rows, _BODIES_IN_MEMORY):
-                rows = batch.slice(start, _BODIES_IN_MEMORY)
-                bodies, errors = zip(*pool.map(downloader.get, rows["url"].to_pylist()))
-                results = {
-                    key: rows["key"],
-                    "body": pa.array(bodies, pa.binary()),
-                    "error": pa.array(errors, pa.string()),
-                }
-                yield from pa.table(results).to_batches()
+            unasked, running, arrived, n_bytes = enumerate(batch["url"]), {}, {}, 0
+            while True:
+                for row, url in islice(unasked, options.connections_per_task - len(running)):
+                    running[pool.submit(downloader.get, url.as_py())] = row
+                if arrived and (not running or n_bytes >= _BYTES_IN_MEMORY):
+                    bodies, errors = zip(*arrived.values())
+                    columns = pa.array(bodies, pa.binary()), pa.array(errors, pa.string())
+                    keys = batch["key"].take(list(arrived))
+                    yield from pa.table([keys, *columns], [key, "body", "error"]).to_batches()
+                    arrived, n_bytes = {}, 0
+                if not running:
+                    break
+                for request in wait(running, return_when=FIRST_COMPLETED).done:
+                    body, _ = arrived[running.pop(request)] = request.result()
+                    n_bytes += len(body or b"")

@@ -4,9 +4,10 @@ A file that is missing or can't be read becomes a row with null content, so that
 without stopping the run.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +18,24 @@ from rollcall.storage import filesystem
 def read_manifests(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read subscription files, named by paths, folders or globs.
 
-    Returns ``manifest_id, path, content``. A file's path serves as its id.
+    Returns ``manifest_id, path, content``. A file's path serves as its id. A path that exists is
+    never taken for a glob, and one that leads to no file gets a row without content. In folders and
+    globs, names that begin with ``_`` or ``.`` are passed over.
     """
-    wanted = {paths} if isinstance(paths, str) else set(paths)
-    present = {path for path in wanted if filesystem.matches_anything(spark, path)}
-    files = _read_texts(spark, present).union(_without_content(spark, wanted - present))
+    patterns, unlisted = set(), {}
+    for path in {paths} if isinstance(paths, str) else set(paths):
+        if filesystem.is_file(spark, path):
+            if path.rpartition("/")[2].startswith(("_", ".")):
+                unlisted[path] = _read_hidden_file(spark, path)
+            else:
+                patterns.add(filesystem.literally(path))
+        else:
+            pattern = filesystem.literally(path) if filesystem.is_folder(spark, path) else path
+            if _lists_files(spark, pattern):
+                patterns.add(pattern)
+            else:
+                unlisted[path] = None
+    files = _read_texts(spark, patterns).union(_known_texts(spark, unlisted))
     return files.select(F.col("path").alias("manifest_id"), "path", "content")
 
 
@@ -33,7 +47,8 @@ def read_dictionary_folder(spark: SparkSession, folder: str) -> DataFrame:
     names = FILE_TYPES if filesystem.is_folder(spark, folder) else ()
     wanted = {f"{folder}/{name}" for name in names}
     present = {path for path in wanted if filesystem.is_file(spark, path)}
-    files = _read_texts(spark, present).union(_without_content(spark, wanted - present))
+    absent = _known_texts(spark, dict.fromkeys(wanted - present))
+    files = _read_texts(spark, set(map(filesystem.literally, present))).union(absent)
     file_name = F.substring_index("path", "/", -1).alias("file_name")
     return files.select(F.lit(folder).alias("folder"), file_name, "content")
 
@@ -45,13 +60,13 @@ def _read_texts(spark: SparkSession, paths: set[str]) -> DataFrame:
     unreadable ones have a length.
     """
     if not paths:
-        return _without_content(spark, paths)
+        return _known_texts(spark, {})
     files = spark.read.format("binaryFile").option("ignoreCorruptFiles", "true").load(sorted(paths))
     path = F.col("_metadata.file_path").alias("path")
     content = F.try_validate_utf8(F.col("content").cast("string")).alias("content")
     facts = (
         files.select(path, content)
-        .union(_without_content(spark, files.inputFiles()))
+        .union(_known_texts(spark, dict.fromkeys(files.inputFiles())))
         .unionByName(files.select(path, "length"), allowMissingColumns=True)
     )
     # A listing says file:///a where a scan says file:/a.
@@ -60,6 +75,20 @@ def _read_texts(spark: SparkSession, paths: set[str]) -> DataFrame:
     return facts.groupBy(same_path).agg(text.alias("content"))
 
 
-def _without_content(spark: SparkSession, paths: Collection[str]) -> DataFrame:
-    columns = [pa.array(sorted(paths), pa.string()), pa.nulls(len(paths), pa.string())]
+def _lists_files(spark: SparkSession, pattern: str) -> bool:
+    if not filesystem.matches_anything(spark, pattern):
+        return False
+    return bool(spark.read.format("binaryFile").load(pattern).inputFiles())
+
+
+def _read_hidden_file(spark: SparkSession, path: str) -> str | None:
+    """Spark's readers skip such a file even when it is asked for by name."""
+    try:
+        return filesystem.read_bytes(spark, path).decode()
+    except (Py4JJavaError, UnicodeDecodeError):
+        return None
+
+
+def _known_texts(spark: SparkSession, texts: dict[str, str | None]) -> DataFrame:
+    columns = [pa.array(list(texts), pa.string()), pa.array(list(texts.values()), pa.string())]
     return spark.createDataFrame(pa.table(columns, names=["path", "content"]))

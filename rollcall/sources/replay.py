@@ -1,15 +1,22 @@
-"""Replaying an archive in order, to backfill a job that takes its input batch by batch."""
+"""Replaying a growing table in batches, to backfill a job and later to bring it up to date."""
 
-import uuid
+from collections.abc import Iterator
 from itertools import pairwise
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.arithmetic import or_zero
+from rollcall.sources.tables import SCHEMAS, read_table
+from rollcall.storage import filesystem
+from rollcall.storage.batches import BatchStore, Table
 
 DEFAULT_BATCHES = 3
 
+_FILE = ["path", "length", "modificationTime"]
+_DELIVERIES = Table("path string, length long, modificationTime timestamp, delivery int")
+
 
 def in_batches(
     rows: DataFrame, position: Column, count: int = DEFAULT_BATCHES
@@ -26,7 +33,38 @@ def in_batches(
     }
 
 
-def deliver(rows: DataFrame, inbox: str) -> DataFrame:
-    """Add rows to an inbox folder as new files, and return the stream of all its files."""
-    rows.write.parquet(f"{inbox}/{uuid.uuid4().hex}")
-    return rows.sparkSession.readStream.schema(rows.schema).parquet(f"{inbox}/*")
+def new_batches(
+    spark: SparkSession, data_dir: str, name: str, job_dir: str, count: int = DEFAULT_BATCHES
+) -> Iterator[tuple[DataFrame, str]]:
+    """The rows and id of every batch of a table that the job in ``job_dir`` may still lack.
+
+    The files that no earlier run has seen are first recorded as a *delivery*, then cut into
+    ``count`` batches by download time. The previous delivery is offered again under its old ids, in
+    case its run was stopped. A file that was rewritten counts as new, so the job must not mind
+    meeting a row twice.
+    """
+    ledger = BatchStore(spark, f"{job_dir}/_inputs", {"files": _DELIVERIES})
+    table = read_table(spark, data_dir, name)
+    present = _listing(table)
+    delivery, seen = ledger.count_batches(), ledger.read("files")
+
+    def batches_of(files: DataFrame, number: int) -> Iterator[tuple[DataFrame, str]]:
+        # Spark itself holds the paths of a scan in one process.
+        if paths := [filesystem.literally(file.path) for file in files.collect()]:
+            rows = spark.read.schema(SCHEMAS[name]).parquet(*paths)
+            for label, batch in in_batches(rows, F.unix_micros("fetched_at"), count).items():
+                yield batch, f"delivery_{number}_part_{label}"
+
+    if delivery:
+        previous = seen.where(F.col("delivery") == delivery - 1)
+        yield from batches_of(present.join(previous, _FILE, "left_semi"), delivery - 1)
+    with ledger.batch(delivery) as write:
+        unseen = present.join(seen, _FILE, "left_anti")
+        unseen = write("files", unseen.withColumn("delivery", F.lit(delivery)))
+    yield from batches_of(unseen, delivery)
+
+
+def _listing(table: DataFrame) -> DataFrame:
+    """The files behind a table, none of which is opened."""
+    paths = [filesystem.literally(unquote(uri)) for uri in table.inputFiles()]
+    return table.sparkSession.read.format("binaryFile").load(paths).select(*_FILE)

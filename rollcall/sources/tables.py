@@ -1,6 +1,14 @@
 """The input tables, each kept as ``<data_dir>/<name>.parquet``: one file or a folder of files."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from rollcall.storage import filesystem
+from rollcall.storage.published import published_table
+
+_BYTES_WORTH_A_TASK = 32 << 20
 
 SCHEMAS = {
     "manifests": "manifest_id long, path string, content string",
@@ -20,14 +28,23 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a table that has too few splits. Others stay as they are."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Read an input table with its declared schema, or else the one that a job published there."""
+    location = f"{data_dir}/{name}.parquet"
+    if not filesystem.matches_anything(spark, location):
+        published = published_table(spark, data_dir, name)
+        if published is not None:
+            return published.select(StructType.fromDDL(SCHEMAS[name]).names)
+    return spark.read.schema(SCHEMAS[name]).parquet(location)
+
+
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of rows whose table, or ``scan``, is only a few small files."""
+    spark, files = rows.sparkSession, (rows if scan is None else scan).inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    size = sum(filesystem.size(spark, unquote(file)) for file in files)
+    return rows.repartition(cores) if size < cores * _BYTES_WORTH_A_TASK else rows
 
 
 def stream_table(

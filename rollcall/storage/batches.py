@@ -1,22 +1,32 @@
 """Parquet tables that grow batch by batch, each batch becoming visible whole or not at all.
 
-A batch writes its tables to a new folder and then creates one empty marker file. Readers see only
-folders that have a marker, so a stop at any point leaves the last finished state, and a batch that
-comes again is recognized by its id. Nothing is overwritten or deleted. A store has one writer.
+A batch writes its tables to a new folder, then a small file that lists the folders now in use, and
+last an empty, numbered marker that names this list. Readers follow the highest marker, so a stop at
+any point leaves the last finished state, and a batch that comes again is recognized by its id.
+Small folders are combined as they pile up, so a read opens few files however old the store is.
+Nothing is overwritten. A store has one writer.
 """
 
+import json
+import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollcall.operators.joins import fits_broadcast
 from rollcall.storage import filesystem
 
 TableWriter = Callable[[str, DataFrame], DataFrame]
 
+_KEY_RANGES = 32
+_MERGED = -1
+
 
 @dataclass(frozen=True)
 class Table:
@@ -24,59 +34,88 @@ class Table:
 
     ``merge`` is applied when the table is read, so an upsert costs as much as its batch, however
     large the table is. Merging the older batches first must not change the result. A table without
-    ``merge`` only ever gains rows.
+    ``merge`` only ever gains rows. ``key`` names a column without nulls in which all rows that
+    combine agree; the table is laid out by its ranges.
     """
 
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    key: str | None = None
+
+
+class _Folder(NamedTuple):
+    """``tier`` counts how often its rows have been combined with others, or is ``_MERGED``."""
 
+    name: str
+    tier: int
 
-class _Commit(NamedTuple):
-    """The parts of a marker's name."""
 
-    sequence: str
-    kind: str
-    folder: str
-    batch_id: str
+@dataclass(frozen=True)
+class _State:
+    """What a marker stands for. Batch ids that count up are kept as ``[stem, first, last]``."""
+
+    n_commits: int = 0
+    batches: list[list] = field(default_factory=list)
+    folders: dict[str, list[_Folder]] = field(default_factory=dict)
+    schemas: dict[str, str] = field(default_factory=dict)
 
 
 class BatchStore:
-    """A folder of tables that change together.
+    """A folder of tables that change together. Without ``tables`` it reads whatever was stored.
 
-    Every ``compact_after`` batches it checks whether the keyed tables are worth compacting.
+    Every ``compact_after`` folders of one tier are combined into one of the next.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, tables: dict[str, Table], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        tables: dict[str, Table] | None = None,
+        compact_after: int = 16,
     ):
         self.spark = spark
         self.root = root
-        self._tables = tables
-        self._keyed = {name for name, table in tables.items() if table.merge}
         self._compact_after = compact_after
-        self._marker_folder = f"{root}/_commits"
-        self._known_commits: list[_Commit] = []
+        self._known = _State()
+        self._written: set[str] = set()
+        self._tables = tables or {name: Table(ddl) for name, ddl in self._state().schemas.items()}
 
     def batch_ids(self) -> list[str]:
         """The ids of all finished batches, oldest first."""
-        return [commit.batch_id for commit in self._commits() if commit.kind != "compact"]
+        return [
+            stem if number < 0 else f"{stem}{number}"
+            for stem, first, last in self._state().batches
+            for number in range(first, last + 1)
+        ]
+
+    def count_batches(self) -> int:
+        """The number of finished batches."""
+        return sum(last + 1 - first for _, first, last in self._state().batches)
 
     def has_batch(self, batch_id: int | str) -> bool:
         """Whether a batch with this id has finished."""
-        return str(batch_id) in self.batch_ids()
+        stem, number = _split_id(batch_id)
+        return any(run[0] == stem and run[1] <= number <= run[2] for run in self._state().batches)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        return self._merged(name, self._commits())
+        return self._merged(name, self._state())
 
     def read_all(self) -> dict[str, DataFrame]:
         """All tables as of the same batch, even while another is being written."""
-        commits = self._commits()
-        return {name: self._merged(name, commits) for name in self._tables}
+        state = self._state()
+        return {name: self._merged(name, state) for name in self._tables}
 
-    def read_unmerged(self, name: str) -> DataFrame:
-        """A table's rows as written, for callers that pick some keys before they merge."""
-        return self._read_folders(name, self._live_folders(name, self._commits()))
+    def read_unmerged(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A table's rows as written, for callers that pick some keys before they merge.
+
+        Given the rows ``near``, only the stretches of an integer key around theirs are read.
+        """
+        folders = self._state().folders.get(name, [])
+        rows = self._read_folders(name, folders)
+        if near is None or not folders:
+            return rows
+        return rows.where(_around(near, self._tables[name].key))
 
     @contextmanager
     def batch(self, batch_id: int | str, replace: bool = False) -> Iterator[TableWriter]:
@@ -85,15 +124,27 @@ class BatchStore:
         Yields ``write(name, rows)``, which returns the written rows so that the next table can be
         derived from them. The batch becomes visible when the block ends without an error.
         """
-        if not str(batch_id).replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"a batch id consists of letters, digits, - and _, not {batch_id!r}")
         if self.has_batch(batch_id):
             raise ValueError(f"batch {batch_id} has already been stored")
-        kind = "replace" if replace else "add"
-        with self._commit(kind, str(batch_id), set(self._tables)) as write:
-            yield write
-        if any(map(self._is_due_for_compaction, self._keyed)):
-            self.compact()
+        folder, missing = _Folder(uuid.uuid4().hex, 0), set(self._tables)
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            missing.remove(name)
+            self._write(name, folder, rows)
+            return self._read_folders(name, [folder])
+
+        yield write
+        if missing:
+            raise ValueError(f"batch {batch_id} did not write {sorted(missing)}")
+        state = self._state()
+        kept = {} if replace else state.folders
+        self._commit(
+            batches=_with_id(state.batches, batch_id),
+            folders={name: [*kept.get(name, []), folder] for name in self._tables},
+            schemas={name: table.schema for name, table in self._tables.items()},
+        )
+        for name in self._tables:
+            self._tidy(name)
 
     def add(self, batch_id: int | str, replace: bool = False, **rows: DataFrame) -> None:
         """Store ready-made tables as one batch, unless that batch has finished before."""
@@ -102,76 +153,124 @@ class BatchStore:
                 for name, table in rows.items():
                     write(name, table)
 
+    def compact(self) -> None:
+        """Store the keyed tables in merged form, so that reading them needs no shuffle."""
+        for name, folders in self._state().folders.items():
+            if self._tables[name].merge:
+                self._combine(name, len(folders), self.read(name), _MERGED)
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced, compacted and unfinished batches.
 
         They may be deleted while no batch is being written and no older read is under way.
         """
-        commits = self._commits()
+        in_use = self._state().folders
         return [
             f"{self.root}/{name}/{folder}"
             for name in self._tables
-            if filesystem.is_folder(self.spark, f"{self.root}/{name}")
-            for folder in sorted(
-                set(filesystem.list_names(self.spark, f"{self.root}/{name}"))
-                - set(self._live_folders(name, commits))
-            )
+            for folder in filesystem.list_names(self.spark, f"{self.root}/{name}")
+            if folder not in dict(in_use.get(name, []))
         ]
 
-    def compact(self) -> None:
-        """Store the keyed tables in merged form, so that reading them doesn't get ever slower."""
-        with self._commit("compact", "all", self._keyed) as write:
-            for name in self._keyed:
-                write(name, self.read(name))
-
-    def _is_due_for_compaction(self, name: str) -> bool:
-        """Waiting until a table has grown by a quarter keeps all rewriting in proportion to it."""
-        folders = self._live_folders(name, self._commits())
-        if len(folders) == 1 or (len(folders) - 1) % self._compact_after:
-            return False
-        base, *added = (filesystem.size(self.spark, f"{self.root}/{name}/{f}") for f in folders)
-        return 4 * sum(added) >= base
-
-    @contextmanager
-    def _commit(self, kind: str, batch_id: str, names: set[str]) -> Iterator[TableWriter]:
-        folder = uuid.uuid4().hex
-        missing = set(names)
-
-        def write(name: str, rows: DataFrame) -> DataFrame:
-            missing.remove(name)
-            rows.write.parquet(f"{self.root}/{name}/{folder}")
-            return self._read_folders(name, [folder])
-
-        yield write
-        if missing:
-            raise ValueError(f"batch {batch_id} did not write {sorted(missing)}")
-        commit = _Commit(f"{len(self._commits()):010d}", kind, folder, batch_id)
-        filesystem.create_marker(self.spark, f"{self._marker_folder}/{'.'.join(commit)}")
-        self._known_commits = [*self._known_commits, commit]
-
-    def _commits(self) -> list[_Commit]:
-        if filesystem.count_files(self.spark, self._marker_folder) != len(self._known_commits):
-            names = filesystem.list_names(self.spark, self._marker_folder)
-            self._known_commits = [_Commit(*name.split(".")) for name in names if name[0].isdigit()]
-        return self._known_commits
-
-    def _live_folders(self, name: str, commits: list[_Commit]) -> list[str]:
-        folders = []
-        for commit in commits:
-            if commit.kind == "add":
-                folders.append(commit.folder)
-            elif commit.kind == "replace" or self._tables[name].merge:
-                folders = [commit.folder]
-        return folders
-
-    def _merged(self, name: str, commits: list[_Commit]) -> DataFrame:
-        rows = self._read_folders(name, self._live_folders(name, commits))
-        merge = self._tables[name].merge
-        return merge(rows) if merge else rows
-
-    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+    def delete_own_unused_folders(self) -> None:
+        """Delete those ``unused_folders`` that this very object wrote."""
+        for folder in self._written.intersection(self.unused_folders()):
+            filesystem.delete(self.spark, folder)
+
+    def _tidy(self, name: str) -> None:
+        """Merging only once a table has grown by a quarter keeps rewriting in proportion to it."""
+        while True:
+            base, *added = self._state().folders[name]
+            last = added[-self._compact_after :]
+            if len(last) < max(self._compact_after, 2) or last[0].tier != last[-1].tier:
+                return
+            if self._tables[name].merge and 4 * self._size(name, added) >= self._size(name, [base]):
+                self._combine(name, 1 + len(added), self.read(name), _MERGED)
+            else:
+                self._combine(name, len(last), self._read_folders(name, last), last[0].tier + 1)
+
+    def _combine(self, name: str, n_folders: int, rows: DataFrame, tier: int) -> None:
+        """Put rows in the place of a table's last folders."""
+        folder, key = _Folder(uuid.uuid4().hex, tier), self._tables[name].key
+        self._write(name, folder, rows.orderBy(key) if key else rows)
+        folders = self._state().folders
+        self._commit(folders=folders | {name: [*folders[name][:-n_folders], folder]})
+
+    def _write(self, name: str, folder: _Folder, rows: DataFrame) -> None:
+        rows.write.parquet(self._path(name, folder))
+        self._written.add(self._path(name, folder))
+
+    def _commit(self, **changes) -> None:
+        number, name = self._known.n_commits, uuid.uuid4().hex
+        state = replace(self._known, n_commits=number + 1, **changes)
+        listing = json.dumps(asdict(state)).encode()
+        filesystem.write_bytes(self.spark, f"{self.root}/_states/{name}", listing)
+        filesystem.create_marker(self.spark, f"{self.root}/_commits/{number}/{name}")
+        self._known = state
+
+    def _state(self) -> _State:
+        """Markers are numbered without gaps, so doubling and bisection find the last."""
+
+        def marker(number: int) -> list[str]:
+            return filesystem.list_names(self.spark, f"{self.root}/_commits/{number}")
+
+        known, ahead = self._known.n_commits, 0
+        while marker(known + ahead):
+            ahead = 2 * ahead + 1
+        if ahead:
+            end = bisect_left(range(known + ahead), True, known, key=lambda n: not marker(n))
+            [name] = marker(end - 1)
+            saved = json.loads(filesystem.read_bytes(self.spark, f"{self.root}/_states/{name}"))
+            folders = {table: list(map(_Folder._make, f)) for table, f in saved["folders"].items()}
+            self._known = _State(**saved | {"folders": folders})
+        return self._known
+
+    def _merged(self, name: str, state: _State) -> DataFrame:
+        table, folders = self._tables[name], state.folders.get(name, [])
+        if not folders or folders[0].tier != _MERGED:
+            rows = self._read_folders(name, folders)
+            return table.merge(rows) if table.merge else rows
+        base, added = self._read_folders(name, folders[:1]), self._read_folders(name, folders[1:])
+        if len(folders) == 1:
+            return base
+        if not table.key or not fits_broadcast(added.select(table.key)):
+            return table.merge(base.union(added))
+        keys = F.broadcast(added.select(table.key))
+        changed = table.merge(base.join(keys, table.key, "left_semi").unionByName(added))
+        return changed.unionByName(base.join(keys, table.key, "left_anti"))
+
+    def _read_folders(self, name: str, folders: list[_Folder]) -> DataFrame:
         schema = self._tables[name].schema
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
-        paths = (f"{self.root}/{name}/{folder}" for folder in folders)
+        paths = (filesystem.literally(self._path(name, folder)) for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def _size(self, name: str, folders: list[_Folder]) -> int:
+        return sum(filesystem.size(self.spark, self._path(name, folder)) for folder in folders)
+
+    def _path(self, name: str, folder: _Folder) -> str:
+        return f"{self.root}/{name}/{folder.name}"
+
+
+def _split_id(batch_id: int | str) -> tuple[str, int]:
+    """An id's stem and the number that it ends in, or -1."""
+    stem, number = re.fullmatch(r"(.*?)(0|[1-9][0-9]*)?", str(batch_id), re.DOTALL).groups()
+    return stem, int(number or -1)
+
+
+def _with_id(batches: list[list], batch_id: int | str) -> list[list]:
+    stem, number = _split_id(batch_id)
+    if batches and number > 0 and batches[-1][::2] == [stem, number - 1]:
+        return [*batches[:-1], [stem, batches[-1][1], number]]
+    return [*batches, [stem, number, number]]
+
+
+def _around(rows: DataFrame, key: str) -> Column:
+    """A few ranges that cover the keys of some rows, in a form that Parquet's statistics answer."""
+    [(low, high)] = rows.agg(F.min(key), F.max(key)).collect()
+    if low is None:
+        return F.lit(False)
+    part = F.expr(f"{key} div {(high - low) // _KEY_RANGES + 1}")
+    ranges = rows.groupBy(part).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"{key} BETWEEN {first} AND {last}" for _, first, last in ranges))

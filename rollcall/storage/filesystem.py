@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from contextlib import closing
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -13,6 +16,11 @@ def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def literally(location: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path for one."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists, or a glob pattern matches one that does."""
     filesystem, path = _resolve(spark, pattern)
@@ -31,16 +39,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files in a folder; much faster than fetching their names."""
-    filesystem, path = _resolve(spark, folder)
-    return len(filesystem.listStatus(path)) if filesystem.exists(path) else 0
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder."""
+    """The sorted names in a folder; none if it doesn't exist."""
     filesystem, path = _resolve(spark, folder)
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    statuses = filesystem.listStatus(path) if filesystem.exists(path) else []
+    return sorted(status.getPath().getName() for status in statuses)
 
 
 def size(spark: SparkSession, folder: str) -> int:
@@ -49,6 +52,20 @@ def size(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(content)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. Unlike a rename, this is atomic on object stores too."""
     filesystem, path = _resolve(spark, location)

@@ -44,7 +44,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, compression: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute rows once into a table in the shared folder, kept until ``release`` or the end.
 
     Unlike a checkpoint, a table is compact, can be read column by column, and tells the optimizer
@@ -54,7 +56,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, compression=compression)
+    writer.parquet(path, partitionBy=partition_by, compression=compression)
     filesystem.delete_on_exit(spark, path)
     table = spark.read.schema(rows.schema).parquet(path)
     _step_folders[table] = path
@@ -102,11 +104,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def write_table(rows: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
-    """Write rows as the new Parquet table ``<out_dir>/<name>`` and return that table."""
-    spark = rows.sparkSession
-    path = f"{out_dir or new_folder(spark, 'tables')}/{name}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

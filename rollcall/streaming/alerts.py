@@ -18,7 +18,7 @@ def download_attempts(responses: DataFrame) -> DataFrame:
 
 def _open_streaks(streaks: DataFrame) -> DataFrame:
     latest = streaks.groupBy("url").agg(
-        F.max("batch_id").alias("batch_id"), F.max_by("failures", "batch_id").alias("failures")
+        F.max("batch_no").alias("batch_no"), F.max_by("failures", "batch_no").alias("failures")
     )
     return latest.where("failures > 0")
 
@@ -35,12 +35,12 @@ class FeedAlerts(StreamingJob):
         "alerts": Table(
             "fetch_id long, url string, fetched_at timestamp, alert string, failures long"
         ),
-        "streaks": Table("url string, batch_id long, failures long", _open_streaks),
+        "streaks": Table("url string, batch_no long, failures long", _open_streaks),
     }
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: str) -> None:
         # A stored streak acts as one row without a fetch_id, which sorts before the batch's own.
-        carried = self.store.read("streaks").drop("batch_id")
+        carried = self.store.read("streaks").drop("batch_no")
         history = rows.unionByName(carried, allowMissingColumns=True)
         attempts = with_streaks(history, "url", ["fetch_id"]).where(F.isnotnull("fetch_id"))
 
@@ -59,7 +59,7 @@ class FeedAlerts(StreamingJob):
             attempts.where(failed | (before > 0))
             .groupBy("url")
             .agg(
-                F.lit(batch_id).cast("long").alias("batch_id"),
+                F.lit(self.store.count_batches()).cast("long").alias("batch_no"),
                 F.max_by(F.when(failed, before + 1).otherwise(0), "fetch_id").alias("failures"),
             )
         )

@@ -22,7 +22,7 @@ def _highest(rows: DataFrame) -> DataFrame:
 class RunningCounts(MatchingJob):
     """The mentions and latest download of each entity, over a stream of posts.
 
-    Spark's state holds one counter per term; only those that change are upserted.
+    Spark's state holds one counter per term of the dictionary; only those that change are upserted.
     """
 
     output_mode = "update"
@@ -34,12 +34,12 @@ class RunningCounts(MatchingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            self.matcher.possible_terms(kept_posts(stream), "fetched_at")
+            self.matcher.held_terms(kept_posts(stream), "fetched_at")
             .groupBy("term")
             .agg(F.count("*").alias("n"), F.max("fetched_at").alias("last_fetched_at"))
         )
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: str) -> None:
         # An empty dictionary would let Spark skip the join, and with it the update of the state.
         self.store.add(batch_id, counts=self.matcher.counts_by_name(checkpoint(rows)))
 
@@ -51,8 +51,10 @@ class RunningCounts(MatchingJob):
 class LiveTopEntities(MatchingJob):
     """The ``k`` most mentioned entities of a stream of downloads, republished after each batch."""
 
-    output_mode = "complete"
-    tables = {"top": Table("rank long, entity_type string, entity string, n long")}
+    tables = {
+        "counts": Table("entity_type string, entity string, n long"),
+        "top": Table("rank long, entity_type string, entity string, n long"),
+    }
 
     def __init__(self, matcher: Matcher, folder: str, k: int = counts.DEFAULT_TOP_K):
         check_top_k(k)
@@ -60,12 +62,12 @@ class LiveTopEntities(MatchingJob):
         self._k = k
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        posts = kept_posts(flatten_posts(parse_feeds(stream)))
-        return self.matcher.possible_terms(posts).groupBy("term").agg(F.count("*").alias("n"))
+        return kept_posts(flatten_posts(parse_feeds(stream)))
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        top = counts.top_entities(self.matcher.counts_by_name(checkpoint(rows)), self._k)
-        self.store.add(batch_id, replace=True, top=top)
+    def write(self, rows: DataFrame, batch_id: str) -> None:
+        so_far = counts.add_up(self.store.read("counts").union(self.matcher.count(rows)))
+        with self.store.batch(batch_id, replace=True) as write:
+            write("top", counts.top_entities(write("counts", so_far), self._k))
 
     def read(self) -> DataFrame:
         """The list as last published."""
@@ -81,7 +83,7 @@ class CountsAcrossReleases(MatchingJob):
 
     tables = {"counts": Table("entity_type string, entity string, n long", counts.add_up)}
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: str) -> None:
         self.store.add(batch_id, counts=self.matcher.count(kept_posts(rows)))
 
     def read(self) -> DataFrame:

@@ -27,7 +27,7 @@ class FeedIngest(StreamingJob):
         rejected_body = F.when(F.col("status") != feeds.OK, F.col("body"))
         return feeds.parse_feeds(stream).withColumn("body", rejected_body)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: str) -> None:
         with cached(rows) as parsed:
             posts = kept_posts(feeds.flatten_posts(parsed, "fetch_id", "url", "fetched_at"))
             self.store.add(batch_id, posts=posts, quarantine=feeds.quarantine(parsed))

@@ -23,21 +23,27 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.store = BatchStore(spark, folder, self.tables)
 
-    def start(self, stream: DataFrame, interval: str | None = "1 minute") -> StreamingQuery:
-        """Look for new input at every ``interval``; without one, stop when the input runs out."""
+    def start(
+        self, stream: DataFrame, interval: str | None = "1 minute", source: str = ""
+    ) -> StreamingQuery:
+        """Look for new input at every ``interval``; without one, stop when the input runs out.
+
+        Different streams may feed the same tables in turn if each has its own ``source`` name.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        prefix = source and f"{source}_"
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/_progress")
+            .option("checkpointLocation", f"{self.store.root}/_{prefix}progress")
             .trigger(**trigger)
-            .foreachBatch(self._write_once)
+            .foreachBatch(lambda rows, number: self._write_once(rows, f"{prefix}{number}"))
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> Self:
+    def catch_up(self, stream: DataFrame, source: str = "") -> Self:
         """Process everything that has arrived since the last run, then stop."""
-        self.start(stream, interval=None).awaitTermination()
+        self.start(stream, None, source).awaitTermination()
         return self
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -45,14 +51,14 @@ class StreamingJob(ABC):
         return stream
 
     @abstractmethod
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: str) -> None:
         """Store the output of one micro-batch."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as of the last finished micro-batch."""
 
-    def _write_once(self, rows: DataFrame, batch_id: int) -> None:
+    def _write_once(self, rows: DataFrame, batch_id: str) -> None:
         if self.store.has_batch(batch_id):
             # Spark's own state advances only if the repeated micro-batch is computed.
             rows.write.format("noop").mode("append").save()

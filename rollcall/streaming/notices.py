@@ -1,35 +1,26 @@
 """One notice per post and name."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollcall.operators.posts import kept_posts
 from rollcall.storage.batches import Table
+from rollcall.storage.workspace import cached
 from rollcall.streaming.job import MatchingJob
 
 
 class FirstMentions(MatchingJob):
     """Appends a notice when a post first arrives holding a term, however often it comes again.
 
-    ``dropDuplicates`` would send every copy of a post to the same task. An aggregation folds them
-    before the shuffle: a pair is new if the first and the last batch that had it are the same.
-    The state has one entry per notice, so use the RocksDB state store for large streams.
+    The table of notices is itself the state: a batch adds the pairs that no committed batch has.
+    It is laid out by ``post_id``, so a batch reads only the notices of posts near its own.
     """
 
-    output_mode = "update"
-    tables = {"notices": Table("post_id long, term string")}
+    tables = {"notices": Table("post_id long, term string", key="post_id")}
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # In a stream this is the saved time of the micro-batch, the same when it is repeated.
-        batch_time = F.current_timestamp().alias("batch_time")
-        return (
-            self.matcher.held_terms(kept_posts(stream), "post_id", batch_time)
-            .groupBy("post_id", "term")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.store.add(batch_id, notices=rows.where("is_new").drop("is_new"))
+    def write(self, rows: DataFrame, batch_id: str) -> None:
+        with cached(self.matcher.held_terms(kept_posts(rows), "post_id").distinct()) as pairs:
+            sent = self.store.read_unmerged("notices", near=pairs)
+            self.store.add(batch_id, notices=pairs.join(sent, ["post_id", "term"], "left_anti"))
 
     def read(self) -> DataFrame:
         """All notices so far."""

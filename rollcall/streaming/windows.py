@@ -50,7 +50,7 @@ class WindowedTypeCounts(MatchingJob):
         "set_aside": Table(SCHEMAS["posts"]),
     }
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: str) -> None:
         delay = F.unix_micros("fetched_at") - F.unix_micros("created_at")
         in_time = F.coalesce(delay <= MAX_DELAY_HOURS * MICROS_PER_HOUR, F.lit(False))
         slide, length = f"{SLIDE_HOURS} hours", f"{WINDOW_HOURS} hours"
@@ -82,7 +82,7 @@ class EntitySessions(MatchingJob):
         )
     }
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: str) -> None:
         dated = kept_posts(rows).where(F.isnotnull("created_at"))
         slots = (
             self.matcher.held_terms(dated, "created_at")

@@ -175,6 +175,13 @@ def _responses(chance: random.Random) -> list[dict]:
         return json.dumps({"data": {"children": children}}, ensure_ascii=chance.random() < 0.5)
 
     pool = [child() for _ in range(40)]
+    further = {
+        "id": ["a", "b", "A", "", None, 7, "c"],
+        "author": ["ann", "", None, ["ann"]],
+        "created_utc": [1.7e9, 1700000000.9, 0, -0.5, 4102444800, 4102444800.5, "5", True, 1e40],
+    }
+    for number, one in enumerate(pool):
+        one["data"] |= {name: values[number % len(values)] for name, values in further.items()}
     bodies = [body() for _ in range(110)] + [body(unsound) for unsound in UNSOUND_CHILDREN * 2]
     bodies += BROKEN_BODIES + [None] * 100
     chance.shuffle(bodies)

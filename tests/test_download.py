@@ -5,6 +5,7 @@ import http.client
 import io
 import os
 
+import pyarrow as pa
 import pytest
 
 from rollcall.sources import download
@@ -64,6 +65,16 @@ def test_a_resumed_run_downloads_only_what_is_missing(spark, tmp_path, monkeypat
     assert fetch(spark, tmp_path / "out", **settings) == results
 
 
+def test_large_bodies_are_passed_on_a_few_at_a_time(tmp_path):
+    (tmp_path / "large").write_bytes(bytes(9 << 20))
+    addresses = pa.record_batch({"key": range(12), "url": [(tmp_path / "large").as_uri()] * 12})
+    options = DownloadOptions(schemes=LOCAL, connections_per_task=2)
+    keys = [part["id"].to_pylist() for part in download.download_rows([addresses], "id", options)]
+
+    assert options.max_bytes is None
+    assert max(map(len, keys)) <= 3 and sorted(sum(keys, [])) == list(range(12))
+
+
 class CannedSocket:
     def __init__(self, answer: bytes):
         self.answer = answer

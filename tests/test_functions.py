@@ -1,5 +1,6 @@
 """Text, JSON and arithmetic expressions. The broken JSON is made up for the tests."""
 
+import json
 from datetime import UTC, date, datetime
 from fractions import Fraction
 
@@ -10,6 +11,7 @@ from rollcall.functions.arithmetic import fraction_key
 from rollcall.functions.dates import utc_date, utc_week_start
 from rollcall.functions.strict_json import parse_strict
 from rollcall.operators import feeds
+from rollcall.operators.subscriptions import parse_manifests
 from tests.support import frame, response, rows, table
 
 
@@ -100,3 +102,37 @@ def test_fractions_sort_exactly_where_doubles_cannot(spark):
 
     assert (big - 1) / big == big / (big + 1)
     assert all((a < b) == (key_a < key_b) for a, key_a in keys for b, key_b in keys)
+
+
+def test_huge_numbers_and_deep_nesting_do_not_void_a_feed(spark):
+    extras = ["9" * 1200, "[" * 50_000 + "]" * 50_000]
+    children = [f'{{"data": {{"title": "a", "selftext": "b", "x": {extra}}}}}' for extra in extras]
+    children.append(f'{{"data": {{"title": {extras[1]}, "selftext": "b"}}}}')
+    bodies = [f'{{"data": {{"children": [{child}]}}}}' for child in children]
+    responses = table(spark, "feed_responses", [response(*pair) for pair in enumerate(bodies)])
+
+    statuses = feeds.parse_feeds(responses).select("fetch_id", "status")
+    assert rows(statuses) == [(0, "ok"), (1, "ok"), (2, "parse_failed")]
+
+
+def test_a_string_that_holds_a_post_is_no_post_and_a_huge_number_is_a_number(spark):
+    real = '{"data": {"title": "a", "selftext": "b", "n": 1e400, "o": {"k": 1, "k": 2}}}'
+    quoted = json.dumps('{"data": {"title": "c", "selftext": "d"}}')
+    body = f'{{"data": {{"children": [{quoted}, {real}]}}}}'
+    responses = table(spark, "feed_responses", [response(0, body)])
+
+    assert rows(feeds.salvage_posts(responses)) == [(1, 1, "a", "b")]
+    assert rows(feeds.audit_fields(responses).select("field", "kind", "share")) == [
+        ("n", "number", 1.0),
+        ("o", "object", 1.0),
+        ("selftext", "string", 1.0),
+        ("title", "string", 1.0),
+    ]
+
+
+def test_an_odd_name_spoils_only_its_own_subscription(spark):
+    content = '[{"name": {"a": 1, "a": 2}, "url": "u"}, {"name": "\\"n\\\\", "url": ""}]'
+    manifests = table(spark, "manifests", [{"manifest_id": 1, "path": "p", "content": content}])
+
+    entries = parse_manifests(manifests).select("pos", "name", "url", "is_valid")
+    assert rows(entries) == [(0, None, "u", False), (1, '"n\\', "", True)]

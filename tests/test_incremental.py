@@ -53,7 +53,8 @@ def test_edits_take_mentions_back_and_late_downloads_change_nothing(spark, tmp_p
 
 def test_a_stopped_backfill_goes_on_after_its_last_batch(spark, odd_dir, tmp_path, monkeypatch):
     create_marker = filesystem.create_marker
-    allowed = [create_marker]
+    # One marker records the input files, and one each of the three batches.
+    allowed = [create_marker] * 2
     monkeypatch.setattr(filesystem, "create_marker", lambda *arguments: allowed.pop()(*arguments))
     with pytest.raises(IndexError):
         backfills.incremental_entity_counts(spark, odd_dir, str(tmp_path))

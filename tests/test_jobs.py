@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -38,6 +39,8 @@ def results(request):
         for item in request.session.items
         if item.module is request.module and "results" in item.fixturenames
     ]
+    if "TEST_DATA_DIR" not in os.environ:
+        selected = [(name, setup) for name, setup in selected if setup != "sample"]
     pool = ThreadPoolExecutor(6)
     yield {
         (name, setup): pool.submit(run, name, *map(request.getfixturevalue, SETUPS[setup]))
@@ -49,9 +52,10 @@ def results(request):
 @pytest.mark.parametrize("setup", SETUPS)
 @pytest.mark.parametrize("name", JOBS)
 def test_job(request, results, name, setup):
+    data_dir = request.getfixturevalue(SETUPS[setup][1])
     result = results[name, setup].result()
     if sql := sql_of(name):
-        assert_same_table(result, run_sql(request.getfixturevalue(SETUPS[setup][1]), sql))
+        assert_same_table(result, run_sql(data_dir, sql))
     elif setup == "empty":
         assert result.num_rows == 0
     if setup != "empty":

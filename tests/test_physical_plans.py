@@ -2,7 +2,11 @@
 
 import pytest
 
+from rollcall.operators import feeds, runs
+from rollcall.operators.joins import lookup_join
+from rollcall.operators.subscriptions import parse_manifests
 from rollcall.plans import archive, ingestion, reports
+from rollcall.sources.tables import read_table
 
 
 @pytest.fixture
@@ -42,3 +46,27 @@ def test_a_large_dictionary_meets_counts_rather_than_tokens(shuffling_spark, odd
 
 def test_top_lists_of_groups_are_cut_before_the_shuffle(spark, odd_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(archive.feed_top_entities(spark, odd_dir))
+
+
+def test_the_latest_response_is_found_without_its_body(spark, odd_dir, plan_of):
+    responses = read_table(spark, odd_dir, "feed_responses")
+    assert "body" not in plan_of(feeds.latest_attempts(responses, "url"))
+    assert "Sort" not in plan_of(reports.processing_stats(spark, odd_dir))
+
+
+def test_subscribed_feeds_are_parsed_in_several_tasks(any_spark, sample_dir):
+    demand = runs.url_demand(parse_manifests(read_table(any_spark, sample_dir, "manifests")))
+    downloads = runs.logged_downloads(demand, read_table(any_spark, sample_dir, "feed_responses"))
+    parsed = runs.subscribed_feeds(downloads).selectExpr("status", "spark_partition_id() AS task")
+
+    assert len({task for status, task in parsed.collect() if status == feeds.OK}) > 1
+
+
+def test_a_hot_key_in_one_partition_reaches_several_tasks(shuffling_spark):
+    hot = shuffling_spark.range(20_000, numPartitions=1).selectExpr("id", "0L AS key")
+    joined = lookup_join(hot, shuffling_spark.range(3).toDF("key"), "key")
+    sizes = joined.selectExpr(
+        "id", "spark_partition_id() AS task"
+    ).groupBy("task").count().collect()
+
+    assert len(sizes) > 1 and sum(size for _, size in sizes) == 20_000

@@ -75,7 +75,7 @@ def site(spark, tmp_path):
 
 
 def issues(report) -> list[tuple[str, str]]:
-    return sorted((code, subject.split("/")[-1]) for _, code, subject in rows(report.issues))
+    return sorted((code, subject.split("/")[-1]) for _, code, subject, *_ in rows(report.issues))
 
 
 def test_report_matches_a_count_by_hand(site):
@@ -133,6 +133,28 @@ def test_unusable_subscription_files_leave_only_issues(site):
     ]
 
 
+def test_a_failed_feed_is_named_with_its_url_and_error(site):
+    [issue] = site.run(site.subscribe("busy", "gone")).issues.collect()
+
+    assert (issue.name, issue.url) == ("gone", (site.root / "gone").as_uri())
+    assert "No such file" in issue.error
+
+
+def test_hidden_names_and_names_that_look_like_globs_are_read(site):
+    names = site.root / "names[v2]"
+    names.mkdir()
+    (names / "people.txt").write_text("Zig")
+    (site.root / "void").mkdir()
+    files = [site.subscribe("smiling", name=name) for name in ("_subs.json", "subs[1].json")]
+    report = site.run([*files, str(site.root / "void")], names)
+
+    assert rows(report.top_entities) == [(1, "Person", "Zig", 2)]
+    assert [issue for issue in issues(report) if issue[0] != "dictionary_file_missing"] == [
+        ("manifest_not_found", "void"),
+        ("no_valid_subscriptions", "void"),
+    ]
+
+
 def test_feeds_without_a_kept_post_give_no_report(site):
     report = site.run(site.subscribe("quiet"))
 
@@ -215,7 +237,7 @@ def test_command_line_prints_the_report(site, capsys):
 
     assert status == 0
     assert lines[7:11] == ["Top entities", "[Type=Place] Lima 2", "Types", "total 7"]
-    assert "warning: fetch_failed" in printed.err
+    assert "warning: fetch_failed" in printed.err and "'gone' (file:" in printed.err
 
 
 def test_command_line_saves_the_result_of_a_job(spark, odd_dir, tmp_path):

@@ -3,11 +3,12 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from rollcall.storage import filesystem
 from rollcall.storage.batches import BatchStore, Table
-from rollcall.storage.workspace import materialize, shared_folder, write_table
+from rollcall.storage.published import published_table, write_table
+from rollcall.storage.workspace import materialize, release, shared_folder
 from tests.support import frame, rows
 
 SCHEMA = "key string, n long"
@@ -33,11 +34,21 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_an_existing_table_is_never_overwritten(spark, tmp_path):
+def test_only_intermediate_tables_can_be_released(spark, tmp_path):
+    own, foreign = materialize(spark.range(3)), write_table(spark.range(3), "kept", str(tmp_path))
+    release(own, foreign)
+
+    assert not any(filesystem.is_file(spark, path) for path in own.inputFiles())
+    assert foreign.count() == 3
+
+
+def test_publishing_again_replaces_a_table_without_overwriting_it(spark, tmp_path):
+    assert published_table(spark, str(tmp_path), "numbers") is None
     written = write_table(spark.range(2), "numbers", str(tmp_path))
-    with pytest.raises(AnalysisException, match="already exists"):
-        write_table(spark.range(5), "numbers", str(tmp_path))
+    write_table(spark.range(5, 6), "numbers", str(tmp_path))
+
     assert rows(written) == [(0,), (1,)]
+    assert rows(published_table(spark, str(tmp_path), "numbers")) == [(5,)]
 
 
 def test_a_batch_is_stored_once(spark, tmp_path):
@@ -74,3 +85,43 @@ def test_a_replacing_batch_hides_all_earlier_ones(spark, tmp_path):
 
     assert set(store.unused_folders()) == first
     assert [rows(table) for table in store.read_all().values()] == [[("a", 2)], [("a", 2)]]
+
+
+def test_an_old_store_is_opened_through_few_markers_and_folders(spark, tmp_path, monkeypatch):
+    tables = {"log": Table("id long")}
+    store = BatchStore(spark, str(tmp_path), tables, compact_after=4)
+    for number in range(50):
+        store.add(number, log=spark.range(number, number + 1, numPartitions=1))
+    list_names, listed = filesystem.list_names, []
+    monkeypatch.setattr(filesystem, "list_names", lambda *a: listed.append(a) or list_names(*a))
+    reopened = BatchStore(spark, str(tmp_path), tables)
+    log = reopened.read("log")
+
+    assert len(listed) <= 16
+    assert len({path.rpartition("/")[0] for path in log.inputFiles()}) <= 8
+    assert rows(log) == [(number,) for number in range(50)]
+    assert reopened.has_batch(0) and reopened.has_batch("49") and not reopened.has_batch(50)
+
+
+def test_a_compacted_table_is_read_without_shuffling_it(spark, tmp_path, capsys):
+    keyed = {"sums": Table(SCHEMA, TABLES["sums"].merge, key="key")}
+    store = BatchStore(spark, str(tmp_path), keyed)
+    store.add(0, sums=frame(spark, SCHEMA, [("a", 1), ("a", 2), ("b", 4)]))
+    store.compact()
+    store.read("sums").explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    store.add(1, sums=frame(spark, SCHEMA, [("a", 8), ("c", 16)]))
+    store.read("sums").explain()
+    assert "LeftAnti" in capsys.readouterr().out
+    assert rows(store.read("sums")) == [("a", 11), ("b", 4), ("c", 16)]
+
+
+def test_a_small_batch_reads_only_the_keys_around_its_own(spark, tmp_path, capsys):
+    store = BatchStore(spark, str(tmp_path), {"ids": Table("id long", key="id")})
+    store.add(0, ids=spark.range(10_000))
+    near = store.read_unmerged("ids", near=frame(spark, "id long", [(3,), (5,), (9_000,)]))
+    near.explain()
+
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(id" in capsys.readouterr().out
+    assert rows(near) == [(3,), (4,), (5,), (9_000,)]

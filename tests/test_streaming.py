@@ -152,3 +152,14 @@ def test_a_running_job_picks_up_new_files(spark, folder, inbox):
         query.stop()
 
     assert rows(job.read()) == [(1, "ada"), (1, "bo")]
+
+
+def test_state_holds_only_terms_of_a_large_dictionary(shuffling_spark, folder, tmp_path):
+    tables = {
+        "posts": [post(1, "Ada met Cy"), post(2, "so did Bo")],
+        "gazetteer": entries("Ada", "Bo"),
+    }
+    streams.stream_entity_counts(shuffling_spark, write_tables(tmp_path / "data", **tables), folder)
+    state = shuffling_spark.read.format("statestore").load(f"{folder}/_progress")
+
+    assert rows(state.select("key.term")) == [("ada",), ("bo",)]
