@@ -1,6 +1,7 @@
 """Moving NumPy arrays through Spark as binary columns, and hashing them."""
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,11 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def portions(sizes: np.ndarray, total: int) -> list[slice]:
+    """Cut a sequence of items into stretches whose sizes add up to about ``total``."""
+    return [slice(*bounds) for bounds in pairwise(runs(np.cumsum(sizes) // total))]
+
+
 def find(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of every wanted value, or -1."""
     if not len(sorted_values):

@@ -5,9 +5,12 @@ lists the fingerprints that have a given byte at a given position. Each pair tha
 its shared bytes tallied, is retained if the tally reaches that minimum, and is then verified.
 
 There are only 2,048 such lists, so they are intersected until they are short. That loses nothing:
-the first ``n`` bytes that a close pair shares lie within the first ``d + n`` positions. A list that
-stays long, as around a much-copied text, is cut into tiles for several tasks. Tasks pass on only
-enough links to connect what they found, never all pairs.
+the first ``n`` bytes that a close pair shares lie within the first ``d + n`` positions.
+
+A list that stays long, as around a much-copied text, is cut into blocks for several tasks.
+Searching each block alone already connects most of such a crowd, and only the fringe that it leaves
+out then meets all other blocks. Tasks pass on just enough links to connect what they found, never
+all pairs.
 """
 
 from collections.abc import Iterator
@@ -20,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.arrays import portions
 from rollcall.llm.rows import join_key, unwrap, wrap
 from rollcall.llm.text import per_text
 from rollcall.operators.graphs import connected_components
@@ -29,7 +33,7 @@ from rollcall.storage.workspace import materialize
 _SEED = 42
 _BYTES = 8
 _MEAN_LIST_LENGTH = 64
-_LISTS_AT_ONCE = 1000
+_MEMBERS_AT_ONCE = 1 << 14
 
 
 def fingerprint(text: Column | str, shingle_length: int = 4) -> Column:
@@ -88,21 +92,24 @@ def drop_near_duplicates(
     return unwrap(kept)
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, tile_side: int = 512) -> DataFrame:
+def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int = 4096) -> DataFrame:
     """Links ``a, b`` that connect exactly what all pairs within ``max_distance`` bits connect.
 
     ``fingerprints`` is a stored table in which every ``fingerprint`` is different.
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"shared bytes only reveal distances from 0 to 7, not {max_distance}")
-    lists = (
-        _tiled(_postings(fingerprints, max_distance), tile_side)
-        .groupBy("list", "tile")
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where("size(members) > 1")
-    )
-    link = partial(_link_batches, max_distance=max_distance)
-    return lists.select("members").mapInArrow(link, "a long, b long").distinct()
+    postings = _postings(fingerprints, max_distance)
+    sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    crowded = materialize(sizes.where("n_blocks > 1"))
+    postings = lookup_join(postings, crowded, "list", "left")
+    links = _search(postings.withColumn("tile", _block_of(F.col("n_blocks"))), max_distance)
+    if crowded.isEmpty():
+        return links
+    links = materialize(links)
+    labels = connected_components(links).toDF("fingerprint", "label")
+    crowds = postings.where("n_blocks > 1").join(labels, "fingerprint", "left")
+    return links.union(_search(_fringe_tiles(materialize(crowds), block_size), max_distance))
 
 
 def _fingerprint(text: bytes, shingle_length: int) -> int:
@@ -143,22 +150,50 @@ def _postings(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return fingerprints.select("fingerprint", F.explode(F.array(*lists)).alias("list"))
 
 
-def _tiled(postings: DataFrame, tile_side: int) -> DataFrame:
-    """Deal a long list into blocks, and make a ``tile`` of every two of them."""
-    crowded = postings.groupBy("list").agg(F.ceil(F.count("*") / tile_side).alias("n_blocks"))
-    sized = lookup_join(postings, materialize(crowded.where("n_blocks > 2")), "list", "left")
-    own = "pmod(xxhash64(fingerprint), n_blocks)"
-    tiles = f"""transform(
-        array_remove(sequence(0, n_blocks - 1), {own}),
-        other -> least({own}, other) * n_blocks + greatest({own}, other)
-    )"""
-    return sized.select("list", "fingerprint", F.explode_outer(F.expr(tiles)).alias("tile"))
+def _block_of(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("list", "fingerprint"), n_blocks)
+
+
+def _fringe_tiles(crowds: DataFrame, block_size: int) -> DataFrame:
+    """Make a ``tile`` of each block of a list's fringe with each other block of that list.
+
+    The core is the list's largest component so far. Links within it would connect nothing new.
+    """
+    cores = materialize(
+        crowds.groupBy("list", F.coalesce("label", "fingerprint").alias("label"))
+        .count()
+        .groupBy("list")
+        .agg(
+            F.max_by("label", "count").alias("core"),
+            F.ceil(F.max("count") / block_size).alias("n_core"),
+            F.ceil((F.sum("count") - F.max("count")) / block_size).alias("n_fringe"),
+        )
+        .where("n_fringe > 0")
+    )
+    in_core = F.coalesce("label", "fingerprint") == F.col("core")
+    n_core, n_fringe = F.col("n_core"), F.col("n_fringe")
+    own = F.when(in_core, n_fringe + _block_of(n_core)).otherwise(_block_of(n_fringe))
+    n_partners = n_fringe + F.when(in_core, 0).otherwise(n_core)
+    return (
+        lookup_join(crowds, cores, "list")
+        .withColumn("own", own)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .where("partner != own")
+        .withColumn("tile", F.sort_array(F.array("own", "partner")))
+    )
+
+
+def _search(postings: DataFrame, max_distance: int) -> DataFrame:
+    lists = postings.groupBy("list", "tile").agg(F.collect_list("fingerprint").alias("members"))
+    shared = lists.select("members").where("size(members) > 1")
+    link = partial(_link_batches, max_distance=max_distance)
+    return shared.mapInArrow(link, "a long, b long").distinct()
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, _LISTS_AT_ONCE):
-            lists = batch["members"].slice(start, _LISTS_AT_ONCE)
+        for part in portions(batch["members"].value_lengths().to_numpy(), _MEMBERS_AT_ONCE):
+            lists = batch["members"][part]
             members = lists.flatten().to_numpy()
             vertices, vertex_of = np.unique(members, return_inverse=True)
             roots = np.arange(len(vertices))

@@ -8,7 +8,6 @@ from collections.abc import Callable, Hashable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from rollcall.llm.arrays import portions
+
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -56,10 +57,8 @@ def per_text(function: Callable[[bytes], Any], returns: str, text: Column | str)
 def chunks(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about ``n_bytes`` in its column ``text``."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
-        _, starts, sizes = np.unique(ends // n_bytes, return_index=True, return_counts=True)
-        for start, size in zip(starts, sizes):
-            yield batch.slice(start, size)
+        for part in portions(pc.binary_length(batch["text"]).to_numpy() + 1, n_bytes):
+            yield batch[part]
 
 
 class Memo(dict):

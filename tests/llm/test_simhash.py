@@ -63,9 +63,9 @@ def test_groups_equal_brute_force_on_odd_rows(any_spark):
 
 
 @pytest.mark.parametrize(
-    "n_random, distance, tile_side", [(17_000, 4, 16), (300, 7, 512), (300, 1, 4)]
+    "n_random, distance, block_size", [(17_000, 4, 16), (300, 7, 512), (300, 1, 4)]
 )
-def test_no_link_is_lost_to_intersected_or_tiled_lists(spark, n_random, distance, tile_side):
+def test_no_link_is_lost_to_intersected_or_tiled_lists(spark, n_random, distance, block_size):
     chance = random.Random(distance)
     prints = [chance.getrandbits(64) for _ in range(n_random)]
     for value in prints[:300]:
@@ -79,7 +79,7 @@ def test_no_link_is_lost_to_intersected_or_tiled_lists(spark, n_random, distance
     prints = sorted({value - 2**63 for value in prints})
 
     table = frame(spark, "fingerprint long", [(value,) for value in prints])
-    links = rows(spanning_links(table, distance, tile_side))
+    links = rows(spanning_links(table, distance, block_size))
     assert components(prints, links) == components(prints, all_close_pairs(prints, distance))
 
 
