@@ -65,8 +65,9 @@ def mix_sources(
     """Add to every row its ``size``, ``source_size``, ``target``, ``rate`` and ``copies``.
 
     The sources share ``budget`` times the total size by weight. A target stops at ``max_copies``
-    times its source's size, and the excess goes to the others. The copies of a source miss its
-    target by about half its longest document at most, and don't depend on the partitioning.
+    times its source's size, and the excess goes to the others. The copies of a source usually miss
+    its target by less than a short document, and never by much more than half its longest. They
+    don't depend on the partitioning.
 
     Null is a source of its own. A null size is 0, and a document of size 0 gets one copy. Repeated
     rows and rows without an id are documents like any other. Other columns are kept.
@@ -85,7 +86,8 @@ def mix_sources(
     )
     sources = _with_targets(weights(_describe_sources(histogram)), budget, max_copies)
     rated = lookup_join(histogram, _solve_tilts(histogram, sources, max_copies), "origin")
-    strata = _round_rates(rated.withColumn("rate", _rate(max_copies)))
+    rounded = _round_rates(rated.withColumn("rate", _rate(max_copies)))
+    strata = materialize(_make_up_remainders(rounded).drop("origin", "size", "n_documents", "tilt"))
     results = ("size", "source_size", "target", "rate", "copies")
     return unwrap(_draw_copies(rows, tickets, strata), {name: F.col(name) for name in results})
 
@@ -192,15 +194,22 @@ def _round_rates(strata: DataFrame) -> DataFrame:
         F.round(F.zeroifnull(expected.over(order.rowsBetween(Window.unboundedPreceding, end))))
         for end in (0, -1)
     )
-    return materialize(
-        strata.select(
-            "stratum",
-            "source_size",
-            "target",
-            "rate",
-            F.floor("rate").alias("copies"),
-            F.least((through - before).cast("long"), "n_documents").alias("n_winners"),
-        )
+    n_winners = F.least((through - before).cast("long"), "n_documents")
+    return strata.withColumns({"copies": F.floor("rate"), "n_winners": n_winners})
+
+
+def _make_up_remainders(strata: DataFrame) -> DataFrame:
+    """Round a source's shortest documents the other way, as far as that nears its target."""
+    source = Window.partitionBy("origin")
+    shorter = source.orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.sum(F.expr("(copies * n_documents + n_winners) * size")).over(source)
+    movable = F.expr("if(rate = copies, 0, if(missing > 0, n_documents - n_winners, n_winners))")
+    left = F.abs("missing") - F.zeroifnull(F.sum(movable * F.col("size")).over(shorter))
+    moved = F.least(movable, F.greatest(F.round(F.try_divide(left, "size")), F.lit(0)))
+    return (
+        strata.withColumn("missing", F.col("target") - taken)
+        .withColumn("n_winners", F.col("n_winners") + (F.signum("missing") * moved).cast("long"))
+        .drop("missing")
     )
 
 

@@ -46,7 +46,7 @@ def test_rates_are_tilted_to_the_targets_and_copies_come_near_them(any_spark):
         assert sum(row.rate * row.size for row in own) == pytest.approx(target, rel=1e-5)
         assert all(abs(row.copies - row.rate) < 1 and row.copies <= 2 for row in own)
         missed = abs(sum(row.copies * row.size for row in own) - target)
-        assert missed <= max(row.size for row in own) / 2 + 1
+        assert missed <= (max(row.size for row in own) / 2 if len(own) < 100 else 20)
     drawn = ["doc_id", "text", "source", "weight", "copies"]
     assert rows(mix(table.repartition(5))[drawn]) == rows(mixed[drawn])
 
