@@ -202,7 +202,9 @@ def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
-        text = b" ".join([b"  ", *chunk["text"].to_pylist(), b""]).decode(errors="replace")
+        # No gram spans this gap, so the counts don't depend on the order of the texts.
+        gap = b" " * (_ORDER - 1)
+        text = gap.join([b"", *chunk["text"].to_pylist(), b""]).decode(errors="replace")
         units = np.frombuffer(text.lower().encode("utf-16-le"), "<u2").clip(ord(" "))
         windows = np.ndarray(len(units) - _ORDER + 1, np.int64, units, strides=units.strides)
         grams, counts = np.unique(windows, return_counts=True)

@@ -35,11 +35,12 @@ def drop_boilerplate_lines(
     """
     if not 0 <= max_ratio <= 1:
         raise ValueError(f"max_ratio must lie between 0 and 1, not {max_ratio}")
-    split = wrap(pages, site=join_key(site), lines=F.split(text_column, "\n"))
+    sited, lines = wrap(pages, site=join_key(site)), F.split(F.col("row")[text_column], "\n")
+    split = sited.select("site", lines.alias("lines"))
     boilerplate = materialize(_boilerplate_by_site(split, max_ratio, min_pages))
-    kept = F.filter("lines", lambda line: ~_holds(F.col("boilerplate"), F.xxhash64(strip(line))))
-    cleaned = lookup_join(split, boilerplate, "site", "left").select(
-        "row", F.array_size("lines").alias("n_lines"), once(kept).alias("kept")
+    kept = F.filter(lines, lambda line: ~_holds(F.col("boilerplate"), F.xxhash64(strip(line))))
+    cleaned = lookup_join(sited, boilerplate, "site", "left").select(
+        "row", F.array_size(lines).alias("n_lines"), once(kept).alias("kept")
     )
     n_dropped = F.col("n_lines") - F.array_size("kept")
     return unwrap(
