@@ -26,7 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines. All documents stay, and ``n_chars`` is recounted."""
-    cleaned = drop_boilerplate_lines(wrap(docs, site=F.col("source"), text=F.col("text")), "site")
+    pages = wrap(docs, site=F.col("source"), text=F.col("text"))
+    without_text = F.col("row").withField("text", F.lit(""))
+    cleaned = drop_boilerplate_lines(pages.withColumn("row", without_text), "site")
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.expr("if(n_dropped_lines > 0, length(text), row.n_chars)")
