@@ -58,10 +58,11 @@ def new_batches(
     if delivery:
         previous = seen.where(F.col("delivery") == delivery - 1)
         yield from batches_of(present.join(previous, _FILE, "left_semi"), delivery - 1)
-    with ledger.batch(delivery) as write:
-        unseen = present.join(seen, _FILE, "left_anti")
-        unseen = write("files", unseen.withColumn("delivery", F.lit(delivery)))
-    yield from batches_of(unseen, delivery)
+    unseen = present.join(seen, _FILE, "left_anti")
+    if not unseen.isEmpty():
+        with ledger.batch(delivery) as write:
+            recorded = write("files", unseen.withColumn("delivery", F.lit(delivery)))
+        yield from batches_of(recorded, delivery)
 
 
 def _listing(table: DataFrame) -> DataFrame:
