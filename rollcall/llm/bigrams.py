@@ -21,7 +21,14 @@ from rollcall.llm.text import chunks
 # Stands for the end of a text, and is also the context of its first word.
 BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b""))
 
-_TEXT_BYTES_AT_ONCE = 3 << 20
+# For steps that move blocks and store their results: shuffle files go as soon as a step ends,
+# rather than at some garbage collection, and a few wide rows already make a batch.
+BLOCK_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+
+_TEXT_BYTES_AT_ONCE = 5 << 19
 _LEAST_SHARD_BYTES = 1 << 20
 _SAMPLED_BYTES_PER_SHARD = 1 << 16
 # A context is spread so that no shard gets more than this part of its work from it.
@@ -62,7 +69,7 @@ class Sharding:
         """Give each shard about ``shard_bytes`` of the texts; a sample shows the frequent words."""
         [(size,)] = texts.agg(F.expr("coalesce(sum(octet_length(text) + 1), 1)")).collect()
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(math.ceil(size / shard_bytes), min(cores, math.ceil(size / _LEAST_SHARD_BYTES)))
+        n_shards = math.ceil(max(size / shard_bytes, min(size / _LEAST_SHARD_BYTES, cores)))
         sample = texts.sample(min(n_shards * _SAMPLED_BYTES_PER_SHARD / size, 1.0), seed=0)
         frequent = (
             sample.mapInArrow(_list_words, "word long")

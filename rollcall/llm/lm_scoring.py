@@ -3,13 +3,15 @@
 Tokens go to the shards of the model, and each shard returns one partial sum per document. A pair
 that was never seen has the chance ``backoff(context) * root(word)``, whose two factors live in
 different shards. But every token is also the context of exactly one pair, so its root chance is
-charged there, and one trip is enough.
+charged there along with its backoff. A pair that was seen then adds a *bonus*: its own chance over
+that product. So one trip is enough.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,17 +19,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrays import from_binary, runs, to_binary
-from rollcall.llm.bigrams import BOUNDARY, Sharding, into_blocks, read_pairs
+from rollcall.llm.arrays import from_binary, runs, scramble, to_binary
+from rollcall.llm.bigrams import BLOCK_SETTINGS, BOUNDARY, Sharding, into_blocks, read_pairs
 from rollcall.llm.text import utf8
-from rollcall.storage.workspace import materialize, short_lived_shuffles
+from rollcall.session import with_settings
+from rollcall.storage.workspace import materialize
 
 MODEL_SCHEMA = (
     "shard int, vocabulary binary, counts binary, in_root binary, backoffs binary, "
-    "contexts binary, words binary, in_context binary"
+    "contexts binary, words binary, bonuses binary"
 )
 _BLOCK_SCHEMA = "shard int, contexts binary, words binary, ids binary, digests binary, sizes binary"
-_SUMS = {"n_copies": "long", "n_tokens": "long", "n_known": "long", "base": "double", "score": "double"}
+_DOCUMENT = ["id", "digest"]
+_SUMS = np.dtype(
+    [(name, np.int64) for name in (*_DOCUMENT, "n_copies", "n_tokens", "n_known")]
+    + [(name, np.float64) for name in ("base", "score")]
+)
+_SUMS_SCHEMA = (
+    "id long, digest long, n_copies long, n_tokens long, n_known long, base double, score double"
+)
 _BASE_SMOOTHING = 0.5
 
 
@@ -69,7 +79,7 @@ class LanguageModel:
             utf8(text_column).alias("text"),
         )
         part = F.pmod(F.xxhash64("id", "digest"), F.lit(passes))
-        with short_lived_shuffles(documents.sparkSession):
+        with with_settings(documents.sparkSession, BLOCK_SETTINGS):
             sums = [materialize(self._sum_up(texts.where(part == n))) for n in range(passes)]
         base_total = math.log10(self.n_tokens + _BASE_SMOOTHING * (self.n_types + 1))
         return (
@@ -86,53 +96,49 @@ class LanguageModel:
         )
 
     def _sum_up(self, texts: DataFrame) -> DataFrame:
-        schema = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
+        n_shards = self.sharding.n_shards
+        score_shards = partial(_score_shards, self.sharding, self.unknown_chance)
         return (
             texts.mapInArrow(partial(_deal_tokens, self.sharding), _BLOCK_SCHEMA)
             .unionByName(self.shards, allowMissingColumns=True)
-            .repartition(self.sharding.n_shards, "shard")
+            .repartition(n_shards, "shard")
             .sortWithinPartitions("shard", F.isnull("vocabulary"))
-            .mapInArrow(partial(_score_shards, self.unknown_chance), f"id long, digest long, {schema}")
-            .groupBy("id", "digest")
-            .agg(*(F.sum(name).alias(name) for name in _SUMS))
+            .mapInArrow(score_shards, "home int, sums binary")
+            .groupBy("home")
+            .applyInArrow(_add_blocks, _SUMS_SCHEMA)
         )
 
 
 class _ModelShard:
-    """One row of the model. Every array ends in the value for what isn't found."""
+    """One row of the model, in log10. Every array ends in the value for what isn't found."""
 
     def __init__(self, row: pa.RecordBatch, unknown_chance: float):
-        def logs(name: str, missing: float) -> np.ndarray:
-            return np.log10(np.append(from_binary(row[name], np.float32), missing), dtype=float)
-
         contexts, words = (from_binary(row[name], np.int32) for name in ("contexts", "words"))
-        counts = np.append(from_binary(row["counts"], np.int64), 0)
-        in_root, backoffs = logs("in_root", unknown_chance), logs("backoffs", 1)
+        in_root, backoffs = (from_binary(row[name], np.float32) for name in ("in_root", "backoffs"))
         self._vocabulary = pd.Index(from_binary(row["vocabulary"], np.uint64))
         self._pairs = pd.Index(self._pair_codes(contexts.astype(np.int64), words))
-        self._is_known = counts > 0
-        self._base = np.log10(counts + _BASE_SMOOTHING)
-        self._charges = in_root + backoffs
-        self._bonuses = logs("in_context", 1) - np.append(backoffs[contexts] + in_root[words], 0)
+        self._counts = np.append(from_binary(row["counts"], np.int64), 0)
+        self._charges = np.append(in_root + backoffs, math.log10(unknown_chance))
+        self._bonuses = np.append(from_binary(row["bonuses"], np.float32), 0)
 
-    def score(self, blocks: pa.RecordBatch) -> pa.RecordBatch:
+    def score(self, blocks: pa.RecordBatch) -> np.ndarray:
+        """The ``_SUMS`` of each document in the blocks."""
         hashes = from_binary(blocks["contexts"], np.uint64)
         contexts = self._vocabulary.get_indexer(hashes)
         words = self._vocabulary.get_indexer(from_binary(blocks["words"], np.uint64))
         pairs = self._pairs.get_indexer(self._pair_codes(contexts, words))
-        sizes = from_binary(blocks["sizes"], np.int32).astype(np.int64)
+        counts, sizes = self._counts[contexts], from_binary(blocks["sizes"], np.int32)
         per_document = partial(np.add.reduceat, indices=np.cumsum(sizes) - sizes)
-        return pa.record_batch(
-            {
-                "id": from_binary(blocks["ids"], np.int64),
-                "digest": from_binary(blocks["digests"], np.int64),
-                "n_copies": per_document(hashes == BOUNDARY),
-                "n_tokens": sizes,
-                "n_known": per_document(self._is_known[contexts]),
-                "base": per_document(self._base[contexts]),
-                "score": per_document(self._charges[contexts] + self._bonuses[pairs]),
-            }
-        )
+        columns = [
+            from_binary(blocks["ids"], np.int64),
+            from_binary(blocks["digests"], np.int64),
+            per_document(hashes == BOUNDARY),
+            sizes,
+            per_document(counts > 0),
+            per_document(np.log10(counts + _BASE_SMOOTHING)),
+            per_document(self._charges[contexts] + self._bonuses[pairs]),
+        ]
+        return _add_up(np.rec.fromarrays(columns, _SUMS))
 
     def _pair_codes(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         return contexts * (len(self._vocabulary) + 1) + words
@@ -156,13 +162,34 @@ def _deal_tokens(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Itera
         )
 
 
-def _score_shards(unknown_chance: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_shards(
+    sharding: Sharding, unknown_chance: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each shard's row of the model comes first, then any number of blocks of tokens."""
     for batch in batches:
         is_model = batch["vocabulary"].is_valid().to_numpy(zero_copy_only=False)
-        bounds = runs(batch["shard"].to_numpy(), is_model)
-        for start, end in zip(bounds, bounds[1:]):
+        for start, end in pairwise(runs(batch["shard"].to_numpy(), is_model)):
             if is_model[start]:
                 shard = _ModelShard(batch[start:end], unknown_chance)
             else:
-                yield shard.score(batch[start:end])
+                sums = shard.score(batch[start:end])
+                keys = scramble(sums["id"].astype(np.uint64)) ^ sums["digest"].astype(np.uint64)
+                order, bounds, homes = into_blocks(sharding.home_of(keys))
+                yield pa.record_batch({"home": homes, "sums": to_binary(sums[order], bounds)})
+
+
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.empty(0, _SUMS)
+    for batch in batches:
+        sums = _add_up(np.concatenate([sums, from_binary(batch["sums"], _SUMS)]))
+    yield pa.record_batch({name: sums[name] for name in _SUMS.names})
+
+
+def _add_up(sums: np.ndarray) -> np.ndarray:
+    """Combine the sums of the same document, and so of its repeats."""
+    sums = sums[np.lexsort([sums[name] for name in _DOCUMENT])]
+    starts = runs(*(sums[name] for name in _DOCUMENT))[:-1]
+    combined = sums[starts]
+    for name in _SUMS.names[len(_DOCUMENT) :]:
+        combined[name] = np.add.reduceat(sums[name], starts)
+    return combined

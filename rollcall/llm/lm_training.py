@@ -5,39 +5,39 @@ turn a customer of the root restaurant, the parent that all contexts share, and
 to a uniform choice among the known words and one unknown.
 
 Restaurants live in shards (see ``bigrams``). In a sweep every shard reseats its dishes given the
-last totals, then reports its tables to the *home* of each word. A home adds them up, reseats the
-word in the root and sends the totals back. Nothing is pruned, and no process holds the vocabulary.
-Random numbers are hashes of the words, so the model is the same for any sharding and after a retry.
+totals of the sweep before, then reports its tables to the *home* of each word. A home adds them up,
+reseats the word in the root and sends the totals back. A dish with one customer has one table, so
+those are reported once and sit out the sweeps.
+
+Nothing is pruned, and no process holds the vocabulary. Random numbers are hashes of the words, so
+the model is the same for any sharding and after any retry.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from rollcall.llm.arrays import from_binary, runs, scramble, to_binary
-from rollcall.llm.bigrams import Sharding, into_blocks, read_pairs
+from rollcall.llm import lm_shards
+from rollcall.llm.bigrams import BLOCK_SETTINGS, Sharding
 from rollcall.llm.lm_scoring import MODEL_SCHEMA, LanguageModel
+from rollcall.llm.lm_shards import OWN_TOTALS, SEATING, Counts, Root, Sampler, Totals
 from rollcall.llm.seating import PitmanYor
 from rollcall.llm.text import utf8
-from rollcall.storage.workspace import materialize, release, short_lived_shuffles
+from rollcall.session import with_settings
+from rollcall.storage.workspace import materialize, release
 
 CONTEXT_PRIOR = PitmanYor(discount=0.85, concentration=20.0)
 ROOT_PRIOR = PitmanYor(discount=0.7, concentration=100.0)
 
-_PAIRS_AT_ONCE = 1 << 20
-_BLOCK_SCHEMA = "shard int, contexts binary, words binary, customers binary"
-# The seating of a shard travels in the same table as the totals, as a row without a partner.
-_REPORT_SCHEMA = "shard int, partner int, words binary, numbers binary"
-_STATE_SCHEMA = "shard int, partner int, numbers binary, sums array<long>"
-_NO_PARTNER = -1
+
+class _Sample(NamedTuple):
+    state: DataFrame
+    root: Root | None
 
 
 def fit_language_model(
@@ -48,7 +48,7 @@ def fit_language_model(
     root_prior: PitmanYor = ROOT_PRIOR,
     seed: int = 0,
     text_column: str = "text",
-    shard_bytes: int = 12 << 20,
+    shard_bytes: int = 8 << 20,
 ) -> LanguageModel:
     """Learn from all texts, averaging the predictions of ``n_samples`` sweeps after ``burn_in``.
 
@@ -57,256 +57,105 @@ def fit_language_model(
     """
     if burn_in < 0 or n_samples < 1:
         raise ValueError("burn_in must not be negative, and n_samples must be at least 1")
-    texts = documents.select(utf8(text_column).alias("text"))
-    with short_lived_shuffles(documents.sparkSession):
-        sampler = _Sampler(Sharding.plan(texts, shard_bytes), context_prior, root_prior, seed)
-        counts = _count(sampler.sharding, texts)
-        samples = [_sweep(sampler, counts, None)]
-        for _ in range(burn_in + n_samples):
-            samples.append(_sweep(sampler, counts, samples[-1]))
+    spark, texts = documents.sparkSession, documents.select(utf8(text_column).alias("text"))
+    with with_settings(spark, BLOCK_SETTINGS):
+        sampler = Sampler(Sharding.plan(texts, shard_bytes), context_prior, root_prior, seed)
+        counts = _count(sampler, texts)
+        singles, repeated = _split_off_singles(sampler, counts)
+        samples = [_Sample(spark.createDataFrame([], lm_shards.STATE_SCHEMA).limit(0), None)]
+        for _ in range(1 + burn_in + n_samples):
+            samples.append(_sweep(sampler, singles, repeated, samples[-1]))
             if len(samples) > n_samples:
                 release(samples.pop(0).state)
-        model = _average(sampler, counts, samples)
-    release(counts, *(sample.state for sample in samples))
+        release(repeated)
+        model = _average(sampler, counts, singles, samples)
+    release(counts, singles, *(sample.state for sample in samples))
     return model
 
 
-class _Counts(NamedTuple):
-    """The dishes of a shard: how often each pair of positions in its vocabulary occurs."""
-
-    vocabulary: np.ndarray
-    contexts: np.ndarray
-    words: np.ndarray
-    customers: np.ndarray
-
-
-class _Totals(NamedTuple):
-    """Per word, or summed over words: its dish in the root, and its own restaurant."""
-
-    root_customers: np.ndarray
-    tables: np.ndarray
-    customers: np.ndarray
-    root_tables: np.ndarray
-
-
-class _Root(NamedTuple):
-    """What all tasks need to know of a finished sweep."""
-
-    sweep: int
-    n_types: int
-    sums: _Totals
-
-
-class _Sample(NamedTuple):
-    state: DataFrame
-    root: _Root
-
-
-@dataclass(frozen=True)
-class _Sampler:
-    """What the tasks do with their shards."""
-
-    sharding: Sharding
-    context_prior: PitmanYor
-    root_prior: PitmanYor
-    seed: int
-
-    def unknown_chance(self, root: _Root) -> float:
-        backoff = self.root_prior.backoff(root.sums.root_customers, root.sums.root_tables)
-        return backoff / (root.n_types + 1)
-
-    def reseat_contexts(
-        self, shard: pa.Table, state: pa.Table | None = None, root: _Root | None = None
-    ) -> pa.Table:
-        vocabulary, contexts, words, customers = _read_counts(shard)
-        tables = np.ones_like(customers)
-        if root:
-            before, totals = _read_state(state, self.sharding.home_of(vocabulary))
-            free = np.flatnonzero(customers > 1)
-            tables[free] = self.context_prior.draw_tables(
-                customers[free],
-                totals.tables[contexts[free]] - before[free],
-                self._root_chances(totals, root)[words[free]],
-                self._keys(scramble(vocabulary[contexts[free]]) ^ vocabulary[words[free]], root),
-            )
-        parts = (words, tables), (contexts, tables), (contexts, customers)
-        numbers = np.column_stack([_sum_by(*part, len(vocabulary)) for part in parts])
-        order, bounds, homes = into_blocks(self.sharding.home_of(vocabulary))
-        own = shard["shard"][0].as_py()
-        return pa.table(
-            {
-                "shard": pa.array([own, *homes], pa.int32()),
-                "partner": pa.array([_NO_PARTNER] + [own] * len(homes), pa.int32()),
-                "words": to_binary(vocabulary[order], np.append(0, bounds)),
-                "numbers": pa.concat_arrays([to_binary(tables), to_binary(numbers[order], bounds)]),
-            }
-        )
-
-    def reseat_root(self, home: pa.Table, root: _Root | None) -> pa.Table:
-        seating = home.filter(pc.field("partner") == _NO_PARTNER).drop_columns("words")
-        reports = home.filter(pc.field("partner") != _NO_PARTNER)
-        words, word_of = np.unique(from_binary(reports["words"], np.uint64), return_inverse=True)
-        parts = from_binary(reports["numbers"], np.int64).reshape(-1, 3).T
-        totals = _Totals(*(_sum_by(word_of, part, len(words)) for part in parts), np.ones(len(words), np.int64))
-        if root:
-            totals.root_tables[:] = self.root_prior.draw_tables(
-                totals.root_customers,
-                np.full(len(words), root.sums.root_tables - 1),
-                np.full(len(words), 1 / (root.n_types + 1)),
-                self._keys(words, root),
-            )
-        sums = [len(words), *(column.sum() for column in totals)]
-        bounds = np.append(0, np.cumsum(pc.binary_length(reports["words"]).to_numpy() // 8))
-        replies = pa.table(
-            {
-                "shard": reports["partner"],
-                "partner": reports["shard"],
-                "numbers": to_binary(np.column_stack(totals)[word_of], bounds),
-                "sums": pa.array([None if n else sums for n in range(len(reports))], pa.list_(pa.int64())),
-            }
-        )
-        return pa.concat_tables([replies, seating], promote_options="default")
-
-    def mean(self, shard: pa.Table, states: pa.Table, roots: list[_Root]) -> pa.Table:
-        vocabulary, contexts, words, customers = _read_counts(shard)
-        homes = self.sharding.home_of(vocabulary)
-        in_root = backoffs = in_context = 0.0
-        for number, root in enumerate(roots):
-            tables, totals = _read_state(states.filter(pc.field("sample") == number), homes)
-            parent = self._root_chances(totals, root)
-            backoff = self.context_prior.backoff(totals.customers, totals.tables)
-            own = self.context_prior.own_share(customers, tables, totals.customers[contexts])
-            in_root += parent / len(roots)
-            backoffs += backoff / len(roots)
-            in_context += (own + backoff[contexts] * parent[words]) / len(roots)
-        columns = {
-            "vocabulary": vocabulary,
-            "counts": totals.customers,
-            "in_root": in_root.astype(np.float32),
-            "backoffs": backoffs.astype(np.float32),
-            "contexts": contexts,
-            "words": words,
-            "in_context": in_context.astype(np.float32),
-        }
-        return pa.table({"shard": shard["shard"]} | {k: to_binary(v) for k, v in columns.items()})
-
-    def _root_chances(self, totals: _Totals, root: _Root) -> np.ndarray:
-        seated = totals.root_customers, totals.root_tables, root.sums.root_customers
-        return self.root_prior.own_share(*seated) + self.unknown_chance(root)
-
-    def _keys(self, values: np.ndarray, root: _Root) -> np.ndarray:
-        return scramble(scramble(values, self.seed), root.sweep)
-
-
-def _by_shard(sharding: Sharding, rows: DataFrame) -> GroupedData:
-    return rows.repartition(sharding.n_shards, "shard").groupBy("shard")
-
-
-def _count(sharding: Sharding, texts: DataFrame) -> DataFrame:
-    """One row of ``_Counts`` for every shard, even an empty one."""
+def _count(sampler: Sampler, texts: DataFrame) -> DataFrame:
+    """One row of ``Counts`` for every shard, even an empty one."""
 
     def merge(
         key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        counts = _merge_blocks(blocks, sharding.contexts_spread_to(key[0].as_py()))
-        columns = {name: to_binary(values) for name, values in counts._asdict().items()}
-        yield pa.record_batch({"shard": [key[0]], **columns})
+        yield sampler.merge_blocks(key[0], blocks)
 
-    every_shard = texts.sparkSession.range(sharding.n_shards, numPartitions=1)
-    blocks = texts.mapInArrow(partial(_count_chunks, sharding), _BLOCK_SCHEMA)
-    shards = _by_shard(sharding, blocks.union(every_shard.selectExpr("int(id)", *["X''"] * 3)))
-    return materialize(shards.applyInArrow(merge, f"{_BLOCK_SCHEMA}, vocabulary binary"), "zstd")
+    every_shard = texts.sparkSession.range(sampler.sharding.n_shards, numPartitions=1)
+    blocks = texts.mapInArrow(sampler.count_chunks, lm_shards.BLOCK_SCHEMA)
+    shards = _by_shard(sampler, blocks.union(every_shard.selectExpr("int(id)", *["X''"] * 3)))
+    return materialize(shards.applyInArrow(merge, lm_shards.COUNTS_SCHEMA), "zstd")
 
 
-def _sweep(sampler: _Sampler, counts: DataFrame, last: _Sample | None) -> _Sample:
-    """The next seating; the first has one table per dish."""
-    by_shard, root = partial(_by_shard, sampler.sharding), last.root if last else None
-    if last:
-        shards = by_shard(counts).cogroup(by_shard(last.state))
-        reports = shards.applyInArrow(
-            lambda shard, state: sampler.reseat_contexts(shard, state, root), _REPORT_SCHEMA
+def _split_off_singles(sampler: Sampler, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each home's totals of the dishes with one customer, and each shard's other dishes."""
+    reports = _each_row(counts, sampler.report_singles, lm_shards.REPORT_SCHEMA)
+    singles = _by_shard(sampler, reports).applyInArrow(
+        lambda home: sampler.add_singles(home), lm_shards.REPORT_SCHEMA
+    )
+    repeated = _each_row(
+        counts,
+        lambda row: Counts.read(row).repeated().as_row(row["shard"][0]),
+        lm_shards.COUNTS_SCHEMA,
+    )
+    return materialize(singles, "zstd"), materialize(repeated, "zstd")
+
+
+def _sweep(sampler: Sampler, singles: DataFrame, repeated: DataFrame, last: _Sample) -> _Sample:
+    root = last.root
+    reports = (
+        _by_shard(sampler, repeated)
+        .cogroup(_by_shard(sampler, last.state.where(F.col("partner") != OWN_TOTALS)))
+        .applyInArrow(
+            lambda row, state: sampler.reseat_contexts(row, state, root), lm_shards.REPORT_SCHEMA
         )
-    else:
-        shards = by_shard(counts)
-        reports = shards.applyInArrow(lambda shard: sampler.reseat_contexts(shard), _REPORT_SCHEMA)
-    replies = by_shard(reports).applyInArrow(
-        lambda home: sampler.reseat_root(home, root), _STATE_SCHEMA
+    )
+    replies = _by_shard(sampler, reports.union(singles)).applyInArrow(
+        lambda home: sampler.reseat_root(home, root), lm_shards.STATE_SCHEMA
     )
     state = materialize(replies, "zstd")
-    totals = (F.zeroifnull(F.sum(F.get("sums", at))) for at in range(1 + len(_Totals._fields)))
+    totals = (F.zeroifnull(F.sum(F.get("sums", at))) for at in range(1 + len(Totals._fields)))
     [(n_types, *sums)] = state.agg(*totals).collect()
-    return _Sample(state, _Root(root.sweep + 1 if root else 0, n_types, _Totals(*sums)))
+    return _Sample(state, Root(root.sweep + 1 if root else 0, n_types, Totals(*sums)))
 
 
-def _average(sampler: _Sampler, counts: DataFrame, samples: list[_Sample]) -> LanguageModel:
-    """The model that predicts the mean of what the samples predict."""
-    by_shard, roots = partial(_by_shard, sampler.sharding), [sample.root for sample in samples]
+def _average(
+    sampler: Sampler, counts: DataFrame, singles: DataFrame, samples: list[_Sample]
+) -> LanguageModel:
+    roots, partner = [sample.root for sample in samples], F.col("partner")
     numbered = (sample.state.withColumn("sample", F.lit(n)) for n, sample in enumerate(samples))
-    shards = by_shard(counts).cogroup(by_shard(reduce(DataFrame.union, numbered)))
-    means = shards.applyInArrow(
-        lambda shard, states: sampler.mean(shard, states, roots), MODEL_SCHEMA
+    states = reduce(DataFrame.union, numbered).drop("sums")
+    questions = _each_row(counts["shard", "vocabulary"], sampler.ask_homes, lm_shards.REPORT_SCHEMA)
+    answers = (
+        _by_shard(sampler, questions.union(singles))
+        .cogroup(_by_shard(sampler, states.where(partner == OWN_TOTALS)))
+        .applyInArrow(
+            lambda home, totals: sampler.tell_chances(home, totals, roots), lm_shards.CHANCES_SCHEMA
+        )
+        .unionByName(states.where(partner == SEATING), allowMissingColumns=True)
+    )
+    means = (
+        _by_shard(sampler, counts)
+        .cogroup(_by_shard(sampler, answers))
+        .applyInArrow(lambda row, answered: sampler.average(row, answered), MODEL_SCHEMA)
     )
     return LanguageModel(
         materialize(means, "zstd"),
         sampler.sharding,
         n_tokens=roots[-1].sums.customers,
         n_types=roots[-1].n_types,
-        unknown_chance=float(np.mean([sampler.unknown_chance(root) for root in roots])),
+        unknown_chance=sum(map(sampler.unknown_chance, roots)) / len(roots),
     )
 
 
-def _count_chunks(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, pairs in read_pairs(batches):
-        vocabulary, at = np.unique(pairs.words, return_inverse=True)
-        codes, customers = np.unique(np.roll(at, 1) * len(vocabulary) + at, return_counts=True)
-        contexts, words = (vocabulary[at] for at in np.divmod(codes, len(vocabulary)))
-        order, bounds, shards = into_blocks(sharding.shard_of(contexts, words))
-        columns = {"contexts": contexts, "words": words, "customers": customers}
-        blocks = {name: to_binary(values[order], bounds) for name, values in columns.items()}
-        yield pa.record_batch({"shard": shards, **blocks})
-
-
-def _merge_blocks(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> _Counts:
-    """Add up a shard's blocks as they come, so that memory follows its distinct pairs."""
-    counts = _Counts(vocabulary, np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.int64))
-    waiting, n_waiting = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_waiting += batch["words"].nbytes // 8
-        if n_waiting > _PAIRS_AT_ONCE:
-            counts, waiting, n_waiting = _add(counts, pa.Table.from_batches(waiting)), [], 0
-    return _add(counts, pa.Table.from_batches(waiting)) if waiting else counts
-
-
-def _add(counts: _Counts, blocks: pa.Table) -> _Counts:
-    sides = [pa.array(from_binary(blocks[side], np.uint64)).dictionary_encode() for side in ("contexts", "words")]
-    known = np.sort(np.concatenate([counts.vocabulary, *(side.dictionary for side in sides)]))
-    vocabulary = known[runs(known)[:-1]]
-    moved = np.searchsorted(vocabulary, counts.vocabulary)
-    codes = 0
-    for old, new in zip((counts.contexts, counts.words), sides):
-        at = np.searchsorted(vocabulary, new.dictionary)[new.indices]
-        codes = codes * len(vocabulary) + np.concatenate([moved[old], at])
-    order = np.argsort(codes)
-    codes = codes[order]
-    starts = runs(codes)[:-1]
-    customers = np.concatenate([counts.customers, from_binary(blocks["customers"], np.int64)])
-    contexts, words = (at.astype(np.int32) for at in np.divmod(codes[starts], len(vocabulary)))
-    return _Counts(vocabulary, contexts, words, np.add.reduceat(customers[order], starts))
+def _by_shard(sampler: Sampler, rows: DataFrame) -> GroupedData:
+    return rows.repartition(sampler.sharding.n_shards, "shard").groupBy("shard")
 
 
-def _read_counts(shard: pa.Table) -> _Counts:
-    types = np.uint64, np.int32, np.int32, np.int64
-    return _Counts(*(from_binary(shard[name], kind) for name, kind in zip(_Counts._fields, types)))
-
-
-def _read_state(state: pa.Table, homes: np.ndarray) -> tuple[np.ndarray, _Totals]:
-    """A shard's tables per dish, and the totals of its words, which came back home by home."""
-    numbers = state.sort_by("partner")["numbers"]
-    totals = np.empty((len(homes), len(_Totals._fields)), np.int64)
-    totals[into_blocks(homes)[0]] = from_binary(numbers[1:], np.int64).reshape(totals.shape)
-    return from_binary(numbers[:1], np.int64), _Totals(*totals.T)
-
-
-def _sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.bincount(groups, values, n_groups).astype(np.int64)
+def _each_row(
+    shards: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    return shards.mapInArrow(
+        lambda batches: (step(rows.slice(at, 1)) for rows in batches for at in range(len(rows))),
+        schema,
+    )
