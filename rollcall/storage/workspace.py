@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -73,21 +72,6 @@ def release(*tables: DataFrame) -> None:
             filesystem.delete(table.sparkSession, folder)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each query in a block as soon as the query ends.
-
-    It otherwise keeps them until a garbage collection, and a chain of stored steps fills the disks.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint, which keeps their partitions and their order.
 
