@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm.packing_plan import Configuration, plan_sequences
-from rollcall.llm.text import chunks, utf8
-from rollcall.llm.tokenization import BYTES_PER_ID, load_encoder, pack_ids
+from rollcall.llm.text import chunks
+from rollcall.llm.tokenization import BYTES_PER_ID, Encoder, pack_ids
 from rollcall.operators.joins import lookup_join
 from rollcall.storage.workspace import materialize
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _PIECE = pa.struct({"owner": "int32", "piece": "int32", "turn": "int64", "ids": "binary"})
 
 
@@ -56,9 +56,10 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError(f"a sequence holds at least one token, not {capacity}")
+    text = F.make_valid_utf8(F.coalesce(text_column, F.lit("")))
     id_type = documents.schema[id_column].dataType.simpleString()
     pieces = materialize(
-        documents.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
+        documents.select(F.col(id_column).alias("id"), text.alias("text"))
         .mapInArrow(
             partial(_cut, Path(tokenizer_file).read_text("utf-8"), capacity, end_id),
             f"id {id_type}, piece int, turn long, ids binary",
@@ -113,12 +114,12 @@ def _cut(
     tokenizer: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Tokenize and cut. A piece's ``turn`` counts the task's earlier pieces of the same length."""
-    encode, end, width = load_encoder(tokenizer), pack_ids([end_id]), capacity * BYTES_PER_ID
+    encoder, end, width = Encoder(tokenizer), pack_ids([end_id]), capacity * BYTES_PER_ID
     seen: Counter[int] = Counter()
     for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
         pieces = []
-        for owner, text in enumerate(chunk["text"].to_pylist()):
-            document = encode(text) + end
+        for owner, encoded in enumerate(encoder.encode(chunk["text"])):
+            document = encoded.as_py() + end
             for piece, start in enumerate(range(0, len(document), width)):
                 ids = document[start : start + width]
                 pieces.append((owner, piece, seen[len(ids)], ids))

@@ -1,20 +1,19 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
-import re
 import struct
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rollcall.llm.text import WHITE_SPACE, Memo
 
-Encoder = Callable[[bytes], bytes]
-
 BYTES_PER_ID = 4
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[{_MARKS}]*)$"
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -22,43 +21,59 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def load_encoder(definition: str) -> Encoder:
-    """A function from UTF-8 to packed ids, without added special tokens, for a tokenizer's JSON.
+class Encoder:
+    """Gives the packed ids of texts, without added special tokens, for a tokenizer's JSON.
 
-    If the tokenizer drops white space, as a probe shows, each distinct word is encoded only once.
-    That gives the same ids several times faster.
+    If the tokenizer lowercases and drops white space, as a probe shows, each distinct word is
+    encoded only once. That gives the same ids several times faster.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
 
-    def encode(text: bytes) -> bytes:
-        return pack_ids(
-            tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.goes_by_word = False
+        if tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None:
+            self._spelling = {ord(letter): self._prepared(letter) for letter in _LETTERS}
+            self._split_up = tokenizer.model.tokenize
+            self._of_letters, self._of_others = Memo(self._encode_letters), Memo(self._encode_text)
+            words = [_LETTERS, _LETTERS[::-1], *(f"Word{mark} {mark}and" for mark in _MARKS)]
+            probe = "".join(word + gap for word in words for gap in (*WHITE_SPACE, WHITE_SPACE))
+            [by_word] = self._encode_by_word(pa.array([probe])).to_pylist()
+            self.goes_by_word = by_word == self._encode_text(probe)
+
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of each text."""
+        if self.goes_by_word:
+            return self._encode_by_word(texts)
+        return _for_each_distinct(self._encode_text, texts)
+
+    def _encode_by_word(self, texts: pa.StringArray) -> pa.BinaryArray:
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        letters, marks = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        ids = pc.binary_join_element_wise(
+            _for_each_distinct(self._of_letters.__getitem__, pc.utf8_lower(letters).fill_null("")),
+            _for_each_distinct(self._of_others.__getitem__, pc.coalesce(marks, words.dictionary)),
+            b"",
         )
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids.take(words.indices)), b"")
 
-    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return encode
-    by_word = _word_encoder(tokenizer, encode)
-    words = [_LETTERS, _LETTERS[::-1], *(f"Word{mark} {mark}and" for mark in _MARKS)]
-    probe = "".join(word + gap for word in words for gap in (*WHITE_SPACE, WHITE_SPACE)).encode()
-    return by_word if by_word(probe) == encode(probe) else encode
-
+    def _encode_text(self, text: str) -> bytes:
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-def _word_encoder(tokenizer: Tokenizer, encode: Encoder) -> Encoder:
-    """Plain words go straight to the model: preparing a text costs more than splitting it up."""
+    def _encode_letters(self, letters: str) -> bytes:
+        """Plain words go straight to the model, as preparing them costs more than splitting."""
+        prepared = letters if letters.isascii() else letters.translate(self._spelling)
+        return pack_ids([token.id for token in self._split_up(prepared)])
 
-    def prepared(letter: str) -> str:
-        normalized = tokenizer.normalizer.normalize_str(letter)
-        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
+    def _prepared(self, letter: str) -> str:
+        normalized = self._tokenizer.normalizer.normalize_str(letter)
+        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
+        return "".join(piece for piece, _ in pieces)
 
-    def encode_word(word: bytes) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
-            return stems[plain[1].translate(spelling)] + words[plain[2].encode()]
-        return encode(word)
 
-    spelling = {ord(letter): prepared(letter) for letter in _LETTERS}
-    split_up = tokenizer.model.tokenize
-    stems = Memo(lambda letters: pack_ids([token.id for token in split_up(letters)]))
-    words = Memo(encode_word)
-    return lambda text: b"".join(map(words.__getitem__, text.split()))
+def _for_each_distinct(encode: Callable[[str], bytes], texts: pa.StringArray) -> pa.BinaryArray:
+    distinct = texts.dictionary_encode()
+    encoded = pa.array(list(map(encode, distinct.dictionary.to_numpy(False))), pa.binary())
+    return encoded.take(distinct.indices)

@@ -8,6 +8,7 @@ from itertools import combinations_with_replacement
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from rollcall.llm.packing import assemble_sequences, pack_documents
 from rollcall.llm.packing_plan import plan_sequences, price_configurations, solve_relaxation
 from rollcall.llm.queries import default_tokenizer
-from rollcall.llm.tokenization import load_encoder, pack_ids
+from rollcall.llm.tokenization import Encoder, pack_ids
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 from tests.support import rows
 
@@ -24,7 +25,9 @@ from tests.support import rows
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def encoders(request):
     definition = Path(os.environ["TOKENIZER_DIR"], request.param).read_text("utf-8")
-    return Tokenizer.from_str(definition), load_encoder(definition)
+    encoder = Encoder(definition)
+    assert encoder.goes_by_word == request.param.startswith("word")
+    return Tokenizer.from_str(definition), encoder
 
 
 def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
@@ -41,8 +44,10 @@ FRAGMENTS = [*" \t\n\x0b\x0c\r\x1c\x85\xa0.,!'1aZÉßÿΣİ\u0301", "'s", "<|end
 @settings(deadline=None, max_examples=500, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join))
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoders, text):
-    tokenizer, encode = encoders
-    assert encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    tokenizer, encoder = encoders
+    expected = pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    texts = pa.array(["skipped", text, "", text]).slice(1)
+    assert encoder.encode(texts).to_pylist() == [expected, b"", expected]
 
 
 @settings(deadline=None, max_examples=40, database=None)
