@@ -45,7 +45,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     changed = [name for name in settings if settings[name] != before[name]]
     try:
         for name in changed:
@@ -53,4 +53,7 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
         yield
     finally:
         for name in changed:
-            spark.conf.set(name, before[name])
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
