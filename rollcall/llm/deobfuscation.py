@@ -54,8 +54,10 @@ _LETTER = r"[^\W\d_]"
 _SIGN = f"[{re.escape(''.join(LOOKALIKES))}]"
 _GLYPH = r"(?:[^\W_]|[@$!])"
 _SPACER = r"[ ._*-]"
-# A closing exclamation mark or bar is no sign of disguise.
-_SIGN_BY_LETTER = re.compile(rf"{_SIGN}(?:(?={_LETTER})|(?<={_LETTER}[^!|]))")
+# Neither a closing exclamation mark or bar nor a number of four digits is a sign of disguise.
+_SIGN_BY_LETTER = re.compile(
+    rf"{_SIGN}(?:(?={_LETTER})(?<!\d{{4}})|(?<={_LETTER}[^!|])(?!\d{{3}}))"
+)
 # Three or more single glyphs, matched from the first spacer on, which is quicker to look for.
 _SPACED_OUT = re.compile(
     rf"{_SPACER}(?=.{_SPACER})(?<={_GLYPH}.)(?<!{_GLYPH}..)"

@@ -44,6 +44,7 @@ def model(spark):
         ("i.d.i.o.t\ni-d-1-0-t", "idiot\nidiot"),
         ("idiooooot and gooooood idiiot", "idiot and good idiot"),
         ("all good  people in room 101.", "all good  people in room 101."),
+        ("order r0000 of 1000g", "order r0000 of 1000g"),
         ("", ""),
     ],
 )
