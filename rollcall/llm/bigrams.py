@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import find, runs, scramble
-from rollcall.llm.text import chunks
+from rollcall.llm.text import SMALL_BATCHES, chunks
 
 # Stands for the end of a text, and is also the context of its first word.
 BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b""))
@@ -25,7 +25,7 @@ BOUNDARY = np.uint64(xxhash.xxh3_64_intdigest(b""))
 # rather than at some garbage collection, and a few wide rows already make a batch.
 BLOCK_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    **SMALL_BATCHES,
 }
 
 _TEXT_BYTES_AT_ONCE = 5 << 19

@@ -13,7 +13,7 @@ from rollcall.llm.neighbours import TreeIndex
 from rollcall.llm.packing import pack_documents
 from rollcall.llm.quality import clean_lines, text_measures
 from rollcall.llm.simhash import near_duplicate_groups
-from rollcall.llm.text import count_words
+from rollcall.llm.text import count_words, prefer_small_batches
 from rollcall.llm.toxicity import ToxicityModel
 from rollcall.llm.url_filter import hosts_named_with, judge_urls
 from rollcall.sources.tables import spread
@@ -163,4 +163,5 @@ def _in_fold(fold: int) -> Column:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
     return spread(read(spark, data_dir, "documents").select("doc_id", "text"))

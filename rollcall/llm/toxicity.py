@@ -94,8 +94,13 @@ def _restored_words(deobfuscator: Deobfuscator, raw: bytes) -> list[str]:
 
 def _finder(stems: frozenset[str]) -> Callable[[list[str]], list[str]]:
     """A function that picks the words that have one of the stems."""
-    is_toxic = Memo(lambda word: not stems.isdisjoint(_stems_of(word)))
-    return lambda words: list(filter(is_toxic.__getitem__, words))
+    shortest = _STEM_LENGTHS[0]
+    heads = {stem[:shortest].removesuffix(_WORD_END) for stem in stems}
+    return lambda words: [
+        word
+        for word in words
+        if word[:shortest] in heads and not stems.isdisjoint(_stems_of(word))
+    ]
 
 
 def _stems_of(word: str) -> list[str]:
