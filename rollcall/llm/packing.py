@@ -68,9 +68,8 @@ def pack_documents(
         .withColumn("task", F.spark_partition_id()),
         compression="zstd",
     )
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    by_task = Window.partitionBy("length").orderBy("task")
+    earlier = by_task.rowsBetween(Window.unboundedPreceding, -1)
     shares = materialize(
         pieces.groupBy("length", "task")
         .count()
