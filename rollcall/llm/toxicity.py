@@ -1,9 +1,12 @@
 """Scoring texts for toxicity after undoing their disguises.
 
 Everything is learned from the corpus and its labels; there is no built-in word list. Texts are
-first restored by a ``Deobfuscator``. A lexicon then takes the *stems* (beginnings of words, or
-whole words) that are significantly commoner in toxic examples, and a logistic regression turns the
-number and density of such words in a text into a probability.
+first restored by a ``Deobfuscator``. A lexicon then takes the *stems* (whole words, or beginnings
+of longer ones) that are significantly commoner in toxic examples, and a logistic regression turns
+the number and density of such words in a text into a probability.
+
+Each different word of an example is a *vote* for its stems, so a family of insults can be learned
+even if every member is too rare to be judged alone.
 """
 
 import math
@@ -20,14 +23,15 @@ from pyspark.sql import functions as F
 from rollcall.functions.evaluation import once
 from rollcall.llm.deobfuscation import Deobfuscator
 from rollcall.llm.rows import unwrap, wrap
-from rollcall.llm.text import Memo, per_text
+from rollcall.llm.text import per_text
 from rollcall.storage.workspace import materialize, release
 
 _WORD = re.compile(r"[^\W_]+")
 _STEM_LENGTHS = range(4, 10)
 # A stem that ends in this is a whole word.
 _WORD_END = " "
-_MIN_TOXIC_EXAMPLES = 3
+_MIN_VOTES = 3
+_MAX_VOTES_PER_EXAMPLE = 5
 _MIN_RATE_RATIO = 12.0
 _PENALTY = 0.1
 
@@ -105,7 +109,7 @@ def _finder(stems: frozenset[str]) -> Callable[[list[str]], list[str]]:
 
 def _stems_of(word: str) -> list[str]:
     """A word's stems, longest first."""
-    return [word + _WORD_END, *(word[:n] for n in reversed(_STEM_LENGTHS) if n <= len(word))]
+    return [word + _WORD_END, *(word[:n] for n in reversed(_STEM_LENGTHS) if n < len(word))]
 
 
 def _features(n_hits: int, n_words: int) -> tuple[float, float, float]:
@@ -162,13 +166,20 @@ def _learn_stems(examples: DataFrame, max_stems: int) -> frozenset[str]:
     exposure = dict(examples.groupBy("toxic").agg(F.expr("sum(sqrt(size(words)))")).collect())
     toxic_share = (exposure.get(True, 0) + 1) / (sum(exposure.values()) + 2)
     least_odds = _MIN_RATE_RATIO * toxic_share / (1 - toxic_share)
-    candidates = _significant_stems(examples, toxic_share, least_odds, max_stems)
-    longest = Memo(lambda word: next(filter(candidates.__contains__, _stems_of(word)), None))
-    matched = _per_example(
-        lambda words: list(set(map(longest.__getitem__, words))), "array<string>"
-    )
-    recounted = _count_by_label(examples.withColumn("words", matched), F.col("words")).collect()
-    verdicts = {stem: n_toxic >= least_odds * n_clean for stem, n_toxic, n_clean in recounted}
+    significant = _significant_stems(examples, toxic_share, least_odds, max_stems)
+    beginnings = {stem.removesuffix(_WORD_END) for stem in significant}
+    candidates = significant | {stem for stem in beginnings if len(stem) in _STEM_LENGTHS}
+    suspects = _finder(candidates)
+
+    def longest_candidates(words: list[str]) -> list[str]:
+        return [
+            next(stem for stem in _stems_of(word) if stem in candidates)
+            for word in set(suspects(words))
+        ]
+
+    matched = _per_example(longest_candidates, "array<string>")
+    recounted = _count_votes(examples.withColumn("words", matched), F.col("words")).collect()
+    verdicts = {row.stem: row.n_toxic >= least_odds * row.n_clean for row in recounted}
     # Unless the examples speak against it, a toxic word stays toxic with an ending.
     return frozenset(
         stem for stem in candidates if verdicts.get(stem, verdicts.get(stem + _WORD_END))
@@ -191,19 +202,19 @@ def _significant_stems(
     """The stems whose likelihood ratio is more than chance would give any of those tested."""
 
     def stems_of(word: Column) -> Column:
-        beginnings = (F.when(F.length(word) >= n, F.substring(word, 1, n)) for n in _STEM_LENGTHS)
+        beginnings = (F.when(F.length(word) > n, F.substring(word, 1, n)) for n in _STEM_LENGTHS)
         return F.array(F.concat(word, F.lit(_WORD_END)), *beginnings)
 
     stems = F.flatten(F.transform(F.array_distinct("words"), stems_of))
-    counts = _count_by_label(examples, stems).withColumn("n", F.col("n_toxic") + F.col("n_clean"))
-    counts = materialize(counts.where(F.col("n") >= _MIN_TOXIC_EXAMPLES))
+    counts = _count_votes(examples, stems).withColumn("n", F.col("n_toxic") + F.col("n_clean"))
+    counts = materialize(counts.where(F.col("n") >= _MIN_VOTES))
     evidence = F.expr(
         f"n_toxic * ln(n_toxic / n / {toxic_share}D)"
         f" + zeroifnull(n_clean * ln(n_clean / n / {1 - toxic_share}D))"
     )
     significant = (
-        counts.where(F.col("n_toxic") >= least_odds * F.col("n_clean"))
-        .where(evidence >= math.log(counts.count() + 1) - 1)
+        counts.where(F.col("recurs") & (F.col("n_toxic") >= least_odds * F.col("n_clean")))
+        .where(evidence >= math.log(counts.count() + 1) + 1)
         .orderBy(evidence.desc(), "stem")
         .limit(max_stems)
         .collect()
@@ -212,12 +223,24 @@ def _significant_stems(
     return frozenset(row.stem for row in significant)
 
 
-def _count_by_label(examples: DataFrame, stems: Column) -> DataFrame:
+def _count_votes(examples: DataFrame, stems: Column) -> DataFrame:
+    """Each stem's votes by label, and whether it ``recurs`` in a second toxic example."""
+    listed = examples.select(
+        "toxic",
+        F.when(F.col("toxic"), F.xxhash64("words")).alias("voter"),
+        once(F.sort_array(F.array_compact(stems))).alias("stems"),
+    )
+    votes = F.filter(
+        "stems", lambda stem, at: ~stem.eqNullSafe(F.get("stems", at - _MAX_VOTES_PER_EXAMPLE))
+    )
     return (
-        examples.select("toxic", F.explode(F.array_distinct(stems)).alias("stem"))
-        .where("stem IS NOT NULL")
+        listed.select("toxic", "voter", F.explode(votes).alias("stem"))
         .groupBy("stem")
-        .agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean"))
+        .agg(
+            F.expr("count_if(toxic) AS n_toxic"),
+            F.expr("count_if(NOT toxic) AS n_clean"),
+            F.expr("min(voter) < max(voter) AS recurs"),
+        )
     )
 
 

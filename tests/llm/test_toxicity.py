@@ -4,12 +4,13 @@ import math
 import random
 from collections import Counter
 from itertools import product
+from string import ascii_lowercase
 
 import pytest
 
 from rollcall.llm.deobfuscation import Deobfuscator, lattice
 from rollcall.llm.toxicity import ToxicityModel
-from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.llm.support import ODD_TEXTS, VOCABULARY, documents, prose
 from tests.support import frame, rows
 
 INSULTS = ("idiot", "loser", "worthless")
@@ -80,6 +81,22 @@ def test_disguised_insults_are_caught_although_only_plain_ones_were_seen(spark,
     assert [doc_id for doc_id, score in rows(scored) if score >= 0.5] == [0, 1, 2, 3, 7]
 
 
+def test_a_family_of_rare_insults_is_learned_from_their_common_beginning(spark):
+    chance = random.Random(2)
+    texts = [f"{prose(chance, 60)} grub" for _ in range(300)]
+    endings = iter(ascii_lowercase)
+    for number in range(4):
+        texts[number] += "".join(f" grub{next(endings)}er" for _ in range(4))
+    # However many of its words begin alike, one example proves nothing.
+    texts[0] += "".join(f" rose{ending}" for ending in VOCABULARY[:20])
+    labels = frame(spark, "doc_id long, toxic int", [(n, int(n < 4)) for n in range(300)])
+    model = ToxicityModel.fit(documents(spark, list(enumerate(texts))), labels)
+
+    unseen = ["grubface grubling grubster", "grub grub grub", "rosebababa rosebud rosewood"]
+    kept = model.drop_toxic(documents(spark, list(enumerate(unseen))))
+    assert rows(kept.select("doc_id")) == [(1,), (2,)]
+
+
 def test_dropping_keeps_other_rows_as_they_are(spark, model):
     clean = [(1, "baba"), (1, "baba"), (None, None)]
     kept = model.drop_toxic(documents(spark, [*clean, (2, "idiot loser")]))
