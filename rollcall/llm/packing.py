@@ -22,7 +22,7 @@ from rollcall.llm.tokenization import BYTES_PER_ID, Encoder, pack_ids
 from rollcall.operators.joins import lookup_join
 from rollcall.storage.workspace import materialize
 
-_TEXT_BYTES_AT_ONCE = 6 << 20
+_TEXT_BYTES_AT_ONCE = 1 << 20
 _PIECE = pa.struct({"owner": "int32", "piece": "int32", "turn": "int64", "ids": "binary"})
 
 

@@ -71,6 +71,8 @@ def chunks(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Recor
     for batch in batches:
         for part in portions(pc.binary_length(batch["text"]).to_numpy() + 1, n_bytes):
             yield batch[part]
+    # A worker outlives its task, and would otherwise sit idle on the buffers that Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 class Memo(dict):
