@@ -9,7 +9,7 @@ character language model together like best. Words without any sign of disguise
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from typing import Self
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.text import Memo, chunks, per_text, utf8
+from rollcall.llm.text import Memo, chunks, code_points, per_text, utf8
 
 # The letters that leetspeak writes with each sign.
 LOOKALIKES = {
@@ -69,6 +69,7 @@ _DISGUISED_GRAM = re.compile(
     rf"{_LETTER}{_SIGN}+{_LETTER}|({_LETTER})\1\1|({_SPACER}{_GLYPH}){{2}}"
 )
 _SPACE = re.compile(r"\s|\Z")
+_IS_SPACER = np.array([bool(re.match(_SPACER, chr(point))) for point in range(128)])
 
 
 class Deobfuscator:
@@ -151,12 +152,15 @@ class Deobfuscator:
         return stretches
 
     def _signs_of_disguise(self, text: str) -> Iterator[tuple[int, int]]:
+        """Arrays show where spacing or a repeat can begin, so patterns are tried only there."""
+        points = code_points(text)
+        spacers, same = _IS_SPACER.take(points, mode="clip"), points[:-1] == points[1:]
+        spaced = np.flatnonzero(spacers[:-2] & spacers[2:]).tolist()
+        before_repeats = np.flatnonzero(~same[:-1] & same[1:]).tolist()
+        odd = [at + 1 for at in before_repeats if self._odd_repeats[text[at : at + _ORDER]]]
         yield from (match.span() for match in _SIGN_BY_LETTER.finditer(text))
-        yield from ((match.start() - 1, match.end()) for match in _SPACED_OUT.finditer(text))
-        for match in _REPEATED.finditer(text):
-            start = match.start()
-            if self._odd_repeats[text[start - 1 : start + 3]]:
-                yield match.span()
+        yield from ((start - 1, end) for start, end in _spans(_SPACED_OUT, text, spaced))
+        yield from _spans(_REPEATED, text, odd)
 
     def _is_odd_repeat(self, around: str) -> bool:
         """Whether a letter is tripled, or doubled where it hardly ever is."""
@@ -202,6 +206,15 @@ def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
         yield arcs
 
 
+def _spans(pattern: re.Pattern, text: str, starts: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """The matches that begin at one of the ascending ``starts`` and overlap no earlier one."""
+    end = 0
+    for start in starts:
+        if start >= end and (match := pattern.match(text, start)):
+            end = match.end()
+            yield start, end
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, _TEXT_BYTES_AT_ONCE):
         # No gram spans this gap, so the counts don't depend on the order of the texts.

@@ -8,6 +8,7 @@ from collections.abc import Callable, Hashable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
@@ -53,6 +54,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def code_points(text: str) -> np.ndarray:
+    """A text's characters as numbers, at the same positions."""
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
 def per_text(function: Callable[[bytes], Any], returns: str, text: Column | str) -> Column:
     """Apply a function to the UTF-8 of every text, in Arrow batches. Null is the empty text."""
     data_type = DataType.fromDDL(returns)

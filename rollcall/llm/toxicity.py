@@ -10,7 +10,6 @@ even if every member is too rare to be judged alone.
 """
 
 import math
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -22,14 +21,11 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.evaluation import once
 from rollcall.llm.deobfuscation import Deobfuscator
+from rollcall.llm.lexicon import STEM_LENGTHS, WORD_END, Lexicon, words_of
 from rollcall.llm.rows import unwrap, wrap
 from rollcall.llm.text import per_text
 from rollcall.storage.workspace import materialize, release
 
-_WORD = re.compile(r"[^\W_]+")
-_STEM_LENGTHS = range(4, 10)
-# A stem that ends in this is a whole word.
-_WORD_END = " "
 _MIN_VOTES = 3
 _MAX_VOTES_PER_EXAMPLE = 5
 _MIN_RATE_RATIO = 12.0
@@ -75,12 +71,11 @@ class ToxicityModel:
         The score depends on the text alone. A null or empty text scores like any without such
         words.
         """
-        deobfuscator, toxic_words, weights = self.deobfuscator, _finder(self.stems), self.weights
+        deobfuscator, lexicon, weights = self.deobfuscator, Lexicon(self.stems), self.weights
 
         def assess(raw: bytes) -> tuple[float, list[str]]:
-            words = _restored_words(deobfuscator, raw)
-            hits = toxic_words(words)
-            return _sigmoid(np.dot(weights, _features(len(hits), len(words)))), sorted(set(hits))
+            hits, n_words = lexicon.scan(deobfuscator.restore(raw.decode(errors="replace")))
+            return _sigmoid(np.dot(weights, _features(len(hits), n_words))), sorted(set(hits))
 
         return per_text(assess, "score double, toxic_words array<string>", text)
 
@@ -93,23 +88,7 @@ class ToxicityModel:
 
 
 def _restored_words(deobfuscator: Deobfuscator, raw: bytes) -> list[str]:
-    return _WORD.findall(deobfuscator.restore(raw.decode(errors="replace")))
-
-
-def _finder(stems: frozenset[str]) -> Callable[[list[str]], list[str]]:
-    """A function that picks the words that have one of the stems."""
-    shortest = _STEM_LENGTHS[0]
-    heads = {stem[:shortest].removesuffix(_WORD_END) for stem in stems}
-    return lambda words: [
-        word
-        for word in words
-        if word[:shortest] in heads and not stems.isdisjoint(_stems_of(word))
-    ]
-
-
-def _stems_of(word: str) -> list[str]:
-    """A word's stems, longest first."""
-    return [word + _WORD_END, *(word[:n] for n in reversed(_STEM_LENGTHS) if n < len(word))]
+    return words_of(deobfuscator.restore(raw.decode(errors="replace")))
 
 
 def _features(n_hits: int, n_words: int) -> tuple[float, float, float]:
@@ -167,28 +146,25 @@ def _learn_stems(examples: DataFrame, max_stems: int) -> frozenset[str]:
     toxic_share = (exposure.get(True, 0) + 1) / (sum(exposure.values()) + 2)
     least_odds = _MIN_RATE_RATIO * toxic_share / (1 - toxic_share)
     significant = _significant_stems(examples, toxic_share, least_odds, max_stems)
-    beginnings = {stem.removesuffix(_WORD_END) for stem in significant}
-    candidates = significant | {stem for stem in beginnings if len(stem) in _STEM_LENGTHS}
-    suspects = _finder(candidates)
+    beginnings = {stem.removesuffix(WORD_END) for stem in significant}
+    candidates = significant | {stem for stem in beginnings if len(stem) in STEM_LENGTHS}
+    suspects = Lexicon(candidates)
 
     def longest_candidates(words: list[str]) -> list[str]:
-        return [
-            next(stem for stem in _stems_of(word) if stem in candidates)
-            for word in set(suspects(words))
-        ]
+        return [suspects.longest_stem(word) for word in set(suspects.pick(words))]
 
     matched = _per_example(longest_candidates, "array<string>")
     recounted = _count_votes(examples.withColumn("words", matched), F.col("words")).collect()
     verdicts = {row.stem: row.n_toxic >= least_odds * row.n_clean for row in recounted}
     # Unless the examples speak against it, a toxic word stays toxic with an ending.
     return frozenset(
-        stem for stem in candidates if verdicts.get(stem, verdicts.get(stem + _WORD_END))
+        stem for stem in candidates if verdicts.get(stem, verdicts.get(stem + WORD_END))
     )
 
 
 def _count_hits(examples: DataFrame, stems: frozenset[str]) -> DataFrame:
-    toxic_words = _finder(stems)
-    n_hits = _per_example(lambda words: len(toxic_words(words)), "int")
+    lexicon = Lexicon(stems)
+    n_hits = _per_example(lambda words: len(lexicon.pick(words)), "int")
     return examples.select(n_hits, F.size("words"), "toxic", "weight")
 
 
@@ -202,8 +178,8 @@ def _significant_stems(
     """The stems whose likelihood ratio is more than chance would give any of those tested."""
 
     def stems_of(word: Column) -> Column:
-        beginnings = (F.when(F.length(word) > n, F.substring(word, 1, n)) for n in _STEM_LENGTHS)
-        return F.array(F.concat(word, F.lit(_WORD_END)), *beginnings)
+        beginnings = (F.when(F.length(word) > n, F.substring(word, 1, n)) for n in STEM_LENGTHS)
+        return F.array(F.concat(word, F.lit(WORD_END)), *beginnings)
 
     stems = F.flatten(F.transform(F.array_distinct("words"), stems_of))
     counts = _count_votes(examples, stems).withColumn("n", F.col("n_toxic") + F.col("n_clean"))

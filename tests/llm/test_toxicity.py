@@ -46,6 +46,8 @@ def model(spark):
         ("idiooooot and gooooood idiiot", "idiot and good idiot"),
         ("all good  people in room 101.", "all good  people in room 101."),
         ("order r0000 of 1000g", "order r0000 of 1000g"),
+        ("iiidiot \U0001f600 l o s e r idiottt", "idiot \U0001f600 loser idiot"),
+        ("   ---- ....\n\n\n", "   ---- ....\n\n\n"),
         ("", ""),
     ],
 )
