@@ -14,14 +14,16 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session that, like a cluster, gives a failed task a second attempt."""
+    # A second test folder that imports this fixture joins the running session, with the same paths.
+    folder = tmp_path_factory.getbasetemp()
     session = build_session(
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "6g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
