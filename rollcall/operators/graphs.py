@@ -17,6 +17,8 @@ from rollcall.storage.workspace import cached, materialize, release
 
 _FEWEST_EDGES_PER_TASK = 20_000
 _MOVING_PERCENT = 70
+# Every step's broadcast passes through one machine, so the steps of a run share a single limit.
+_BROADCASTS_PER_RUN = 64
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ def open_graph(links: DataFrame) -> Iterator[Graph]:
         "count(*)", "coalesce(sum(n_links), 0)", "coalesce(sum(strength), 1)"
     ).collect()
     edges = both_ways.union(vertices.selectExpr("id", "id", "0"))
-    if numbers_fit_broadcast(links.sparkSession, size, n_columns=6):
+    if numbers_fit_broadcast(links.sparkSession, _BROADCASTS_PER_RUN * size, n_columns=6):
         # Even a hub's edges fit in a task here. Grouped by target, they need no more shuffles.
         tasks = min(shuffle_partitions(links.sparkSession), n_edges // _FEWEST_EDGES_PER_TASK + 1)
         with cached(edges.repartition(tasks, "target")) as by_target:

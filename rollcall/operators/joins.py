@@ -142,7 +142,8 @@ class SkewedRows:
 
     def _with_salts(self, side: DataFrame, frequent: DataFrame) -> DataFrame:
         hashed = side.withColumn("_hash", F.xxhash64(self._key))
-        salted = hashed.join(F.broadcast(frequent), "_hash", "left").fillna({"_salts": 1})
+        unusual = F.broadcast(frequent.where("_salts != 1"))
+        salted = hashed.join(unusual, "_hash", "left").fillna({"_salts": 1})
         return salted.where("_salts > 0")
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rollcall.operators import feeds, runs
+from rollcall.operators import feeds, graphs, runs
 from rollcall.operators.joins import lookup_join
 from rollcall.operators.subscriptions import parse_manifests
 from rollcall.plans import archive, ingestion, reports
@@ -70,3 +70,12 @@ def test_a_hot_key_in_one_partition_reaches_several_tasks(shuffling_spark):
     ).groupBy("task").count().collect()
 
     assert len(sizes) > 1 and sum(size for _, size in sizes) == 20_000
+
+
+def test_a_state_that_fits_one_broadcast_is_not_broadcast_at_every_step(spark, plan_of):
+    chain = spark.range(20_000).selectExpr("id AS a", "id + 1 AS b", "1L AS weight")
+    with graphs.open_graph(chain) as graph:
+        sent = graph.send(graph.vertices)
+
+        assert "BroadcastHashJoin [id#" not in plan_of(sent)
+        assert sent.count() == 2 * 20_000 + graph.size
