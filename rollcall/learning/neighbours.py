@@ -1,13 +1,15 @@
 """Nearest neighbours by cosine, to a stated recall, without comparing all pairs of vectors.
 
-In each round the vectors are sorted by the signs of random projections, which brings similar ones
-close (Charikar, 2002), and cut into blocks. A block is searched together with the neighbours that
-its members have so far, since a neighbour's neighbour is likely one too (Dong, Charikar and Li,
-2011). Rounds go on until a random set of probes, searched by brute force, shows the wanted recall.
+First the vectors are sorted by the signs of random projections, which brings similar ones close
+(Charikar, 2002), and searched in blocks. If a random set of probes, searched by brute force, does
+not show the wanted recall yet, all vectors are divided into cells around k-means centres. Each then
+visits a fixed number of the nearest cells, and brings back only what is as good as it has so far.
+So a pass moves the same number of rows for each vector however many there are. Where one is not
+enough, the next has fewer and larger cells; with as few cells as visits the search is exact.
 """
 
 import sys
-from itertools import count
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,15 @@ from rollcall.storage.workspace import materialize, release
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SIGNATURE_BITS = 48
-_ORDERS_PER_ROUND = 3
+_ORDERS = 3
+_VISITS = 12
+# A vector is a member of its nearest few cells, so that one near a border is found from both sides.
+_HOMES = 2
+_MOST_CELLS = 4096
+# Only the centres come from a sample. Every vector is put in a cell and searched for.
+_SAMPLE_PER_CELL = 16
+_FITTING_STEPS = 4
+_VECTORS_PER_TILE = 16_384
 _QUERIES_AT_ONCE = 256
 _FOUND_SCHEMA = "key string, neighbour string, similarity double"
 
@@ -43,28 +53,19 @@ def nearest_neighbours(
     ``vectors`` has a string ``key`` and the arrays ``axes`` and ``values``. It should be stored.
     ``recall`` is the share of the true nearest to find, as measured on ``n_probes`` vectors.
     """
-    bars, small = _true_bars(vectors, dimensions, k, n_probes), fits_broadcast(vectors)
-    n_wanted = bars.agg(F.sum("n_true")).first()[0] or 0
-    best = None
-    for round_no in count():
-        blocks = _blocks(vectors, dimensions, block_size, round_no)
-        if best is not None:
-            guests = blocks.join(best, "key").select("neighbour", "order_no", "block")
-            blocks = blocks.union(guests).distinct()
-        found = (
-            lookup_join(blocks, vectors, "key", small=small)
-            .repartition(shuffle_partitions(vectors.sparkSession), "order_no", "block")
-            .groupBy("order_no", "block")
-            .applyInArrow(lambda block: _search(block, block, dimensions, k), _FOUND_SCHEMA)
-        )
-        if best is not None:
-            found = found.union(best.drop("rank"))
+    bars = _true_bars(vectors, dimensions, k, n_probes)
+    n_wanted = recall * (bars.agg(F.sum("n_true")).first()[0] or 0)
+    best = materialize(_best(_search_blocks(vectors, dimensions, k, block_size), k))
+    n_cells = min(isqrt(vectors.count()), _MOST_CELLS)
+    while best.join(F.broadcast(bars), "key").where("similarity >= bar").count() < n_wanted:
+        placed = materialize(_with_cells(vectors, best, _centres(vectors, dimensions, n_cells), k))
+        found = _search_cells(placed, dimensions, k).union(best.drop("rank"))
         previous, best = best, materialize(_best(found, k))
-        if previous is not None:
-            release(previous)
-        n_found = best.join(F.broadcast(bars), "key").where("similarity >= bar").count()
-        if n_found >= recall * n_wanted:
-            return best
+        release(previous, placed)
+        if n_cells <= _VISITS:
+            break
+        n_cells //= 4
+    return best
 
 
 def _true_bars(vectors: DataFrame, dimensions: int, k: int, n_probes: int) -> DataFrame:
@@ -83,17 +84,87 @@ def _true_bars(vectors: DataFrame, dimensions: int, k: int, n_probes: int) -> Da
     return materialize(_best(found, k).groupBy("key").agg(F.count("*").alias("n_true"), bar))
 
 
-def _blocks(vectors: DataFrame, dimensions: int, block_size: int, seed: int) -> DataFrame:
+def _search_blocks(vectors: DataFrame, dimensions: int, k: int, block_size: int) -> DataFrame:
     places = vectors.mapInArrow(
-        lambda batches: (_signatures(batch, dimensions, seed) for batch in batches),
+        lambda batches: (_signatures(batch, dimensions) for batch in batches),
         "key string, order_no long, signature long",
     )
-    ranked = rank_within(places, "order_no", ["signature", F.xxhash64("key", F.lit(seed))])
-    return ranked.selectExpr("key", "order_no", f"(rank - 1) div {block_size} AS block")
+    ranked = rank_within(places, "order_no", ["signature", F.xxhash64("key", F.lit(0))])
+    blocks = ranked.selectExpr("key", "order_no", f"(rank - 1) div {block_size} AS block")
+    return (
+        lookup_join(blocks, vectors, "key")
+        .repartition(shuffle_partitions(vectors.sparkSession), "order_no", "block")
+        .groupBy("order_no", "block")
+        .applyInArrow(lambda block: _search(block, block, dimensions, k), _FOUND_SCHEMA)
+    )
+
+
+def _centres(vectors: DataFrame, dimensions: int, n_cells: int) -> np.ndarray:
+    """Spherical k-means on a sample that is drawn independently of the probes."""
+    sample = vectors.orderBy(F.xxhash64("key", F.lit(n_cells))).limit(n_cells * _SAMPLE_PER_CELL)
+    rows = sample.toArrow().combine_chunks()
+    centres = _unit_vectors(rows.slice(0, n_cells), dimensions)
+    for _ in range(_FITTING_STEPS):
+        sums = centres.copy()
+        for batch in rows.to_batches(_QUERIES_AT_ONCE):
+            units = _unit_vectors(batch, dimensions)
+            np.add.at(sums, (units @ centres.T).argmax(axis=1), units)
+        centres = _normalized(sums)
+    return centres
+
+
+def _with_cells(vectors: DataFrame, best: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
+    """Add the ``cells`` to visit, nearest first, and the ``floor`` that a neighbour must reach."""
+    floors = best.where(F.col("rank") == k).selectExpr("key", "similarity AS floor")
+    rows = vectors.select("key", "axes", "values").join(floors, "key", "left")
+    rows = rows.fillna({"floor": -1.0})
+    return rows.mapInArrow(
+        lambda batches: (
+            some.append_column("cells", _nearest_cells(some, centres))
+            for batch in batches
+            for some in pa.table(batch).to_batches(_QUERIES_AT_ONCE)
+        ),
+        f"{rows.schema.toDDL()}, cells array<long>",
+    )
+
+
+def _search_cells(placed: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """Search each cell's members for its visitors. A crowded cell is cut into tiles both ways."""
+    visits = placed.select("*", F.posexplode("cells").alias("visit", "cell")).drop("cells")
+    shapes = visits.groupBy("cell").agg(
+        F.ceil(F.count("*") / _VECTORS_PER_TILE).alias("height"),
+        F.ceil(F.count_if(F.col("visit") < _HOMES) / _VECTORS_PER_TILE).alias("width"),
+    )
+    visits = visits.join(F.broadcast(shapes.where("width > 0")), "cell")
+    visitors = visits.selectExpr(
+        "*",
+        "false AS is_member",
+        "pmod(hash(key), height) + 1 AS y",
+        "explode(sequence(1, width)) AS x",
+    )
+    members = visits.where(F.col("visit") < _HOMES).selectExpr(
+        "*",
+        "true AS is_member",
+        "pmod(hash(key), width) + 1 AS x",
+        "explode(sequence(1, height)) AS y",
+    )
+
+    def search(tile: pa.Table) -> pa.Table:
+        is_member = pc.field("is_member")
+        return _search(tile.filter(~is_member), tile.filter(is_member), dimensions, k)
+
+    return (
+        visitors.unionByName(members)
+        .drop("visit", "height", "width")
+        .repartition(shuffle_partitions(placed.sparkSession), "cell", "x", "y")
+        .groupBy("cell", "x", "y")
+        .applyInArrow(search, _FOUND_SCHEMA)
+    )
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    distinct = found.groupBy("key", "neighbour").agg(F.max("similarity").alias("similarity"))
+    pairs = found.repartition("key").groupBy("key", "neighbour")
+    distinct = pairs.agg(F.max("similarity").alias("similarity"))
     return top_k(distinct, [F.desc("similarity"), "neighbour"], k, ["key"])
 
 
@@ -101,14 +172,27 @@ def _unit_vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarra
     matrix = np.zeros((rows.num_rows, dimensions))
     owners = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["axes"]))
     matrix[owners, pc.list_flatten(rows["axes"])] = pc.list_flatten(rows["values"])
+    return _normalized(matrix)
+
+
+def _normalized(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30)
 
 
-def _signatures(batch: pa.RecordBatch, dimensions: int, seed: int) -> pa.RecordBatch:
-    shape = dimensions, _ORDERS_PER_ROUND * _SIGNATURE_BITS
-    planes = np.random.default_rng(seed).standard_normal(shape)
+def _nearest_cells(batch: pa.RecordBatch, centres: np.ndarray) -> pa.Array:
+    distances = -(_unit_vectors(batch, centres.shape[1]) @ centres.T)
+    width = min(_VISITS, len(centres))
+    cells = np.argpartition(distances, width - 1, axis=1)[:, :width]
+    order = np.take_along_axis(distances, cells, axis=1).argsort(axis=1)
+    offsets = np.arange(batch.num_rows + 1) * width
+    return pa.ListArray.from_arrays(offsets, np.take_along_axis(cells, order, axis=1).ravel())
+
+
+def _signatures(batch: pa.RecordBatch, dimensions: int) -> pa.RecordBatch:
+    shape = dimensions, _ORDERS * _SIGNATURE_BITS
+    planes = np.random.default_rng(0).standard_normal(shape)
     bits = (_unit_vectors(batch, dimensions) @ planes > 0).reshape(-1, _SIGNATURE_BITS)
-    owners, order_numbers = np.divmod(np.arange(len(bits)), _ORDERS_PER_ROUND)
+    owners, order_numbers = np.divmod(np.arange(len(bits)), _ORDERS)
     return pa.record_batch(
         {
             "key": batch["key"].take(owners),
@@ -119,16 +203,25 @@ def _signatures(batch: pa.RecordBatch, dimensions: int, seed: int) -> pa.RecordB
 
 
 def _search(queries: pa.Table, among: pa.Table, dimensions: int, k: int) -> pa.Table:
+    """Each query's nearest among some vectors, without those below its ``floor``, if it has one."""
+    if not queries.num_rows or not among.num_rows:
+        keys = pa.array([], pa.string())
+        return pa.table({"key": keys, "neighbour": keys, "similarity": np.empty(0)})
     among = among.sort_by("key")
     matrix = _unit_vectors(among, dimensions)
     # One more than k, as a query may find itself. The slope settles ties for the smaller key.
     width, slope = min(k + 1, len(matrix)), np.linspace(0, 1e-7, len(matrix))
     parts = []
     for some in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-        similarity = (_unit_vectors(some, dimensions) @ matrix.T).round(6)
-        columns = np.argpartition(slope - similarity, width - 1, axis=1)[:, :width].ravel()
-        rows = np.repeat(np.arange(some.num_rows), width)
-        pairs = some["key"].take(rows), among["key"].take(columns), similarity[rows, columns]
-        parts.append(pa.table(list(pairs), ["key", "neighbour", "similarity"]))
+        has_floors = "floor" in some.schema.names
+        floors = some["floor"].to_numpy() if has_floors else np.full(some.num_rows, -1.0)
+        cosines = _unit_vectors(some, dimensions) @ matrix.T
+        hopeful = np.flatnonzero(cosines.max(axis=1).round(6) >= floors)
+        nearest = np.argpartition(slope - cosines[hopeful].round(6), width - 1, axis=1)
+        rows, columns = hopeful.repeat(width), nearest[:, :width].ravel()
+        similarity = cosines[rows, columns].round(6)
+        pairs = [some["key"].take(rows), among["key"].take(columns), similarity]
+        part = pa.table(pairs, ["key", "neighbour", "similarity"])
+        parts.append(part.filter(similarity >= floors[rows]))
     found = pa.concat_tables(parts)
     return found.filter(pc.not_equal(found["key"], found["neighbour"]))

@@ -6,7 +6,9 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 
+from rollcall.learning import neighbours
 from rollcall.learning.disambiguation import score_hits
 from rollcall.learning.feed_subjects import cluster_feeds
 from rollcall.learning.neighbours import nearest_neighbours
@@ -156,3 +158,35 @@ def test_neighbours_against_brute_force(spark, n_clusters, noise, block_size, le
     vectors = frame(spark, "key string, axes array<int>, values array<double>", values)
     found = nearest_neighbours(vectors, 32, 5, block_size)
     assert len(set(rows(found.select("key", "neighbour"))) & exact) >= least_recall * len(exact)
+
+
+def recall_among_random_points(spark, n_points: int, block_size: int) -> float:
+    points = np.random.default_rng(0).standard_normal((n_points, 10))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = np.argsort(-units @ units.T, axis=1)[:, 1:11]
+    exact = {(str(key), str(other)) for key, others in enumerate(nearest) for other in others}
+
+    values = [(str(key), list(range(10)), list(point)) for key, point in enumerate(points)]
+    vectors = frame(spark, "key string, axes array<int>, values array<double>", values)
+    found = nearest_neighbours(vectors, 10, 10, block_size)
+    return len(set(rows(found.select("key", "neighbour"))) & exact) / len(exact)
+
+
+def test_a_vector_is_sent_to_few_searches(spark, monkeypatch):
+    sent, apply_in_arrow = [], GroupedData.applyInArrow
+
+    def record(groups, *arguments):
+        sent.extend(group["count"] for group in groups.count().collect())
+        return apply_in_arrow(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", record)
+
+    assert recall_among_random_points(spark, 3000, block_size=8) >= 0.95
+    assert sum(sent) <= 20 * 3000
+
+
+def test_crowded_cells_lose_no_neighbour_to_tiling(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MOST_CELLS", 3)
+    monkeypatch.setattr(neighbours, "_VECTORS_PER_TILE", 40)
+
+    assert recall_among_random_points(spark, 300, block_size=8) == 1
