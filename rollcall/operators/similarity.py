@@ -7,27 +7,45 @@ which can lose a true pair, before their shared terms are counted:
    one still allow a match (prefix and position filters; Xiao, Wang, Lin and Yu, 2008). Where too
    many would meet through one term, they meet through two instead, then three, and so on.
 2. Their parity bitmaps must not differ in more bits than the sets may differ in terms (Sandes,
-   Teodoro and Melo, 2017).
+   Teodoro and Melo, 2017). A larger set has a wider bitmap, or it would pass with any other.
 3. They must meet twice.
 
-A set stays one row per term throughout, so a huge feed is spread over tasks like any other rows.
+Only one-term signatures are shuffled, a bounded number for each term of a feed. Longer ones, and
+the pairs that the bitmaps rule out, exist only within a task and a portion at a time. A set stays
+one row per term, so a huge feed is spread over tasks like any other rows.
 """
 
-from functools import reduce
+import sys
+from collections.abc import Iterator
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.joins import fits_broadcast, lookup_join, sample_of
+from rollcall.operators.joins import SAMPLE_FRACTION, fits_broadcast, lookup_join, sample_of
 from rollcall.operators.matching import Matcher
 from rollcall.operators.ordering import rank_within
+from rollcall.session import shuffle_partitions
 from rollcall.storage.workspace import materialize
 
-_BITMAP_WORDS = 2
+# The helpers travel with each task, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_TERMS_PER_BITMAP_WORD = 16
+_FEWEST_BITMAP_WORDS = 4
+_MOST_BITMAP_WORDS = 32
 # Sizes that differ by less than this factor tend to share a band.
 _BAND_RATIO = 1.25
 # A signature costs about as much to make as this many pairs cost to filter.
 _PAIRS_PER_SIGNATURE = 2
+# A signature of a larger feed could go on in too many ways. Such feeds meet through single terms.
+_LARGEST_LENGTHENED = 64
+_SIGNATURES_PER_GROUP = 100_000
+_ROWS_AT_ONCE = 50_000
 
 
 def similar_feeds(
@@ -42,11 +60,12 @@ def similar_feeds(
     leaders = feeds.where("feed_id = leader").drop("leader")
 
     rarity = held.groupBy("term").agg(F.count("*").alias("n_feeds"))
-    sets = lookup_join(held, leaders, "feed_id", small=small)
+    sets = lookup_join(held, leaders.drop("bitmap"), "feed_id", small=small)
     sets = lookup_join(sets, rarity, "term", small=small, sample=sample_of(held))
-    ranked = rank_within(sets, "feed_id", ["n_feeds", "term"])
+    ranked = rank_within(sets, "feed_id", ["n_feeds", "term"]).where("n_feeds > 1")
+    ranked = lookup_join(ranked, leaders["feed_id", "bitmap"], "feed_id")
     met = meetings(ranked, min_percent, min_shared)
-    candidates = materialize(_candidates(met, min_percent, min_shared))
+    candidates = materialize(_candidates(met, min_shared))
 
     overlaps = (
         lookup_join(candidates, held.selectExpr("feed_id AS x", "term"), "x", small=small)
@@ -63,69 +82,88 @@ def similar_feeds(
 
 
 def meetings(ranked: DataFrame, min_percent: int, min_shared: int) -> DataFrame:
-    """One row each time that a feed ``x`` and a feed ``y`` have the same *signature*.
+    """One row each time that feeds ``x`` and ``y`` with close bitmaps have the same *signature*.
 
     With terms ranked rarest first, a pair's n-th shared term has all later ones behind it, which
     limits its rank. A signature is a run of terms that could be shared one after the other, from
     the first or the second on, so a similar pair has two in common however long they are made.
+    The first ranks of a feed may be left out if no other feed has those terms.
     """
-    signatures, settled = materialize(_first_signatures(ranked, min_percent, min_shared)), []
-    for _ in range(min_shared - 2):
-        crowded = materialize(_crowded_places(signatures))
-        if crowded.isEmpty():
-            break
-        marked = lookup_join(signatures, crowded, "place", "left")
-        settled.append(marked.where("is_crowded IS NULL").drop("is_crowded"))
-        signatures = materialize(_lengthened(marked.where("is_crowded").drop("is_crowded"), ranked))
-    final = reduce(DataFrame.unionByName, settled, signatures)
-    larger, smaller = (
-        final.where(side)
-        .select("place", "feed_id", "size", "bitmap")
-        .toDF("place", name, f"size_{name}", f"bitmap_{name}")
-        for side, name in (("is_larger", "y"), ("NOT is_larger", "x"))
+    depth = max(min_shared - 2, 0)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _meet(pa.Table.from_batches(batches), min_percent, depth)
+
+    key = ranked.schema["feed_id"].dataType.simpleString()
+    return (
+        _in_groups(_first_signatures(ranked, min_percent, min_shared, depth))
+        .repartition(shuffle_partitions(ranked.sparkSession), "band", "group")
+        .groupBy("band", "group")
+        .applyInArrow(meet, f"x {key}, y {key}, size_x long, size_y long")
     )
-    return lookup_join(larger, materialize(smaller), "place")
 
 
 def _describe_feeds(held: DataFrame, min_size: int, small: bool) -> DataFrame:
     """Each feed's ``size``, ``bitmap`` and ``leader``: the first with the same 128-bit hash."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "term")) for seed in (0, 1))
-    bit = f"pmod(hash(term), {64 * _BITMAP_WORDS})"
     words = (
-        F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0))")
-        for word in range(_BITMAP_WORDS)
+        F.expr(f"bit_xor(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))")
+        for word in range(_MOST_BITMAP_WORDS)
     )
+    # Widths are powers of two, so that any bitmap can be folded to the width of a narrower one.
+    wanted = f"shiftleft(1, int(ceil(log2(ceil(size / {_TERMS_PER_BITMAP_WORD})))))"
+    width = f"greatest({_FEWEST_BITMAP_WORDS}, least({wanted}, {_MOST_BITMAP_WORDS}))"
+    folded = f"""transform(sequence(0, width - 1), word -> aggregate(
+        sequence(word, {_MOST_BITMAP_WORDS - 1}, width), 0L, (bits, i) -> bits ^ bitmap[i]))"""
     feeds = (
-        held.groupBy("feed_id")
+        held.withColumn("bit", F.pmod(F.hash("term"), 64 * _MOST_BITMAP_WORDS))
+        .groupBy("feed_id")
         .agg(
             F.count("*").alias("size"),
             F.array(*words).alias("bitmap"),
             F.concat_ws(":", *halves).alias("hash"),
         )
         .where(F.col("size") >= min_size)
+        .withColumn("width", F.expr(width))
+        .selectExpr("feed_id", "size", f"{folded} AS bitmap", "hash")
     )
     leaders = feeds.groupBy("hash").agg(F.min("feed_id").alias("leader"))
     return materialize(lookup_join(feeds, leaders, "hash", small=small).drop("hash"))
 
 
-def _candidates(met: DataFrame, min_percent: int, min_shared: int) -> DataFrame:
+def _candidates(met: DataFrame, min_shared: int) -> DataFrame:
     """Pairs of a feed ``x`` and one no smaller, ``y``, that pass the filters, with ``sizes``."""
-    sizes = F.col("size_x") + F.col("size_y")
-    differing = sum(
-        F.expr(f"bit_count(bitmap_x[{word}] ^ bitmap_y[{word}])") for word in range(_BITMAP_WORDS)
-    )
     return (
         met.where("size_x < size_y OR size_x = size_y AND x < y")
-        .where(differing * (100 + min_percent) <= sizes * (100 - min_percent))
-        .groupBy("x", "y", sizes.alias("sizes"))
+        .groupBy("x", "y", F.expr("size_x + size_y AS sizes"))
         .count()
         .where(F.col("count") >= min(2, min_shared))
         .drop("count")
     )
 
 
-def _first_signatures(ranked: DataFrame, min_percent: int, min_shared: int) -> DataFrame:
-    """For each band of partners, the terms up to ``last_rank`` where a match could begin."""
+def _first_signatures(
+    ranked: DataFrame, min_percent: int, min_shared: int, depth: int
+) -> DataFrame:
+    """For each band of partners, the terms where a match could begin.
+
+    The match may skip ``slack`` more terms. ``following`` has the hashes of all those that could be
+    among its next ``depth``, or none if the signature is not to be lengthened.
+    """
+    whole_feed = (
+        Window.partitionBy("feed_id")
+        .orderBy("rank")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    is_short = F.col("size") <= _LARGEST_LENGTHENED
+    terms = F.collect_list(F.hash("term")).over(whole_feed)
+    later = F.expr("slice(later, int(size(later) - size + rank + 1), int(size))")
+    with_later = (
+        ranked.where(is_short)
+        .withColumn("later", terms)
+        .withColumn("later", later)
+        .union(ranked.where(~is_short).withColumn("later", F.array().cast("array<int>")))
+    )
     partners = f"""stack(2, false, size, size * 100 div {min_percent},
         true, ceil(size * {min_percent} / 100), size) AS (is_larger, smallest, largest)"""
     own, partner = _band(F.col("size")), F.col("partner_band")
@@ -134,38 +172,129 @@ def _first_signatures(ranked: DataFrame, min_percent: int, min_shared: int) -> D
     needed = F.ceil((F.col("size") + smallest) * min_percent / (100 + min_percent))
     last_rank = F.col("size") - F.greatest(needed, F.lit(min_shared)) + min(2, min_shared)
     place = F.xxhash64("term", F.least(own, partner), F.greatest(own, partner))
+    following = F.expr(f"slice(later, 1, int(slack + {depth})) AS following")
     return (
-        ranked.selectExpr("*", partners)
+        with_later.selectExpr("*", partners)
         .withColumn("partner_band", bands)
-        .withColumns({"place": place, "last_rank": last_rank})
-        .where("rank <= last_rank")
-        .select("place", "is_larger", "feed_id", "size", "bitmap", "rank", "last_rank")
+        .withColumns(
+            {"band": F.least(own, partner), "place": place, "slack": last_rank - F.col("rank")}
+        )
+        .where("slack >= 0")
+        .select("band", "place", "is_larger", "feed_id", "size", "bitmap", "slack", following)
     )
 
 
-def _crowded_places(signatures: DataFrame) -> DataFrame:
-    """The places where pairing all signatures would cost more than lengthening them."""
-    n_pairs = "1D * count_if(is_larger) * count_if(NOT is_larger)"
-    is_crowded = F.expr(f"{n_pairs} > {_PAIRS_PER_SIGNATURE} * sum(last_rank + 1 - rank)")
-    return signatures.groupBy("place").agg(is_crowded.alias("is_crowded")).where("is_crowded")
-
+def _in_groups(signatures: DataFrame) -> DataFrame:
+    """Give each signature a ``group`` that fits in a task and holds all that it has to meet.
 
-def _lengthened(signatures: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Follow each signature with every term that could be the next one shared."""
-    terms = ranked.selectExpr("feed_id", "term", "rank AS next_rank")
-    changes = {
-        "place": F.xxhash64("place", "term"),
-        "rank": F.col("next_rank"),
-        "last_rank": F.col("last_rank") + 1,
-    }
+    A place that is too large for that is cut on both sides, and each two parts become a place. The
+    sample decides only how the work is spread.
+    """
+    share = (F.count("*") / SAMPLE_FRACTION / _SIGNATURES_PER_GROUP).alias("share")
+    shares = materialize(sample_of(signatures.select("place")).groupBy("place").agg(share))
+    n_groups = int(shares.agg(F.sum("share")).first()[0] or 0) + 1
+    large = shares.where("share > 1").select("place", F.ceil("share").alias("parts"))
+    own = "pmod(xxhash64(feed_id), parts)"
+    tile = F.expr(f"if(is_larger, {own} * parts + other, other * parts + {own})")
     return (
-        lookup_join(signatures, terms, "feed_id")
-        .where("next_rank > rank AND next_rank <= last_rank + 1")
-        .withColumns(changes)
-        .select(*signatures.columns)
+        signatures.join(F.broadcast(large), "place", "left")
+        .fillna({"parts": 1})
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("place", F.xxhash64("place", tile))
+        .select(*signatures.columns, F.pmod("place", n_groups).alias("group"))
     )
 
 
+class _Signatures(NamedTuple):
+    """Signatures within a task: the ``row`` each began as, and a ``cursor`` at its next term."""
+
+    place: np.ndarray
+    is_larger: np.ndarray
+    slack: np.ndarray
+    cursor: np.ndarray
+    row: np.ndarray
+
+    def take(self, which: np.ndarray | slice) -> Self:
+        return self._make(column[which] for column in self)
+
+
+def _meet(group: pa.Table, min_percent: int, depth: int) -> Iterator[pa.RecordBatch]:
+    """The meetings in one group of signatures."""
+    feeds, sizes = group["feed_id"].combine_chunks(), group["size"].to_numpy()
+    widths = pc.list_value_length(group["bitmap"]).to_numpy()
+    folds = widths // widths.min()
+    words = pc.list_flatten(group["bitmap"]).to_numpy().view(np.uint64)
+    bitmaps = np.bitwise_xor.reduceat(words.reshape(-1, widths.min()), folds.cumsum() - folds)
+
+    lengths = pc.list_value_length(group["following"]).to_numpy()
+    terms = pc.list_flatten(group["following"]).to_numpy().astype(np.uint32)
+    signatures = _Signatures(
+        *(group[name].to_numpy() for name in ("place", "is_larger", "slack")),
+        cursor=np.where(lengths > 0, lengths.cumsum() - lengths, -1),
+        row=np.arange(group.num_rows),
+    )
+    for x, y in _pairs(signatures, terms, depth):
+        differing = np.bitwise_count(bitmaps.take(x, 0) ^ bitmaps.take(y, 0)).sum(1, np.int64)
+        close = differing * (100 + min_percent) <= (sizes[x] + sizes[y]) * (100 - min_percent)
+        x, y = x[close], y[close]
+        yield pa.record_batch(
+            {"x": feeds.take(x), "y": feeds.take(y), "size_x": sizes[x], "size_y": sizes[y]}
+        )
+
+
+def _pairs(
+    signatures: _Signatures, terms: np.ndarray, depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of a smaller and a larger feed that share a place, after lengthening the crowded."""
+    signatures = signatures.take(np.lexsort((signatures.is_larger, signatures.place)))
+    _, starts, place = np.unique(signatures.place, return_index=True, return_inverse=True)
+    signatures = signatures._replace(place=place)
+    n_larger = np.bincount(place, signatures.is_larger).astype(np.int64)
+    n_smaller = np.bincount(place) - n_larger
+    n_longer = np.bincount(place, np.where(signatures.cursor < 0, np.inf, signatures.slack + 1))
+    crowded = (n_larger * n_smaller > _PAIRS_PER_SIGNATURE * n_longer) & (depth > 0)
+
+    n_partners = np.where(signatures.is_larger & ~crowded[place], n_smaller[place], 0)
+    for some in _portions(n_partners):
+        larger, step = _repeated(some, n_partners[some])
+        yield signatures.row[starts[place[larger]] + step], signatures.row[larger]
+    for some in _portions(np.where(crowded, n_longer, 0)):
+        first, step = _repeated(starts[some], n_smaller[some] + n_larger[some])
+        shorter = signatures.take(first + step)
+        longer = _lengthened(shorter, terms)
+        # Near copies share their longer signatures too, and would only meet more often.
+        helps = _pairs_left(longer, len(starts)) < n_larger * n_smaller
+        yield from _pairs(longer.take(helps[longer.place >> 32]), terms, depth - 1)
+        yield from _pairs(shorter.take(~helps[shorter.place]), terms, 0)
+
+
+def _lengthened(signatures: _Signatures, terms: np.ndarray) -> _Signatures:
+    """Follow each signature with every term that could be the next one shared."""
+    which, skipped = _repeated(np.arange(len(signatures.row)), signatures.slack + 1)
+    place, is_larger, slack, cursor, row = signatures.take(which)
+    place = place << 32 | terms[cursor + skipped]
+    return _Signatures(place, is_larger, slack - skipped, cursor + skipped + 1, row)
+
+
+def _pairs_left(longer: _Signatures, n_places: int) -> np.ndarray:
+    """The number of pairs among lengthened signatures, by the place that they came from."""
+    places, place = np.unique(longer.place, return_inverse=True)
+    n_pairs = np.bincount(place, longer.is_larger) * np.bincount(place, ~longer.is_larger)
+    return np.bincount(places >> 32, n_pairs, n_places)
+
+
+def _portions(n_rows: np.ndarray) -> list[np.ndarray]:
+    """The positions that yield any rows, in runs that yield about ``_ROWS_AT_ONCE`` together."""
+    positions = np.flatnonzero(n_rows)
+    cuts = np.flatnonzero(np.diff(n_rows[positions].cumsum() // _ROWS_AT_ONCE)) + 1
+    return np.split(positions, cuts) if len(positions) else []
+
+
+def _repeated(values: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value so many times, and the numbers of its copies from 0."""
+    return values.repeat(times), np.arange(times.sum()) - (times.cumsum() - times).repeat(times)
+
+
 def _band(size: Column) -> Column:
     return F.floor(F.log(_BAND_RATIO, size))
 

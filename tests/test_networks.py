@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rollcall.operators import graphs, network
+from rollcall.operators import graphs, network, similarity
 from rollcall.operators.frequent_sets import frequent_term_sets
 from rollcall.operators.matching import Matcher
 from rollcall.operators.similarity import meetings, similar_feeds
@@ -117,3 +117,39 @@ def test_meetings_of_small_feeds_with_common_names_grow_about_linearly(spark):
         return meetings(frame(spark, schema, ranked), min_percent=50, min_shared=5).count()
 
     assert count_meetings(16_000) < 8 * count_meetings(4_000)
+
+
+def feeds_with_mirrors(sizes: list[int]) -> tuple[list[set], list[tuple]]:
+    """A random set of each size, a rough mirror of every fifth, and the similar pairs."""
+    chance, names = random.Random(0), [f"n{number}" for number in range(1000)]
+    sets = [set(chance.sample(names, size)) for size in sizes]
+    sets += [held | set(chance.sample(names, len(held) * 3 // 4)) for held in sets[::5]]
+    return sets, [
+        (a, b, len(x & y), len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if len(x & y) >= 5 and 2 * len(x & y) >= len(x | y)
+    ]
+
+
+def test_neither_signatures_nor_pairs_of_unrelated_large_feeds_are_stored(spark, monkeypatch):
+    stored, materialize = [], similarity.materialize
+
+    def record(result):
+        stored.append(materialize(result))
+        return stored[-1]
+
+    monkeypatch.setattr(similarity, "materialize", record)
+    sets, expected = feeds_with_mirrors(list(range(100, 200)))
+
+    assert rows(similar_feeds(*archive_of(spark, sets))) == expected
+    assert sum(step.count() for step in stored if "x" in step.columns) <= 2 * len(expected)
+    assert max(step.count() for step in stored) <= sum(map(len, sets))
+
+
+def test_similar_feeds_lose_no_pair_to_tiles_and_portions(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_SIGNATURES_PER_GROUP", 60)
+    monkeypatch.setattr(similarity, "_ROWS_AT_ONCE", 3)
+    sets, expected = feeds_with_mirrors([600, *range(5, 70)])
+
+    assert len(expected) > 10
+    assert rows(similar_feeds(*archive_of(spark, sets))) == expected
